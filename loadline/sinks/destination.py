@@ -23,6 +23,7 @@ FILE_FORMATS = ("parquet", "csv")
 _CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",

@@ -29,6 +29,9 @@ Transport = Callable[[Mapping[str, Any]], Answer]
 
 PROJECT_ENDPOINTS = ("task", "tasks")
 
+# The rest after each project that keeps one lane within the service's rate limit.
+PAUSE_SECONDS = 2.8
+
 # The service answers with this status for former employees. Asking again doesn't help.
 FORMER_EMPLOYEE_STATUS = 400
 
@@ -53,7 +56,7 @@ class Service:
 
     addresses: Mapping[str, str]
     transport: Transport
-    pause_seconds: float = 2.8
+    pause_seconds: float = PAUSE_SECONDS
     lanes: int | None = None
 
 

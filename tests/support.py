@@ -37,7 +37,12 @@ def _arrow(schema: str, rows: Iterable[Mapping[str, Any] | Sequence[Any]]) -> pa
 
 def frame(spark: SparkSession, schema: str, rows: Iterable) -> DataFrame:
     """A frame of tuples or dicts. ``schema`` is DDL, or the name of an input table."""
-    return spark.createDataFrame(_arrow(SCHEMAS.get(schema, schema), rows))
+    schema = SCHEMAS.get(schema, schema)
+    return spark.createDataFrame(_arrow(schema, rows), StructType.fromDDL(schema))
+
+
+def read_rows(data_dir: str, table: str) -> list[dict[str, Any]]:
+    return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
 def write_rows(file: Path, table: str, rows: Iterable) -> None:
@@ -104,9 +109,15 @@ def assert_same_rows(actual: Any, expected: Any) -> None:
     assert len(got) == len(wanted), f"{len(got)} rows, expected {len(wanted)}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) -> None:
     """The same columns, types and rows as the SQL gives."""
-    got, wanted = result.toArrow(), run_sql(sql, data_dir)
+    got = result.toArrow() if isinstance(result, DataFrame) else result
+    wanted = run_sql(sql, data_dir)
     assert got.schema.names == wanted.schema.names, f"{got.schema.names} != {wanted.schema.names}"
     assert got.schema.types == wanted.schema.types, f"{got.schema.types} != {wanted.schema.types}"
     assert_same_rows(got, wanted)
+
+
+def physical_plan(result: DataFrame) -> str:
+    """The plan as text; after the frame has been collected, the plan that really ran."""
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
