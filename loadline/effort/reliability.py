@@ -80,11 +80,11 @@ def estimates_as_of(named: DataFrame, clocks: Mapping[int, datetime]) -> DataFra
     these small increments are then copied to the later runs.
     """
     run_ids = sorted(clocks, key=clocks.get)
-    missed_by = [(F.col("entered_at") >= time_literal(clocks[run])).cast("int") for run in run_ids]
+    saved = F.col("entered_at")
+    known_to = [F.when(saved < time_literal(clocks[run]), n) for n, run in enumerate(run_ids)]
     tagged = (
         named.where(estimates.is_complete())
-        .withColumn("first_run", F.aggregate(F.array(F.lit(0), *missed_by), F.lit(0), F.try_add))
-        .where(F.col("first_run") < len(run_ids))
+        .withColumn("first_run", F.coalesce(*known_to, F.lit(len(run_ids))))
         .withColumn("step", F.col("first_run"))
     )
     is_day = F.grouping("step") == 1

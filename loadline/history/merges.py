@@ -7,14 +7,12 @@ effect whole or not at all, and merging the same responses again changes nothing
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadline.folders import cached
 from loadline.operators.joins import lookup
-from loadline.session import run_together
 from loadline.sinks.batch_store import BatchStore, Table
 from loadline.sources import records
 
@@ -38,7 +36,7 @@ class _MergedTable:
 
     def _apply(self, changes: Mapping[Table, DataFrame]) -> None:
         with self._store.batch(len(self._store.batches())) as write:
-            run_together(self._store.spark, [partial(write, *change) for change in changes.items()])
+            write(changes)
 
 
 class TimesheetHistory(_MergedTable):

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadline.folders import materialize
 from loadline.session import task_count
 
 TILE_ROWS = 1_000
@@ -42,9 +43,9 @@ def lookup(
     types, quoted = dict(rows.dtypes), ", ".join(f"`{key}`" for key in keys)
     their_keys = {f"_their_{key}": f"CAST(`{key}` AS {types[key]})" for key in keys}
     theirs = table.selectExpr(
-        f"xxhash64({', '.join(their_keys.values())}) AS _their_digest",
-        *(f"{value} AS `{name}`" for name, value in their_keys.items()),
         f"* EXCEPT ({quoted})",
+        *(f"{value} AS `{name}`" for name, value in their_keys.items()),
+        f"xxhash64({', '.join(their_keys.values())}) AS _their_digest",
     )
     equals = "<=>" if match_nulls else "="
     same_keys = " AND ".join(f"`{key}` {equals} `_their_{key}`" for key in keys)
@@ -74,34 +75,36 @@ def fan_out(parents: DataFrame, keys: Sequence[str], *children: DataFrame) -> Da
     return joined
 
 
+def counts_per_key(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key of either side, with its number of ``lefts`` and ``rights``."""
+    sides = [
+        left.select(*keys, F.lit(True).alias("_is_left")),
+        right.select(*keys, F.lit(False).alias("_is_left")),
+    ]
+    counts = F.count_if("_is_left").alias("lefts"), F.count_if(~F.col("_is_left")).alias("rights")
+    return union_all(sides).groupBy(*keys).agg(*counts)
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS
 ) -> DataFrame:
-    """An inner join for keys that have many rows on both sides.
+    """An inner join for keys that may have many rows on both sides.
 
     Such a join is large in its output, not in its input, so adaptive execution sees no skew in
-    it. The rows of each key are salted into a grid of tiles, each with about ``tile_rows`` rows a
-    side, and the tiles are spread over the cluster. Small keys make one tile and are not copied.
-    Both inputs are read twice.
+    it. The keys are counted first. The rows of a hot key are then salted into a grid of tiles, each
+    with about ``tile_rows`` rows a side, and the tiles are spread over the cluster. Other keys make
+    one tile each and are not copied.
     """
-    sides = [
-        left.select(*keys, F.lit(True).alias("_is_left")),
-        right.select(*keys, F.lit(False).alias("_is_left")),
-    ]
-    grids = (
-        union_all(sides)
-        .groupBy(*keys)
-        .agg(
-            F.ceil(F.count_if("_is_left") / tile_rows).alias("_across"),
-            F.ceil(F.count_if(~F.col("_is_left")) / tile_rows).alias("_down"),
-        )
-        .where((F.col("_across") > 0) & (F.col("_down") > 0))
-    )
+    lefts, rights = F.col("lefts"), F.col("rights")
+    grid = F.ceil(lefts / tile_rows).alias("_across"), F.ceil(rights / tile_rows).alias("_down")
+    is_hot = (F.greatest(lefts, rights) > tile_rows) & (F.least(lefts, rights) > 0)
+    hot_keys = materialize(counts_per_key(left, right, keys).where(is_hot).select(*keys, *grid))
     tile = [*keys, "_across", "_down"]
 
     def place(side: DataFrame, own_axis: str, other_axis: str) -> DataFrame:
         return (
-            lookup(side, grids, keys, "inner")
+            lookup(side, hot_keys, keys)
+            .fillna(1, ["_across", "_down"])
             .withColumn(own_axis, F.pmod(F.xxhash64(*side.columns), own_axis))
             .withColumn(other_axis, F.explode(F.sequence(F.lit(0), F.col(other_axis) - 1)))
             .repartition(task_count(side.sparkSession), *tile)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadline.effort import estimates
 from loadline.effort.jobs import user_task_estimates
-from loadline.folders import materialize
+from loadline.folders import materialize, materialize_all
 from loadline.plans import capacity, missing_estimates, pipeline, publishing, runs
 from loadline.settings import DEFAULT_SETTINGS, PlanSettings
 from loadline.sinks.destination import Destination
@@ -213,10 +213,12 @@ def publish_snapshots(
 def effort_estimates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Estimate daily hours per person, task name and client straight from landed responses."""
     landed = Tables(spark, data_dir)["api_responses"]
-    rejects = records.timesheet_rejects(responses.decode(landed, "timesheet"))
-    Destination.at(spark, output).replace("timesheet_rejects", rejects)
-    employees = records.employees(responses.current(landed, "employee"))
-    named = pipeline.listed_entries(employees, responses.current(landed, "timesheet"))
+    employees, sheets = materialize_all(
+        records.employees(responses.current(landed, "employee")),
+        responses.decode(landed, "timesheet"),
+    )
+    Destination.at(spark, output).replace_all(pipeline.timesheet_problems(employees, sheets))
+    named = pipeline.listed_entries(employees, responses.newest_good(sheets))
     return estimates.client_estimates(estimates.daily_hours(named)).drop("days")
 
 
@@ -225,11 +227,12 @@ def task_set(
 ) -> DataFrame:
     """Turn landed responses into one row per task, completion and assignee of recent projects."""
     landed = Tables(spark, data_dir)["api_responses"]
-    projects = pipeline.recent_projects(responses.current(landed, "report"), settings)
-    answers = [
-        pipeline.answers_for(responses.current(landed, endpoint), projects, "project_number")
-        for endpoint in ("tasks", "task")
-    ]
+    projects, *task_lists = materialize_all(
+        pipeline.recent_projects(responses.current(landed, "report"), settings),
+        responses.current(landed, "tasks").select("request_key", "records"),
+        responses.current(landed, "task").select("request_key", "records"),
+    )
+    answers = [pipeline.answers_for(lists, projects, "project_number") for lists in task_lists]
     return pipeline.task_set(*answers).select(*capacity.TASK_SET_COLUMNS)
 
 

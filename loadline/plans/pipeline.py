@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadline.effort import estimates
-from loadline.folders import materialize
+from loadline.folders import materialize_all
+from loadline.operators.joins import lookup, union_all
 from loadline.plans import capacity, publishing
 from loadline.quality import audits
 from loadline.session import run_together
 from loadline.settings import PlanSettings
 from loadline.sinks.destination import Destination
-from loadline.sources import fetch, records, responses
+from loadline.sources import fetch, records, responses, wire
 
 SINGLE_PAGE = {"employee": ("page-00001",), "report": ("page-00001",)}
 
@@ -30,6 +31,7 @@ class PublishedRun:
     watch_list: DataFrame
     variables: DataFrame
     unusable_responses: DataFrame
+    employees_without_timesheets: DataFrame
     timesheet_rejects: DataFrame
     stage_counts: DataFrame
 
@@ -46,6 +48,16 @@ def listed_entries(employees: DataFrame, timesheet_answers: DataFrame) -> DataFr
     return estimates.named_entries(records.time_entries(listed), records.timesheets(listed))
 
 
+def timesheet_problems(employees: DataFrame, decoded: DataFrame) -> dict[str, DataFrame]:
+    """What the estimates had to do without, given all decoded timesheet responses."""
+    with_sheets = responses.newest_good(decoded).where(F.col("record_count") > 0)
+    covered = with_sheets.select(F.col("request_key").alias("employee_key"))
+    return {
+        "employees_without_timesheets": lookup(employees, covered, ["employee_key"], "left_anti"),
+        "timesheet_rejects": records.timesheet_rejects(decoded),
+    }
+
+
 def task_tables(
     tasks_answers: DataFrame, task_answers: DataFrame
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -93,7 +105,7 @@ def refresh(
     requests = spark.createDataFrame(listings, "endpoint string, request_key string")
     landed = fetch.fetch(requests, service, landing)
     still_open = fetch.open_requests(needed_requests(landed, settings), landed, began)
-    return fetch.fetch(still_open, service, landing)
+    return fetch.fetch_in_waves(still_open, service, landing)
 
 
 def run(
@@ -102,38 +114,30 @@ def run(
     settings: PlanSettings,
     project_limit: int | None = None,
 ) -> PublishedRun:
-    """Estimate, plan and publish from landed responses, parsing each body once.
+    """Estimate, plan and publish from landed responses, decoding each body once.
 
     Unusable responses and sheets without entries are reported and don't stop the run. Every
     output is replaced whole, so a run that stopped midway is simply started again. With
     ``project_limit``, tasks are loaded only for that many projects from the top of the report.
     """
-    decoded = responses.decode(landed).persist()
-
-    def of_endpoint(endpoint: str) -> DataFrame:
-        return decoded.where(F.col("endpoint") == endpoint)
-
-    def current(endpoint: str) -> DataFrame:
-        return responses.newest_good(of_endpoint(endpoint))
-
-    try:
-        unusable = destination.replace("unusable_responses", responses.unusable(decoded))
-        employees = records.employees(current("employee"))
-        named = listed_entries(employees, current("timesheet"))
-        rejects = records.timesheet_rejects(of_endpoint("timesheet"))
-        sessions, projects, rejects = run_together(
-            landed.sparkSession,
-            [
-                partial(materialize, estimates.session_groups(named)),
-                partial(materialize, recent_projects(current("report"), settings)),
-                partial(destination.replace, "timesheet_rejects", rejects),
-            ],
-        )
-
-        loaded = projects
-        if project_limit is not None:
-            loaded = capacity.first_projects(projects, project_limit)
-        answers = [answers_for(current(name), loaded, "project_number") for name in ("tasks", "task")]
+    endpoints = list(wire.RECORD_FIELDS)
+    decoded = dict(zip(endpoints, materialize_all(*(responses.decode(landed, e) for e in endpoints))))
+    current = {endpoint: responses.newest_good(rows) for endpoint, rows in decoded.items()}
+
+    employees = records.employees(current["employee"])
+    sessions, projects = materialize_all(
+        estimates.session_groups(listed_entries(employees, current["timesheet"])),
+        recent_projects(current["report"], settings),
+    )
+    reports = {
+        "unusable_responses": union_all(map(responses.unusable, decoded.values())),
+        **timesheet_problems(employees, decoded["timesheet"]),
+        "stage_counts": audits.stage_counts(employees, sessions, projects),
+    }
+
+    def publish_plan() -> dict[str, DataFrame]:
+        loaded = projects if project_limit is None else capacity.first_projects(projects, project_limit)
+        answers = [answers_for(current[e], loaded, "project_number") for e in ("tasks", "task")]
         per_client = estimates.client_estimates(estimates.complete_days(sessions))
         plan = capacity.build_plan(
             projects,
@@ -141,21 +145,14 @@ def run(
             estimates.user_task_estimates(per_client),
             settings.client_task_pattern,
         )
-        counts = audits.stage_counts(employees, sessions, projects)
-        published, counts = run_together(
-            landed.sparkSession,
-            [
-                partial(publishing.publish, plan, destination, settings),
-                partial(destination.replace, "stage_counts", counts),
-            ],
-        )
-    finally:
-        decoded.unpersist()
+        return publishing.publish(plan, destination, settings)
+
+    published, reported = run_together(
+        landed.sparkSession, [publish_plan, partial(destination.replace_all, reports)]
+    )
     return PublishedRun(
         plan=published[publishing.PLAN],
         watch_list=published[publishing.WATCH_LIST],
         variables=published[publishing.VARIABLES],
-        unusable_responses=unusable,
-        timesheet_rejects=rejects,
-        stage_counts=counts,
+        **reported,
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from loadline.effort.estimates import CLIENT_ESTIMATE_KEYS, is_complete
 from loadline.functions.aggregates import total
 from loadline.functions.hours import hours_or_zero, known_hours
-from loadline.operators.joins import union_all
+from loadline.operators.joins import counts_per_key, union_all
 
 # An entry with several missing keys is blamed on the first of these.
 DROP_CAUSES = (
@@ -65,23 +65,14 @@ def link_audit(link: str, left: DataFrame, right: DataFrame, keys: Sequence[str]
 
     It is worked out from the counts per key, so a link that would explode is cheap to audit.
     """
-    sides = [
-        left.select(*keys, F.lit(True).alias("is_left")),
-        right.select(*keys, F.lit(False).alias("is_left")),
-    ]
     lefts, rights = F.col("lefts"), F.col("rights")
-    return (
-        union_all(sides)
-        .groupBy(*keys)
-        .agg(F.count_if("is_left").alias("lefts"), F.count_if(~F.col("is_left")).alias("rights"))
-        .agg(
-            F.lit(link).alias("link"),
-            total(lefts).alias("left_rows"),
-            total(F.when(rights == 0, lefts)).alias("unmatched_left"),
-            total(F.when(rights > 1, lefts)).alias("multiplied_left"),
-            total(F.when(lefts == 0, rights)).alias("unmatched_right"),
-            total(lefts * F.greatest(rights, F.lit(1))).alias("result_rows"),
-        )
+    return counts_per_key(left, right, keys).agg(
+        F.lit(link).alias("link"),
+        total(lefts).alias("left_rows"),
+        total(F.when(rights == 0, lefts)).alias("unmatched_left"),
+        total(F.when(rights > 1, lefts)).alias("multiplied_left"),
+        total(F.when(lefts == 0, rights)).alias("unmatched_right"),
+        total(lefts * F.greatest(rights, F.lit(1))).alias("result_rows"),
     )
 
 

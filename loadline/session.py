@@ -21,20 +21,33 @@ ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Repetitive text and JSON pack twenty to one, so a megabyte here is far more work than Spark's
+# defaults assume. These let small inputs use all cores; they make no difference to large ones.
+SMALL_TASKS = {
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
+
+# Plans here have many stages and are built anew for every batch. These can be set only at start-up.
+FAST_PLANNING = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the jobs. Without ``master``, spark-submit decides where they run."""
-    builder = SparkSession.builder.appName("loadline").config(map=dict(conf or {}))
+    builder = SparkSession.builder.appName("loadline").config(map={**FAST_PLANNING, **(conf or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for key, value in ROCKSDB_STATE.items():
-        set_if_unset(spark, key, value)
+    set_where_unset(spark, ROCKSDB_STATE)
     return spark
 
 
-def set_if_unset(spark: SparkSession, key: str, value: str) -> None:
-    """Change a default of Spark's, but never a choice that the cluster or the caller made."""
-    if spark.conf.get(key, None) is None:
-        spark.conf.set(key, value)
+def set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Change defaults of Spark's, but never a choice that the cluster or the caller made."""
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
 
 def task_count(spark: SparkSession) -> int:

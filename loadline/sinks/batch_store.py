@@ -10,17 +10,19 @@ or removed; folders that are no longer read can be left to the storage's retenti
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loadline.folders import create_marker, list_names
 from loadline.operators.joins import lookup
 from loadline.operators.ordering import first_per_group
+from loadline.session import run_together
 
 
 @dataclass(frozen=True)
@@ -39,7 +41,8 @@ class Table:
     replaced_by: Table | None = None
 
 
-TableWriter = Callable[[Table, DataFrame], DataFrame]
+# Writes a batch's rows of some tables, side by side, and returns those rows as read back.
+BatchWriter = Callable[[Mapping[Table, DataFrame]], list[DataFrame]]
 
 
 @dataclass(frozen=True)
@@ -56,16 +59,13 @@ class BatchStore:
         return list(self._marked("batch"))
 
     @contextmanager
-    def batch(self, batch_id: int) -> Iterator[TableWriter]:
-        """Yields a function that writes this batch's rows of a table, and reads them back.
-
-        The rows of all tables become visible together when the block ends.
-        """
+    def batch(self, batch_id: int) -> Iterator[BatchWriter]:
+        """Begins a batch. All that is written for it becomes visible when the block ends."""
         applied = self.batches()
         if batch_id <= max(applied, default=-1):
             raise ValueError(f"batch ids start at 0 and must rise; {batch_id} does not")
         part = _new_part("batch", batch_id)
-        yield partial(self._write, part, batch_id)
+        yield partial(self._write_all, part, batch_id)
         create_marker(self.spark, f"{self.folder}/_applied/{part}")
         if (len(applied) + 1) % self.compact_every == 0:
             self.compact()
@@ -91,9 +91,7 @@ class BatchStore:
         """Write out the keyed tables without the rows that have been replaced."""
         for last in self.batches()[-1:]:
             part = _new_part("whole", last)
-            for table in self.tables:
-                if table.keys:
-                    self._write(part, last, table, self.read(table))
+            self._write_all(part, last, {t: self.read(t) for t in self.tables if t.keys})
             create_marker(self.spark, f"{self.folder}/_applied/{part}")
 
     def _log(self, table: Table, only: DataFrame | None) -> DataFrame:
@@ -110,11 +108,16 @@ class BatchStore:
         rows = self.spark.read.schema(f"{table.schema}, batch_id bigint").parquet(*paths)
         return rows if paths else rows.limit(0)
 
-    def _write(self, part: str, batch_id: int, table: Table, rows: DataFrame) -> DataFrame:
-        declared = self._scan(table, []).schema
-        tagged = rows.withColumn("batch_id", F.lit(batch_id)).to(declared)
-        tagged.write.parquet(f"{self.folder}/{table.name}/{part}")
-        return self._scan(table, [part]).drop("batch_id")
+    def _write_all(
+        self, part: str, batch_id: int, changes: Mapping[Table, DataFrame]
+    ) -> list[DataFrame]:
+        def write(table: Table, rows: DataFrame) -> DataFrame:
+            declared = rows.to(StructType.fromDDL(table.schema))
+            tagged = declared.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            tagged.write.parquet(f"{self.folder}/{table.name}/{part}")
+            return self._scan(table, [part]).drop("batch_id")
+
+        return run_together(self.spark, [partial(write, *change) for change in changes.items()])
 
     def _written(self, table: Table, parts: Sequence[str]) -> list[str]:
         present = set(list_names(self.spark, f"{self.folder}/{table.name}"))

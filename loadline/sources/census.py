@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loadline.operators.joins import lookup
 from loadline.sources import wire
-from loadline.sources.responses import decode, is_good
+from loadline.sources.responses import inspect, is_good
 
 # A field, followed by the fields of the objects directly inside it if it is a list.
 _WITH_INNER_FIELDS = f"""
@@ -26,10 +26,10 @@ def field_census(responses: DataFrame) -> DataFrame:
     The fields of objects in a record's lists are named ``list.field``. A response that landed
     twice counts once: its counts are divided by its copies, so that no body is shuffled.
     """
-    decoded = decode(responses, numbers_as_written=False).where(is_good())
+    usable = inspect(responses).where(is_good())
     response = ["response_id", "endpoint", "fetched_at"]
     per_response = (
-        decoded.selectExpr(*response, f"explode({wire.record_list('document', 'endpoint')}) record")
+        usable.selectExpr(*response, f"explode({wire.record_list('document', 'endpoint')}) record")
         .selectExpr(*response, "explode(record) AS (field, value)")
         .selectExpr(*response, f"inline({_WITH_INNER_FIELDS})")
         .groupBy(*response, "field", F.expr(wire.kind("value")).alias("kind"))

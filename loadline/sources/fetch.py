@@ -6,6 +6,7 @@ chosen number of *lanes*, and each lane pauses after every project.
 
 from __future__ import annotations
 
+import math
 import time
 import urllib.error
 import urllib.request
@@ -18,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadline.folders import materialize_and_measure
 from loadline.functions.times import time_literal
 from loadline.operators.joins import union_all
 from loadline.sources import responses
@@ -127,7 +129,7 @@ def fetch(requests: DataFrame, service: Service, landing: str) -> DataFrame:
     spark = requests.sparkSession
     answers = (
         _with_addresses(requests, service.addresses)
-        .repartition(service.lanes or spark.sparkContext.defaultParallelism, "request_key")
+        .repartition(_lanes(spark, service), "request_key")
         .sortWithinPartitions("request_key", "endpoint")
         .mapInArrow(_lane(service.transport, service.pause_seconds), _ANSWER_SCHEMA)
     )
@@ -136,11 +138,27 @@ def fetch(requests: DataFrame, service: Service, landing: str) -> DataFrame:
     return read_landed(spark, landing)
 
 
+def fetch_in_waves(
+    requests: DataFrame, service: Service, landing: str, requests_per_lane: int = 200
+) -> DataFrame:
+    """:func:`fetch` in waves that land one by one, so that a stop loses only the last few minutes."""
+    spark = requests.sparkSession
+    work_list, size = materialize_and_measure(requests, requests=F.count("*"))
+    waves = math.ceil(size["requests"] / (requests_per_lane * _lanes(spark, service)))
+    for wave in range(waves):
+        fetch(work_list.where(F.pmod(F.xxhash64("request_key"), waves) == wave), service, landing)
+    return read_landed(spark, landing)
+
+
 def read_landed(spark: SparkSession, landing: str) -> DataFrame:
     """All answers in ``landing``. A filter on ``endpoint`` skips the other endpoints' files."""
     return spark.read.schema(LANDED_SCHEMA).parquet(landing)
 
 
+def _lanes(spark: SparkSession, service: Service) -> int:
+    return service.lanes or spark.sparkContext.defaultParallelism
+
+
 def _with_addresses(requests: DataFrame, addresses: Mapping[str, str]) -> DataFrame:
     templates = F.create_map(*(F.lit(part) for pair in addresses.items() for part in pair))
     unknown = F.raise_error(F.concat(F.lit("no address template for endpoint "), "endpoint"))

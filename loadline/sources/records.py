@@ -6,7 +6,7 @@ neither filtered nor merged, and a child keeps its own key even where it differs
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadline.folders import materialize
@@ -29,17 +29,12 @@ ENTRY_SCHEMA = f"employee_key string, {SESSION_SCHEMA}, comments string"
 def flatten(decoded: DataFrame, endpoint: str, *carried: str) -> DataFrame:
     """One row per record: its ``request_key``, its ``position`` from 0, and its fields as sent.
 
-    Fields that the schema doesn't declare are kept as JSON in ``other_fields``. ``carried`` names
-    further columns of the response to keep.
+    ``carried`` names further columns of the response to keep.
     """
-    fields, response = wire.RECORD_FIELDS[endpoint], ["request_key", *carried]
-    listed = f"posexplode({wire.record_list('document', repr(endpoint))}) AS (position, record)"
-    return decoded.selectExpr(*response, listed).selectExpr(
-        *response,
-        "position",
-        *wire.columns("record", fields),
-        f"{wire.undeclared('record', fields)} AS other_fields",
-    )
+    response = ["request_key", *carried]
+    listed = decoded.selectExpr(*response, "posexplode(records) AS (position, record)")
+    fields = wire.columns("record", wire.RECORD_FIELDS[endpoint])
+    return listed.selectExpr(*response, "position", *fields)
 
 
 def employees(decoded: DataFrame) -> DataFrame:
@@ -57,7 +52,7 @@ def timesheets(decoded: DataFrame) -> DataFrame:
         "timesheet_key",
         "user_name",
         wall_clock("start_date").cast("date").alias("start_date"),
-        F.coalesce("entry_count", F.lit(0)).cast("long").alias("entry_count"),
+        _entry_count().cast("long").alias("entry_count"),
     )
 
 
@@ -97,11 +92,14 @@ def project_report(decoded: DataFrame) -> DataFrame:
 
 def project_tasks(decoded: DataFrame) -> DataFrame:
     """One row per task record, with the project it was requested under as ``source_project``."""
-    return conform.typed_tasks(
-        flatten(decoded, "tasks")
-        .withColumnRenamed("request_key", "source_project")
-        .drop("assignees")
-    )
+    if "other_fields" in decoded.columns:
+        tasks = flatten(decoded, "tasks", "other_fields").selectExpr(
+            "* EXCEPT (other_fields)", "other_fields[position] AS other_fields"
+        )
+    else:
+        tasks = flatten(decoded, "tasks")
+    tagged = tasks.withColumnRenamed("request_key", "source_project")
+    return conform.typed_tasks(tagged.drop("assignees"))
 
 
 def task_assignments(decoded: DataFrame, *carried: str) -> DataFrame:
@@ -129,15 +127,13 @@ def timesheet_rejects(decoded: DataFrame) -> DataFrame:
     ``reject_reason`` is ``http_error``, ``malformed_json`` or ``no_timesheets`` for a response,
     and ``no_entries`` for a sheet, which also has a ``position`` and a ``timesheet_key``.
     """
-    has_sheets = F.coalesce("record_count", F.lit(0)) > 0
-    sheets = F.when(has_sheets, F.expr(wire.record_list("document", "endpoint")))
     reason = (
         F.when(F.col("outcome").isin("http_error", "malformed_json"), F.col("outcome"))
-        .when(~has_sheets, "no_timesheets")
-        .when(F.coalesce("entry_count", F.lit(0)) == 0, "no_entries")
+        .when(F.col("position").isNull(), "no_timesheets")
+        .when(_entry_count() == 0, "no_entries")
     )
     return (
-        decoded.select("*", F.posexplode_outer(sheets).alias("position", "sheet"))
+        decoded.selectExpr("*", "posexplode_outer(records) AS (position, sheet)")
         .selectExpr("*", *wire.columns("sheet", wire.SHEET))
         .select(
             "response_id",
@@ -150,3 +146,7 @@ def timesheet_rejects(decoded: DataFrame) -> DataFrame:
         .where(F.col("reject_reason").isNotNull())
         .distinct()
     )
+
+
+def _entry_count() -> Column:
+    return F.coalesce(F.array_size("entries"), F.lit(0))

@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from loadline.folders import materialize
 from loadline.operators.joins import lookup
 from loadline.operators.ordering import first_per_group
-from loadline.session import set_if_unset
+from loadline.session import set_where_unset
 from loadline.sources import wire
 
 HTTP_OK = 200
 REQUEST = ("endpoint", "request_key")
 
 _HEADER = ("response_id", *REQUEST, "status", "reason", "elapsed_ms", "fetched_at")
+_BODY_IF_OK = f"if(status = {HTTP_OK}, body, NULL)"
 
 
 def version() -> Column:
@@ -33,46 +34,51 @@ def has_failed() -> Column:
 
 
 def is_good() -> Column:
-    """Whether a decoded response is a whole answer for its key."""
+    """Whether a decoded or inspected response is a whole answer for its key."""
     return F.col("record_count").isNotNull()
 
 
-def decode(responses: DataFrame, *endpoints: str, numbers_as_written: bool = True) -> DataFrame:
-    """The responses of some endpoints, or of all, each parsed once and judged.
+def decode(responses: DataFrame, endpoint: str) -> DataFrame:
+    """The responses of one endpoint, each read once with its schema. No body can fail the job.
 
-    ``body`` gives way to ``document``, ``record_count`` and ``outcome``. No body can fail the job.
-    Callers that read no text field can turn ``numbers_as_written`` off, which saves a pass over
-    the text and leaves numbers as numbers.
+    ``body`` gives way to ``records``, ``record_count`` and ``outcome``. Task lists also get
+    ``other_fields``, with what each record holds beyond the schema; it costs nothing unless used.
     """
-    set_if_unset(responses.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true")
-    if endpoints:
-        responses = responses.where(F.col("endpoint").isin(*endpoints))
-    body = f"if(status = {HTTP_OK}, body, NULL)"
-    if numbers_as_written:
-        body = wire.quote_numbers_in_text_fields(body)
+    asked = responses.where(F.col("endpoint") == endpoint)
+    parsed = _parse_once(asked, wire.records(_BODY_IF_OK, endpoint), "records")
+    if endpoint == "tasks":
+        parsed = parsed.withColumn("other_fields", F.expr(wire.undeclared_fields("body", endpoint)))
+    is_valid = wire.is_valid_json(wire.parse_body("body"))
+    return _judge(parsed, "bigint(array_size(records))", is_valid)
+
+
+def inspect(responses: DataFrame) -> DataFrame:
+    """Like :func:`decode`, but for all endpoints and without a schema: it gives a ``document``."""
+    parsed = _parse_once(responses, wire.parse_body(_BODY_IF_OK), "document")
     is_valid, count = wire.is_valid_json("document"), wire.record_count("document", "endpoint")
-    outcome = f"""
-        CASE WHEN status IS DISTINCT FROM {HTTP_OK} THEN 'http_error'
-            WHEN NOT {is_valid} THEN 'malformed_json'
-            WHEN record_count IS NULL THEN 'wrong_shape'
-            ELSE 'good' END"""
+    return _judge(parsed, f"if({is_valid}, {count}, NULL)", is_valid)
+
+
+def _parse_once(responses: DataFrame, parse: str, name: str) -> DataFrame:
+    spark = responses.sparkSession
+    set_where_unset(spark, {"spark.sql.variant.allowDuplicateKeys": "true"})
+    # JSON packs so well that a small file is much work. Large inputs are left as they are.
+    cores = spark.sparkContext.defaultParallelism
+    if not responses.isStreaming and responses.rdd.getNumPartitions() < cores:
+        responses = responses.repartition(cores)
     # A filter on a plain column would be pushed down with its own copy of the parse. A filter on
     # the output of a generator stays where it is.
-    parsed_once = f"explode(array({wire.parse_body(body)}))"
-    return (
-        _on_all_cores(responses)
-        .selectExpr("* EXCEPT (body)", f"{parsed_once} AS document")
-        .selectExpr("*", f"if({is_valid}, {count}, NULL) AS record_count")
-        .selectExpr("*", f"{outcome} AS outcome")
-    )
+    return responses.selectExpr("*", f"explode(array({parse})) AS {name}")
 
 
-def _on_all_cores(responses: DataFrame) -> DataFrame:
-    """JSON packs so well that a small file is much work. Large inputs are left as they are."""
-    cores = responses.sparkSession.sparkContext.defaultParallelism
-    if responses.isStreaming or responses.rdd.getNumPartitions() >= cores:
-        return responses
-    return responses.repartition(cores)
+def _judge(parsed: DataFrame, record_count: str, is_valid_json: str) -> DataFrame:
+    outcome = f"""
+        CASE WHEN record_count IS NOT NULL THEN 'good'
+            WHEN status IS DISTINCT FROM {HTTP_OK} THEN 'http_error'
+            WHEN {is_valid_json} THEN 'wrong_shape'
+            ELSE 'malformed_json' END"""
+    counted = parsed.selectExpr("*", f"{record_count} AS record_count")
+    return counted.selectExpr("* EXCEPT (body)", f"{outcome} AS outcome")
 
 
 def good(decoded: DataFrame) -> DataFrame:
@@ -99,8 +105,7 @@ def unusable(decoded: DataFrame) -> DataFrame:
 
 def outcomes(responses: DataFrame) -> DataFrame:
     """Each response once, without its body, with its ``outcome`` and ``record_count``."""
-    decoded = decode(responses, numbers_as_written=False)
-    return decoded.select(*_HEADER, "outcome", "record_count").distinct()
+    return inspect(responses).select(*_HEADER, "outcome", "record_count").distinct()
 
 
 def scan(responses: DataFrame) -> DataFrame:

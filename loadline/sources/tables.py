@@ -6,6 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadline.session import SMALL_TASKS, set_where_unset
+
 # Declared schemas spare every job a pass over the file footers, and streams can't do without.
 SCHEMAS = {
     "api_responses": """
@@ -39,5 +41,8 @@ class Tables:
     spark: SparkSession
     folder: str
 
+    def __post_init__(self) -> None:
+        set_where_unset(self.spark, SMALL_TASKS)
+
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")

@@ -1,69 +1,33 @@
 """The service's JSON: the schema of each record, and the SQL expressions that read it.
 
-A body is ``{"data": {"<endpoint>": [record, ...]}}``. It is parsed once into a variant, and not
-with ``from_json``, which gives up a whole list for one element of the wrong kind. Here a value of
-the wrong kind reads as null and its neighbours are unharmed.
+A body is ``{"data": {"<endpoint>": [record, ...]}}``. A number in a text field reads as it was
+written. A value of any other wrong kind reads as null, and so does a list element that is no
+object; their neighbours are unharmed.
+
+``from_json`` alone can't do that: it rewrites ``20060009.0`` as ``2.0060009E7``, and gives up a
+whole list for one odd element. Parsing to a variant can, but is several times slower. So every body
+is tried with ``from_json``, and only those that are irregular in some way are read as variants.
 
 The functions take and return Spark SQL text, ready for ``selectExpr``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
-_NUMBER_TYPES = "'BIGINT', 'DECIMAL', 'DOUBLE'"
-_OBJECT_LIST = "array<map<string, variant>>"
-# Casting to a list of empty structs finds the length of a list without decoding its elements.
-_OPAQUE_LIST = "array<struct<>>"
-
-
-def _type_name(value: str) -> str:
-    return f"substring_index(schema_of_variant({value}), '(', 1)"
-
-
-def text(value: str) -> str:
-    """A JSON string, or a JSON number as it was written. Anything else is null."""
-    return f"if({_type_name(value)} IN ('STRING', {_NUMBER_TYPES}), string({value}), NULL)"
-
-
-def number(value: str) -> str:
-    """A JSON number. Anything else is null."""
-    return f"if({_type_name(value)} IN ({_NUMBER_TYPES}), double({value}), NULL)"
-
-
-def texts(value: str) -> str:
-    """A JSON list, with each element read as :func:`text`."""
-    return f"transform(try_variant_get({value}, '$', 'array<variant>'), item -> {text('item')})"
-
-
-def objects(value: str) -> str:
-    """A JSON list, with each object as a map of its fields and any other element as null."""
-    return f"try_variant_get({value}, '$', '{_OBJECT_LIST}')"
-
-
-def length(value: str) -> str:
-    """The length of a JSON list. Anything else is null."""
-    return f"array_size(try_variant_get({value}, '$', '{_OPAQUE_LIST}'))"
-
-
-def kind(value: str) -> str:
-    """``string``, ``number``, ``boolean``, ``array``, ``object`` or ``null``."""
-    return f"""
-        CASE WHEN {length(value)} IS NOT NULL THEN 'array'
-            WHEN {_type_name(value)} = 'STRING' THEN 'string'
-            WHEN {_type_name(value)} IN ({_NUMBER_TYPES}) THEN 'number'
-            WHEN {_type_name(value)} = 'BOOLEAN' THEN 'boolean'
-            WHEN is_variant_null({value}) THEN 'null'
-            ELSE 'object' END"""
+TEXT, NUMBER, TEXT_LIST = "string", "double", "array<string>"
 
 
 class Field(NamedTuple):
-    """A field of a record: its case-sensitive name in the JSON, our name, and how it is read."""
+    """A field of a record: its case-sensitive name in the JSON, our name for it, and its type.
+
+    The type of a list of records is the tuple of their fields.
+    """
 
     wire_name: str
     column: str
-    read: Callable[[str], str] = text
+    type: str | tuple[Field, ...] = TEXT
 
 
 # The fields of the service's records, as it spells them.
@@ -72,13 +36,6 @@ EMPLOYEE = (
     Field("userName", "user_name"),
     Field("department", "department"),
 )
-SHEET = (
-    Field("TimeSheetKey", "timesheet_key"),
-    Field("UserName", "user_name"),
-    Field("StartDate", "start_date"),
-    Field("TimeEntries", "entries", objects),
-    Field("TimeEntries", "entry_count", length),
-)
 ENTRY = (
     Field("timeSheetKey", "timesheet_key"),
     Field("projectFullName", "project_full_name"),
@@ -91,13 +48,23 @@ ENTRY = (
     Field("campaignName", "campaign_name"),
     Field("clientName", "client_name"),
     Field("taskKey", "task_key"),
-    Field("actualHours", "actual_hours", number),
+    Field("actualHours", "actual_hours", NUMBER),
     Field("comments", "comments"),
 )
+SHEET = (
+    Field("TimeSheetKey", "timesheet_key"),
+    Field("UserName", "user_name"),
+    Field("StartDate", "start_date"),
+    Field("TimeEntries", "entries", ENTRY),
+)
 REPORT_LINE = (
     Field("project_Number", "project_number"),
     Field("first_Task_Start_Date", "first_task_start"),
 )
+ASSIGNEE = (
+    Field("taskKey", "task_key"),
+    Field("userName", "user_name"),
+)
 TASK = (
     Field("taskKey", "task_key"),
     Field("projectNumber", "project_number"),
@@ -107,13 +74,9 @@ TASK = (
     Field("planComplete", "plan_complete"),
     Field("description", "description"),
     Field("priority", "priority"),
-    Field("percComp", "perc_comp", number),
-    Field("labels", "labels", texts),
-    Field("taskUser", "assignees", objects),
-)
-ASSIGNEE = (
-    Field("taskKey", "task_key"),
-    Field("userName", "user_name"),
+    Field("percComp", "perc_comp", NUMBER),
+    Field("labels", "labels", TEXT_LIST),
+    Field("taskUser", "assignees", ASSIGNEE),
 )
 COMPLETION = (
     Field("taskKey", "task_key"),
@@ -128,39 +91,84 @@ RECORD_FIELDS = {
     "task": COMPLETION,
 }
 
-_TEXT_FIELDS = sorted(
-    {
-        field.wire_name
-        for fields in (*RECORD_FIELDS.values(), ENTRY, ASSIGNEE)
-        for field in fields
-        if field.read is text
-    }
-)
-_JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
-# A quote inside a JSON string is escaped, so this can only match the end of a field's name. The
-# cheap test for a number comes first, and the name is looked at only where one follows.
-_NUMBER_IN_TEXT_FIELD = (
-    rf'("(?=\s*+:\s*+[-\d])(?<="(?:{"|".join(_TEXT_FIELDS)})")\s*+:\s*+)({_JSON_NUMBER})'
+
+def _wire_names(of_type: str, fields: Sequence[Field]) -> Iterator[str]:
+    for field in fields:
+        if isinstance(field.type, tuple):
+            yield from _wire_names(of_type, field.type)
+        elif field.type == of_type:
+            yield field.wire_name
+
+
+def _any_name(of_type: str) -> str:
+    names = {name for fields in RECORD_FIELDS.values() for name in _wire_names(of_type, fields)}
+    return f'"(?:{"|".join(sorted(names))})'
+
+
+# Patterns for what follows a field's name. Quotes inside JSON text are escaped, so they can't match
+# there. Each looks at the value first, and back at the name only if the value is no string.
+_COLON = r'"\s{0,16}:'
+_NUMBER_AS_TEXT = (
+    rf"(?=\s*+[-\d])(?<=\w{_COLON})(?<!{_any_name(NUMBER)}{_COLON})"
+    r"\s*+(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)"
 )
-_END_MARK = "end of the body"
+_OTHER_KIND_AS_TEXT = rf"(?=\s*+[tf\[{{])(?<={_any_name(TEXT)}{_COLON})"
 
+# Both parsers ignore whatever follows the first value. A mark after the body shows if there is more.
+_END_MARK = "end_of_the_body"
 
-def quote_numbers_in_text_fields(body: str) -> str:
-    """Keeps a number such as ``20000318.50`` as it was written; parsing would shorten it."""
-    return f"""regexp_replace({body}, r'{_NUMBER_IN_TEXT_FIELD}', '$1"$2"')"""
+_NUMBER_TYPES = "'BIGINT', 'DECIMAL', 'DOUBLE'"
+_OBJECT_LIST = "array<map<string, variant>>"
+# Casting to a list of empty structs finds the length of a list without decoding its elements.
+_OPAQUE_LIST = "array<struct<>>"
 
 
-def parse_body(body: str) -> str:
-    """The body as a document: a list of the body's value and an end mark.
+def list_type(fields: Sequence[Field]) -> str:
+    """The Spark type of a list of records, under their wire names."""
+    types = (list_type(f.type) if isinstance(f.type, tuple) else f.type for f in fields)
+    return f"array<struct<{', '.join(f'{f.wire_name}: {t}' for f, t in zip(fields, types))}>>"
+
+
+def columns(record: str, fields: Sequence[Field]) -> list[str]:
+    """The fields of a typed record, under our names."""
+    return [f"{record}.{field.wire_name} AS {field.column}" for field in fields]
+
+
+def records(body: str, endpoint: str) -> str:
+    """The typed list at ``data.<endpoint>``, or null if the body is no JSON with such a list."""
+    fields = RECORD_FIELDS[endpoint]
+    # Numbers get their quotes. Other values in text fields get a stray pair, which fails the parse.
+    quoted = _put_in_quotes(body, f"(?:{_NUMBER_AS_TEXT}|{_OTHER_KIND_AS_TEXT})")
+    value_type = f"struct<data: struct<{endpoint}: {list_type(fields)}>, {_END_MARK}: boolean>"
+    attempt = f"""from_json(
+        '{{"marked":' || {_marked(quoted)} || '}}', 'marked array<{value_type}>, irregular string',
+        map('columnNameOfCorruptRecord', 'irregular', 'allowSingleQuotes', 'false',
+            'allowNonNumericNumbers', 'false'))"""
+    as_variant = _let(
+        "document",
+        parse_body(_put_in_quotes(body, _NUMBER_AS_TEXT)),
+        f"if({is_valid_json('document')}, {_typed(record_list('document', repr(endpoint)), fields)}, NULL)",
+    )
+    is_regular = f"attempt.irregular IS NULL AND get(attempt.marked, 1).{_END_MARK}"
+    return _let("attempt", attempt, f"if({is_regular}, attempt.marked[0].data.{endpoint}, {as_variant})")
+
+
+def undeclared_fields(body: str, endpoint: str) -> str:
+    """For each record, the fields outside the schema as a JSON object, or null if it has none."""
+    declared = ", ".join(repr(field.wire_name) for field in RECORD_FIELDS[endpoint])
+    others = f"to_json(map_filter(item, (name, content) -> name NOT IN ({declared})))"
+    listed = record_list(parse_body(body), repr(endpoint))
+    return f"transform({listed}, item -> {_let('others', others, "nullif(others, '{}')")})"
 
-    The parser ignores whatever follows the first value. The mark shows whether there was more.
-    """
-    return f"""try_parse_json('[' || {body} || ',"{_END_MARK}"]')"""
+
+def parse_body(body: str) -> str:
+    """The body as a variant, in the form that the functions on a ``document`` take."""
+    return f"try_parse_json({_marked(body)})"
 
 
 def is_valid_json(document: str) -> str:
     """Whether the body was exactly one JSON value."""
-    return f"(try_variant_get({document}, '$[1]', 'string') <=> '{_END_MARK}')"
+    return f"(try_variant_get({document}, '$[1].{_END_MARK}', 'boolean') IS TRUE)"
 
 
 def record_count(document: str, endpoint: str) -> str:
@@ -173,16 +181,52 @@ def record_list(document: str, endpoint: str) -> str:
     return _list_at(document, endpoint, _OBJECT_LIST)
 
 
-def _list_at(document: str, endpoint: str, list_type: str) -> str:
-    return f"try_variant_get({document}, '$[0].data', 'map<string, {list_type}>')[{endpoint}]"
+def objects(variant: str) -> str:
+    """A JSON list, with each object as a map of its fields and any other element as null."""
+    return f"try_variant_get({variant}, '$', '{_OBJECT_LIST}')"
 
 
-def columns(record: str, fields: Sequence[Field]) -> list[str]:
-    """The declared fields of a record, typed and renamed."""
-    return [f"{read(f'{record}[{name!r}]')} AS {column}" for name, column, read in fields]
+def kind(variant: str) -> str:
+    """``string``, ``number``, ``boolean``, ``array``, ``object`` or ``null``."""
+    return f"""
+        CASE WHEN try_variant_get({variant}, '$', '{_OPAQUE_LIST}') IS NOT NULL THEN 'array'
+            WHEN {_type_name(variant)} = 'STRING' THEN 'string'
+            WHEN {_type_name(variant)} IN ({_NUMBER_TYPES}) THEN 'number'
+            WHEN {_type_name(variant)} = 'BOOLEAN' THEN 'boolean'
+            WHEN is_variant_null({variant}) THEN 'null'
+            ELSE 'object' END"""
+
+
+def _typed(maps: str, fields: Sequence[Field]) -> str:
+    """A list of maps of variants as a list of typed records."""
+    values = (f"{_read(f'item[{f.wire_name!r}]', f)} AS {f.wire_name}" for f in fields)
+    return f"transform({maps}, item -> struct({', '.join(values)}))"
+
+
+def _read(variant: str, field: Field) -> str:
+    if isinstance(field.type, tuple):
+        return _typed(objects(variant), field.type)
+    value = f"try_variant_get({variant}, '$', '{field.type}')"
+    accepted = {TEXT: f"'STRING', {_NUMBER_TYPES}", NUMBER: _NUMBER_TYPES}.get(field.type)
+    return f"if({_type_name(variant)} IN ({accepted}), {value}, NULL)" if accepted else value
+
+
+def _type_name(variant: str) -> str:
+    return f"substring_index(schema_of_variant({variant}), '(', 1)"
+
+
+def _list_at(document: str, endpoint: str, read_as: str) -> str:
+    return f"try_variant_get({document}, '$[0].data', 'map<string, {read_as}>')[{endpoint}]"
+
+
+def _marked(body: str) -> str:
+    return f"""'[' || {body} || ',{{"{_END_MARK}":true}}]'"""
+
+
+def _put_in_quotes(body: str, pattern: str) -> str:
+    return f"""regexp_replace({body}, r':(?!"){pattern}', ':"$1"')"""
 
 
-def undeclared(record: str, fields: Sequence[Field]) -> str:
-    """The record's other fields as a JSON object, or null if it has none."""
-    declared = ", ".join(repr(field.wire_name) for field in fields)
-    return f"nullif(to_json(map_filter({record}, (name, item) -> name NOT IN ({declared}))), '{{}}')"
+def _let(name: str, value: str, result: str) -> str:
+    """``result``, in which ``name`` stands for ``value``, worked out only once."""
+    return f"transform(array({value}), {name} -> {result})[0]"

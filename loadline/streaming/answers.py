@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from loadline.folders import cached
-from loadline.operators.joins import lookup, union_all
+from loadline.folders import staged
+from loadline.operators.joins import union_all
 from loadline.plans import pipeline
-from loadline.session import run_together
-from loadline.sinks.batch_store import BatchStore, Table
-from loadline.sources import records, responses
+from loadline.sinks.batch_store import BatchWriter, Table
+from loadline.sources import records, responses, wire
 from loadline.sources.responses import REQUEST
-from loadline.streaming.base import StreamJob
+from loadline.streaming.base import TableFeed
 
+_TASK_ENDPOINTS = ("tasks", "task")
 _VERSION_SCHEMA = "endpoint string, request_key string, fetched_at timestamp_ntz, response_id bigint"
 
 _EMPLOYEES = Table("employees", f"employee_key string, {_VERSION_SCHEMA}", ("employee_key",))
@@ -25,7 +22,12 @@ _QUARANTINE = Table(
     "quarantine", f"{_VERSION_SCHEMA}, status int, reason string, elapsed_ms bigint, outcome string"
 )
 
-_ANSWERS = Table("answers", f"{_VERSION_SCHEMA}, document string", REQUEST)
+# An answer's records are in the column that is named after its endpoint.
+_ANSWERS = Table(
+    "answers",
+    f"{_VERSION_SCHEMA}, tasks {wire.list_type(wire.TASK)}, task {wire.list_type(wire.COMPLETION)}",
+    REQUEST,
+)
 _PROJECTS = Table("projects", "source_project string", ("source_project",))
 _TASK_SET = Table(
     "task_set",
@@ -44,7 +46,7 @@ def _newer_than(candidates: DataFrame, held: DataFrame) -> DataFrame:
     return candidates.join(versions, list(REQUEST), "left").where(is_newer).drop("held")
 
 
-class TimeEntryFeed(StreamJob):
+class TimeEntryFeed(TableFeed):
     """Every employee's entries according to their newest good timesheet response.
 
     The version is remembered even for a response without entries, so that an older one which lands
@@ -52,33 +54,24 @@ class TimeEntryFeed(StreamJob):
     """
 
     source, arrival = "api_responses", "fetched_at"
+    tables = (_ENTRIES, _EMPLOYEES, _QUARANTINE)
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        self._store = BatchStore(spark, folder, [_EMPLOYEES, _ENTRIES, _QUARANTINE])
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        timesheets = stream.where(F.col("endpoint") == "timesheet")
+        return timesheets.withColumn("employee_key", F.col("request_key"))
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.where(F.col("endpoint") == "timesheet").writeStream.foreachBatch(self._apply)
-
-    def result(self) -> DataFrame:
-        return self._store.read(_ENTRIES)
+    def apply(self, batch: DataFrame, write: BatchWriter) -> None:
+        with staged(self.spark, responses.decode(batch, "timesheet")) as decoded:
+            fresh = _newer_than(responses.newest_good(decoded), self.store.read(_EMPLOYEES))
+            unusable = responses.unusable(decoded).join(self.quarantine(), "response_id", "anti")
+            write({_EMPLOYEES: fresh, _ENTRIES: records.time_entries(fresh), _QUARANTINE: unusable})
 
     def quarantine(self) -> DataFrame:
         """Each unusable timesheet response once, with its ``outcome``."""
-        return self._store.read(_QUARANTINE)
-
-    def _apply(self, landed: DataFrame, batch_id: int) -> None:
-        if batch_id in self._store.batches():
-            return
-        decoded = responses.decode(landed).withColumn("employee_key", F.col("request_key"))
-        with cached(decoded), self._store.batch(batch_id) as write:
-            fresh = _newer_than(responses.newest_good(decoded), self._store.read(_EMPLOYEES))
-            unusable = responses.unusable(decoded).join(self.quarantine(), "response_id", "anti")
-            changes = {_EMPLOYEES: fresh, _ENTRIES: records.time_entries(fresh), _QUARANTINE: unusable}
-            run_together(self.spark, [partial(write, *change) for change in changes.items()])
+        return self.store.read(_QUARANTINE)
 
 
-class TaskSetFeed(StreamJob):
+class TaskSetFeed(TableFeed):
     """Every project's tasks, assignees and completions, from its newest answer of each endpoint.
 
     The two answers may arrive any time apart, so no watermark could join them. They are held in a
@@ -86,32 +79,28 @@ class TaskSetFeed(StreamJob):
     """
 
     source, arrival = "api_responses", "fetched_at"
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        self._store = BatchStore(spark, folder, [_ANSWERS, _PROJECTS, _TASK_SET])
-
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        about_tasks = stream.where(F.col("endpoint").isin("tasks", "task"))
-        return about_tasks.writeStream.foreachBatch(self._apply)
-
-    def result(self) -> DataFrame:
-        return self._store.read(_TASK_SET)
-
-    def _apply(self, landed: DataFrame, batch_id: int) -> None:
-        if batch_id in self._store.batches():
-            return
-        candidates = responses.newest_good(responses.decode(landed))
-        fresh = _newer_than(candidates, self._store.read(_ANSWERS))
-        with self._store.batch(batch_id) as write:
-            fresh = write(_ANSWERS, fresh.withColumn("document", F.to_json("document")))
-            changed = fresh.select("request_key").distinct()
-            held = self._store.read(_ANSWERS, only=changed)
-            unchanged = lookup(held, fresh.select(*REQUEST), REQUEST, "left_anti")
-            answers = union_all([fresh, unchanged]).withColumn("document", F.parse_json("document"))
-            by_endpoint = [answers.where(F.col("endpoint") == name) for name in ("tasks", "task")]
-            changes = {
+    tables = (_TASK_SET, _ANSWERS, _PROJECTS)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.where(F.col("endpoint").isin(*_TASK_ENDPOINTS))
+
+    def apply(self, batch: DataFrame, write: BatchWriter) -> None:
+        candidates = union_all(
+            responses.current(batch, endpoint).withColumnRenamed("records", endpoint)
+            for endpoint in _TASK_ENDPOINTS
+        )
+        (fresh,) = write({_ANSWERS: _newer_than(candidates, self.store.read(_ANSWERS))})
+        changed = fresh.select("request_key").distinct()
+        held = self.store.read(_ANSWERS, only=changed)
+        answers = union_all([fresh, held.join(fresh, list(REQUEST), "left_anti")])
+        write(
+            {
                 _PROJECTS: changed.withColumnRenamed("request_key", "source_project"),
-                _TASK_SET: pipeline.task_set(*by_endpoint),
+                _TASK_SET: pipeline.task_set(*(_decoded(answers, e) for e in _TASK_ENDPOINTS)),
             }
-            run_together(self.spark, [partial(write, *change) for change in changes.items()])
+        )
+
+
+def _decoded(answers: DataFrame, endpoint: str) -> DataFrame:
+    """The held answers of one endpoint, in the form of decoded responses."""
+    return answers.where(F.col("endpoint") == endpoint).withColumnRenamed(endpoint, "records")

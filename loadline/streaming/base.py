@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from loadline.folders import list_names
-from loadline.functions.times import to_micros
-from loadline.sinks.batch_store import BatchStore, Table
+from loadline.functions.times import time_literal
+from loadline.sinks.batch_store import BatchStore, BatchWriter, Table
 from loadline.sources.tables import SCHEMAS
 
 BACKFILL_DELIVERIES = 3
@@ -69,6 +69,10 @@ class StreamJob(ABC):
                 delivery.write.mode("overwrite").parquet(folder)
             self.catch_up(f"{self.folder}/backfill/delivery-*")
 
+    def _has_run(self) -> bool:
+        """Whether any batch has been completed, so that there is state to read."""
+        return any(name.isdigit() for name in list_names(self.spark, f"{self._checkpoint}/commits"))
+
     def _held_state(self) -> DataFrame:
         """The ``key`` and ``value`` of all that the job's last stateful step still holds back."""
         return self.spark.read.format("statestore").load(self._checkpoint)
@@ -78,42 +82,49 @@ class StreamJob(ABC):
         return f"{self.folder}/checkpoint"
 
 
-class RunningTotals(StreamJob):
-    """A streaming aggregate whose changed rows are merged into a stored table after each batch."""
+class TableFeed(StreamJob):
+    """A job that applies each micro-batch, exactly once, to the tables of a batch store."""
+
+    tables: ClassVar[tuple[Table, ...]]
+    """The job's result, followed by the tables that it keeps for its own use."""
 
-    table: ClassVar[Table]
+    output_mode: ClassVar[str] = "append"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._store = BatchStore(spark, folder, [self.table])
+        self.store = BatchStore(spark, folder, self.tables)
 
     @abstractmethod
-    def totals(self, stream: DataFrame) -> DataFrame:
-        """The aggregate, with the columns of ``table``."""
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The streaming part of the job, whose output makes the batches."""
+
+    def apply(self, batch: DataFrame, write: BatchWriter) -> None:
+        """Write what a batch changes. By default its rows are merged into the result."""
+        write({self.tables[0]: batch})
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self.totals(stream).writeStream.outputMode("update").foreachBatch(self._merge)
+        prepared = self.prepare(stream)
+        return prepared.writeStream.outputMode(self.output_mode).foreachBatch(self._apply_once)
 
     def result(self) -> DataFrame:
-        return self._store.read(self.table)
+        return self.store.read(self.tables[0])
 
-    def _merge(self, changed: DataFrame, batch_id: int) -> None:
-        if batch_id in self._store.batches():
-            rebuild_state(changed)
+    def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
+        if batch_id in self.store.batches():
+            # The tables have the batch already, but Spark saves its own state only if it runs.
+            batch.write.format("noop").mode("append").save()
             return
-        with self._store.batch(batch_id) as write:
-            write(self.table, changed)
-
-
-def rebuild_state(batch: DataFrame) -> None:
-    """Run a batch whose output is stored already. Spark saves state only for batches that ran."""
-    batch.write.format("noop").mode("append").save()
+        with self.store.batch(batch_id) as write:
+            self.apply(batch, write)
 
 
 def _in_order_of(rows: DataFrame, arrival: str, count: int) -> Iterator[DataFrame]:
     """Cuts the rows into ``count`` equal spans of their ``arrival`` time."""
-    micros = to_micros(F.col(arrival))
-    first, last = rows.agg(F.min(micros), F.max(micros)).fillna(0).first()
-    width = (last - first) // count + 1
-    for start in range(first, first + count * width, width):
-        yield rows.where(micros.between(start, start + width - 1))
+    time = F.col(arrival)
+    first, last = rows.agg(F.min(time), F.max(time)).first()
+    if first is not None:
+        for number in range(1, count):
+            cut = time_literal(first + (last - first) * number // count)
+            yield rows.where(time < cut)
+            rows = rows.where(time >= cut)
+    yield rows

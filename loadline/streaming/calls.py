@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import sys
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,14 +17,30 @@ from loadline.folders import observe, staged
 from loadline.functions.times import from_event_time, to_event_time, to_micros
 from loadline.operators.joins import union_all
 from loadline.reports.quota import CALL, REPORT_QUOTA, Quota, quota_status
-from loadline.session import run_together, set_if_unset
-from loadline.sinks.batch_store import BatchStore, Table
+from loadline.session import set_where_unset
+from loadline.sinks.batch_store import BatchWriter, Table
 from loadline.sources.responses import has_failed
-from loadline.streaming.base import RunningTotals, StreamJob, rebuild_state
+from loadline.streaming.base import StreamJob, TableFeed
 
 THROTTLED_STATUS = 429
 
 _CALL_SCHEMA = "call_id bigint, quota_key string, called_at timestamp_ntz"
+_RUN_MEASURES = """
+    first_call timestamp_ntz, last_call timestamp_ntz, calls bigint, report_calls bigint,
+    failures bigint"""
+_RUN_SCHEMA = f"quota_key string, {_RUN_MEASURES}"
+
+_HEALTH = Table(
+    "endpoint_health",
+    """endpoint string, hour_start timestamp_ntz, calls bigint, failures bigint, throttled bigint,
+    mean_ms double, max_ms bigint""",
+    ("endpoint", "hour_start"),
+)
+_STATUSES = Table(
+    "quota_status",
+    f"{_CALL_SCHEMA}, calls bigint, remaining bigint, overloaded boolean, retry_at timestamp_ntz",
+)
+_LAST_WINDOW = Table("last_window", _CALL_SCHEMA)
 
 
 def lateness_in(log: DataFrame) -> timedelta:
@@ -48,22 +63,18 @@ def _each_call_once(stream: DataFrame, lateness: timedelta) -> DataFrame:
     return _watermarked(stream, lateness).dropDuplicates(["call_id", "event_time"])
 
 
-class EndpointHealthMonitor(RunningTotals):
+class EndpointHealthMonitor(TableFeed):
     """Calls, failures and response times per endpoint and hour, updated with every batch."""
 
     source, arrival = "api_calls", "logged_at"
-    table = Table(
-        "endpoint_health",
-        """endpoint string, hour_start timestamp_ntz, calls bigint, failures bigint,
-        throttled bigint, mean_ms double, max_ms bigint""",
-        ("endpoint", "hour_start"),
-    )
+    tables = (_HEALTH,)
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str, lateness: timedelta) -> None:
         super().__init__(spark, folder)
         self._lateness = lateness
 
-    def totals(self, stream: DataFrame) -> DataFrame:
+    def prepare(self, stream: DataFrame) -> DataFrame:
         return (
             _each_call_once(stream, self._lateness)
             .groupBy("endpoint", F.window("event_time", "1 hour"))
@@ -86,10 +97,6 @@ class FetchRunMonitor(StreamJob):
 
     source, arrival = "api_calls", "logged_at"
 
-    _MEASURES = """
-        first_call timestamp_ntz, last_call timestamp_ntz, calls bigint, report_calls bigint,
-        failures bigint"""
-
     def __init__(
         self,
         spark: SparkSession,
@@ -104,7 +111,7 @@ class FetchRunMonitor(StreamJob):
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         # Merge before the shuffle, so that a busy account sends a few runs and not all its calls.
         premerge = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
-        set_if_unset(stream.sparkSession, premerge, "true")
+        set_where_unset(stream.sparkSession, {premerge: "true"})
         runs = (
             _each_call_once(stream, self._lateness)
             .groupBy("quota_key", F.session_window("event_time", _interval(self._gap)))
@@ -121,21 +128,22 @@ class FetchRunMonitor(StreamJob):
 
     def closed_runs(self) -> DataFrame:
         """The runs that are final."""
-        schema = f"quota_key string, {self._MEASURES}"
-        return self.spark.read.schema(schema).parquet(self._closed_runs)
+        return self.spark.read.schema(_RUN_SCHEMA).parquet(self._closed_runs)
 
     def open_runs(self) -> DataFrame:
         """The runs that may still grow, as they stand after the last batch."""
         # A session's state is its keys and then one unnamed value for each aggregate above.
         session = "session struct<start: timestamp, end: timestamp>"
-        named = F.col("value").cast(f"struct<quota_key string, {session}, {self._MEASURES}>")
+        named = F.col("value").cast(f"struct<quota_key string, {session}, {_RUN_MEASURES}>")
         return self._held_state().select(named.alias("run")).select("run.*").drop("session")
 
     def result(self) -> DataFrame:
+        if not self._has_run():
+            return self.spark.createDataFrame([], _RUN_SCHEMA)
         return union_all([self.closed_runs(), self.open_runs()])
 
 
-class QuotaMonitor(StreamJob):
+class QuotaMonitor(TableFeed):
     """The quota status of every call, written once, when no earlier call can turn up any more.
 
     The stream's state holds each call by its id until the watermark passes it. That drops repeats
@@ -144,46 +152,35 @@ class QuotaMonitor(StreamJob):
     """
 
     source, arrival = "api_calls", "logged_at"
-
-    _STATUSES = Table(
-        "quota_status",
-        f"{_CALL_SCHEMA}, calls bigint, remaining bigint, overloaded boolean, retry_at timestamp_ntz",
-    )
-    _LAST_WINDOW = Table("last_window", _CALL_SCHEMA)
-    _CLOSING_BATCH = sys.maxsize
+    tables = (_STATUSES, _LAST_WINDOW)
 
     def __init__(
         self, spark: SparkSession, folder: str, lateness: timedelta, quota: Quota = REPORT_QUOTA
     ) -> None:
         super().__init__(spark, folder)
         self._lateness, self._quota = lateness, quota
-        self._store = BatchStore(spark, folder, [self._STATUSES, self._LAST_WINDOW])
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
+    def prepare(self, stream: DataFrame) -> DataFrame:
         counted = stream.where(F.col("endpoint") == self._quota.endpoint)
-        released = _watermarked(counted, self._lateness).groupBy(*CALL, "event_time").count()
-        return released.writeStream.outputMode("append").foreachBatch(self._apply)
-
-    def close(self) -> None:
-        """At the end of the log, write the calls that are still held. No batch can follow."""
-        self._apply(self._held_state().select("key.*"), self._CLOSING_BATCH)
+        return _watermarked(counted, self._lateness).groupBy(*CALL, "event_time").count()
 
-    def result(self) -> DataFrame:
-        return self._store.read(self._STATUSES)
-
-    def _apply(self, released: DataFrame, batch_id: int) -> None:
-        if batch_id in self._store.batches():
-            rebuild_state(released)
-            return
+    def apply(self, batch: DataFrame, write: BatchWriter) -> None:
         instant = to_micros(F.col("called_at"))
-        released, seen = observe(released.select(*CALL), latest=F.max(instant))
-        with staged(self.spark, released) as new, self._store.batch(batch_id) as write:
-            if seen.get["latest"] is None:
+        released, seen = observe(batch.select(*CALL), latest=F.max(instant))
+        with staged(self.spark, released) as new:
+            latest = seen.get["latest"]
+            if latest is None:
                 return
-            earlier = self._store.read_latest_write(self._LAST_WINDOW)
+            earlier = self.store.read_latest_write(_LAST_WINDOW)
             calls = union_all([new.withColumn("is_new", F.lit(True)), earlier])
-            changes = {
-                self._STATUSES: quota_status(calls, self._quota).where("is_new"),
-                self._LAST_WINDOW: calls.where(instant >= seen.get["latest"] - self._quota.micros),
-            }
-            run_together(self.spark, [partial(write, *change) for change in changes.items()])
+            write(
+                {
+                    _STATUSES: quota_status(calls, self._quota).where("is_new"),
+                    _LAST_WINDOW: calls.where(instant >= latest - self._quota.micros),
+                }
+            )
+
+    def close(self) -> None:
+        """At the end of the log, write the calls that are still held. No batch can follow."""
+        if self._has_run():
+            self._apply_once(self._held_state().select("key.*"), batch_id=sys.maxsize)

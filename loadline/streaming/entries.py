@@ -6,13 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from loadline.effort.estimates import named_entries
-from loadline.functions.aggregates import total
+from loadline.effort.estimates import sheet_owners
+from loadline.folders import staged
 from loadline.functions.hours import hours_or_zero
 from loadline.functions.periods import half_month_start, period_number
 from loadline.history.incremental import EstimateTable
-from loadline.sinks.batch_store import Table
-from loadline.streaming.base import RunningTotals, StreamJob
+from loadline.operators.joins import lookup, union_all
+from loadline.sinks.batch_store import BatchWriter, Table
+from loadline.streaming.base import StreamJob, TableFeed
+
+_PERIOD_HOURS = Table(
+    "period_hours",
+    """user_name string, period_start date, entries bigint, hours double, late_entries bigint,
+    late_hours double""",
+    ("user_name", "period_start"),
+)
 
 
 class EstimateFeed(StreamJob):
@@ -39,31 +47,37 @@ class EstimateFeed(StreamJob):
         self._table.apply(batch_id, entries, self._timesheets)
 
 
-class PeriodHoursFeed(RunningTotals):
-    """Each person's entries and hours per half-month, and those saved after it had closed."""
+class PeriodHoursFeed(TableFeed):
+    """Each person's entries and hours per half-month, and those saved after it had closed.
+
+    No period ever closes for good, so the totals are kept in the table and not in stream state.
+    """
 
     source, arrival = "time_entries", "entered_at"
-    table = Table(
-        "period_hours",
-        """user_name string, period_start date, entries bigint, hours double, late_entries bigint,
-        late_hours double""",
-        ("user_name", "period_start"),
-    )
+    tables = (_PERIOD_HOURS,)
 
     def __init__(self, spark: SparkSession, folder: str, timesheets: DataFrame) -> None:
         super().__init__(spark, folder)
-        self._timesheets = timesheets
+        self._owners = sheet_owners(timesheets)
 
-    def totals(self, stream: DataFrame) -> DataFrame:
+    def prepare(self, stream: DataFrame) -> DataFrame:
         worked = F.col("work_date")
         is_late = period_number(F.col("entered_at")) > period_number(worked)
-        return (
-            named_entries(stream.where(worked.isNotNull()), self._timesheets)
-            .groupBy("user_name", half_month_start(worked).alias("period_start"))
-            .agg(
-                F.count("*").alias("entries"),
-                F.sum(hours_or_zero()).alias("hours"),
-                F.count_if(is_late).alias("late_entries"),
-                total(F.when(is_late, hours_or_zero())).alias("late_hours"),
-            )
+        return stream.where(worked.isNotNull()).select(
+            "timesheet_key",
+            half_month_start(worked).alias("period_start"),
+            F.lit(1).alias("entries"),
+            hours_or_zero().alias("hours"),
+            is_late.cast("int").alias("late_entries"),
+            F.when(is_late, hours_or_zero()).otherwise(0.0).alias("late_hours"),
         )
+
+    def apply(self, batch: DataFrame, write: BatchWriter) -> None:
+        sums = [F.sum(m).alias(m) for m in ("entries", "hours", "late_entries", "late_hours")]
+        # Summing per sheet first leaves the join a few rows per sheet, however full a sheet is.
+        per_sheet = batch.groupBy("timesheet_key", "period_start").agg(*sums)
+        named = lookup(per_sheet, self._owners, ["timesheet_key"], match_nulls=True)
+        keys = _PERIOD_HOURS.keys
+        with staged(self.spark, named.groupBy(*keys).agg(*sums)) as added:
+            so_far = self.store.read(_PERIOD_HOURS, only=added.select(*keys))
+            write({_PERIOD_HOURS: union_all([so_far, added]).groupBy(*keys).agg(*sums)})

@@ -78,5 +78,6 @@ def _lateness(spark: SparkSession, data_dir: str, chosen: timedelta | None) -> t
 
 
 def _backfilled(job: StreamJob, data_dir: str) -> DataFrame:
-    job.backfill(Tables(job.spark, data_dir)[job.source])
+    # Comments are most of the bytes of the time entries, and no stream of entries reads them.
+    job.backfill(Tables(job.spark, data_dir)[job.source].drop("comments"))
     return job.result()

@@ -3,6 +3,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import SparkSession
 
+from loadline.session import FAST_PLANNING
 from tests.messy_data import write_messy_copy
 from tests.support import shared_data, write_tables
 
@@ -18,9 +19,7 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
         "spark.driver.memory": "6g",
-        # The tests run thousands of tiny stages, so planning and compiling is most of their time.
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-        "spark.sql.codegen.cache.maxEntries": "5000",
+        **FAST_PLANNING,
     }
     session = SparkSession.builder.master("local[4]").config(map=settings).getOrCreate()
     yield session

@@ -65,6 +65,24 @@ def test_the_http_transport_sends_its_headers_and_returns_refusals(monkeypatch):
     assert answer == (400, "Bad Request", "é not-a-real-token")
 
 
+def test_the_waves_before_a_stop_have_landed(spark, tmp_path, monkeypatch):
+    requests = frame(spark, REQUESTS, [("timesheet", str(n)) for n in range(12)])
+    service = fetch.Service(ADDRESSES, lambda request: (400, "Bad Request", ""), 0, lanes=2)
+    fetch_one_wave = fetch.fetch
+
+    def stop_after_one_wave(*arguments):
+        fetch_one_wave(*arguments)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(fetch, "fetch", stop_after_one_wave)
+        fetch.fetch_in_waves(requests, service, str(tmp_path), requests_per_lane=2)
+    rest = fetch.open_requests(requests, fetch.read_landed(spark, str(tmp_path)), at("2024-01-01"))
+    assert 0 < rest.count() < 12
+    landed = fetch.fetch_in_waves(rest, service, str(tmp_path), requests_per_lane=2)
+    assert_same_rows(landed.select("endpoint", "request_key"), requests)
+
+
 def test_only_unsettled_requests_stay_open(spark):
     keys = ["done", "former", "untried", "stale", "timed out"]
     needed = frame(spark, REQUESTS, [("timesheet", key) for key in keys])

@@ -16,7 +16,7 @@ from tests.support import assert_matches_sql, assert_same_rows, at, frame, read_
 
 
 def decoded(spark, *rows):
-    return responses.decode(frame(spark, "api_responses", rows))
+    return responses.decode(frame(spark, "api_responses", rows), rows[0]["endpoint"])
 
 
 def test_refetched_sheets_are_replaced_whole_and_merging_again_changes_nothing(spark, tmp_path):

@@ -90,7 +90,7 @@ def landed(spark):
     sheets[0]["TimeEntries"] = [{f.wire_name: e[f.column] for f in wire.ENTRY} for e in entries()]
     lines = [{"project_Number": p, "first_Task_Start_Date": start} for p, start in REPORT]
     bodies = {
-        ("employee", "page"): [{"employeeKey": "listed"}],
+        ("employee", "page"): [{"employeeKey": "listed"}, {"employeeKey": "never fetched"}],
         ("timesheet", "listed"): sheets,
         ("timesheet", "no longer listed"): sheets[:1],
         ("timesheet", "broken"): "<html>",
@@ -191,7 +191,8 @@ def test_the_whole_run_recovers_from_a_stop_and_reports_what_it_skipped(
     assert rows_of(run.watch_list) == [("1005",)]
     assert ("Period Hours", "80") in rows_of(run.variables.drop("run_id"))
     assert rows_of(run.unusable_responses.select("request_key")) == [("broken",)]
+    assert rows_of(run.employees_without_timesheets.select("employee_key")) == [("never fetched",)]
     reasons = run.timesheet_rejects.groupBy("reject_reason").count()
     assert_same_rows(reasons, [("malformed_json", 1), ("no_entries", 2)])
-    counts = {"employees": 1, "named_entries": 8, "task_hours": 5, "estimates": 3, "projects": 4}
+    counts = {"employees": 2, "named_entries": 8, "task_hours": 5, "estimates": 3, "projects": 4}
     assert_same_rows(run.stage_counts, counts.items())

@@ -79,5 +79,5 @@ def test_a_body_is_parsed_once_and_superseded_ones_are_dropped_before_the_shuffl
 ):
     answers = responses.current(Tables(spark, medium_data)["api_responses"], "timesheet")
     plan = physical_plan(records.time_entries(answers).where("actual_hours > 0"))
-    assert plan.count("parseJson") == 1
+    assert plan.count("from_json") == 1
     assert "row_number(), 1, Partial" in plan

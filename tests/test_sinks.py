@@ -90,8 +90,7 @@ def test_a_store_appends_upserts_and_replaces_groups(spark, tmp_path, compact_ev
     ]
     for batch_id, changes in enumerate(batches):
         with store.batch(batch_id) as write:
-            for table, rows in changes.items():
-                write(table, frame(spark, table.schema, rows))
+            write({table: frame(spark, table.schema, rows) for table, rows in changes.items()})
     assert_same_rows(store.read(LOG), [("a", 0), ("a", 2)])
     assert_same_rows(store.read(LATEST), [("b", 2), ("c", 1)])
     assert_same_rows(store.read(GROUPS), [("a", 0), ("a", 0), ("b", 2), ("b", 3), (None, 0)])
@@ -102,11 +101,11 @@ def test_a_store_appends_upserts_and_replaces_groups(spark, tmp_path, compact_ev
 def test_a_batch_that_is_cut_short_leaves_no_trace(spark, tmp_path):
     store = BatchStore(spark, str(tmp_path), [LOG])
     with pytest.raises(InterruptedError), store.batch(0) as write:
-        write(LOG, frame(spark, LOG.schema, [("lost", 0)]))
+        write({LOG: frame(spark, LOG.schema, [("lost", 0)])})
         raise InterruptedError
     assert store.batches() == []
     with store.batch(0) as write:
-        write(LOG, frame(spark, LOG.schema, [("kept", 0)]))
+        write({LOG: frame(spark, LOG.schema, [("kept", 0)])})
     assert rows_of(store.read(LOG)) == [("kept", 0)]
     with pytest.raises(ValueError), store.batch(0):
         pass

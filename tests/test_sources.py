@@ -47,6 +47,8 @@ def test_every_kind_of_body_gets_its_outcome(spark):
     expected += [(-1, "http_error", None), (-2, "http_error", None), (-3, "good", 2)]
     scanned = responses.scan(landed(spark, *rows))
     assert_same_rows(scanned.select("response_id", "outcome", "record_count"), expected)
+    decoded = responses.decode(landed(spark, *rows), "task")
+    assert_same_rows(decoded.select("response_id", "outcome", "record_count"), expected[:-1])
 
 
 def test_the_newest_good_response_counts_once(spark):

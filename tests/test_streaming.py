@@ -75,31 +75,35 @@ def test_the_two_task_endpoints_may_land_in_any_order(deliver, messy_data):
     assert_matches_sql(feed.result(), statement("fetched_task_set"), messy_data)
 
 
-@pytest.mark.parametrize("after_the_marker", [False, True])
-def test_a_crash_within_a_batch_loses_and_repeats_nothing(
-    spark, deliver, messy_data, monkeypatch, after_the_marker
-):
-    entries = read_rows(messy_data, "time_entries")
-    feed = partial(PeriodHoursFeed, timesheets=Tables(spark, messy_data)["timesheets"])
+@pytest.fixture(params=["before the marker", "after the marker"])
+def crash_on(request, deliver, monkeypatch):
+    """Delivers rows to a job that dies when it has written them, before Spark knows of it."""
     create_marker = batch_store.create_marker
 
     def crash(*arguments):
-        if after_the_marker:
+        if request.param == "after the marker":
             create_marker(*arguments)
         raise InterruptedError
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(batch_store, "create_marker", crash)
-        deliver(feed, entries[::2])
+    def run(make_job, rows):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+            patch.setattr(batch_store, "create_marker", crash)
+            deliver(make_job, rows)
+
+    return run
+
+
+def test_a_crash_loses_and_repeats_no_hours(spark, deliver, crash_on, messy_data):
+    entries = read_rows(messy_data, "time_entries")
+    feed = partial(PeriodHoursFeed, timesheets=Tables(spark, messy_data)["timesheets"])
+    crash_on(feed, entries[::2])
     assert_matches_sql(deliver(feed, entries[1::2]).result(), statement("period_hours"), messy_data)
 
 
-def test_late_calls_count_in_their_own_hour_and_repeats_once(deliver):
-    monitor = deliver(
-        partial(EndpointHealthMonitor, lateness=2 * HOUR),
-        [call(1, "02:00"), call(2, "03:00", status=429)],
-        [call(1, "02:00"), call(3, "02:59:59.999999", status=None)],
-    )
+def test_late_calls_count_in_their_own_hour_and_repeats_once_despite_a_crash(deliver, crash_on):
+    make_monitor = partial(EndpointHealthMonitor, lateness=2 * HOUR)
+    crash_on(make_monitor, [call(1, "02:00"), call(2, "03:00", status=429)])
+    monitor = deliver(make_monitor, [call(1, "02:00"), call(3, "02:59:59.999999", status=None)])
     assert_same_rows(
         monitor.result().drop("endpoint"),
         [(today("02:00"), 2, 1, 0, 20.0, 30), (today("03:00"), 1, 1, 1, 20.0, 20)],
