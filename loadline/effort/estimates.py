@@ -6,13 +6,13 @@ client weighs as much in it as a large one.
 
 from __future__ import annotations
 
-import operator
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadline.functions.hours import hours_or_zero, known_hours
+from loadline.functions.text import fingerprint
 from loadline.operators.joins import lookup
 
 # Sessions that agree in all of these columns make one daily sum.
@@ -31,6 +31,7 @@ DAY_KEYS = (
 )
 ESTIMATE_KEYS = ("user_name", "task_name")
 CLIENT_ESTIMATE_KEYS = (*ESTIMATE_KEYS, "client_name")
+NARROW_DAY_KEYS = (*CLIENT_ESTIMATE_KEYS, "work_date", "work_high", "work_low")
 
 
 def sheet_owners(timesheets: DataFrame) -> DataFrame:
@@ -44,9 +45,10 @@ def named_entries(entries: DataFrame, timesheets: DataFrame) -> DataFrame:
     return named.withColumn("actual_hours", known_hours())
 
 
-def is_complete() -> Column:
+def is_complete(keys: Sequence[str] = DAY_KEYS) -> Column:
     """Whether a row has all the keys of a daily sum. Only such rows reach an estimate."""
-    return reduce(operator.and_, (F.col(key).isNotNull() for key in DAY_KEYS))
+    # Unlike `dropna`, a test per column is pushed down to the scan.
+    return F.expr(" AND ".join(f"{key} IS NOT NULL" for key in keys))
 
 
 def session_groups(named: DataFrame) -> DataFrame:
@@ -66,6 +68,24 @@ def daily_hours(named: DataFrame) -> DataFrame:
     return complete_days(session_groups(named))
 
 
+def narrow_daily_hours(entries: DataFrame, timesheets: DataFrame) -> DataFrame:
+    """The same rows as :func:`daily_hours`, for callers that need only person, name and client.
+
+    The seven keys that describe the project, task and service are most of a row's bytes, and serve
+    only to tell apart one person's sums of one date. They are shuffled as a 128-bit fingerprint,
+    ``work_high`` and ``work_low``, instead.
+    """
+    work = [key for key in DAY_KEYS if key not in NARROW_DAY_KEYS]
+    high, low = fingerprint(*work)
+    narrow = entries.where(is_complete(work)).withColumns({"work_high": high, "work_low": low})
+    return (
+        named_entries(narrow, timesheets)
+        .where(is_complete(NARROW_DAY_KEYS))
+        .groupBy(*NARROW_DAY_KEYS)
+        .agg(F.sum(hours_or_zero()).alias("actual_hours"))
+    )
+
+
 def client_estimates(daily: DataFrame) -> DataFrame:
     """The mean daily sum per person, task name and client, and the number of ``days`` in it."""
     return daily.groupBy(*CLIENT_ESTIMATE_KEYS).agg(

@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadline import stages
 from loadline.effort import estimates, reliability
 from loadline.plans import runs
 from loadline.settings import DEFAULT_HOLDOUT_START
@@ -31,7 +32,7 @@ def daily_task_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def client_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average the daily sums per person, task name and client."""
-    return estimates.client_estimates(daily_task_hours(spark, data_dir))
+    return estimates.client_estimates(stages.daily_sums(Tables(spark, data_dir)))
 
 
 def user_task_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,12 +42,12 @@ def user_task_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def estimate_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many daily sums stand behind each estimate, and how widely they scatter."""
-    return reliability.spread(daily_task_hours(spark, data_dir))
+    return reliability.spread(stages.daily_sums(Tables(spark, data_dir)))
 
 
 def approx_hours_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch the median, 90th and 99th percentile of daily hours for each task name."""
-    return reliability.planning_ranges(daily_task_hours(spark, data_dir))
+    return reliability.planning_ranges(stages.daily_sums(Tables(spark, data_dir)))
 
 
 def unusual_task_days(spark: SparkSession, data_dir: str) -> DataFrame:

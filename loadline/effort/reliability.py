@@ -60,7 +60,8 @@ def unusual_days(daily: DataFrame, reach: float = 3.0) -> DataFrame:
 def backtest(daily: DataFrame, holdout_start: datetime) -> DataFrame:
     """Per service, how well estimates from the work before a time predict the work after it."""
     is_history = F.col("work_date") < time_literal(holdout_start)
-    tested = lookup(daily.where(~is_history), _estimates_from(daily.where(is_history)), ESTIMATE_KEYS)
+    learned = _estimates_from(daily.where(is_history))
+    tested = lookup(daily.where(~is_history), learned, ESTIMATE_KEYS)
     actual, estimate = F.col("actual_hours"), F.col("estimate")
     return tested.groupBy("service_code").agg(
         F.count("*").alias("test_days"),

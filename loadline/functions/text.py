@@ -1,4 +1,4 @@
-"""Cleaning project numbers and task names."""
+"""Cleaning project numbers and task names, and short stand-ins for long text."""
 
 from __future__ import annotations
 
@@ -22,3 +22,11 @@ def fold_name(name: Column | str) -> Column:
 def task_kind(name: Column | str) -> Column:
     """The first word of a folded name, which ``Layout R2`` and ``Layout for Acme`` share."""
     return F.coalesce(F.substring_index(fold_name(name), " ", 1), F.lit(""))
+
+
+def fingerprint(*texts: Column | str) -> tuple[Column, Column]:
+    """Two 64-bit hashes that stand for non-null texts.
+
+    Even among a trillion different values, the odds that any two share both are below 1 in 10^14.
+    """
+    return F.xxhash64(*texts), F.xxhash64(F.lit(1), *texts)

@@ -34,7 +34,8 @@ def task_changes(decoded: DataFrame) -> DataFrame:
 
     old, new = F.col("old"), F.col("new")
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
-    values = [F.col(age)[name].alias(f"{age}_{name}") for name in COMPARED for age in ("old", "new")]
+    ages = {"old": old, "new": new}
+    values = [ages[age][name].alias(f"{age}_{name}") for name in COMPARED for age in ages]
     return (
         conform.typed_tasks(records.flatten(last_two, "tasks", "place"))
         .where(F.col("task_key").isNotNull())

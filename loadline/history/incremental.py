@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadline.effort import estimates
-from loadline.effort.estimates import CLIENT_ESTIMATE_KEYS, DAY_KEYS
+from loadline.effort.estimates import CLIENT_ESTIMATE_KEYS, NARROW_DAY_KEYS
 from loadline.folders import observe
 from loadline.operators.joins import union_all
 from loadline.sinks.batch_store import BatchStore, Table
 
-# What each batch adds to each daily sum. `day` stands for the sum's keys, as their SHA-256 digest.
+# What each batch adds to each daily sum.
 _DAILY_SUMS = Table(
     "daily_sums",
-    """user_name string, task_name string, client_name string, work_day int, day binary,
-    hours double""",
+    """user_name string, task_name string, client_name string, work_date timestamp_ntz,
+    work_high bigint, work_low bigint, work_day int, hours double""",
 )
 _ESTIMATES = Table(
     "estimates",
@@ -39,17 +39,16 @@ class EstimateTable:
         """Fold in a batch of entries. Returns false, and does nothing, if it was applied before."""
         if batch_id in self._store.batches():
             return False
-        sums, span = observe(
-            _daily_sums(estimates.named_entries(entries, timesheets)),
-            first=F.min("work_day"),
-            last=F.max("work_day"),
+        sums = estimates.narrow_daily_hours(entries, timesheets).selectExpr(
+            *NARROW_DAY_KEYS, "unix_date(date(work_date)) AS work_day", "actual_hours AS hours"
         )
+        sums, span = observe(sums, first=F.min("work_day"), last=F.max("work_day"))
         with self._store.batch(batch_id) as write:
             (sums,) = write({_DAILY_SUMS: sums})
             # Stored files that hold none of the batch's days are skipped by their statistics.
             in_span = F.col("work_day").between(span.get["first"], span.get["last"])
-            begun = self._store.read(_DAILY_SUMS, only=sums.select("day")).where(in_span)
-            write({_ESTIMATES: self._updated_estimates(sums, begun)})
+            begun = self._store.read(_DAILY_SUMS, only=sums.select(*NARROW_DAY_KEYS))
+            write({_ESTIMATES: self._updated_estimates(sums, begun.where(in_span))})
         return True
 
     def estimates(self) -> DataFrame:
@@ -57,8 +56,8 @@ class EstimateTable:
         return self._store.read(_ESTIMATES).drop("hours")
 
     def _updated_estimates(self, sums: DataFrame, begun: DataFrame) -> DataFrame:
-        counted_before = begun.select("day", F.lit(0).alias("days")).distinct()
-        increments = sums.join(counted_before, "day", "left").fillna({"days": 1})
+        counted_before = begun.select(*NARROW_DAY_KEYS, F.lit(0).alias("days")).distinct()
+        increments = sums.join(counted_before, list(NARROW_DAY_KEYS), "left").fillna({"days": 1})
         touched = sums.select(*CLIENT_ESTIMATE_KEYS).distinct()
         return (
             union_all([self._store.read(_ESTIMATES, only=touched), increments])
@@ -66,13 +65,3 @@ class EstimateTable:
             .agg(F.sum("hours").alias("hours"), F.sum("days").alias("days"))
             .withColumn("estimate", F.col("hours") / F.col("days"))
         )
-
-
-def _daily_sums(named: DataFrame) -> DataFrame:
-    keys = F.to_json(F.array(*(F.col(key).cast("string") for key in DAY_KEYS)))
-    return estimates.daily_hours(named).select(
-        *CLIENT_ESTIMATE_KEYS,
-        F.unix_date(F.col("work_date").cast("date")).alias("work_day"),
-        F.unhex(F.sha2(keys, 256)).alias("day"),
-        F.col("actual_hours").alias("hours"),
-    )

@@ -6,17 +6,17 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadline import stages
 from loadline.effort.jobs import daily_task_hours, named_time_entries
 from loadline.models import assignees, daily_hours, demand, effects, late_risk, roles
 from loadline.reports import progress
 from loadline.settings import DEFAULT_HOLDOUT_START
-from loadline.sources import conform
 from loadline.sources.tables import Tables
 
 
 def person_task_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell each person's pace from each task name's size, so that any pair can be estimated."""
-    return effects.person_task_effects(daily_task_hours(spark, data_dir))
+    return effects.person_task_effects(stages.daily_sums(Tables(spark, data_dir)))
 
 
 def learned_daily_hours(
@@ -31,10 +31,7 @@ def late_task_risk(
 ) -> DataFrame:
     """Score the newer tasks by their chance of finishing after their planned end."""
     tables = Tables(spark, data_dir)
-    tasks = progress.condensed_tasks(
-        conform.typed_tasks(tables["project_tasks"]),
-        conform.typed_completions(tables["task_completions"]),
-    )
+    tasks = stages.condensed_tasks(tables)
     return late_risk.late_task_risk(tasks, tables["task_assignments"], holdout_start)
 
 
@@ -43,7 +40,7 @@ def suggest_assignees(
 ) -> DataFrame:
     """Suggest three people for each newer task, from who was given such tasks before."""
     tables = Tables(spark, data_dir)
-    tasks = progress.distinct_tasks(conform.typed_tasks(tables["project_tasks"]))
+    tasks = progress.distinct_tasks(stages.tasks(tables))
     return assignees.suggest_assignees(tasks, tables["task_assignments"], holdout_start)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from loadline.folders import cached, materialize_and_measure
 from loadline.functions.aggregates import repeatable_sum
 from loadline.functions.hours import known_hours
+from loadline.session import run_together
 
 # The busiest services get an axis each. Any further ones share the axes by hash, which keeps the
 # profiles and the cluster centres small whatever the data holds.
@@ -20,8 +22,11 @@ MAX_AXES = 256
 _ROWS_PER_TASK = 1_000_000
 
 
-def work_roles(named: DataFrame, roles: int = 6, seed: int = 1) -> DataFrame:
-    """Each person's total ``hours``, and their ``cluster`` from 0 to ``roles - 1``."""
+def work_roles(named: DataFrame, roles: int = 6, restarts: int = 6) -> DataFrame:
+    """Each person's total ``hours``, and their ``cluster`` from 0 to ``roles - 1``.
+
+    K-means can settle for a poor grouping, so the tightest of several ``restarts`` is taken.
+    """
     hours = known_hours()
     per_service, size = materialize_and_measure(
         named.where(F.col("user_name").isNotNull() & F.col("service_code").isNotNull())
@@ -35,15 +40,23 @@ def work_roles(named: DataFrame, roles: int = 6, seed: int = 1) -> DataFrame:
 
     # The first centres are sampled, so the layout of the rows must follow from the data alone.
     tasks = math.ceil(size["rows"] / _ROWS_PER_TASK) + 1
-    profiles = _profiles(per_service).repartition(tasks, "user_name").sortWithinPartitions("user_name")
+    profiles = (
+        _profiles(per_service).repartition(tasks, "user_name").sortWithinPartitions("user_name")
+    )
+    starts = [KMeans(k=roles, seed=seed, predictionCol="cluster") for seed in range(restarts)]
     with cached(profiles):
-        model = KMeans(k=roles, seed=seed, predictionCol="cluster").fit(profiles)
-    return model.transform(profiles).select("user_name", "hours", "cluster")
+        profiles.count()
+        models = run_together(named.sparkSession, [partial(s.fit, profiles) for s in starts])
+    # Equal groupings differ in the last digits of their cost, which must not decide between them.
+    least = min(model.summary.trainingCost for model in models)
+    best = next(m for m in models if m.summary.trainingCost <= least * 1.000001 + 1e-9)
+    return best.transform(profiles).select("user_name", "hours", "cluster")
 
 
 def _profiles(per_service: DataFrame) -> DataFrame:
     hours = repeatable_sum(F.col("hours")).alias("hours")
-    busiest = per_service.groupBy("service_code").agg(hours).orderBy(F.desc("hours"), "service_code")
+    totals = per_service.groupBy("service_code").agg(hours)
+    busiest = totals.orderBy(F.desc("hours"), "service_code")
     services = [row.service_code for row in busiest.take(MAX_AXES)]
     own_axis = F.nullif(F.array_position(F.lit(services), F.col("service_code")), F.lit(0)) - 1
     axis = F.coalesce(own_axis, F.pmod(F.hash("service_code"), len(services))).cast("int")

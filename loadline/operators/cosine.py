@@ -3,117 +3,105 @@
 Vectors are tables of ``id``, ``feature`` and ``weight``. Common features link nearly everybody, so
 joining on features would compare all pairs. Candidates come from two cheaper sources instead:
 
-* Vectors are sorted by the signs of random projections (Charikar, 2002), several times over.
-  Similar vectors end up close together, and each block of a sort order is searched as one small
-  matrix product. Blocks are equally large however many vectors are alike.
-* Projections miss faint overlaps, so each vector also meets the heaviest holders of its features.
+* Vectors are sorted by their heaviest features, several times over with the features weighted at
+  random. Similar vectors end up close together, and each block of a sort order is searched as one
+  small matrix product. Blocks are equally large however many vectors are alike.
+* Sorting misses faint overlaps, so a vector also meets the heaviest holders of its main features.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadline.folders import materialize
-from loadline.operators.joins import lookup, union_all
+from loadline.folders import materialize, materialize_and_measure
+from loadline.operators.joins import lookup
 from loadline.operators.ordering import top_k, with_offsets
 from loadline.session import task_count
 
 # For the search, features are hashed into this many slots, which bounds the size of any vector.
-SLOTS = 4_096
-SIGNATURE_BITS = 48
-ORDERINGS = 8
+SLOTS = 16_384
+MAIN_FEATURES = 6
 BLOCK_ROWS = 1_024
 
 
-def nearest_neighbours(
-    vectors: DataFrame, count: int, orderings: int = ORDERINGS, block_rows: int = BLOCK_ROWS
-) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, count: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Up to ``count`` rows per text ``id``: a ``neighbour`` and their ``similarity``, above 0.
 
-    More ``orderings`` and larger blocks find more of the true neighbours, at linear cost.
+    Larger blocks find more of the true neighbours, at a cost that grows in proportion.
     """
     norms = vectors.groupBy("id").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
     scaled = lookup(vectors, norms, ["id"]).withColumn("weight", F.col("weight") / F.col("norm"))
     units = materialize(scaled.drop("norm"))
-    candidates = union_all(
-        [
-            _block_candidates(units, 2 * count, orderings, block_rows),
-            _feature_candidates(units, count),
-        ]
-    )
-    theirs = units.select(F.col("id").alias("neighbour"), "feature", F.col("weight").alias("theirs"))
-    own = lookup(units, candidates.distinct(), ["id"], "inner")
-    cosines = (
-        lookup(own, theirs, ["neighbour", "feature"], "inner")
-        .groupBy("id", "neighbour")
-        .agg(F.least(F.sum(F.col("weight") * F.col("theirs")), F.lit(1.0)).alias("similarity"))
-    )
-    return _best(cosines, count)
+
+    # Both sources only estimate the cosine, so a few spare candidates are measured as well.
+    with_spares = count + 3
+    proposed = _block_candidates(units, with_spares, block_rows).unionByName(_holders(units, count))
+    merged = proposed.groupBy("id", "neighbour").agg(F.max("similarity").alias("similarity"))
+    own = lookup(units, _best(merged, with_spares).drop("similarity"), ["id"], "inner")
+    shared = lookup(own, _as_neighbours(units), ["neighbour", "feature"], "inner")
+    return _best(_dot_products(shared), count)
 
 
 def _best(pairs: DataFrame, count: int) -> DataFrame:
     return top_k(pairs, ["id"], [F.desc("similarity"), "neighbour"], count).drop("place")
 
 
-def _feature_candidates(units: DataFrame, count: int) -> DataFrame:
-    heaviest = top_k(units, ["feature"], [F.desc("weight"), "id"], count + 1).select(
-        "feature", F.col("id").alias("neighbour"), F.col("weight").alias("theirs")
-    )
-    partial_cosines = (
-        lookup(units, heaviest, ["feature"], "inner")
-        .where(F.col("id") != F.col("neighbour"))
-        .groupBy("id", "neighbour")
-        .agg(F.sum(F.col("weight") * F.col("theirs")).alias("similarity"))
-    )
-    return _best(partial_cosines, count).drop("similarity")
+def _as_neighbours(units: DataFrame) -> DataFrame:
+    return units.select(F.col("id").alias("neighbour"), "feature", F.col("weight").alias("theirs"))
 
 
-def _block_candidates(units: DataFrame, count: int, orderings: int, block_rows: int) -> DataFrame:
-    sketches = materialize(
+def _dot_products(shared: DataFrame) -> DataFrame:
+    product = F.least(F.sum(F.col("weight") * F.col("theirs")), F.lit(1.0))
+    return shared.groupBy("id", "neighbour").agg(product.alias("similarity"))
+
+
+def _holders(units: DataFrame, count: int) -> DataFrame:
+    main = top_k(units, ["id"], [F.desc("weight"), "feature"], MAIN_FEATURES)
+    heaviest = top_k(units, ["feature"], [F.desc("weight"), "id"], count + 1)
+    shared = lookup(main, _as_neighbours(heaviest), ["feature"], "inner")
+    return _dot_products(shared.where(F.col("id") != F.col("neighbour")))
+
+
+def _block_candidates(units: DataFrame, count: int, block_rows: int) -> DataFrame:
+    sketches, size = materialize_and_measure(
         units.groupBy("id", F.pmod(F.hash("feature"), F.lit(SLOTS)).alias("slot"))
         .agg(F.sum("weight").cast("float").alias("weight"))
         .groupBy("id")
-        .agg(F.sort_array(F.collect_list(F.struct("slot", "weight"))).alias("sketch"))
+        .agg(F.collect_list(F.struct("slot", "weight")).alias("sketch")),
+        vectors=F.count("*"),
+    )
+    # The more blocks there are, the more often a sort order parts two neighbours.
+    orderings = 2 + math.ceil(math.log2(1 + size["vectors"] / block_rows))
+    signed = sketches.withColumn("ordering", F.explode(F.lit(list(range(orderings))))).select(
+        "id", "ordering", _signature().alias("signature")
     )
-    signed = sketches.mapInArrow(_signer(orderings), "id string, ordering int, signature bigint")
     placed = with_offsets(signed, ["ordering"], ["signature", "id"], F.lit(1)).select(
         "id", "ordering", F.floor(F.col("offset") / block_rows).alias("block")
     )
-    found = (
+    return (
         lookup(placed, sketches, ["id"], "inner")
         .repartition(task_count(units.sparkSession), "ordering", "block")
         .groupBy("ordering", "block")
         .applyInArrow(_block_search(count), "id string, neighbour string, similarity float")
-        .groupBy("id", "neighbour")
-        .agg(F.max("similarity").alias("similarity"))
     )
-    return _best(found, count).drop("similarity")
 
 
-def _signer(orderings: int) -> Callable:
-    """Gives each sketch one signature per ordering. All tasks draw the same hyperplanes."""
+def _signature() -> Column:
+    """A sketch's heaviest slots, after the ordering has scaled each slot by 1/2 to 2."""
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shape = (SLOTS, orderings * SIGNATURE_BITS)
-        planes = np.random.default_rng(0).standard_normal(shape, dtype=np.float32)
-        for batch in batches:
-            entries = batch["sketch"].flatten()
-            slots, weights = entries.field("slot").to_numpy(), entries.field("weight").to_numpy()
-            ends = np.cumsum(batch["sketch"].value_lengths().to_numpy())
-            projected = [weights[a:b] @ planes[slots[a:b]] for a, b in zip([0, *ends], ends)]
-            bits = np.reshape(projected, (-1, SIGNATURE_BITS)) > 0
-            rows, ordering = np.divmod(np.arange(len(bits), dtype=np.int32), orderings)
-            signature = bits @ (1 << np.arange(SIGNATURE_BITS))
-            yield pa.record_batch(
-                {"id": batch["id"].take(rows), "ordering": ordering, "signature": signature}
-            )
+    def ranked(entry: Column) -> Column:
+        label = F.hash("ordering", entry["slot"])
+        weight = entry["weight"] * F.pow(2.0, label / 2.0**31)
+        return F.struct(weight.alias("weight"), label.alias("label"))
 
-    return sign
+    heaviest_first = F.sort_array(F.transform("sketch", ranked), asc=False)
+    return F.slice(heaviest_first["label"], 1, MAIN_FEATURES)
 
 
 def _block_search(count: int) -> Callable:
@@ -123,16 +111,22 @@ def _block_search(count: int) -> Callable:
         block = block.sort_by("id")
         sketches = block["sketch"].combine_chunks()
         entries = sketches.flatten()
-        slots, columns = np.unique(entries.field("slot").to_numpy(), return_inverse=True)
-        matrix = np.zeros((len(block), len(slots)), dtype=np.float32)
-        matrix[sketches.value_parent_indices().to_numpy(), columns] = entries.field("weight")
-        matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+        owners = sketches.value_parent_indices().to_numpy()
+        weights = entries.field("weight").to_numpy()
+        weights = weights / np.sqrt(np.bincount(owners, weights**2))[owners]
+        # A slot that only one sketch of the block uses adds to no cosine, and gets no column.
+        slots = entries.field("slot").to_numpy()
+        is_shared = np.bincount(slots)[slots] > 1
+        shared, columns = np.unique(slots[is_shared], return_inverse=True)
+        matrix = np.zeros((len(block), len(shared)), dtype=np.float32)
+        matrix[owners[is_shared], columns] = weights[is_shared]
         cosines = matrix @ matrix.T
         np.fill_diagonal(cosines, 0)
         kept = min(count, len(block))
         rows = np.repeat(np.arange(len(block)), kept)
         best = np.argpartition(-cosines, kept - 1, axis=1)[:, :kept].ravel()
         found = {"id": block["id"].take(rows), "neighbour": block["id"].take(best)}
-        return pa.table({**found, "similarity": cosines[rows, best]}).filter(cosines[rows, best] > 0)
+        similarity = cosines[rows, best]
+        return pa.table({**found, "similarity": similarity}).filter(similarity > 0)
 
     return search

@@ -10,13 +10,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadline.functions.text import fingerprint
 from loadline.operators.graphs import star_links
 from loadline.operators.joins import lookup, tiled_join, union_all
 
 
 def text_id(text: Column) -> Column:
     """A 128-bit stand-in for a text, so that long texts are not shuffled once per code point."""
-    return F.struct(F.xxhash64(text).alias("high"), F.xxhash64(F.lit(1), text).alias("low"))
+    high, low = fingerprint(text)
+    return F.struct(high.alias("high"), low.alias("low"))
 
 
 def one_edit_links(texts: DataFrame) -> DataFrame:

@@ -6,13 +6,14 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadline import stages
 from loadline.effort import estimates
 from loadline.effort.jobs import user_task_estimates
 from loadline.folders import materialize, materialize_all
 from loadline.plans import capacity, missing_estimates, pipeline, publishing, runs
 from loadline.settings import DEFAULT_SETTINGS, PlanSettings
 from loadline.sinks.destination import Destination
-from loadline.sources import conform, records, responses
+from loadline.sources import records, responses
 from loadline.sources.tables import Tables
 
 TRIAL_PROJECTS = 50
@@ -41,7 +42,7 @@ def recent_projects(
     spark: SparkSession, data_dir: str, settings: PlanSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Pick the projects whose first task starts within the look-back or later."""
-    return _projects(Tables(spark, data_dir), settings).select("project_number", "report_pos")
+    return stages.projects(Tables(spark, data_dir), settings).select("project_number", "report_pos")
 
 
 def first_projects(
@@ -56,13 +57,14 @@ def first_projects(
 
 def tasks_with_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add to every stored task record the time at which the task was completed."""
-    tasks, completions, _ = _task_tables(Tables(spark, data_dir))
-    return capacity.in_order(capacity.with_details(tasks, completions), capacity.TASK_SET_COLUMNS)
+    tables = Tables(spark, data_dir)
+    rows = capacity.with_details(stages.tasks(tables), stages.completions(tables))
+    return capacity.in_order(rows, capacity.TASK_SET_COLUMNS)
 
 
 def tasks_with_assignees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread the stored tasks of all projects to one row per completion and assignee."""
-    rows = capacity.with_details(*_task_tables(Tables(spark, data_dir)))
+    rows = capacity.with_details(*stages.task_tables(Tables(spark, data_dir)))
     return rows.select(*capacity.TASK_SET_COLUMNS)
 
 
@@ -71,7 +73,8 @@ def projects_with_tasks(
 ) -> DataFrame:
     """List the recent projects with all their tasks and assignees, client tasks included."""
     tables = Tables(spark, data_dir)
-    return capacity.projects_with_tasks(_projects(tables, settings), *_task_tables(tables))
+    projects = stages.projects(tables, settings)
+    return capacity.projects_with_tasks(projects, *stages.task_tables(tables))
 
 
 def tasks_with_estimates(
@@ -96,8 +99,8 @@ def capacity_plan(
     """Build the plan: the firm's tasks on recent projects, with assignees and daily hours."""
     tables = Tables(spark, data_dir)
     return capacity.build_plan(
-        _projects(tables, settings),
-        *_task_tables(tables),
+        stages.projects(tables, settings),
+        *stages.task_tables(tables),
         user_task_estimates(spark, data_dir),
         settings.client_task_pattern,
     )
@@ -115,10 +118,9 @@ def watch_list(
 ) -> DataFrame:
     """List the projects with a task that is planned to start at the period's end or later."""
     tables = Tables(spark, data_dir)
-    tasks = conform.typed_tasks(tables["project_tasks"])
-    own_tasks = capacity.without_client_tasks(tasks, settings.client_task_pattern)
+    own_tasks = capacity.without_client_tasks(stages.tasks(tables), settings.client_task_pattern)
     watched = capacity.watch_list(own_tasks, settings.period)
-    return capacity.tasks_of(_projects(tables, settings), watched)
+    return capacity.tasks_of(stages.projects(tables, settings), watched)
 
 
 def unassigned_tasks(
@@ -134,8 +136,8 @@ def unstaffed_projects(
 ) -> DataFrame:
     """List the projects with a task that starts within the period and has nobody on it."""
     tables = Tables(spark, data_dir)
-    tasks, _, assignments = _task_tables(tables)
-    rows = capacity.projects_with_tasks(_projects(tables, settings), tasks, assignments)
+    tasks, assignments = stages.tasks(tables), tables["task_assignments"]
+    rows = capacity.projects_with_tasks(stages.projects(tables, settings), tasks, assignments)
     own_rows = capacity.without_client_tasks(rows, settings.client_task_pattern)
     return capacity.unstaffed_projects(own_rows, settings.period)
 
@@ -167,11 +169,11 @@ def first_projects_plan(
 ) -> DataFrame:
     """Publish a trial plan: all recent projects, but tasks only for those atop the report."""
     tables = Tables(spark, data_dir)
-    projects = _projects(tables, settings)
+    projects = stages.projects(tables, settings)
     loaded = capacity.first_projects(projects, project_limit)
     plan = capacity.build_plan(
         projects,
-        *(capacity.requested_under(rows, loaded) for rows in _task_tables(tables)),
+        *(capacity.requested_under(rows, loaded) for rows in stages.task_tables(tables)),
         user_task_estimates(spark, data_dir),
         settings.client_task_pattern,
     )
@@ -206,7 +208,7 @@ def publish_snapshots(
     widest = replace(settings, as_of=min(run.as_of for run in series.values()))
     destination = Destination.at(spark, output, file_format)
     plan = capacity_plan(spark, data_dir, widest)
-    publishing.publish_series(plan, _projects(tables, widest), series, destination)
+    publishing.publish_series(plan, stages.projects(tables, widest), series, destination)
     return publishing.snapshot_summary(destination)
 
 
@@ -249,15 +251,3 @@ def publish_capacity_plan(
     destination = Destination.at(spark, output, file_format)
     published = pipeline.run(landed, destination, settings, project_limit)
     return published.plan.select(*capacity.PLAN_COLUMNS)
-
-
-def _projects(tables: Tables, settings: PlanSettings) -> DataFrame:
-    return capacity.recent_projects(conform.typed_report(tables["project_report"]), settings.cutoff)
-
-
-def _task_tables(tables: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return (
-        conform.typed_tasks(tables["project_tasks"]),
-        conform.typed_completions(tables["task_completions"]),
-        tables["task_assignments"],
-    )

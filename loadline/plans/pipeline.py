@@ -121,7 +121,8 @@ def run(
     ``project_limit``, tasks are loaded only for that many projects from the top of the report.
     """
     endpoints = list(wire.RECORD_FIELDS)
-    decoded = dict(zip(endpoints, materialize_all(*(responses.decode(landed, e) for e in endpoints))))
+    tables = materialize_all(*(responses.decode(landed, endpoint) for endpoint in endpoints))
+    decoded = dict(zip(endpoints, tables))
     current = {endpoint: responses.newest_good(rows) for endpoint, rows in decoded.items()}
 
     employees = records.employees(current["employee"])
@@ -136,7 +137,9 @@ def run(
     }
 
     def publish_plan() -> dict[str, DataFrame]:
-        loaded = projects if project_limit is None else capacity.first_projects(projects, project_limit)
+        loaded = projects
+        if project_limit is not None:
+            loaded = capacity.first_projects(projects, project_limit)
         answers = [answers_for(current[e], loaded, "project_number") for e in ("tasks", "task")]
         per_client = estimates.client_estimates(estimates.complete_days(sessions))
         plan = capacity.build_plan(

@@ -3,7 +3,9 @@
 WITH survivors AS (
     SELECT *
     FROM planning_periods
-    QUALIFY row_number() OVER (PARTITION BY period_start::DATE ORDER BY cutoff DESC, run_id DESC) = 1
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY period_start::DATE ORDER BY cutoff DESC, run_id DESC
+    )
 ), planned AS (
     SELECT run_id, project_number, plan_start, estimate
     FROM (

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadline import stages
 from loadline.effort import estimates
 from loadline.effort.jobs import named_time_entries, sheet_owners
 from loadline.operators.joins import union_all
@@ -37,7 +38,7 @@ def join_key_audit(
 ) -> DataFrame:
     """Count the orphans and the multiplied rows in each of the plan's joins."""
     tables = Tables(spark, data_dir)
-    tasks = conform.typed_tasks(tables["project_tasks"])
+    tasks = stages.tasks(tables)
     links = {
         "entry_owner": (tables["time_entries"], sheet_owners(spark, data_dir), ["timesheet_key"]),
         "task_completion": (tasks, tables["task_completions"], TASK),
@@ -64,3 +65,9 @@ def task_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the spellings of each task name, and pick the most used one as the standard."""
     tables = Tables(spark, data_dir)
     return spellings.name_groups(tables["project_tasks"], tables["time_entries"])
+
+
+def misspelled_assignees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find assignees whose name differs from a listed employee's only in case or spaces."""
+    tables = Tables(spark, data_dir)
+    return spellings.misspelled_assignees(tables["task_assignments"], tables["employees"])

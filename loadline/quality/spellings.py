@@ -1,4 +1,4 @@
-"""Grouping the spellings of a task name, each of which has a history and an estimate of its own."""
+"""Names that are spelled in several ways. Each spelling gets a history and estimates of its own."""
 
 from __future__ import annotations
 
@@ -34,3 +34,16 @@ def name_groups(*tables: DataFrame) -> DataFrame:
     return lookup(grouped, standards, ["component"]).select(
         "task_name", "uses", "standard_name", "spellings"
     )
+
+
+def misspelled_assignees(assignments: DataFrame, employees: DataFrame) -> DataFrame:
+    """Assignee names that match no employee as typed, but do once case and spaces are ignored.
+
+    The plan takes such a name for another person, who has no estimates and a load of their own. Of
+    several matching employees, ``listed_name`` is the smallest.
+    """
+    loosely = F.lower(fold_name("user_name")).alias("loose_name")
+    assigned = assignments.groupBy("user_name").agg(F.count("*").alias("assignments"))
+    unlisted = assigned.join(employees.select("user_name").distinct(), "user_name", "left_anti")
+    listed = employees.groupBy(loosely).agg(F.min("user_name").alias("listed_name"))
+    return lookup(unlisted.select("*", loosely), listed, ["loose_name"], "inner").drop("loose_name")

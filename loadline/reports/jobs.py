@@ -6,10 +6,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadline import stages
 from loadline.effort.jobs import named_time_entries
 from loadline.reports import hours, progress, quota
 from loadline.settings import DEFAULT_SETTINGS, PlanSettings
-from loadline.sources import conform
 from loadline.sources.tables import Tables
 
 # The backlog report covers the year of the run and this many whole years before it.
@@ -21,18 +21,19 @@ def task_status(
 ) -> DataFrame:
     """Condense the task records to one row per task: finished, overdue, started or waiting."""
     tables = Tables(spark, data_dir)
-    return progress.task_status(_condensed(tables), tables["task_assignments"], settings.as_of)
+    tasks = stages.condensed_tasks(tables)
+    return progress.task_status(tasks, tables["task_assignments"], settings.as_of)
 
 
 def schedule_slippage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how often, and by how many days, tasks of each name overrun their planned end."""
-    return progress.slippage(_condensed(Tables(spark, data_dir)))
+    return progress.slippage(stages.condensed_tasks(Tables(spark, data_dir)))
 
 
 def effort_to_finish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many hours in all it took to finish a task of each name."""
     tables = Tables(spark, data_dir)
-    return progress.effort_to_finish(_condensed(tables), tables["time_entries"])
+    return progress.effort_to_finish(stages.condensed_tasks(tables), tables["time_entries"])
 
 
 def backlog_by_period(
@@ -40,7 +41,8 @@ def backlog_by_period(
 ) -> DataFrame:
     """Count the started, finished, running and overdue tasks of each half-month up to the run."""
     first_day = date(settings.as_of.year - BACKLOG_YEARS, 1, 1)
-    return progress.backlog(_condensed(Tables(spark, data_dir)), first_day, settings.as_of.date())
+    tasks = stages.condensed_tasks(Tables(spark, data_dir))
+    return progress.backlog(tasks, first_day, settings.as_of.date())
 
 
 def assigned_vs_logged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,10 +74,3 @@ def timesheet_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_quota(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every report call how much of its account's quota was left."""
     return quota.quota_status(quota.counted_calls(Tables(spark, data_dir)["api_calls"]))
-
-
-def _condensed(tables: Tables) -> DataFrame:
-    return progress.condensed_tasks(
-        conform.typed_tasks(tables["project_tasks"]),
-        conform.typed_completions(tables["task_completions"]),
-    )

@@ -1,6 +1,6 @@
 WITH sums AS (
     SELECT project_number,
-        make_date(year(work_date), month(work_date), if(day(work_date) < 15, 1, 15)) AS period_start,
+        date_trunc('month', work_date)::DATE + if(day(work_date) < 15, 0, 14) AS period_start,
         coalesce(sum(if(isnan(actual_hours), NULL, actual_hours)), 0) AS hours
     FROM time_entries
     WHERE project_number IS NOT NULL AND work_date IS NOT NULL

@@ -120,6 +120,11 @@ class PlanSettings:
             periods.append(Period(start, Period.containing(start).end))
         return periods
 
+    @property
+    def whole_horizon(self) -> Period:
+        """The periods of the horizon as one."""
+        return Period(self.period.start, self.horizon[-1].end)
+
     def hours_offered(self, period: Period) -> float:
         """The hours for which one person can be booked in ``period``."""
         if period == self.period and self.period_hours is not None:

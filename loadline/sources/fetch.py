@@ -39,6 +39,9 @@ FORMER_EMPLOYEE_STATUS = 400
 
 LANDED_SCHEMA = f"{SCHEMAS['api_responses']}, address string"
 
+# Bodies vary widely in size, so a lane hands its answers on by volume and not by number.
+_CHARACTERS_PER_BATCH = 4_000_000
+
 _ANSWER_SCHEMA = """
     endpoint string, request_key string, status int, reason string, elapsed_ms bigint,
     fetched_at timestamp_ntz, body string, address string"""
@@ -119,6 +122,25 @@ def open_requests(needed: DataFrame, landed: DataFrame, began: datetime) -> Data
     )
 
 
+def answer_ages(needed: DataFrame, landed: DataFrame, as_of: datetime) -> DataFrame:
+    """For each needed request, how old the answer is that a run at ``as_of`` would plan with.
+
+    ``answered_at`` is null if no good answer had landed by then. ``last_tried_at`` is later than it
+    if the service has failed on the request since.
+    """
+    known = landed.where(F.col("fetched_at") <= time_literal(as_of))
+    times = (
+        responses.inspect(known)
+        .groupBy(*REQUEST)
+        .agg(
+            F.max(F.when(responses.is_good(), F.col("fetched_at"))).alias("answered_at"),
+            F.max("fetched_at").alias("last_tried_at"),
+        )
+    )
+    age = F.datediff(time_literal(as_of), "answered_at")
+    return needed.join(times, list(REQUEST), "left").withColumn("age_days", age)
+
+
 def fetch(requests: DataFrame, service: Service, landing: str) -> DataFrame:
     """Make the requests, append their raw answers to ``landing``, and return that table.
 
@@ -141,7 +163,7 @@ def fetch(requests: DataFrame, service: Service, landing: str) -> DataFrame:
 def fetch_in_waves(
     requests: DataFrame, service: Service, landing: str, requests_per_lane: int = 200
 ) -> DataFrame:
-    """:func:`fetch` in waves that land one by one, so that a stop loses only the last few minutes."""
+    """:func:`fetch` in waves that land one by one, so that a stop loses only the last wave."""
     spark = requests.sparkSession
     work_list, size = materialize_and_measure(requests, requests=F.count("*"))
     waves = math.ceil(size["requests"] / (requests_per_lane * _lanes(spark, service)))
@@ -199,11 +221,16 @@ def _lane(transport: Transport, pause_seconds: float) -> Callable:
         }
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for request in batch.to_pylist():
-                # Bodies are large, so each is handed on as soon as it has arrived.
-                yield pa.RecordBatch.from_pylist([ask(request)], schema)
-                if pause_seconds and request["endpoint"] == last_of_project:
-                    time.sleep(pause_seconds)
+        answers, size = [], 0
+        for request in (request for batch in batches for request in batch.to_pylist()):
+            answers.append(ask(request))
+            size += len(answers[-1]["body"] or "") + len(request["address"])
+            if size > _CHARACTERS_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(answers, schema)
+                answers, size = [], 0
+            if pause_seconds and request["endpoint"] == last_of_project:
+                time.sleep(pause_seconds)
+        if answers:
+            yield pa.RecordBatch.from_pylist(answers, schema)
 
     return run

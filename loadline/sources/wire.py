@@ -114,7 +114,7 @@ _NUMBER_AS_TEXT = (
 )
 _OTHER_KIND_AS_TEXT = rf"(?=\s*+[tf\[{{])(?<={_any_name(TEXT)}{_COLON})"
 
-# Both parsers ignore whatever follows the first value. A mark after the body shows if there is more.
+# Both parsers ignore what follows the first value. A mark after the body shows if there is more.
 _END_MARK = "end_of_the_body"
 
 _NUMBER_TYPES = "'BIGINT', 'DECIMAL', 'DOUBLE'"
@@ -144,13 +144,15 @@ def records(body: str, endpoint: str) -> str:
         '{{"marked":' || {_marked(quoted)} || '}}', 'marked array<{value_type}>, irregular string',
         map('columnNameOfCorruptRecord', 'irregular', 'allowSingleQuotes', 'false',
             'allowNonNumericNumbers', 'false'))"""
+    leniently_typed = _typed(record_list("document", repr(endpoint)), fields)
     as_variant = _let(
         "document",
         parse_body(_put_in_quotes(body, _NUMBER_AS_TEXT)),
-        f"if({is_valid_json('document')}, {_typed(record_list('document', repr(endpoint)), fields)}, NULL)",
+        f"if({is_valid_json('document')}, {leniently_typed}, NULL)",
     )
     is_regular = f"attempt.irregular IS NULL AND get(attempt.marked, 1).{_END_MARK}"
-    return _let("attempt", attempt, f"if({is_regular}, attempt.marked[0].data.{endpoint}, {as_variant})")
+    as_parsed = f"attempt.marked[0].data.{endpoint}"
+    return _let("attempt", attempt, f"if({is_regular}, {as_parsed}, {as_variant})")
 
 
 def undeclared_fields(body: str, endpoint: str) -> str:

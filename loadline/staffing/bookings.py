@@ -1,4 +1,4 @@
-"""Bookings: one person on one unfinished task, from a first to a last day, at so many hours a day."""
+"""Bookings: one person on one unfinished task for a span of days, at so many hours a workday."""
 
 from __future__ import annotations
 
@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from loadline.folders import materialize
 from loadline.functions.aggregates import total
+from loadline.functions.hours import hours_or_zero
 from loadline.functions.periods import (
     each_period,
     workday_number,
     workday_of_number,
     workdays_between,
 )
+from loadline.functions.text import clean_project_number
 from loadline.operators.joins import tiled_join, union_all
 from loadline.settings import Period, PlanSettings
 
@@ -112,12 +114,32 @@ def department_outlook(
     )
 
 
+def project_outlook(
+    projects: DataFrame, bookings: DataFrame, entries: DataFrame, settings: PlanSettings
+) -> DataFrame:
+    """Each project's ``logged_hours`` so far, beside its ``booked_hours`` within the horizon."""
+    coming = cut_to(bookings, [settings.whole_horizon]).where(F.col("workdays") > 0)
+    booked = coming.groupBy("project_number").agg(
+        F.count("*").alias("bookings"),
+        F.count_if(F.col("estimate").isNull()).alias("unestimated"),
+        F.sum("expected_hours").alias("booked_hours"),
+    )
+    logged = entries.groupBy(clean_project_number("project_number").alias("project_number")).agg(
+        F.sum(hours_or_zero()).alias("logged_hours")
+    )
+    return (
+        projects.select("project_number")
+        .join(logged, "project_number", "left")
+        .join(booked, "project_number", "left")
+        .fillna(0)
+    )
+
+
 def overbooked_stretches(bookings: DataFrame, settings: PlanSettings) -> DataFrame:
     """The runs of workdays within the horizon on which a person has more than a full day's work."""
-    horizon = Period(settings.period.start, settings.horizon[-1].end)
     first = workday_number(F.col("first_day"))
     overbooked = (
-        cut_to(bookings, [horizon])
+        cut_to(bookings, [settings.whole_horizon])
         .where((F.col("workdays") > 0) & F.col("estimate").isNotNull())
         .withColumn("day", F.explode(F.sequence(first, first + F.col("workdays") - 1)))
         .groupBy("user_name", "day")
@@ -147,7 +169,8 @@ def overlaps(bookings: DataFrame, period: Period) -> DataFrame:
     meets only bookings that do overlap, and tiles spread a very busy person over the cluster.
     """
     task = F.struct("project_number", "task_key").alias("task")
-    spans = materialize(cut_to(bookings, [period]).select("user_name", task, "first_day", "last_day"))
+    in_period = cut_to(bookings, [period])
+    spans = materialize(in_period.select("user_name", task, "first_day", "last_day"))
     days = spans.select(
         "user_name",
         F.explode(F.sequence("first_day", "last_day")).alias("from_day"),

@@ -1,4 +1,4 @@
-"""Who works with whom, and who works like whom."""
+"""Who works with whom, who works like whom, and on whom the work depends."""
 
 from __future__ import annotations
 
@@ -34,3 +34,19 @@ def similar_colleagues(daily: DataFrame, count: int = 5) -> DataFrame:
     )
     names = {"id": "user_name", "neighbour": "colleague"}
     return nearest_neighbours(profiles, count).withColumnsRenamed(names)
+
+
+def key_people(daily: DataFrame) -> DataFrame:
+    """Per task name, the person with the most days on it, and their ``share`` of all its days."""
+    days = F.col("own_days")
+    return (
+        daily.groupBy("task_name", "user_name")
+        .agg(F.count("*").alias("own_days"))
+        .groupBy("task_name")
+        .agg(
+            F.count("*").alias("people"),
+            F.sum(days).alias("days"),
+            F.min(F.struct(-days, "user_name"))["user_name"].alias("key_person"),
+            (F.max(days) / F.sum(days)).alias("share"),
+        )
+    )

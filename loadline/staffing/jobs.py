@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadline.effort.jobs import daily_task_hours
+from loadline import stages
 from loadline.plans.jobs import capacity_plan, exclude_client_tasks
 from loadline.settings import DEFAULT_SETTINGS, PlanSettings
 from loadline.sources.tables import Tables
@@ -36,6 +36,15 @@ def department_outlook(
     return bookings.department_outlook(employees, booked, settings)
 
 
+def project_outlook(
+    spark: SparkSession, data_dir: str, settings: PlanSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Set each recent project's logged hours beside those booked for the coming periods."""
+    tables = Tables(spark, data_dir)
+    projects, booked = stages.projects(tables, settings), open_bookings(spark, data_dir, settings)
+    return bookings.project_outlook(projects, booked, tables["time_entries"], settings)
+
+
 def overbooked_stretches(
     spark: SparkSession, data_dir: str, settings: PlanSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
@@ -65,8 +74,8 @@ def staffing_candidates(
 ) -> DataFrame:
     """Name the three most experienced project members for each unstaffed task of the period."""
     slots = candidates.open_slots(exclude_client_tasks(spark, data_dir, settings), settings.period)
-    assignments = Tables(spark, data_dir)["task_assignments"]
-    return candidates.best_candidates(slots, assignments, daily_task_hours(spark, data_dir))
+    tables = Tables(spark, data_dir)
+    return candidates.best_candidates(slots, tables["task_assignments"], stages.daily_sums(tables))
 
 
 def assign_open_tasks(
@@ -83,4 +92,9 @@ def staffing_pools(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_colleagues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find five possible stand-ins for each person: those with the most similar mix of tasks."""
-    return colleagues.similar_colleagues(daily_task_hours(spark, data_dir))
+    return colleagues.similar_colleagues(stages.daily_sums(Tables(spark, data_dir)))
+
+
+def key_person_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of the experience with each task name rests with a single person."""
+    return colleagues.key_people(stages.daily_sums(Tables(spark, data_dir)))

@@ -19,7 +19,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadline.folders import materialize, materialize_all
+from loadline.folders import materialize
 from loadline.functions.aggregates import total
 from loadline.operators.allocation import allocate
 from loadline.operators.joins import lookup, union_all
@@ -42,7 +42,8 @@ def level(employees: DataFrame, bookings: DataFrame, settings: PlanSettings) ->
     """
     bookings = materialize(bookings)
     work = _work_per_period(bookings, settings)
-    spare = materialize(_spare_units(period_loads(employees, bookings, settings.horizon, settings), work))
+    loads = period_loads(employees, bookings, settings.horizon, settings)
+    spare = materialize(_spare_units(loads, work))
     largest = max(1, math.ceil(max(map(settings.hours_offered, settings.horizon)) * UNITS_PER_HOUR))
 
     kept, overflow = _split_at_capacity(work, spare)
@@ -77,7 +78,7 @@ def _work_per_period(bookings: DataFrame, settings: PlanSettings) -> DataFrame:
 
 
 def _spare_units(loads: DataFrame, work: DataFrame) -> DataFrame:
-    """Each person's ``capacity`` per period, and what is ``spare`` of it: negative if overbooked."""
+    """Each person's ``capacity`` per period, and what is ``spare``: negative if overbooked."""
     booked = work.groupBy(*_PERSON_PERIOD).agg(F.sum("units").alias("booked"))
     capacity = F.floor(F.col("available_hours") * UNITS_PER_HOUR)
     return loads.join(booked, list(_PERSON_PERIOD), "left").select(
@@ -103,11 +104,14 @@ def _hand_to_colleagues(overflow: DataFrame, spare: DataFrame, largest: int) ->
     """Allocates the overflow within each department and period. No department, no colleagues."""
     pool = ["department", "period_start"]
     freest_first = F.struct((-F.col("spare")).alias("rank"), "user_name").alias("supply")
-    free = spare.where(F.col("spare") > 0).select(*pool, freest_first, F.col("spare").alias("units"))
+    units = F.col("spare").alias("units")
+    free = spare.where(F.col("spare") > 0).select(*pool, freest_first, units)
     return allocate(overflow.select(*pool, "demand", "units"), free, pool, largest)
 
 
-def _postpone(waiting: DataFrame, reassigned: DataFrame, spare: DataFrame, largest: int) -> DataFrame:
+def _postpone(
+    waiting: DataFrame, reassigned: DataFrame, spare: DataFrame, largest: int
+) -> DataFrame:
     """Allocates each person's waiting work to their own spare hours in later periods."""
     waiting = waiting.select("demand.user_name", "period_start", "demand", "units")
     taken = reassigned.select("supply.user_name", "period_start", (-F.col("units")).alias("spare"))

@@ -14,7 +14,8 @@ from loadline.sources.responses import REQUEST
 from loadline.streaming.base import TableFeed
 
 _TASK_ENDPOINTS = ("tasks", "task")
-_VERSION_SCHEMA = "endpoint string, request_key string, fetched_at timestamp_ntz, response_id bigint"
+_VERSION_SCHEMA = """
+    endpoint string, request_key string, fetched_at timestamp_ntz, response_id bigint"""
 
 _EMPLOYEES = Table("employees", f"employee_key string, {_VERSION_SCHEMA}", ("employee_key",))
 _ENTRIES = Table("time_entries", records.ENTRY_SCHEMA, _EMPLOYEES.keys, _EMPLOYEES)

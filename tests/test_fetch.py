@@ -95,7 +95,8 @@ def test_only_unsettled_requests_stay_open(spark):
         response(6, "timesheet", "timed out", None, "2024-03-09", status=429),
         response(7, "timesheet", "timed out", None, "2024-03-09", status=None),
     ]
-    still_open = fetch.open_requests(needed, frame(spark, "api_responses", landed), at("2024-03-09"))
+    began = at("2024-03-09")
+    still_open = fetch.open_requests(needed, frame(spark, "api_responses", landed), began)
     assert_same_rows(
         still_open.drop("endpoint"),
         [("untried", 0, None, False), ("stale", 1, 200, True), ("timed out", 2, None, False)],
@@ -114,7 +115,8 @@ def test_a_resumed_refresh_repeats_only_what_failed(spark, tmp_path):
     def refresh(failing):
         def transport(request):
             name = request["endpoint"]
-            return 502 if name == failing else 200, "", json.dumps({"data": {name: lists.get(name, [])}})
+            body = json.dumps({"data": {name: lists.get(name, [])}})
+            return 502 if name == failing else 200, "", body
 
         service = fetch.Service(ADDRESSES, transport, 0)
         return pipeline.refresh(spark, service, str(tmp_path), PlanSettings(), at("2024-03-09"))

@@ -34,7 +34,8 @@ def test_refetched_sheets_are_replaced_whole_and_merging_again_changes_nothing(s
         history.merge(answers)
         assert_same_rows(
             history.rows().select("timesheet_key", "origin"),
-            [("edited", "fetched"), *[("new", "fetched")] * 2, ("untouched", "stored"), (None, "stored")],
+            [(key, "fetched") for key in ("edited", "new", "new")]
+            + [(key, "stored") for key in ("untouched", None)],
         )
         assert_same_rows(history.set_aside().select("timesheet_key"), [(None,), ("untouched",)])
 

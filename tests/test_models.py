@@ -29,7 +29,8 @@ def table(result):
 
 def test_effects_are_the_ridge_solution(spark, medium_data):
     days = stated("daily_task_hours", medium_data)
-    design = pd.get_dummies(days[["user_name", "task_name"]], prefix=["person", "task"], dtype=float)
+    names = days[["user_name", "task_name"]]
+    design = pd.get_dummies(names, prefix=["person", "task"], dtype=float)
     matrix, mean = design.to_numpy(), days.actual_hours.mean()
     normal = matrix.T @ matrix + 20 * np.eye(design.shape[1])
     solution = np.linalg.solve(normal, matrix.T @ (days.actual_hours - mean))
@@ -74,7 +75,8 @@ def test_risk_ranks_late_tasks_higher_without_seeing_their_ends(spark, medium_da
     hidden = F.expr("if(year(plan_start) < 2024, act_complete, NULL)")
     blind = task_status(spark, medium_data).withColumn("act_complete", hidden).repartition(7)
     assignments = Tables(spark, medium_data)["task_assignments"]
-    assert sorted(table(late_risk.late_task_risk(blind, assignments, SPLIT)).risk) == sorted(found.risk)
+    again = table(late_risk.late_task_risk(blind, assignments, SPLIT))
+    assert sorted(again.risk) == sorted(found.risk)
 
 
 def test_suggestions_beat_the_busiest_three_without_seeing_the_answers(spark, medium_data):
@@ -132,7 +134,8 @@ def test_steady_demand_is_forecast_by_workdays(spark):
     days = [at("2023-01-01") + timedelta(n) for n in range(365)]
     entries = [("steady", day, 2.0) for day in days if day.weekday() < 5]
     entries += [("steady", SPLIT, 500.0), ("ended", at("2020-01-01"), 9.0), ("new", SPLIT, 1.0)]
-    logged = frame(spark, "service_code string, work_date timestamp_ntz, actual_hours double", entries)
-    found = table(demand.forecast_demand(logged, SPLIT)).sort_values(["service_code", "period_start"])
+    schema = "service_code string, work_date timestamp_ntz, actual_hours double"
+    forecast = demand.forecast_demand(frame(spark, schema, entries), SPLIT)
+    found = table(forecast).sort_values(["service_code", "period_start"])
     assert list(found.forecast_hours) == pytest.approx([0, 0, 0, 0, 20, 26, 20, 22])
     assert list(found.actual_hours) == [0, 0, 0, 0, 500, 0, 0, 0]

@@ -31,7 +31,8 @@ def dice():
 def test_lookup_is_a_plain_join_even_across_key_types(spark, match_nulls):
     rows = frame(spark, "key bigint, a string", [(1, "x"), (2, "y"), (None, "z")])
     table = frame(spark, "key int, b string", [(1, "p"), (1, "q"), (None, "r"), (3, "s")])
-    expected = [(1, "x", "p"), (1, "x", "q"), (2, "y", None), (None, "z", "r" if match_nulls else None)]
+    for_null = "r" if match_nulls else None
+    expected = [(1, "x", "p"), (1, "x", "q"), (2, "y", None), (None, "z", for_null)]
     assert_same_rows(joins.lookup(rows, table, ["key"], match_nulls=match_nulls), expected)
 
 
@@ -71,7 +72,8 @@ def test_tiled_join_gives_each_pair_once_and_spreads_a_hot_key(spark, dice):
 
 def test_common_members_whichever_group_is_smaller(spark, dice):
     clubs, towns = (
-        {(dice.choice(names), dice.randrange(30)) for _ in range(60)} for names in ("aaabc", "xxxyz")
+        {(dice.choice(names), dice.randrange(30)) for _ in range(60)}
+        for names in ("aaabc", "xxxyz")
     )
     pairs = [(club, town) for club in "abcd" for town in "wxyz"]
     result = joins.common_members(
@@ -106,7 +108,8 @@ def test_stretches_and_the_gaps_between_them(spark, dice):
 
 
 def test_quantiles_are_exact(spark, dice):
-    groups = {size: [dice.randrange(-4, 12) / 4 for _ in range(size)] for size in (1, 2, 3, 10, 101)}
+    sizes = (1, 2, 3, 10, 101)
+    groups = {size: [dice.randrange(-4, 12) / 4 for _ in range(size)] for size in sizes}
     rows = [(size, value) for size, values in groups.items() for value in [*values, None]]
     shares = (0.0, 0.25, 0.5, 0.9, 1.0)
     result = (
@@ -158,14 +161,17 @@ def test_near_matches_misses_no_pair(spark, dice, max_distance):
         ["owner"],
         max_distance,
     )
-    measured = [(a, b, brute_force.edit_distance(a, b)) for x, a in sought for y, b in known if x == y]
+    measured = [
+        (a, b, brute_force.edit_distance(a, b)) for x, a in sought for y, b in known if x == y
+    ]
     expected = [pair for pair in measured if pair[2] <= max_distance]
     assert_same_rows(result.select("text", "known_text", "distance").distinct(), expected)
 
 
 def test_name_groups_follow_every_chain_of_single_edits(spark, dice):
     names = sorted(name for name in random_texts(dice, 300, 6) if len(name.strip()) > 3)
-    uses = Counter([*names, *dice.choices(names, k=100), "", " ", "q", "long " * 200, "lonG " * 200])
+    odd_names = ["", " ", "q", "long " * 200, "lonG " * 200]
+    uses = Counter([*names, *dice.choices(names, k=100), *odd_names])
     folded = {name: brute_force.fold(name) for name in uses}
     links = [
         (a, b)
@@ -184,7 +190,9 @@ def test_name_groups_follow_every_chain_of_single_edits(spark, dice):
 def test_allocation_equals_serving_unit_by_unit(spark, dice):
     demand = [(dice.choice(["a", "a", "b", "c", None]), n, dice.randint(1, 25)) for n in range(40)]
     supply = [(dice.choice(["a", "b", "b", "d", None]), n, dice.randint(1, 10)) for n in range(70)]
-    stock = {pool: [n for p, n, units in supply if p == pool for _ in range(units)] for pool in "ab"}
+    stock = {
+        pool: [n for p, n, units in supply if p == pool for _ in range(units)] for pool in "ab"
+    }
     expected = Counter(
         (pool, n, stock[pool].pop(0) if stock.get(pool) else None)
         for pool, n, units in demand
@@ -220,7 +228,8 @@ def test_neighbours_are_found_although_blocks_hold_few_of_the_vectors(spark, dic
 def test_conjugate_gradient_solves_a_small_system(spark):
     factor = np.random.default_rng(3).normal(size=(5, 5))
     matrix, target = factor @ factor.T + np.eye(5), np.arange(5.0)
-    entries = frame(spark, "row int, key int, x double", [(*ij, x) for ij, x in np.ndenumerate(matrix)])
+    cells = [(*place, x) for place, x in np.ndenumerate(matrix)]
+    entries = frame(spark, "row int, key int, x double", cells)
 
     def multiply(vector):
         by_row = entries.join(vector, "key").groupBy(F.col("row").alias("key"))

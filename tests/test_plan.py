@@ -55,7 +55,7 @@ PLAN = [
 
 
 def entries():
-    columns = ("timesheet_key", "work_date", "task_name", "client_name", "campaign_name", "actual_hours")
+    columns = "timesheet_key work_date task_name client_name campaign_name actual_hours".split()
     return [{f.column: "x" for f in wire.ENTRY} | dict(zip(columns, row)) for row in SESSIONS]
 
 

@@ -58,7 +58,9 @@ class TestHotKeysAreSplit:
     def test_a_task_with_a_third_of_the_assignments(self, spark):
         tasks = rows(spark, "'p' AS source_project", "id AS task_key")
         completions = tasks.withColumn("act_complete", F.lit("done"))
-        assignments = rows(spark, "'p' AS source_project", "hot AS task_key", "md5(id) AS user_name")
+        assignments = rows(
+            spark, "'p' AS source_project", "hot AS task_key", "md5(id) AS user_name"
+        )
         assert_balanced(capacity.with_details(tasks, completions, assignments))
 
     def test_a_person_and_name_with_a_third_of_the_plan(self, spark):

@@ -33,7 +33,8 @@ def test_every_text_survives_csv(spark, tmp_path):
 
 def test_a_single_column_survives_csv(spark, tmp_path):
     rows = [(text,) for text in awkward_texts() if text is not None]
-    written = Destination(spark, str(tmp_path), "csv").replace("t", frame(spark, "text string", rows))
+    table = frame(spark, "text string", rows)
+    written = Destination(spark, str(tmp_path), "csv").replace("table", table)
     assert_same_rows(written, rows)
 
 

@@ -24,7 +24,7 @@ def test_every_kind_of_body_gets_its_outcome(spark):
         '{"d\\u0061ta": {"other": 1, "task": []}, "more": [1]}': ("good", 0),
         '{"data":{"task":[1, null, "x", [], {"a": 1, "a": 2}]}}': ("good", 5),
         **dict.fromkeys(
-            [None, "", " ", "<html>", good[:-1], f"{good}}}", f"{good} x", f"{good},{good}", f"{good}]"],
+            [None, "", " ", "<html>", good[:-1], *(good + x for x in ("}", " x", f",{good}", "]"))],
             ("malformed_json", None),
         ),
         **dict.fromkeys(
@@ -41,7 +41,8 @@ def test_every_kind_of_body_gets_its_outcome(spark):
         ),
     }
     rows = [response(n, "task", str(n), body) for n, body in enumerate(cases)]
-    rows += [response(-1, "task", "a", good, status=502), response(-2, "task", "b", None, status=None)]
+    rows += [response(-1, "task", "a", good, status=502)]
+    rows += [response(-2, "task", "b", None, status=None)]
     rows += [response(-3, "odd ['name'].x", "c", [1, 2])]
     expected = [(n, *judged) for n, judged in enumerate(cases.values())]
     expected += [(-1, "http_error", None), (-2, "http_error", None), (-3, "good", 2)]
@@ -116,7 +117,11 @@ def test_report_lines_are_numbered_across_pages(spark, as_on_a_cluster):
 
 
 def test_rejects_name_their_reason_and_spare_the_sound_sheets(spark):
-    sheets = [{"TimeSheetKey": "bare"}, {"TimeEntries": [{}]}, {"TimeSheetKey": "x", "TimeEntries": []}]
+    sheets = [
+        {"TimeSheetKey": "bare"},
+        {"TimeEntries": [{}]},
+        {"TimeSheetKey": "x", "TimeEntries": []},
+    ]
     table = landed(
         spark,
         response(1, "timesheet", "former", "{}", status=400),

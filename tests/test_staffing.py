@@ -68,7 +68,9 @@ def test_levelling_overbooks_nobody_and_loses_no_hour(spark, as_on_a_cluster):
     for _, task, _, first, last, estimate in bookings:
         days = [first + timedelta(n) for n in range((last - first).days + 1)]
         for period in settings.horizon:
-            inside = [d for d in days if period.first_day <= d <= period.last_day and d.weekday() < 5]
+            inside = [
+                d for d in days if period.first_day <= d <= period.last_day and d.weekday() < 5
+            ]
             needed[task, period.first_day] = math.ceil(4 * max(estimate, 0) * len(inside)) / 4
     for row in levelled:
         placed[row.task_key, row.planned_period] += row.hours
@@ -76,7 +78,7 @@ def test_levelling_overbooks_nobody_and_loses_no_hour(spark, as_on_a_cluster):
     assert placed == needed
 
     offered = {period.first_day: settings.hours_offered(period) for period in settings.horizon}
-    spare = {(p, start): hours - load[p, start] for p in departments for start, hours in offered.items()}
+    spare = {(p, start): offered[start] - load[p, start] for p in departments for start in offered}
     assert min(spare.values()) == 0
     for row in levelled:
         own = departments[row.booked_to]
@@ -84,7 +86,8 @@ def test_levelling_overbooks_nobody_and_loses_no_hour(spark, as_on_a_cluster):
         if row.action == "reassigned":
             assert row.user_name in colleagues and spare[row.booked_to, row.planned_period] == 0
         elif row.action != "kept":
-            waited = [s for s in offered if row.planned_period <= s < (row.period_start or date.max)]
+            placed_in = row.period_start or date.max
+            waited = [start for start in offered if row.planned_period <= start < placed_in]
             assert waited and not any(spare[row.booked_to, start] for start in waited)
             assert not any(spare[colleague, row.planned_period] for colleague in colleagues)
 
@@ -102,7 +105,8 @@ def test_pools_are_the_people_linked_by_keyed_tasks(spark, medium_data):
     teams = defaultdict(list)
     for task, project, person in assignments:
         teams[project, task].append(person)
-    links = [link for (_, task), team in teams.items() if task is not None for link in pairwise(team)]
+    keyed_teams = [team for (_, task), team in teams.items() if task is not None]
+    links = [link for team in keyed_teams for link in pairwise(team)]
     pools = brute_force.components({person for *_, person in assignments}, links)
     expected = [(person, min(pool), len(pool)) for person, pool in pools.items()]
     assert_same_rows(jobs.staffing_pools(spark, medium_data), expected)

@@ -60,7 +60,11 @@ def test_an_older_response_does_not_bring_entries_back(deliver):
     broken = response(9, "timesheet", "ben", "<html>", "2024-03-09")
     feed = deliver(
         TimeEntryFeed,
-        [response(1, "timesheet", "ana", sheet("a")), response(2, "timesheet", "ben", sheet("b")), broken],
+        [
+            response(1, "timesheet", "ana", sheet("a")),
+            response(2, "timesheet", "ben", sheet("b")),
+            broken,
+        ],
         [response(5, "timesheet", "ana", []), response(6, "timesheet", "ben", sheet("newer"))],
         [response(4, "timesheet", "ana", sheet("late")), broken, broken],
     )
