@@ -16,7 +16,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from loadline.session import run_together
+from loadline.session import is_local, run_together
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -26,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="loadline-"))
     return spark.sparkContext.getCheckpointDir()
@@ -42,7 +42,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     files, path = _locate(spark, folder)
     if not files.exists(path):
         return []
-    return [status.getPath().getName() for status in files.listStatus(path)]
+    # The names cross from the JVM as one string, as a call for each would dwarf the listing itself.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(files.listStatus(path))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    return [line.rsplit("/", 1)[-1] for line in listing.splitlines()]
 
 
 def create_marker(spark: SparkSession, file: str) -> None:

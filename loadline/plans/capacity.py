@@ -1,7 +1,8 @@
 """The steps from project data and estimates to the plan, and the lists drawn from it.
 
 All inputs are in the typed form of :mod:`loadline.sources.conform`. Any further column of the
-tasks is carried through to the plan. Repeated input rows are not merged: they multiply.
+tasks is carried through to the plan. Repeated input rows are not merged: they multiply. Lists in
+which repeats don't matter therefore start from the tasks, and not from the multiplied plan.
 """
 
 from __future__ import annotations
@@ -69,6 +70,12 @@ def with_details(tasks: DataFrame, *details: DataFrame) -> DataFrame:
     return fan_out(tasks, TASK, *details)
 
 
+def lacking(tasks: DataFrame, details: DataFrame, column: str) -> DataFrame:
+    """The tasks that :func:`with_details` gives a row with a null ``column``, unmultiplied."""
+    per_task = details.groupBy(*TASK).agg(F.bool_and(F.col(column).isNotNull()).alias("is_filled"))
+    return lookup(tasks, per_task.where("is_filled"), TASK, "left_anti", match_nulls=True)
+
+
 def without_client_tasks(tasks: DataFrame, pattern: str = CLIENT_TASK_PATTERN) -> DataFrame:
     """Drops the tasks whose name contains ``pattern``. Tasks without a name stay."""
     return tasks.where(F.col("task_name").isNull() | ~F.col("task_name").rlike(pattern))
@@ -129,15 +136,15 @@ def unassigned(plan: DataFrame) -> DataFrame:
     return plan.where(F.col("user_name").isNull())
 
 
-def unstaffed_in(plan: DataFrame, period: Period) -> DataFrame:
-    """The :func:`unassigned` rows that are planned to start within the period."""
-    return unassigned(plan).where(falls_in(F.col("plan_start"), period))
+def unstaffed_in(tasks: DataFrame, assignments: DataFrame, period: Period) -> DataFrame:
+    """The tasks that are planned to start within the period and have an :func:`unassigned` row."""
+    return lacking(tasks.where(falls_in(F.col("plan_start"), period)), assignments, "user_name")
 
 
-def unstaffed_projects(plan: DataFrame, period: Period) -> DataFrame:
+def unstaffed_projects(tasks: DataFrame, assignments: DataFrame, period: Period) -> DataFrame:
     """Per project, how many tasks are :func:`unstaffed_in` the period, and the first start."""
     return (
-        unstaffed_in(plan, period)
+        unstaffed_in(tasks, assignments, period)
         .groupBy("project_number", "task_key")
         .agg(F.min("plan_start").alias("plan_start"))
         .groupBy("project_number")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loadline import stages
 from loadline.effort import estimates
 from loadline.effort.jobs import user_task_estimates
-from loadline.folders import materialize, materialize_all
+from loadline.folders import materialize_all
 from loadline.plans import capacity, missing_estimates, pipeline, publishing, runs
 from loadline.settings import DEFAULT_SETTINGS, PlanSettings
 from loadline.sinks.destination import Destination
@@ -136,28 +136,31 @@ def unstaffed_projects(
 ) -> DataFrame:
     """List the projects with a task that starts within the period and has nobody on it."""
     tables = Tables(spark, data_dir)
-    tasks, assignments = stages.tasks(tables), tables["task_assignments"]
-    rows = capacity.projects_with_tasks(stages.projects(tables, settings), tasks, assignments)
-    own_rows = capacity.without_client_tasks(rows, settings.client_task_pattern)
-    return capacity.unstaffed_projects(own_rows, settings.period)
+    tasks = stages.planned_tasks(tables, settings)
+    return capacity.unstaffed_projects(tasks, tables["task_assignments"], settings.period)
 
 
 def fallback_estimates(
     spark: SparkSession, data_dir: str, settings: PlanSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Fill the plan's missing estimates from colleagues' history or the person's other work."""
-    known = materialize(user_task_estimates(spark, data_dir))
-    rows = exclude_client_tasks(spark, data_dir, settings)
-    return missing_estimates.fallback_estimates(rows, known)
+    tables = Tables(spark, data_dir)
+    pairs = missing_estimates.plan_pairs(
+        stages.projects(tables, settings), *stages.task_tables(tables), settings.client_task_pattern
+    )
+    pairs, known = materialize_all(pairs, user_task_estimates(spark, data_dir))
+    return missing_estimates.fallback_estimates(pairs, known)
 
 
 def near_name_estimates(
     spark: SparkSession, data_dir: str, settings: PlanSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Find the estimates that the plan misses only because a task name is spelled differently."""
-    known = materialize(user_task_estimates(spark, data_dir))
-    rows = exclude_client_tasks(spark, data_dir, settings)
-    return missing_estimates.near_name_estimates(rows, known)
+    tables = Tables(spark, data_dir)
+    tasks = stages.planned_tasks(tables, settings)
+    pairs = missing_estimates.named_pairs(tasks, tables["task_assignments"])
+    pairs, known = materialize_all(pairs, user_task_estimates(spark, data_dir))
+    return missing_estimates.near_name_estimates(pairs, known)
 
 
 def first_projects_plan(

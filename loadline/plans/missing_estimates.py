@@ -6,21 +6,55 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadline.effort.estimates import ESTIMATE_KEYS
-from loadline.folders import materialize
 from loadline.functions.text import fold_name
 from loadline.operators.edit_distance import near_matches
 from loadline.operators.joins import lookup
 from loadline.operators.ordering import first_per_group
+from loadline.plans import capacity
+from loadline.plans.capacity import TASK
+from loadline.settings import CLIENT_TASK_PATTERN
 
 
-def fallback_estimates(plan: DataFrame, estimates: DataFrame) -> DataFrame:
-    """An estimate for each pair of person and task name in the plan, and its ``basis``.
+def plan_pairs(
+    projects: DataFrame,
+    tasks: DataFrame,
+    completions: DataFrame,
+    assignments: DataFrame,
+    client_task_pattern: str = CLIENT_TASK_PATTERN,
+) -> DataFrame:
+    """Each pair of person and task name in the plan, nulls included, with its ``plan_rows``.
+
+    Repeated rows are counted before the joins, so that their counts multiply and the rows don't.
+    """
+    factors = {
+        "listed": tasks.groupBy("project_number", *TASK, "task_name"),
+        "completed": completions.groupBy(*TASK),
+        "assigned": assignments.groupBy(*TASK, "user_name"),
+    }
+    counted = [groups.agg(F.count("*").alias(name)) for name, groups in factors.items()]
+    rows = capacity.projects_with_tasks(projects, *counted).fillna(1, list(factors))
+    return (
+        capacity.without_client_tasks(rows, client_task_pattern)
+        .groupBy(*ESTIMATE_KEYS)
+        .agg(F.expr("sum(listed * completed * assigned)").alias("plan_rows"))
+    )
+
+
+def named_pairs(tasks: DataFrame, assignments: DataFrame) -> DataFrame:
+    """The distinct pairs of a named assignee and the name of one of their tasks."""
+    names = tasks.select(*TASK, "task_name").distinct()
+    people = assignments.select(*TASK, "user_name").distinct()
+    assigned = lookup(names, people, TASK, "inner", match_nulls=True)
+    return assigned.select(*ESTIMATE_KEYS).dropna().distinct()
+
+
+def fallback_estimates(pairs: DataFrame, estimates: DataFrame) -> DataFrame:
+    """An estimate for each of the :func:`plan_pairs`, and its ``basis``.
 
     The basis is the first that exists: the pair's ``own`` estimate, the mean over everybody for
     the ``task``, or the mean over all the work of the ``person``. Otherwise it is ``none``.
     """
     bases = {"own": ESTIMATE_KEYS, "task": ["task_name"], "person": ["user_name"]}
-    pairs = plan.groupBy(*ESTIMATE_KEYS).agg(F.count("*").alias("plan_rows"))
     for basis, keys in bases.items():
         pairs = lookup(pairs, estimates.groupBy(*keys).agg(F.avg("estimate").alias(basis)), keys)
     found = [F.when(F.col(basis).isNotNull(), basis) for basis in bases]
@@ -32,14 +66,13 @@ def fallback_estimates(plan: DataFrame, estimates: DataFrame) -> DataFrame:
     )
 
 
-def near_name_estimates(plan: DataFrame, estimates: DataFrame, max_distance: int = 2) -> DataFrame:
-    """For pairs without an estimate, the person's estimate under the nearest spelling.
+def near_name_estimates(pairs: DataFrame, estimates: DataFrame, max_distance: int = 2) -> DataFrame:
+    """For the :func:`named_pairs` without an estimate, the person's under the nearest spelling.
 
     Names are compared folded, and at most ``max_distance`` edits apart. Of equally near names the
     smallest wins.
     """
-    pairs = plan.select(*ESTIMATE_KEYS).dropna().distinct()
-    missing = materialize(pairs.join(estimates, list(ESTIMATE_KEYS), "left_anti"))
+    missing = pairs.join(estimates, list(ESTIMATE_KEYS), "left_anti")
     known = estimates.select("user_name", F.col("task_name").alias("matched_name"), "estimate")
     matches = near_matches(
         missing.withColumn("text", fold_name("task_name")),

@@ -32,10 +32,15 @@ def distinct_tasks(tasks: DataFrame) -> DataFrame:
     )
 
 
+def latest_completions(completions: DataFrame) -> DataFrame:
+    """One row per task that has a completion time, with the latest of them."""
+    completed = completions.groupBy(*TASK).agg(F.max("act_complete").alias("act_complete"))
+    return completed.where(F.col("act_complete").isNotNull())
+
+
 def condensed_tasks(tasks: DataFrame, completions: DataFrame) -> DataFrame:
     """:func:`distinct_tasks`, each with the latest of its completion times."""
-    ends = completions.groupBy(*TASK).agg(F.max("act_complete").alias("act_complete"))
-    joined = distinct_tasks(tasks).join(ends, list(TASK), "left")
+    joined = distinct_tasks(tasks).join(latest_completions(completions), list(TASK), "left")
     return joined.select(*TASK, "task_name", *TASK_TIMES)
 
 

@@ -43,6 +43,19 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return spark
 
 
+def fit_tasks_to_the_data(spark: SparkSession) -> None:
+    """Apply :data:`SMALL_TASKS`. A local session also gets one shuffle partition per core."""
+    set_where_unset(spark, SMALL_TASKS)
+    if is_local(spark):
+        cores = str(spark.sparkContext.defaultParallelism)
+        set_where_unset(spark, {"spark.sql.shuffle.partitions": cores})
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> None:
     """Change defaults of Spark's, but never a choice that the cluster or the caller made."""
     for key, value in settings.items():

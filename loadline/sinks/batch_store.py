@@ -3,7 +3,7 @@
 A batch writes only what it changes, to a new folder under each table, and then leaves a marker
 file. Readers see marked folders only, so a batch that was cut short is invisible and can be run
 again, and one that is delivered twice is recognised. Readers also settle which rows were replaced.
-To keep that cheap, keyed tables are written out whole every so often. Nothing is ever overwritten
+To keep that cheap, the tables are written out whole every so often. Nothing is ever overwritten
 or removed; folders that are no longer read can be left to the storage's retention rules.
 """
 
@@ -24,6 +24,8 @@ from loadline.operators.joins import lookup
 from loadline.operators.ordering import first_per_group
 from loadline.session import run_together
 
+COMPACT_EVERY = 256
+
 
 @dataclass(frozen=True)
 class Table:
@@ -33,12 +35,14 @@ class Table:
         keys: A batch's row replaces the earlier row with the same keys. Without keys, rows pile up.
         replaced_by: Makes the keys name groups of rows. A batch replaces a group, with no rows if
             need be, by writing the group's keys to this other table.
+        compacted: Turn this off for a table that batches don't read back whole.
     """
 
     name: str
     schema: str
     keys: tuple[str, ...] = ()
     replaced_by: Table | None = None
+    compacted: bool = True
 
 
 # Writes a batch's rows of some tables, side by side, and returns those rows as read back.
@@ -52,7 +56,7 @@ class BatchStore:
     spark: SparkSession
     folder: str
     tables: Sequence[Table]
-    compact_every: int = 64
+    compact_every: int = COMPACT_EVERY
 
     def batches(self) -> list[int]:
         """The ids of the batches that have been applied, in order."""
@@ -88,14 +92,14 @@ class BatchStore:
         return self._scan(table, parts[-1:]).drop("batch_id")
 
     def compact(self) -> None:
-        """Write out the keyed tables without the rows that have been replaced."""
+        """Write each table out in one piece, without the rows that have been replaced."""
         for last in self.batches()[-1:]:
             part = _new_part("whole", last)
-            self._write_all(part, last, {t: self.read(t) for t in self.tables if t.keys})
+            self._write_all(part, last, {t: self.read(t) for t in self.tables if t.compacted})
             create_marker(self.spark, f"{self.folder}/_applied/{part}")
 
     def _log(self, table: Table, only: DataFrame | None) -> DataFrame:
-        wholes = self._marked("whole") if table.keys else {}
+        wholes = self._marked("whole") if table.compacted else {}
         since = max(wholes, default=-1)
         later = [part for batch_id, part in self._marked("batch").items() if batch_id > since]
         rows = self._scan(table, self._written(table, [*list(wholes.values())[-1:], *later]))

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadline.session import SMALL_TASKS, set_where_unset
+from loadline.session import fit_tasks_to_the_data
 
 # Declared schemas spare every job a pass over the file footers, and streams can't do without.
 SCHEMAS = {
@@ -42,7 +42,7 @@ class Tables:
     folder: str
 
     def __post_init__(self) -> None:
-        set_where_unset(self.spark, SMALL_TASKS)
+        fit_tasks_to_the_data(self.spark)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")

@@ -92,27 +92,24 @@ RECORD_FIELDS = {
 }
 
 
-def _wire_names(of_type: str, fields: Sequence[Field]) -> Iterator[str]:
+def _text_names(fields: Sequence[Field]) -> Iterator[str]:
     for field in fields:
         if isinstance(field.type, tuple):
-            yield from _wire_names(of_type, field.type)
-        elif field.type == of_type:
+            yield from _text_names(field.type)
+        elif field.type == TEXT:
             yield field.wire_name
 
 
-def _any_name(of_type: str) -> str:
-    names = {name for fields in RECORD_FIELDS.values() for name in _wire_names(of_type, fields)}
-    return f'"(?:{"|".join(sorted(names))})'
+_TEXT_NAMES = sorted({name for fields in RECORD_FIELDS.values() for name in _text_names(fields)})
 
-
-# Patterns for what follows a field's name. Quotes inside JSON text are escaped, so they can't match
-# there. Each looks at the value first, and back at the name only if the value is no string.
-_COLON = r'"\s{0,16}:'
-_NUMBER_AS_TEXT = (
-    rf"(?=\s*+[-\d])(?<=\w{_COLON})(?<!{_any_name(NUMBER)}{_COLON})"
-    r"\s*+(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)"
-)
-_OTHER_KIND_AS_TEXT = rf"(?=\s*+[tf\[{{])(?<={_any_name(TEXT)}{_COLON})"
+# Patterns for the place after a field's colon. Quotes inside JSON text are escaped, so they can't
+# match there. Looking back at the name is costly, and is done only where the value is no string.
+_NO_STRING_FOLLOWS = r'(?!")(?=\s*+[-\dtf\[{])'
+_IN_TEXT_FIELD = rf'(?<="(?:{"|".join(_TEXT_NAMES)})"\s{{0,16}}:)'
+_IN_ESCAPED_FIELD = r'(?<=\\u00[4-7]\w{1,24}"\s{0,16}:)'
+_NUMBER = r"\s*+(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)"
+# The start of an escape for A to Z, a to z or the underscore.
+_ESCAPED_LETTER = r"\\u00(?=(?i)[46][1-9a-f]|[57][0-9a]|5f)"
 
 # Both parsers ignore what follows the first value. A mark after the body shows if there is more.
 _END_MARK = "end_of_the_body"
@@ -137,8 +134,8 @@ def columns(record: str, fields: Sequence[Field]) -> list[str]:
 def records(body: str, endpoint: str) -> str:
     """The typed list at ``data.<endpoint>``, or null if the body is no JSON with such a list."""
     fields = RECORD_FIELDS[endpoint]
-    # Numbers get their quotes. Other values in text fields get a stray pair, which fails the parse.
-    quoted = _put_in_quotes(body, f"(?:{_NUMBER_AS_TEXT}|{_OTHER_KIND_AS_TEXT})")
+    # Numbers get their quotes. Other doubtful values get a stray pair, which fails the parse.
+    quoted = _put_in_quotes(body, f"{_IN_TEXT_FIELD}(?:{_NUMBER})?|{_IN_ESCAPED_FIELD}")
     value_type = f"struct<data: struct<{endpoint}: {list_type(fields)}>, {_END_MARK}: boolean>"
     attempt = f"""from_json(
         '{{"marked":' || {_marked(quoted)} || '}}', 'marked array<{value_type}>, irregular string',
@@ -147,7 +144,7 @@ def records(body: str, endpoint: str) -> str:
     leniently_typed = _typed(record_list("document", repr(endpoint)), fields)
     as_variant = _let(
         "document",
-        parse_body(_put_in_quotes(body, _NUMBER_AS_TEXT)),
+        parse_body(_put_in_quotes(_with_plain_letters(body), _IN_TEXT_FIELD + _NUMBER)),
         f"if({is_valid_json('document')}, {leniently_typed}, NULL)",
     )
     is_regular = f"attempt.irregular IS NULL AND get(attempt.marked, 1).{_END_MARK}"
@@ -226,7 +223,14 @@ def _marked(body: str) -> str:
 
 
 def _put_in_quotes(body: str, pattern: str) -> str:
-    return f"""regexp_replace({body}, r':(?!"){pattern}', ':"$1"')"""
+    return f"""regexp_replace({body}, r':{_NO_STRING_FOLLOWS}(?:{pattern})', ':"$1"')"""
+
+
+def _with_plain_letters(body: str) -> str:
+    """The same JSON with no letter written as an escape, so that field names can be recognised."""
+    pieces = rf"split(replace({body}, r'\\', r'\u005c'), r'{_ESCAPED_LETTER}')"
+    decoded = "if(place = 0, piece, string(unhex(left(piece, 2))) || substr(piece, 3))"
+    return f"array_join(transform({pieces}, (piece, place) -> {decoded}), '')"
 
 
 def _let(name: str, value: str, result: str) -> str:

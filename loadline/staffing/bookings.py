@@ -17,12 +17,23 @@ from loadline.functions.periods import (
     workdays_between,
 )
 from loadline.functions.text import clean_project_number
-from loadline.operators.joins import tiled_join, union_all
+from loadline.operators.joins import lookup, tiled_join, union_all
+from loadline.plans.capacity import TASK
+from loadline.reports.progress import distinct_assignments, latest_completions
 from loadline.settings import Period, PlanSettings
 
 BOOKING = ("project_number", "task_key", "user_name")
 
 
+def assigned_tasks(tasks: DataFrame, completions: DataFrame, assignments: DataFrame) -> DataFrame:
+    """Plan rows that give the same bookings as the plan's own, with repeats merged beforehand."""
+    spans = tasks.groupBy("project_number", *TASK, "task_name").agg(
+        F.min("plan_start").alias("plan_start"), F.max("plan_complete").alias("plan_complete")
+    )
+    ended = lookup(spans, latest_completions(completions), TASK)
+    return lookup(ended, distinct_assignments(assignments), TASK, "inner")
+
+
 def open_bookings(plan: DataFrame) -> DataFrame:
     """One booking per person and unfinished task of the plan that has a sound span of days."""
     workdays = workdays_between(F.col("first_day"), F.col("last_day"))

@@ -16,11 +16,13 @@ from loadline.settings import Period
 SLOT = ("project_number", "task_key")
 
 
-def open_slots(plan: DataFrame, period: Period) -> DataFrame:
+def open_slots(
+    tasks: DataFrame, completions: DataFrame, assignments: DataFrame, period: Period
+) -> DataFrame:
     """The unfinished, named tasks that start within the period with nobody on them, once each."""
+    unstaffed = capacity.unstaffed_in(tasks, assignments, period)
     return (
-        capacity.unstaffed_in(plan, period)
-        .where(F.col("act_complete").isNull())
+        capacity.lacking(unstaffed, completions, "act_complete")
         .where(F.col("task_key").isNotNull() & F.col("task_name").isNotNull())
         .groupBy(*SLOT)
         .agg(F.min("task_name").alias("task_name"))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadline import stages
-from loadline.plans.jobs import capacity_plan, exclude_client_tasks
+from loadline.effort.jobs import user_task_estimates
+from loadline.plans.capacity import with_estimates
 from loadline.settings import DEFAULT_SETTINGS, PlanSettings
 from loadline.sources.tables import Tables
 from loadline.staffing import bookings, candidates, colleagues, leveling
@@ -16,7 +17,8 @@ def open_bookings(
     spark: SparkSession, data_dir: str, settings: PlanSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Turn the plan into one booking per person and unfinished task, with its expected hours."""
-    return bookings.open_bookings(capacity_plan(spark, data_dir, settings))
+    rows = _assigned_tasks(Tables(spark, data_dir), settings)
+    return bookings.open_bookings(with_estimates(rows, user_task_estimates(spark, data_dir)))
 
 
 def person_period_load(
@@ -56,7 +58,7 @@ def booking_overlaps(
     spark: SparkSession, data_dir: str, settings: PlanSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """List the pairs of tasks that need the same person on the same days of the period."""
-    rows = exclude_client_tasks(spark, data_dir, settings)
+    rows = _assigned_tasks(Tables(spark, data_dir), settings)
     booked = bookings.open_bookings(rows.withColumn("estimate", F.lit(None).cast("double")))
     return bookings.overlaps(booked, settings.period)
 
@@ -73,9 +75,10 @@ def staffing_candidates(
     spark: SparkSession, data_dir: str, settings: PlanSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Name the three most experienced project members for each unstaffed task of the period."""
-    slots = candidates.open_slots(exclude_client_tasks(spark, data_dir, settings), settings.period)
     tables = Tables(spark, data_dir)
-    return candidates.best_candidates(slots, tables["task_assignments"], stages.daily_sums(tables))
+    tasks, assignments = stages.planned_tasks(tables, settings), tables["task_assignments"]
+    slots = candidates.open_slots(tasks, stages.completions(tables), assignments, settings.period)
+    return candidates.best_candidates(slots, assignments, stages.daily_sums(tables))
 
 
 def assign_open_tasks(
@@ -98,3 +101,8 @@ def similar_colleagues(spark: SparkSession, data_dir: str) -> DataFrame:
 def key_person_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much of the experience with each task name rests with a single person."""
     return colleagues.key_people(stages.daily_sums(Tables(spark, data_dir)))
+
+
+def _assigned_tasks(tables: Tables, settings: PlanSettings) -> DataFrame:
+    tasks = stages.planned_tasks(tables, settings)
+    return bookings.assigned_tasks(tasks, stages.completions(tables), tables["task_assignments"])

@@ -37,6 +37,12 @@ def task_tables(tables: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
     return tasks(tables), completions(tables), tables["task_assignments"]
 
 
+def planned_tasks(tables: Tables, settings: PlanSettings) -> DataFrame:
+    """The task records that the plan holds: those of recent projects that are not the client's."""
+    own = capacity.without_client_tasks(tasks(tables), settings.client_task_pattern)
+    return capacity.tasks_of(projects(tables, settings), own)
+
+
 def condensed_tasks(tables: Tables) -> DataFrame:
     """One row per task, with its name and its four dates."""
     return progress.condensed_tasks(tasks(tables), completions(tables))

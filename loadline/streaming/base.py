@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from loadline.folders import list_names
 from loadline.functions.times import time_literal
-from loadline.sinks.batch_store import BatchStore, BatchWriter, Table
+from loadline.sinks.batch_store import COMPACT_EVERY, BatchStore, BatchWriter, Table
 from loadline.sources.tables import SCHEMAS
 
 BACKFILL_DELIVERIES = 3
@@ -90,9 +90,12 @@ class TableFeed(StreamJob):
 
     output_mode: ClassVar[str] = "append"
 
+    compact_every: ClassVar[int] = COMPACT_EVERY
+    """After how many batches the tables are rewritten. Raise it if they dwarf the batches."""
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.store = BatchStore(spark, folder, self.tables)
+        self.store = BatchStore(spark, folder, self.tables, self.compact_every)
 
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -39,8 +39,9 @@ _HEALTH = Table(
 _STATUSES = Table(
     "quota_status",
     f"{_CALL_SCHEMA}, calls bigint, remaining bigint, overloaded boolean, retry_at timestamp_ntz",
+    compacted=False,
 )
-_LAST_WINDOW = Table("last_window", _CALL_SCHEMA)
+_LAST_WINDOW = Table("last_window", _CALL_SCHEMA, compacted=False)
 
 
 def lateness_in(log: DataFrame) -> timedelta:

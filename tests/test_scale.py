@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from loadline.effort import estimates
 from loadline.effort import jobs as effort
 from loadline.plans import capacity
+from loadline.plans import jobs as plans
 from loadline.sources import records, responses
 from loadline.sources.tables import Tables
-from tests.support import physical_plan
+from loadline.staffing import jobs as staffing
+from tests.support import physical_plan, rows_of, write_tables
 
 ROWS = 60_000
 
@@ -69,6 +71,22 @@ class TestHotKeysAreSplit:
         assert_balanced(capacity.with_estimates(plan, estimates.user_task_estimates(per_client)))
 
 
+def test_copies_in_all_three_task_tables_are_never_multiplied_out(spark, tmp_path):
+    copies = 20_000
+    data = write_tables(
+        tmp_path,
+        project_report=[(0, "p", "2024-01-01")],
+        project_tasks=[("t", "p", "p", "Copy", None, "2024-03-18", "2024-03-19")] * copies,
+        task_completions=[("t", "p", None)] * copies,
+        task_assignments=[("t", "p", "ana"), ("t", "p", None)] * copies,
+    )
+    assert rows_of(plans.fallback_estimates(spark, data).select("plan_rows")) == [(copies**3,)] * 2
+    assert plans.unstaffed_projects(spark, data).count() == 1
+    assert plans.near_name_estimates(spark, data).count() == 0
+    assert staffing.open_bookings(spark, data).count() == 1
+    assert staffing.staffing_candidates(spark, data).count() == 0
+
+
 def test_estimates_read_no_comments_and_drop_null_keys_at_the_scan(spark, medium_data, set_conf):
     set_conf({"spark.sql.maxMetadataStringLength": "5000"})
     plan = physical_plan(effort.user_task_estimates(spark, medium_data))

@@ -76,6 +76,13 @@ def test_numbers_in_text_fields_keep_their_spelling(spark):
     assert_same_rows(keys, enumerate([*spellings, 'says "employeeKey": 1.50']))
 
 
+def test_escapes_in_field_names_do_not_matter(spark):
+    task = r'{"p\u0065rcComp":5,"task\u004Bey":1.50,"taskNam\u0065": true, "priority": "\\u0041"}'
+    loaded = records.project_tasks(current(spark, "tasks", f'{{"data": {{"tasks": [{task}]}}}}'))
+    values = loaded.select("perc_comp", "task_key", "task_name", "priority")
+    assert rows_of(values) == [(5.0, "1.50", None, r"\u0041")]
+
+
 def test_a_value_of_the_wrong_kind_is_null_and_harms_nothing_else(spark):
     entries = [
         {"taskName": True, "actualHours": "2"},
