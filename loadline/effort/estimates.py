@@ -33,6 +33,8 @@ ESTIMATE_KEYS = ("user_name", "task_name")
 CLIENT_ESTIMATE_KEYS = (*ESTIMATE_KEYS, "client_name")
 NARROW_DAY_KEYS = (*CLIENT_ESTIMATE_KEYS, "work_date", "work_high", "work_low")
 
+_WORK_KEYS = tuple(key for key in DAY_KEYS if key not in NARROW_DAY_KEYS)
+
 
 def sheet_owners(timesheets: DataFrame) -> DataFrame:
     """The distinct pairs of sheet and name, so that a repeated header never repeats an entry."""
@@ -51,41 +53,37 @@ def is_complete(keys: Sequence[str] = DAY_KEYS) -> Column:
     return F.expr(" AND ".join(f"{key} IS NOT NULL" for key in keys))
 
 
-def session_groups(named: DataFrame) -> DataFrame:
-    """The hours and number of ``entries`` per combination of day keys, complete or not."""
-    return named.groupBy(*DAY_KEYS).agg(
-        F.sum(hours_or_zero()).alias("actual_hours"), F.count("*").alias("entries")
-    )
-
-
-def complete_days(groups: DataFrame) -> DataFrame:
-    """The :func:`session_groups` that are daily sums."""
-    return groups.where(is_complete()).drop("entries")
-
-
 def daily_hours(named: DataFrame) -> DataFrame:
     """The daily sums. Entries with a null key are dropped, and missing hours add nothing."""
-    return complete_days(session_groups(named))
+    hours = F.sum(hours_or_zero()).alias("actual_hours")
+    return named.where(is_complete()).groupBy(*DAY_KEYS).agg(hours)
 
 
-def narrow_daily_hours(entries: DataFrame, timesheets: DataFrame) -> DataFrame:
-    """The same rows as :func:`daily_hours`, for callers that need only person, name and client.
+def session_groups(entries: DataFrame, timesheets: DataFrame) -> DataFrame:
+    """The hours and the number of named ``entries`` per daily sum, and of the dropped entries.
 
     The seven keys that describe the project, task and service are most of a row's bytes, and serve
-    only to tell apart one person's sums of one date. They are shuffled as a 128-bit fingerprint,
-    ``work_high`` and ``work_low``, instead.
+    only to tell apart one person's sums of one date. They are shuffled as a 128-bit fingerprint
+    instead: ``work_high`` and ``work_low``, which are null if any of the seven is.
     """
-    work = [key for key in DAY_KEYS if key not in NARROW_DAY_KEYS]
-    high, low = fingerprint(*work)
-    narrow = entries.where(is_complete(work)).withColumns({"work_high": high, "work_low": low})
+    high, low = (F.when(is_complete(_WORK_KEYS), half) for half in fingerprint(*_WORK_KEYS))
     return (
-        named_entries(narrow, timesheets)
-        .where(is_complete(NARROW_DAY_KEYS))
+        named_entries(entries.withColumns({"work_high": high, "work_low": low}), timesheets)
         .groupBy(*NARROW_DAY_KEYS)
-        .agg(F.sum(hours_or_zero()).alias("actual_hours"))
+        .agg(F.sum(hours_or_zero()).alias("actual_hours"), F.count("*").alias("entries"))
     )
 
 
+def complete_days(groups: DataFrame) -> DataFrame:
+    """The :func:`session_groups` that are daily sums."""
+    return groups.where(is_complete(NARROW_DAY_KEYS)).drop("entries")
+
+
+def narrow_daily_hours(entries: DataFrame, timesheets: DataFrame) -> DataFrame:
+    """The same sums as :func:`daily_hours`, for callers that need only person, name and client."""
+    return complete_days(session_groups(entries.where(is_complete(_WORK_KEYS)), timesheets))
+
+
 def client_estimates(daily: DataFrame) -> DataFrame:
     """The mean daily sum per person, task name and client, and the number of ``days`` in it."""
     return daily.groupBy(*CLIENT_ESTIMATE_KEYS).agg(

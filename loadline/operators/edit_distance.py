@@ -10,9 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadline.folders import materialize_all, materialize_and_measure
 from loadline.functions.text import fingerprint
 from loadline.operators.graphs import star_links
-from loadline.operators.joins import lookup, tiled_join, union_all
+from loadline.operators.joins import counts_per_key, lookup, union_all
+
+CROWD = 50
 
 
 def text_id(text: Column) -> Column:
@@ -46,7 +49,11 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
 
 
 def near_matches(
-    sought: DataFrame, known: DataFrame, keys: Sequence[str], max_distance: int
+    sought: DataFrame,
+    known: DataFrame,
+    keys: Sequence[str],
+    max_distance: int,
+    crowd: int = CROWD,
 ) -> DataFrame:
     """Joins rows with equal ``keys`` whose ``text`` and ``known_text`` are near each other.
 
@@ -55,37 +62,70 @@ def near_matches(
     A known text is cut into ``max_distance + 1`` segments. The edits must leave one of them
     intact, and can have moved it only a little (Pass-Join; Li, Deng, Wang and Feng, 2011). So a
     sought text asks for the few segments that it could contain, and only those pairs are measured.
+
+    Texts such as "Layout for ..." all share a segment. Where more than ``crowd`` texts on each
+    side do, that segment is taken out and the rest is cut again, for the rests are just as near.
     """
-    parts = max_distance + 1
-    size, part = F.col("_size"), F.col("_part")
-    start = F.floor(part * size / parts).cast("int")
-    width = F.floor((part + 1) * size / parts).cast("int") - start
-    signature = ["_size", "_part", "_segment"]
-
-    offered = (
-        known.withColumn("_size", F.length("known_text"))
-        .withColumn("_part", F.explode(F.lit(list(range(parts)))))
-        .withColumn("_segment", F.substr("known_text", start + 1, width))
+    block = [*keys, "_size", "_segments"]
+    asked = sought.select("*", F.col("text").alias("_rest"), F.lit(0).alias("_segments"))
+    offered = known.select("*", F.col("known_text").alias("_rest"), F.lit(0).alias("_segments"))
+    # Rests that are no longer than the distance have nothing left by which to tell them apart.
+    is_crowded = (F.least("lefts", "rights") > crowd) & (F.col("_size") > max_distance)
+    pairs = []
+    while True:
+        asked, offered = _ask(asked, max_distance), _offer(offered, max_distance)
+        crowded, found = materialize_and_measure(
+            counts_per_key(asked, offered, block).where(is_crowded), blocks=F.count("*")
+        )
+        settled = lookup(asked, crowded, block, "left_anti")
+        pairs.append(lookup(settled.drop("_rest"), offered.drop("_rest"), block, "inner"))
+        if not found["blocks"]:
+            break
+        asked, offered = materialize_all(
+            *(lookup(side, crowded, block, "left_semi").distinct() for side in (asked, offered))
+        )
+    return (
+        union_all(pairs)
+        .drop("_size", "_segments")
+        .withColumn("distance", F.levenshtein("text", "known_text"))
+        .where(F.col("distance") <= max_distance)
     )
-    # If `part` is the first intact segment, at most `part` edits lie before it.
-    probes = [
-        F.struct(F.lit(longer).alias("_longer"), F.lit(n).alias("_part"), F.lit(by).alias("_shift"))
+
+
+def _offer(known: DataFrame, max_distance: int) -> DataFrame:
+    cuts = [(0, part, 0) for part in range(max_distance + 1)]
+    return _take_out_segments(known, cuts, max_distance + 1)
+
+
+def _ask(sought: DataFrame, max_distance: int) -> DataFrame:
+    # Some intact segment has no more edits before it, or after it, than there are segments there.
+    cuts = [
+        (longer, part, shift)
         for longer in range(-max_distance, max_distance + 1)
-        for n in range(parts)
-        for by in range(-n, n + 1)
-        if abs(longer - by) <= max_distance - n
+        for part in range(max_distance + 1)
+        for shift in range(-part, part + 1)
+        if abs(longer - shift) <= max_distance - part
     ]
-    shifted = start + F.col("_shift")
-    asked = (
-        sought.select("*", F.inline(F.array(*probes)))
-        .withColumn("_size", F.length("text") - F.col("_longer"))
-        .where((size >= 0) & (shifted >= 0))
-        .withColumn("_segment", F.substr("text", shifted + 1, width))
-        .drop("_longer", "_shift")
-    )
+    return _take_out_segments(sought, cuts, max_distance + 1)
+
+
+def _take_out_segments(
+    rows: DataFrame, cuts: Sequence[tuple[int, int, int]], parts: int
+) -> DataFrame:
+    """One row per cut, in which a segment has moved from ``_rest`` into the hash ``_segments``.
+
+    A cut tells how much longer the rest is than that of the known text, which ``part`` of the
+    known one is meant, and by how much that has been shifted.
+    """
+    listed = ", ".join(f"struct({n} AS _longer, {p} AS _part, {s} AS _shift)" for n, p, s in cuts)
+    size, part, shift = F.col("_size"), F.col("_part"), F.col("_shift")
+    start, end = (F.floor(n * size / parts).cast("int") + shift for n in (part, part + 1))
+    segment = F.substr("_rest", start + 1, end - start)
     return (
-        tiled_join(asked, offered, [*keys, *signature])
-        .drop(*signature)
-        .withColumn("distance", F.levenshtein("text", "known_text"))
-        .where(F.col("distance") <= max_distance)
+        rows.selectExpr("*", f"inline(array({listed}))")
+        .withColumn("_size", F.length("_rest") - F.col("_longer"))
+        .where((size >= 0) & (start >= 0) & (end <= F.length("_rest")))
+        .withColumn("_segments", F.xxhash64("_segments", size, part, segment))
+        .withColumn("_rest", F.concat(F.left("_rest", start), F.substr("_rest", end + 1)))
+        .drop("_longer", "_part", "_shift")
     )

@@ -13,7 +13,7 @@ from loadline.folders import materialize_all
 from loadline.plans import capacity, missing_estimates, pipeline, publishing, runs
 from loadline.settings import DEFAULT_SETTINGS, PlanSettings
 from loadline.sinks.destination import Destination
-from loadline.sources import records, responses
+from loadline.sources import records, responses, wire
 from loadline.sources.tables import Tables
 
 TRIAL_PROJECTS = 50
@@ -220,11 +220,11 @@ def effort_estimates(spark: SparkSession, data_dir: str, output: str | None = No
     landed = Tables(spark, data_dir)["api_responses"]
     employees, sheets = materialize_all(
         records.employees(responses.current(landed, "employee")),
-        responses.decode(landed, "timesheet"),
+        responses.decode(landed, "timesheet", wire.SHEET_WITHOUT_COMMENTS),
     )
     Destination.at(spark, output).replace_all(pipeline.timesheet_problems(employees, sheets))
-    named = pipeline.listed_entries(employees, responses.newest_good(sheets))
-    return estimates.client_estimates(estimates.daily_hours(named)).drop("days")
+    sessions = pipeline.listed_sessions(employees, responses.newest_good(sheets))
+    return estimates.client_estimates(estimates.complete_days(sessions)).drop("days")
 
 
 def task_set(

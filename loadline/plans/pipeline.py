@@ -42,10 +42,10 @@ def answers_for(current: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     return current.join(wanted, "request_key", "left_semi")
 
 
-def listed_entries(employees: DataFrame, timesheet_answers: DataFrame) -> DataFrame:
-    """The named entries of everybody who is still on the employee list."""
+def listed_sessions(employees: DataFrame, timesheet_answers: DataFrame) -> DataFrame:
+    """The session groups of everybody who is still on the employee list."""
     listed = answers_for(timesheet_answers, employees, "employee_key")
-    return estimates.named_entries(records.time_entries(listed), records.timesheets(listed))
+    return estimates.session_groups(records.time_entries(listed), records.timesheets(listed))
 
 
 def timesheet_problems(employees: DataFrame, decoded: DataFrame) -> dict[str, DataFrame]:
@@ -120,14 +120,14 @@ def run(
     output is replaced whole, so a run that stopped midway is simply started again. With
     ``project_limit``, tasks are loaded only for that many projects from the top of the report.
     """
-    endpoints = list(wire.RECORD_FIELDS)
-    tables = materialize_all(*(responses.decode(landed, endpoint) for endpoint in endpoints))
-    decoded = dict(zip(endpoints, tables))
+    schemas = {**wire.RECORD_FIELDS, "timesheet": wire.SHEET_WITHOUT_COMMENTS}
+    tables = materialize_all(*(responses.decode(landed, *schema) for schema in schemas.items()))
+    decoded = dict(zip(schemas, tables))
     current = {endpoint: responses.newest_good(rows) for endpoint, rows in decoded.items()}
 
     employees = records.employees(current["employee"])
     sessions, projects = materialize_all(
-        estimates.session_groups(listed_entries(employees, current["timesheet"])),
+        listed_sessions(employees, current["timesheet"]),
         recent_projects(current["report"], settings),
     )
     reports = {

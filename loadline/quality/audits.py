@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadline.effort.estimates import CLIENT_ESTIMATE_KEYS, is_complete
+from loadline.effort.estimates import CLIENT_ESTIMATE_KEYS, NARROW_DAY_KEYS, is_complete
 from loadline.functions.aggregates import total
 from loadline.functions.hours import hours_or_zero, known_hours
 from loadline.operators.joins import counts_per_key, union_all
@@ -30,9 +30,10 @@ DROP_CAUSES = (
 
 def stage_counts(employees: DataFrame, session_groups: DataFrame, projects: DataFrame) -> DataFrame:
     """The ``row_count`` of each ``stage`` of a run. One pass counts all three estimation stages."""
+    is_day = is_complete(NARROW_DAY_KEYS)
     estimation = (
         session_groups.groupBy(*CLIENT_ESTIMATE_KEYS)
-        .agg(F.sum("entries").alias("entries"), F.count_if(is_complete()).alias("days"))
+        .agg(F.sum("entries").alias("entries"), F.count_if(is_day).alias("days"))
         .agg(
             total("entries").alias("named_entries"),
             total("days").alias("task_hours"),

@@ -9,7 +9,6 @@ from loadline.effort import estimates
 from loadline.effort.jobs import named_time_entries, sheet_owners
 from loadline.operators.joins import union_all
 from loadline.plans.capacity import TASK
-from loadline.plans.jobs import recent_projects
 from loadline.quality import audits, dates, spellings
 from loadline.settings import DEFAULT_SETTINGS, PlanSettings
 from loadline.sinks.destination import Destination
@@ -21,11 +20,9 @@ def stage_counts(
     spark: SparkSession, data_dir: str, settings: PlanSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Count the employees, named entries, daily sums, estimates and projects of a run."""
-    return audits.stage_counts(
-        Tables(spark, data_dir)["employees"],
-        estimates.session_groups(named_time_entries(spark, data_dir)),
-        recent_projects(spark, data_dir, settings),
-    )
+    tables = Tables(spark, data_dir)
+    sessions = estimates.session_groups(tables["time_entries"], tables["timesheets"])
+    return audits.stage_counts(tables["employees"], sessions, stages.projects(tables, settings))
 
 
 def dropped_hours_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +40,7 @@ def join_key_audit(
         "entry_owner": (tables["time_entries"], sheet_owners(spark, data_dir), ["timesheet_key"]),
         "task_completion": (tasks, tables["task_completions"], TASK),
         "task_assignee": (tasks, tables["task_assignments"], TASK),
-        "project_task": (recent_projects(spark, data_dir, settings), tasks, ["project_number"]),
+        "project_task": (stages.projects(tables, settings), tasks, ["project_number"]),
     }
     return union_all(audits.link_audit(name, *link) for name, link in links.items())
 

@@ -58,12 +58,11 @@ def timesheets(decoded: DataFrame) -> DataFrame:
 
 def time_entries(decoded: DataFrame) -> DataFrame:
     """One row per work session. Sheets without entries add nothing."""
-    return (
-        flatten(decoded, "timesheet")
-        .selectExpr("request_key", "explode(entries) AS entry")
-        .selectExpr("request_key AS employee_key", *wire.columns("entry", wire.ENTRY))
-        .withColumn("work_date", wall_clock("work_date"))
+    entries = flatten(decoded, "timesheet").selectExpr(
+        "request_key AS employee_key", "inline(entries)"
     )
+    our_names = {field.wire_name: field.column for field in wire.ENTRY}
+    return entries.withColumnsRenamed(our_names).withColumn("work_date", wall_clock("work_date"))
 
 
 def report_lines(decoded: DataFrame) -> DataFrame:

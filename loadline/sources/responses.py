@@ -7,6 +7,8 @@ so a failed refetch never wipes out what was known.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,14 +40,15 @@ def is_good() -> Column:
     return F.col("record_count").isNotNull()
 
 
-def decode(responses: DataFrame, endpoint: str) -> DataFrame:
+def decode(responses: DataFrame, endpoint: str, fields: Sequence[wire.Field] = ()) -> DataFrame:
     """The responses of one endpoint, each read once with its schema. No body can fail the job.
 
     ``body`` gives way to ``records``, ``record_count`` and ``outcome``. Task lists also get
     ``other_fields``, with what each record holds beyond the schema; it costs nothing unless used.
+    ``fields`` takes the place of the endpoint's full schema.
     """
-    asked = responses.where(F.col("endpoint") == endpoint)
-    parsed = _parse_once(asked, wire.records(_BODY_IF_OK, endpoint), "records")
+    records = wire.records(_BODY_IF_OK, endpoint, fields or wire.RECORD_FIELDS[endpoint])
+    parsed = _parse_once(responses.where(F.col("endpoint") == endpoint), records, "records")
     if endpoint == "tasks":
         parsed = parsed.withColumn("other_fields", F.expr(wire.undeclared_fields("body", endpoint)))
     is_valid = wire.is_valid_json(wire.parse_body("body"))
@@ -92,10 +95,10 @@ def newest_good(decoded: DataFrame) -> DataFrame:
     return first_per_group(decoded.where(is_good()), REQUEST, newest_first)
 
 
-def current(responses: DataFrame, endpoint: str) -> DataFrame:
+def current(responses: DataFrame, endpoint: str, fields: Sequence[wire.Field] = ()) -> DataFrame:
     """The current responses of one endpoint, decoded."""
     answered = (F.col("status") == HTTP_OK) & F.col("request_key").isNotNull()
-    return newest_good(decode(responses.where(answered), endpoint))
+    return newest_good(decode(responses.where(answered), endpoint, fields))
 
 
 def unusable(decoded: DataFrame) -> DataFrame:

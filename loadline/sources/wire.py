@@ -36,7 +36,7 @@ EMPLOYEE = (
     Field("userName", "user_name"),
     Field("department", "department"),
 )
-ENTRY = (
+SESSION = (
     Field("timeSheetKey", "timesheet_key"),
     Field("projectFullName", "project_full_name"),
     Field("projectNumber", "project_number"),
@@ -49,14 +49,14 @@ ENTRY = (
     Field("clientName", "client_name"),
     Field("taskKey", "task_key"),
     Field("actualHours", "actual_hours", NUMBER),
-    Field("comments", "comments"),
 )
-SHEET = (
+ENTRY = (*SESSION, Field("comments", "comments"))
+SHEET_HEADER = (
     Field("TimeSheetKey", "timesheet_key"),
     Field("UserName", "user_name"),
     Field("StartDate", "start_date"),
-    Field("TimeEntries", "entries", ENTRY),
 )
+SHEET = (*SHEET_HEADER, Field("TimeEntries", "entries", ENTRY))
 REPORT_LINE = (
     Field("project_Number", "project_number"),
     Field("first_Task_Start_Date", "first_task_start"),
@@ -91,6 +91,10 @@ RECORD_FIELDS = {
     "task": COMPLETION,
 }
 
+# Spark can't prune fields inside a parse, so jobs that need less of the entries ask for less.
+SHEET_WITHOUT_COMMENTS = (*SHEET_HEADER, Field("TimeEntries", "entries", SESSION))
+SHEET_WITH_ENTRY_KEYS = (*SHEET_HEADER, Field("TimeEntries", "entries", SESSION[:1]))
+
 
 def _text_names(fields: Sequence[Field]) -> Iterator[str]:
     for field in fields:
@@ -131,9 +135,8 @@ def columns(record: str, fields: Sequence[Field]) -> list[str]:
     return [f"{record}.{field.wire_name} AS {field.column}" for field in fields]
 
 
-def records(body: str, endpoint: str) -> str:
+def records(body: str, endpoint: str, fields: Sequence[Field]) -> str:
     """The typed list at ``data.<endpoint>``, or null if the body is no JSON with such a list."""
-    fields = RECORD_FIELDS[endpoint]
     # Numbers get their quotes. Other doubtful values get a stray pair, which fails the parse.
     quoted = _put_in_quotes(body, f"{_IN_TEXT_FIELD}(?:{_NUMBER})?|{_IN_ESCAPED_FIELD}")
     value_type = f"struct<data: struct<{endpoint}: {list_type(fields)}>, {_END_MARK}: boolean>"

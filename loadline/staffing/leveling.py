@@ -19,7 +19,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadline.folders import materialize
+from loadline.folders import materialize, materialize_and_measure
 from loadline.functions.aggregates import total
 from loadline.operators.allocation import allocate
 from loadline.operators.joins import lookup, union_all
@@ -47,19 +47,23 @@ def level(employees: DataFrame, bookings: DataFrame, settings: PlanSettings) ->
     largest = max(1, math.ceil(max(map(settings.hours_offered, settings.horizon)) * UNITS_PER_HOUR))
 
     kept, overflow = _split_at_capacity(work, spare)
-    handed = materialize(_hand_to_colleagues(overflow, spare, largest))
-    reassigned = handed.where(F.col("supply").isNotNull())
-    postponed = _postpone(handed.where(F.col("supply").isNull()), reassigned, spare, largest)
+    is_waiting = F.col("supply").isNull()
+    handed, left = materialize_and_measure(
+        _hand_to_colleagues(overflow, spare, largest), waiting=F.count_if(is_waiting)
+    )
+    reassigned = handed.where(~is_waiting)
 
     own, planned = F.col("demand.user_name"), F.col("demand.period_start")
-    later = F.col("supply.period_start")
-    return union_all(
-        [
-            _placed(kept, own, planned, F.nvl2("units", F.lit("kept"), F.lit("unestimated"))),
-            _placed(reassigned, F.col("supply.user_name"), planned, F.lit("reassigned")),
-            _placed(postponed, own, later, F.nvl2(later, F.lit("shifted"), F.lit("deferred"))),
-        ]
-    )
+    placements = [
+        _placed(kept, own, planned, F.nvl2("units", F.lit("kept"), F.lit("unestimated"))),
+        _placed(reassigned, F.col("supply.user_name"), planned, F.lit("reassigned")),
+    ]
+    if left["waiting"]:
+        postponed = _postpone(handed.where(is_waiting), reassigned, spare, largest)
+        later = F.col("supply.period_start")
+        action = F.nvl2(later, F.lit("shifted"), F.lit("deferred"))
+        placements.append(_placed(postponed, own, later, action))
+    return union_all(placements)
 
 
 def _work_per_period(bookings: DataFrame, settings: PlanSettings) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from loadline.session import FAST_PLANNING
+from tests.edge_data import write_edge_tables
 from tests.messy_data import write_messy_copy
 from tests.support import shared_data, write_tables
 
@@ -57,6 +58,11 @@ def messy_data(spark, tmp_path_factory):
     return write_messy_copy(shared_data("sf0.001"), tmp_path_factory.mktemp("messy_data"))
 
 
+@pytest.fixture(scope="session")
+def edge_data(spark, tmp_path_factory):
+    return write_edge_tables(tmp_path_factory.mktemp("edge_data"))
+
+
 @pytest.fixture(scope="session")
 def medium_data():
     return shared_data("sf0.01")

@@ -152,14 +152,15 @@ def random_texts(dice, count, longest):
     return {"".join(dice.choices("aAé字🎬 ", k=dice.randrange(longest + 1))) for _ in range(count)}
 
 
-@pytest.mark.parametrize("max_distance", [0, 1, 2])
-def test_near_matches_misses_no_pair(spark, dice, max_distance):
+@pytest.mark.parametrize(("max_distance", "crowd"), [(0, 50), (1, 50), (2, 50), (1, 1), (2, 1)])
+def test_near_matches_misses_no_pair(spark, dice, max_distance, crowd):
     sought, known = ([(dice.choice("xy"), t) for t in random_texts(dice, 250, 8)] for _ in range(2))
     result = edit_distance.near_matches(
         frame(spark, "owner string, text string", sought),
         frame(spark, "owner string, known_text string", known),
         ["owner"],
         max_distance,
+        crowd,
     )
     measured = [
         (a, b, brute_force.edit_distance(a, b)) for x, a in sought for y, b in known if x == y

@@ -104,6 +104,12 @@ def test_a_value_of_the_wrong_kind_is_null_and_harms_nothing_else(spark):
     assert_same_rows(counts, [(0, 0), (1, 0), (2, 8)])
 
 
+def test_a_null_in_an_otherwise_regular_list_is_a_blank_record(spark):
+    answers = current(spark, "timesheet", [None, {"TimeEntries": [None, {"taskName": "Copy"}]}])
+    assert_same_rows(records.time_entries(answers).select("task_name"), [(None,), ("Copy",)])
+    assert_same_rows(records.timesheets(answers).select("entry_count"), [(0,), (2,)])
+
+
 def test_fields_outside_the_schema_are_kept(spark):
     tasks = [{"priority": "high", "percComp": 40, "labels": ["a", 1], "rush": {"by": 2}}, {}]
     loaded = records.project_tasks(current(spark, "tasks", tasks))

@@ -7,6 +7,8 @@ from datetime import date, timedelta
 from itertools import pairwise
 from operator import itemgetter
 
+import pytest
+
 from loadline import PlanSettings
 from loadline.definitions import statement
 from loadline.plans import jobs as plans
@@ -21,6 +23,11 @@ BOOKINGS = """
 MARCH, APRIL = date(2024, 3, 15), date(2024, 4, 1)
 
 
+@pytest.fixture(params=["medium_data", "edge_data"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 def stated(name, data_dir, columns="*"):
     return rows_of(run_sql(f"SELECT {columns} FROM ({statement(name)})", data_dir))
 
@@ -92,16 +99,16 @@ def test_levelling_overbooks_nobody_and_loses_no_hour(spark, as_on_a_cluster):
             assert not any(spare[colleague, row.planned_period] for colleague in colleagues)
 
 
-def test_open_tasks_go_to_the_most_experienced_first(spark, medium_data):
+def test_open_tasks_go_to_the_most_experienced_first(spark, data_dir):
     columns = "project_number, task_key, user_name, experience"
-    offers = sorted(stated("staffing_candidates", medium_data, columns), key=lambda o: (-o[3], o))
+    offers = sorted(stated("staffing_candidates", data_dir, columns), key=lambda o: (-o[3], o))
     accepted = {o[:2]: o for o in brute_force.greedy(offers, itemgetter(0, 1), itemgetter(2))}
     expected = {accepted.get(offer[:2], (*offer[:2], None, None)) for offer in offers}
-    assert_same_rows(jobs.assign_open_tasks(spark, medium_data), expected)
+    assert_same_rows(jobs.assign_open_tasks(spark, data_dir), expected)
 
 
-def test_pools_are_the_people_linked_by_keyed_tasks(spark, medium_data):
-    assignments = rows_of(run_sql("FROM task_assignments WHERE user_name IS NOT NULL", medium_data))
+def test_pools_are_the_people_linked_by_keyed_tasks(spark, data_dir):
+    assignments = rows_of(run_sql("FROM task_assignments WHERE user_name IS NOT NULL", data_dir))
     teams = defaultdict(list)
     for task, project, person in assignments:
         teams[project, task].append(person)
@@ -109,22 +116,22 @@ def test_pools_are_the_people_linked_by_keyed_tasks(spark, medium_data):
     links = [link for team in keyed_teams for link in pairwise(team)]
     pools = brute_force.components({person for *_, person in assignments}, links)
     expected = [(person, min(pool), len(pool)) for person, pool in pools.items()]
-    assert_same_rows(jobs.staffing_pools(spark, medium_data), expected)
+    assert_same_rows(jobs.staffing_pools(spark, data_dir), expected)
 
 
-def test_similar_colleagues_are_the_true_neighbours(spark, medium_data):
-    days = stated("daily_task_hours", medium_data, "user_name, task_name, actual_hours")
+def test_similar_colleagues_are_the_true_neighbours(spark, data_dir):
+    days = stated("daily_task_hours", data_dir, "user_name, task_name, actual_hours")
     truth = brute_force.cosines(day for day in days if day[2] > 0)
-    found = rows_of(jobs.similar_colleagues(spark, medium_data))
+    found = rows_of(jobs.similar_colleagues(spark, data_dir))
     assert brute_force.neighbour_recall(found, truth, 5) > 0.99
 
 
-def test_near_names_are_the_nearest_in_the_persons_history(spark, medium_data):
+def test_near_names_are_the_nearest_in_the_persons_history(spark, data_dir):
     history = defaultdict(dict)
-    for person, name, estimate, _ in stated("user_task_estimates", medium_data):
+    for person, name, estimate, _ in stated("user_task_estimates", data_dir):
         history[person][name] = estimate
     expected = []
-    for person, name in set(stated("capacity_plan", medium_data, "user_name, task_name")):
+    for person, name in set(stated("capacity_plan", data_dir, "user_name, task_name")):
         if name is not None and history[person] and name not in history[person]:
             distance, match = min(
                 (brute_force.edit_distance(brute_force.fold(name), brute_force.fold(known)), known)
@@ -133,4 +140,4 @@ def test_near_names_are_the_nearest_in_the_persons_history(spark, medium_data):
             if distance <= 2:
                 expected.append((person, name, match, distance, history[person][match]))
     assert expected
-    assert_same_rows(plans.near_name_estimates(spark, medium_data), expected)
+    assert_same_rows(plans.near_name_estimates(spark, data_dir), expected)
