@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadline.folders import materialize_and_measure
+from loadline.folders import materialize, materialize_and_measure
 from loadline.operators.joins import lookup, union_all
 from loadline.operators.ordering import first_per_group
 
@@ -68,28 +70,70 @@ def _relabel(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
 
 
 def greedy_matching(
-    offers: DataFrame, left: Sequence[str], right: Sequence[str], order: Sequence[Column | str]
+    offers: DataFrame,
+    left: Sequence[str],
+    right: Sequence[str],
+    order: Sequence[Column | str],
+    patience: int = 12,
+    largest_group: int = 1_000_000,
 ) -> DataFrame:
     """The offers that are accepted by going through them in ``order`` while both ends are free.
 
     There is at most one offer per pair of ends, and ``order`` has no ties. An offer that comes
     first at both of its ends is accepted whatever happens elsewhere (Preis, 1999), so each pass
     accepts all such offers at once and withdraws their rivals. The result is the sequential one.
+
+    A chain of offers that each wait for the one before would need a pass for every other offer. So
+    after ``patience`` passes, the connected groups that are small enough are finished directly.
     """
-    ends = [*left, *right]
-    passes = []
-    while True:
+    ends, is_open = [*left, *right], F.col("_open")
+    accepted = []
+    for passes in count(1):
         first_on_right = first_per_group(offers, right, order).select(*ends)
         winners = first_per_group(offers, left, order).join(first_on_right, ends)
         rest = lookup(offers, winners.select(*left), left, "left_anti")
         rest = lookup(rest, winners.select(*right), right, "left_anti")
-        outcome, measured = materialize_and_measure(
-            union_all(
-                [rest.withColumn("_open", F.lit(True)), winners.withColumn("_open", F.lit(False))]
-            ),
-            open=F.count_if("_open"),
-        )
-        passes.append(outcome)
+        both = [rest.withColumn("_open", F.lit(True)), winners.withColumn("_open", F.lit(False))]
+        outcome, measured = materialize_and_measure(union_all(both), open=F.count_if(is_open))
+        accepted.append(outcome.where(~is_open).drop("_open"))
         if not measured["open"]:
-            return union_all(passes).where(~F.col("_open")).drop("_open")
-        offers = outcome.where("_open").drop("_open")
+            break
+        offers = outcome.where(is_open).drop("_open")
+        if passes % patience == 0:
+            small, offers = _split_by_group_size(offers, left, right, largest_group)
+            in_turn = small.repartition("component").sortWithinPartitions("component", *order)
+            accepted.append(in_turn.mapInArrow(_one_by_one(left, right), offers.schema))
+    return union_all(accepted)
+
+
+def _split_by_group_size(
+    offers: DataFrame, left: Sequence[str], right: Sequence[str], largest: int
+) -> tuple[DataFrame, DataFrame]:
+    """The offers in connected groups of at most ``largest``, with ``component``, and the others."""
+    # Ends with equal hashes would merely be handled together.
+    linked = offers.withColumns({"a": F.xxhash64(*left), "b": F.xxhash64(F.lit(1), *right)})
+    grouped = materialize(with_components(linked, "a", linked).drop("a", "b"))
+    large = grouped.groupBy("component").count().where(F.col("count") > largest)
+    return (
+        lookup(grouped, large, ["component"], "left_anti"),
+        lookup(grouped, large, ["component"], "left_semi").drop("component"),
+    )
+
+
+def _one_by_one(left: Sequence[str], right: Sequence[str]) -> Callable:
+    """The sequential matching, over offers that are sorted by component and then by preference."""
+
+    def accept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        component, taken = None, set()
+        for batch in batches:
+            verdicts = []
+            for offer in batch.to_pylist():
+                if offer["component"] != component:
+                    component, taken = offer["component"], set()
+                ends = {tuple((name, offer[name]) for name in end) for end in (left, right)}
+                verdicts.append(taken.isdisjoint(ends))
+                if verdicts[-1]:
+                    taken |= ends
+            yield batch.filter(verdicts).drop_columns("component")
+
+    return accept

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadline.operators.joins import lookup
-from loadline.sources import wire
+from loadline.sources import bodies
 from loadline.sources.responses import inspect, is_good
 
 # A field, followed by the fields of the objects directly inside it if it is a list.
 _WITH_INNER_FIELDS = f"""
     array(struct(field, value)) || coalesce(
         transform(
-            flatten(transform(array_compact({wire.objects("value")}), item -> map_entries(item))),
+            flatten(transform(array_compact({bodies.objects("value")}), item -> map_entries(item))),
             child -> struct(field || '.' || child.key AS field, child.value AS value)
         ),
         array()
@@ -28,11 +28,12 @@ def field_census(responses: DataFrame) -> DataFrame:
     """
     usable = inspect(responses).where(is_good())
     response = ["response_id", "endpoint", "fetched_at"]
+    records = bodies.record_list("document", "endpoint")
     per_response = (
-        usable.selectExpr(*response, f"explode({wire.record_list('document', 'endpoint')}) record")
+        usable.selectExpr(*response, f"explode({records}) AS record")
         .selectExpr(*response, "explode(record) AS (field, value)")
         .selectExpr(*response, f"inline({_WITH_INNER_FIELDS})")
-        .groupBy(*response, "field", F.expr(wire.kind("value")).alias("kind"))
+        .groupBy(*response, "field", F.expr(bodies.kind("value")).alias("kind"))
         .count()
     )
     copies = responses.groupBy("response_id").agg(F.count("*").alias("copies"))

@@ -16,7 +16,7 @@ from loadline.folders import materialize
 from loadline.operators.joins import lookup
 from loadline.operators.ordering import first_per_group
 from loadline.session import set_where_unset
-from loadline.sources import wire
+from loadline.sources import bodies, wire
 
 HTTP_OK = 200
 REQUEST = ("endpoint", "request_key")
@@ -47,18 +47,20 @@ def decode(responses: DataFrame, endpoint: str, fields: Sequence[wire.Field] = (
     ``other_fields``, with what each record holds beyond the schema; it costs nothing unless used.
     ``fields`` takes the place of the endpoint's full schema.
     """
-    records = wire.records(_BODY_IF_OK, endpoint, fields or wire.RECORD_FIELDS[endpoint])
+    records = bodies.records(_BODY_IF_OK, endpoint, fields or wire.RECORD_FIELDS[endpoint])
     parsed = _parse_once(responses.where(F.col("endpoint") == endpoint), records, "records")
     if endpoint == "tasks":
-        parsed = parsed.withColumn("other_fields", F.expr(wire.undeclared_fields("body", endpoint)))
-    is_valid = wire.is_valid_json(wire.parse_body("body"))
+        others = bodies.undeclared_fields("body", endpoint)
+        parsed = parsed.selectExpr("*", f"{others} AS other_fields")
+    is_valid = bodies.is_valid_json(bodies.parse_body("body"))
     return _judge(parsed, "bigint(array_size(records))", is_valid)
 
 
 def inspect(responses: DataFrame) -> DataFrame:
     """Like :func:`decode`, but for all endpoints and without a schema: it gives a ``document``."""
-    parsed = _parse_once(responses, wire.parse_body(_BODY_IF_OK), "document")
-    is_valid, count = wire.is_valid_json("document"), wire.record_count("document", "endpoint")
+    parsed = _parse_once(responses, bodies.parse_body(_BODY_IF_OK), "document")
+    is_valid = bodies.is_valid_json("document")
+    count = bodies.record_count("document", "endpoint")
     return _judge(parsed, f"if({is_valid}, {count}, NULL)", is_valid)
 
 

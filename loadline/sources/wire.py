@@ -1,19 +1,8 @@
-"""The service's JSON: the schema of each record, and the SQL expressions that read it.
-
-A body is ``{"data": {"<endpoint>": [record, ...]}}``. A number in a text field reads as it was
-written. A value of any other wrong kind reads as null, and so does a list element that is no
-object; their neighbours are unharmed.
-
-``from_json`` alone can't do that: it rewrites ``20060009.0`` as ``2.0060009E7``, and gives up a
-whole list for one odd element. Parsing to a variant can, but is several times slower. So every body
-is tried with ``from_json``, and only those that are irregular in some way are read as variants.
-
-The functions take and return Spark SQL text, ready for ``selectExpr``.
-"""
+"""The schema of each record that the service sends. A new field needs only a line here."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 TEXT, NUMBER, TEXT_LIST = "string", "double", "array<string>"
@@ -96,34 +85,6 @@ SHEET_WITHOUT_COMMENTS = (*SHEET_HEADER, Field("TimeEntries", "entries", SESSION
 SHEET_WITH_ENTRY_KEYS = (*SHEET_HEADER, Field("TimeEntries", "entries", SESSION[:1]))
 
 
-def _text_names(fields: Sequence[Field]) -> Iterator[str]:
-    for field in fields:
-        if isinstance(field.type, tuple):
-            yield from _text_names(field.type)
-        elif field.type == TEXT:
-            yield field.wire_name
-
-
-_TEXT_NAMES = sorted({name for fields in RECORD_FIELDS.values() for name in _text_names(fields)})
-
-# Patterns for the place after a field's colon. Quotes inside JSON text are escaped, so they can't
-# match there. Looking back at the name is costly, and is done only where the value is no string.
-_NO_STRING_FOLLOWS = r'(?!")(?=\s*+[-\dtf\[{])'
-_IN_TEXT_FIELD = rf'(?<="(?:{"|".join(_TEXT_NAMES)})"\s{{0,16}}:)'
-_IN_ESCAPED_FIELD = r'(?<=\\u00[4-7]\w{1,24}"\s{0,16}:)'
-_NUMBER = r"\s*+(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)"
-# The start of an escape for A to Z, a to z or the underscore.
-_ESCAPED_LETTER = r"\\u00(?=(?i)[46][1-9a-f]|[57][0-9a]|5f)"
-
-# Both parsers ignore what follows the first value. A mark after the body shows if there is more.
-_END_MARK = "end_of_the_body"
-
-_NUMBER_TYPES = "'BIGINT', 'DECIMAL', 'DOUBLE'"
-_OBJECT_LIST = "array<map<string, variant>>"
-# Casting to a list of empty structs finds the length of a list without decoding its elements.
-_OPAQUE_LIST = "array<struct<>>"
-
-
 def list_type(fields: Sequence[Field]) -> str:
     """The Spark type of a list of records, under their wire names."""
     types = (list_type(f.type) if isinstance(f.type, tuple) else f.type for f in fields)
@@ -133,109 +94,3 @@ def list_type(fields: Sequence[Field]) -> str:
 def columns(record: str, fields: Sequence[Field]) -> list[str]:
     """The fields of a typed record, under our names."""
     return [f"{record}.{field.wire_name} AS {field.column}" for field in fields]
-
-
-def records(body: str, endpoint: str, fields: Sequence[Field]) -> str:
-    """The typed list at ``data.<endpoint>``, or null if the body is no JSON with such a list."""
-    # Numbers get their quotes. Other doubtful values get a stray pair, which fails the parse.
-    quoted = _put_in_quotes(body, f"{_IN_TEXT_FIELD}(?:{_NUMBER})?|{_IN_ESCAPED_FIELD}")
-    value_type = f"struct<data: struct<{endpoint}: {list_type(fields)}>, {_END_MARK}: boolean>"
-    attempt = f"""from_json(
-        '{{"marked":' || {_marked(quoted)} || '}}', 'marked array<{value_type}>, irregular string',
-        map('columnNameOfCorruptRecord', 'irregular', 'allowSingleQuotes', 'false',
-            'allowNonNumericNumbers', 'false'))"""
-    leniently_typed = _typed(record_list("document", repr(endpoint)), fields)
-    as_variant = _let(
-        "document",
-        parse_body(_put_in_quotes(_with_plain_letters(body), _IN_TEXT_FIELD + _NUMBER)),
-        f"if({is_valid_json('document')}, {leniently_typed}, NULL)",
-    )
-    is_regular = f"attempt.irregular IS NULL AND get(attempt.marked, 1).{_END_MARK}"
-    as_parsed = f"attempt.marked[0].data.{endpoint}"
-    return _let("attempt", attempt, f"if({is_regular}, {as_parsed}, {as_variant})")
-
-
-def undeclared_fields(body: str, endpoint: str) -> str:
-    """For each record, the fields outside the schema as a JSON object, or null if it has none."""
-    declared = ", ".join(repr(field.wire_name) for field in RECORD_FIELDS[endpoint])
-    others = f"to_json(map_filter(item, (name, content) -> name NOT IN ({declared})))"
-    listed = record_list(parse_body(body), repr(endpoint))
-    return f"transform({listed}, item -> {_let('others', others, "nullif(others, '{}')")})"
-
-
-def parse_body(body: str) -> str:
-    """The body as a variant, in the form that the functions on a ``document`` take."""
-    return f"try_parse_json({_marked(body)})"
-
-
-def is_valid_json(document: str) -> str:
-    """Whether the body was exactly one JSON value."""
-    return f"(try_variant_get({document}, '$[1].{_END_MARK}', 'boolean') IS TRUE)"
-
-
-def record_count(document: str, endpoint: str) -> str:
-    """The length of the list at ``data.<endpoint>``, or null if there is no list."""
-    return f"bigint(array_size({_list_at(document, endpoint, _OPAQUE_LIST)}))"
-
-
-def record_list(document: str, endpoint: str) -> str:
-    """The list at ``data.<endpoint>``, read as by :func:`objects`."""
-    return _list_at(document, endpoint, _OBJECT_LIST)
-
-
-def objects(variant: str) -> str:
-    """A JSON list, with each object as a map of its fields and any other element as null."""
-    return f"try_variant_get({variant}, '$', '{_OBJECT_LIST}')"
-
-
-def kind(variant: str) -> str:
-    """``string``, ``number``, ``boolean``, ``array``, ``object`` or ``null``."""
-    return f"""
-        CASE WHEN try_variant_get({variant}, '$', '{_OPAQUE_LIST}') IS NOT NULL THEN 'array'
-            WHEN {_type_name(variant)} = 'STRING' THEN 'string'
-            WHEN {_type_name(variant)} IN ({_NUMBER_TYPES}) THEN 'number'
-            WHEN {_type_name(variant)} = 'BOOLEAN' THEN 'boolean'
-            WHEN is_variant_null({variant}) THEN 'null'
-            ELSE 'object' END"""
-
-
-def _typed(maps: str, fields: Sequence[Field]) -> str:
-    """A list of maps of variants as a list of typed records."""
-    values = (f"{_read(f'item[{f.wire_name!r}]', f)} AS {f.wire_name}" for f in fields)
-    return f"transform({maps}, item -> struct({', '.join(values)}))"
-
-
-def _read(variant: str, field: Field) -> str:
-    if isinstance(field.type, tuple):
-        return _typed(objects(variant), field.type)
-    value = f"try_variant_get({variant}, '$', '{field.type}')"
-    accepted = {TEXT: f"'STRING', {_NUMBER_TYPES}", NUMBER: _NUMBER_TYPES}.get(field.type)
-    return f"if({_type_name(variant)} IN ({accepted}), {value}, NULL)" if accepted else value
-
-
-def _type_name(variant: str) -> str:
-    return f"substring_index(schema_of_variant({variant}), '(', 1)"
-
-
-def _list_at(document: str, endpoint: str, read_as: str) -> str:
-    return f"try_variant_get({document}, '$[0].data', 'map<string, {read_as}>')[{endpoint}]"
-
-
-def _marked(body: str) -> str:
-    return f"""'[' || {body} || ',{{"{_END_MARK}":true}}]'"""
-
-
-def _put_in_quotes(body: str, pattern: str) -> str:
-    return f"""regexp_replace({body}, r':{_NO_STRING_FOLLOWS}(?:{pattern})', ':"$1"')"""
-
-
-def _with_plain_letters(body: str) -> str:
-    """The same JSON with no letter written as an escape, so that field names can be recognised."""
-    pieces = rf"split(replace({body}, r'\\', r'\u005c'), r'{_ESCAPED_LETTER}')"
-    decoded = "if(place = 0, piece, string(unhex(left(piece, 2))) || substr(piece, 3))"
-    return f"array_join(transform({pieces}, (piece, place) -> {decoded}), '')"
-
-
-def _let(name: str, value: str, result: str) -> str:
-    """``result``, in which ``name`` stands for ``value``, worked out only once."""
-    return f"transform(array({value}), {name} -> {result})[0]"

@@ -67,8 +67,10 @@ def level_workload(
     spark: SparkSession, data_dir: str, settings: PlanSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Reassign and shift booked hours until nobody has more than a period's hours in any period."""
-    employees = Tables(spark, data_dir)["employees"]
-    return leveling.level(employees, open_bookings(spark, data_dir, settings), settings)
+    tables = Tables(spark, data_dir)
+    active = leveling.active_people(tables["timesheets"], settings.as_of)
+    booked = open_bookings(spark, data_dir, settings)
+    return leveling.level(tables["employees"], active, booked, settings)
 
 
 def staffing_candidates(

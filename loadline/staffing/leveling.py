@@ -4,8 +4,8 @@ The hours that each booking needs in each period are placed in three steps, each
 the plan more than the one before:
 
 1. People keep their most urgent work, up to the hours of the period.
-2. The rest goes to colleagues of the same department with spare hours in that period, to those
-   with the most first. The work stays on schedule.
+2. The rest goes to active colleagues of the same department with spare hours in that period, to
+   those with the most first. The work stays on schedule.
 3. What is still left moves to the person's own next spare hours, oldest first.
 
 Hours that find no room within the horizon are reported as deferred. Work is placed in quarter
@@ -15,6 +15,7 @@ hours, as it is logged, and a quarter that is begun counts in full.
 from __future__ import annotations
 
 import math
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,8 +33,16 @@ UNITS_PER_HOUR = 4
 _PERSON_PERIOD = ("user_name", "period_start")
 
 
-def level(employees: DataFrame, bookings: DataFrame, settings: PlanSettings) -> DataFrame:
-    """Where the hours of every booking within the horizon end up.
+def active_people(timesheets: DataFrame, as_of: datetime, within_days: int = 90) -> DataFrame:
+    """The names on recent timesheets. The employee list also holds people who have left."""
+    is_recent = F.col("start_date") >= as_of.date() - timedelta(days=within_days)
+    return timesheets.where(is_recent).select("user_name").distinct()
+
+
+def level(
+    employees: DataFrame, active: DataFrame, bookings: DataFrame, settings: PlanSettings
+) -> DataFrame:
+    """Where the hours of every booking within the horizon end up. Only the ``active`` take over.
 
     A row says that ``hours`` of a task, ``booked_to`` one person for ``planned_period``, are worked
     by ``user_name`` in ``period_start``. Its ``action`` is ``kept``, ``reassigned``, ``shifted`` or
@@ -47,9 +56,10 @@ def level(employees: DataFrame, bookings: DataFrame, settings: PlanSettings) ->
     largest = max(1, math.ceil(max(map(settings.hours_offered, settings.horizon)) * UNITS_PER_HOUR))
 
     kept, overflow = _split_at_capacity(work, spare)
+    helpers = spare.join(active, "user_name", "left_semi")
     is_waiting = F.col("supply").isNull()
     handed, left = materialize_and_measure(
-        _hand_to_colleagues(overflow, spare, largest), waiting=F.count_if(is_waiting)
+        _hand_to_colleagues(overflow, helpers, largest), waiting=F.count_if(is_waiting)
     )
     reassigned = handed.where(~is_waiting)
 

@@ -147,6 +147,18 @@ def test_greedy_matching_equals_going_through_the_offers_in_order(spark, dice):
     assert_same_rows(result.select(*table.columns), expected)
 
 
+def test_a_long_chain_of_offers_does_not_take_a_pass_per_link(spark):
+    chain = [(n, n // 2, (n + 1) // 2) for n in range(400)]
+    # This group is too large to be finished in one task, and is left to the passes.
+    crowd = [(person, 1000 + slot, 1000 + person) for slot in range(450) for person in range(3)]
+    table = frame(spark, "cost int, slot int, person int", chain + crowd)
+    result = graphs.greedy_matching(
+        table, ["slot"], ["person"], table.columns, patience=2, largest_group=400
+    )
+    expected = brute_force.greedy(sorted(chain + crowd), itemgetter(1), itemgetter(2))
+    assert_same_rows(result.select(*table.columns), expected)
+
+
 def random_texts(dice, count, longest):
     """Made-up texts over a few letters of different byte lengths, so that many are near."""
     return {"".join(dice.choices("aAé字🎬 ", k=dice.randrange(longest + 1))) for _ in range(count)}

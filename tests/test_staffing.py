@@ -42,7 +42,9 @@ def test_levelling_keeps_then_reassigns_then_shifts_then_defers(spark):
         ("p", "weekend", "ben", date(2024, 3, 16), date(2024, 3, 17), 5.0),
     ]
     settings = PlanSettings(horizon_periods=2)
-    levelled = level(frame(spark, "employees", staff), frame(spark, BOOKINGS, bookings), settings)
+    listed = frame(spark, "employees", [*staff, (None, "has left", "Design")])
+    active = frame(spark, "employees", staff).select("user_name")
+    levelled = level(listed, active, frame(spark, BOOKINGS, bookings), settings)
     assert_same_rows(
         levelled.select("task_key", "user_name", "period_start", "hours", "action"),
         [
@@ -68,7 +70,8 @@ def test_levelling_overbooks_nobody_and_loses_no_hour(spark, as_on_a_cluster):
         last = first + timedelta(dice.randrange(25))
         bookings.append(("p", f"t{n}", person, first, last, dice.uniform(-0.5, 6)))
     staff = frame(spark, "employees", [(None, *person) for person in departments.items()])
-    levelled = level(staff, frame(spark, BOOKINGS, bookings), settings).collect()
+    everybody = staff.select("user_name")
+    levelled = level(staff, everybody, frame(spark, BOOKINGS, bookings), settings).collect()
     assert {row.action for row in levelled} == {"kept", "reassigned", "shifted", "deferred"}
 
     needed, placed, load = Counter(), Counter(), Counter()
@@ -99,6 +102,20 @@ def test_levelling_overbooks_nobody_and_loses_no_hour(spark, as_on_a_cluster):
             assert not any(spare[colleague, row.planned_period] for colleague in colleagues)
 
 
+def test_the_levelled_plan_holds_every_booking_and_fits_every_period(spark, data_dir):
+    booked, placed, load = Counter(), Counter(), Counter()
+    columns = "project_number, task_key, user_name, period_start, estimate"
+    for *booking, estimate in stated("booked_days", data_dir, columns):
+        booked[tuple(booking)] += max(estimate or 0, 0)
+    for *booking, person, period, hours, _ in rows_of(jobs.level_workload(spark, data_dir)):
+        placed[tuple(booking)] += hours or 0
+        load[person, period] += hours or 0
+    assert placed.keys() == booked.keys()
+    assert all(-1e-6 < placed[booking] - booked[booking] < 0.25 for booking in booked)
+    workdays = Counter(start for (start,) in stated("coming_workdays", data_dir, "period_start"))
+    assert all(hours <= 8 * workdays[period] for (_, period), hours in load.items() if period)
+
+
 def test_open_tasks_go_to_the_most_experienced_first(spark, data_dir):
     columns = "project_number, task_key, user_name, experience"
     offers = sorted(stated("staffing_candidates", data_dir, columns), key=lambda o: (-o[3], o))
