@@ -15,12 +15,13 @@ from loadline.functions.text import fingerprint
 from loadline.operators.graphs import star_links
 from loadline.operators.joins import counts_per_key, lookup, union_all
 
+WINDOW = 128
 CROWD = 50
 
 
-def text_id(text: Column) -> Column:
+def text_id(*parts: Column) -> Column:
     """A 128-bit stand-in for a text, so that long texts are not shuffled once per code point."""
-    high, low = fingerprint(text)
+    high, low = fingerprint(*parts)
     return F.struct(high.alias("high"), low.alias("low"))
 
 
@@ -28,23 +29,32 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
     """Links ``(a, b)`` between :func:`text_id` values that connect all texts one edit apart.
 
     ``texts`` has each ``text`` once. Deleting a code point either gives another text, or gives
-    the same remainder as texts that differ in just that place. Those are linked as a star.
+    the same remainder as texts that differ in just that place. Those are linked as a star. A long
+    text is worked through in windows, so that a deletion doesn't copy all of it.
     """
-    text, place = F.col("text"), F.col("place")
-    remainder = F.concat(F.left(text, place - 1), F.substr(text, place + 1))
+    window, outside, place = F.col("window"), F.col("outside"), F.col("place")
+    shorter = F.concat(F.left(window, place - 1), F.substr(window, place + 1))
     deletions = (
-        texts.where(text != "")
-        .select("text", text_id(text).alias("id"))
-        .withColumn("place", F.explode(F.sequence(F.lit(1), F.length(text))))
-        .select("id", "place", text_id(remainder).alias("remainder"))
+        _windows(texts, WINDOW + 1)
+        .where(window != "")
+        .withColumn("place", F.explode(F.sequence(F.lit(1), F.length(window))))
+        .select("id", "place", text_id(outside, shorter).alias("remainder"))
     )
-    whole = texts.select(text_id(text).alias("remainder"))
-    shortened = lookup(deletions, whole, ["remainder"], "left_semi")
-    return union_all(
-        [
-            shortened.select(F.col("id").alias("a"), F.col("remainder").alias("b")),
-            star_links(deletions, ["place", "remainder"], "id"),
-        ]
+    whole = _windows(texts, WINDOW).select(
+        text_id(outside, window).alias("remainder"), F.col("id").alias("b")
+    )
+    shortened = lookup(deletions, whole, ["remainder"], "inner").select(F.col("id").alias("a"), "b")
+    return union_all([shortened, star_links(deletions, ["place", "remainder"], "id")])
+
+
+def _windows(texts: DataFrame, width: int) -> DataFrame:
+    """A ``window`` of each text at each multiple of ``WINDOW``, and an id of the ``outside``."""
+    text, start = F.col("text"), F.col("start")
+    starts = F.explode(F.sequence(F.lit(0), F.length(text), F.lit(WINDOW)))
+    return texts.withColumn("start", starts).select(
+        text_id(text).alias("id"),
+        F.substr(text, start + 1, F.lit(width)).alias("window"),
+        text_id(F.left(text, start), F.substr(text, start + width + 1)).alias("outside"),
     )
 
 
@@ -87,8 +97,8 @@ def near_matches(
     return (
         union_all(pairs)
         .drop("_size", "_segments")
-        .withColumn("distance", F.levenshtein("text", "known_text"))
-        .where(F.col("distance") <= max_distance)
+        .withColumn("distance", F.levenshtein("text", "known_text", threshold=max_distance))
+        .where(F.col("distance") >= 0)
     )
 
 

@@ -181,7 +181,9 @@ def test_near_matches_misses_no_pair(spark, dice, max_distance, crowd):
     assert_same_rows(result.select("text", "known_text", "distance").distinct(), expected)
 
 
-def test_name_groups_follow_every_chain_of_single_edits(spark, dice):
+@pytest.mark.parametrize("window", [2, edit_distance.WINDOW])
+def test_name_groups_follow_every_chain_of_single_edits(spark, dice, monkeypatch, window):
+    monkeypatch.setattr(edit_distance, "WINDOW", window)
     names = sorted(name for name in random_texts(dice, 300, 6) if len(name.strip()) > 3)
     odd_names = ["", " ", "q", "long " * 200, "lonG " * 200]
     uses = Counter([*names, *dice.choices(names, k=100), *odd_names])
