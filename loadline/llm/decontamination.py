@@ -27,6 +27,8 @@ from loadline.llm.words import (
     bind,
     covered,
     fold_case,
+    gram_hashes,
+    rolling,
     sliding,
     span,
     word_count,
@@ -78,22 +80,27 @@ def find_contamination(
 
 
 def winnow(words: Column, guarantee: int, gram: int) -> Column:
-    """Distinct ``(fingerprint, at)``, with one inside every stretch of ``guarantee`` words.
+    """The fingerprints of a text, of which each stretch of ``guarantee`` words holds one.
 
-    ``at`` counts from 1. Of equal hashes the first is taken, which the stretch alone decides.
+    ``(fingerprint, first, last)`` is chosen by the stretches that start at these words, from 0.
     """
-    gram = min(gram, guarantee)
 
-    def hashed(words_of_gram: Column, at: Column) -> Column:
-        fingerprint = F.xxhash64(F.lit(guarantee), words_of_gram)
-        return F.struct(fingerprint.alias("fingerprint"), at.alias("at"))
+    def runs(minima: Column) -> Column:
+        def fingerprints(firsts: Column) -> Column:
+            def described(first: Column, i: Column) -> Column:
+                last = F.coalesce(F.get(firsts, i + 1), F.size(minima)) - 1
+                chosen = minima[first].alias("fingerprint")
+                return F.struct(chosen, first.alias("first"), last.alias("last"))
+
+            return F.transform(firsts, described)
 
-    def without_repeats(chosen: Column) -> Column:
-        return F.filter(chosen, lambda one, i: ~one["at"].eqNullSafe(F.get(chosen, i - 1)["at"]))
+        def if_new(least: Column, at: Column) -> Column:
+            return F.when(~least.eqNullSafe(F.get(minima, at - 1)), at)
 
-    grams = sliding(words, gram, hashed)
-    minima = sliding(grams, guarantee - gram + 1, lambda stretch, _: F.array_min(stretch))
-    return bind(minima, without_repeats)
+        return bind(F.array_compact(F.transform(minima, if_new)), fingerprints)
+
+    gram = min(gram, guarantee)
+    return bind(rolling(gram_hashes(words, gram), guarantee - gram + 1, F.least), runs)
 
 
 def _words() -> Column:
@@ -118,29 +125,29 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
 
 
 def _anchors(windows: DataFrame, guarantees: list[int], gram: int) -> DataFrame:
-    """Each fingerprint once, with the few ``shapes`` in which windows lie around it."""
+    """The fingerprints that windows begin with, each once, with the ``lengths`` of its windows."""
     firsts = [
         F.when(F.col("guarantee") == guarantee, F.get(winnow(F.col("words"), guarantee, gram), 0))
         for guarantee in guarantees
     ]
-    shape = F.struct((F.col("at") - 1).alias("before"), F.size("words").alias("length"))
     return (
         with_fields(windows, F.coalesce(*firsts))
         .groupBy("fingerprint")
-        .agg(F.collect_set(shape).alias("shapes"))
+        .agg(F.collect_set(F.size("words")).alias("lengths"))
     )
 
 
-def _candidates(texts: DataFrame, anchors: DataFrame, guarantees: list[int], gram: int) -> DataFrame:
-    """For each document with a hit, the spans to which its hits extend."""
+def _candidates(
+    texts: DataFrame, anchors: DataFrame, guarantees: list[int], gram: int
+) -> DataFrame:
+    """For each document with a hit, the spans around its hits that could be windows."""
     fingerprints = bind(_words(), lambda w: F.concat(*(winnow(w, t, gram) for t in guarantees)))
-    start = F.col("at") - 1 - F.col("before")
     return (
         lookup(texts.select("key", F.inline(fingerprints)), anchors, ["fingerprint"], "inner")
-        .select("key", "at", F.inline("shapes"))
-        .where(start >= 0)
+        .withColumn("start", F.explode(F.sequence("first", "last")))
+        .withColumn("length", F.explode("lengths"))
         .groupBy("key")
-        .agg(F.collect_set(span(start, start + F.col("length"))).alias("spans"))
+        .agg(F.collect_set(span(F.col("start"), F.col("start") + F.col("length"))).alias("spans"))
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadline.llm.documents import broadcast_if_small, whole_text, with_fields
-from loadline.llm.words import SPACED_WORD, bind, covered, sliding, span, words_of
+from loadline.llm.words import SPACED_WORD, bind, covered, gram_hashes, sliding, span, words_of
 
 # A run of ASCII punctuation, or of anything else but white space. Case is kept: it shows shouting.
 FEATURE_TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
@@ -154,6 +154,6 @@ def _repeated_words(words: Column, width: int) -> Column:
     def spelled(window: Column, start: Column) -> Column:
         return F.struct(F.concat_ws(" ", window).alias("words"), start.alias("start"))
 
-    may_repeat = bind(sliding(words, width, lambda window, _: F.xxhash64(window)), _surplus) > 0
+    may_repeat = bind(gram_hashes(words, width), _surplus) > 0
     ordered = F.sort_array(sliding(words, width, spelled))
     return F.when(may_repeat, bind(ordered, in_twins)).otherwise(0)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 # Anything between ASCII white space.
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
 # Digits, lower-case ASCII letters and all that is not ASCII; for texts whose case was folded.
-BARE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+BARE_WORD = "[a-z0-9\u0080-\U0010ffff]+"
 
 
 def fold_case(text: Column) -> Column:
@@ -50,6 +50,28 @@ def sliding(items: Column, width: int, each: Callable[[Column, Column], Column])
     )
 
 
+def rolling(items: Column, width: int, merge: Callable[[Column, Column], Column]) -> Column:
+    """One value for each window of ``width`` items, in ``log2(width)`` passes.
+
+    ``merge`` makes a window's value from those of its two halves, which may overlap.
+    """
+    if width == 1:
+        return items
+    step = width // 2
+
+    def widened(halves: Column) -> Column:
+        count = F.greatest(F.size(halves) - step, F.lit(0))
+        firsts, seconds = F.slice(halves, 1, count), F.slice(halves, 1 + step, count)
+        return F.zip_with(firsts, seconds, lambda first, second: merge(first, second))
+
+    return bind(rolling(items, width - step, merge), widened)
+
+
+def gram_hashes(words: Column, width: int) -> Column:
+    """A 64-bit hash of each window of ``width`` words."""
+    return rolling(F.transform(words, lambda word: F.xxhash64(word)), width, F.xxhash64)
+
+
 def covered(spans: Column) -> Column:
     """How many positions lie in at least one of the spans ``(start, stop)``; starts are >= 0."""
 
