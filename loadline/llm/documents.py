@@ -57,7 +57,7 @@ def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
     key, held = private_name(), private_name()
     names = [name for name in results.columns if name != "key"]
     packed = results.select(F.col("key").alias(key), F.struct(*names).alias(held))
-    joined = docs.withColumn(key, document_key()).join(packed, key, "left")
+    joined = docs.withColumn(key, document_key()).join(never_broadcast(packed), key, "left")
     return _spread(joined, held).drop(key)
 
 
@@ -81,6 +81,11 @@ def write_down(rows: DataFrame) -> DataFrame:
         settings.set(RELEASE_SHUFFLES, before)
 
 
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """Marks a table that grows with the corpus, so that its join has one plan at every size."""
+    return table.hint("merge")
+
+
 def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Writes a table of short rows, and marks it for broadcast only if it has few enough."""
     written, measured = materialize_and_measure(table, rows=F.count("*"))
