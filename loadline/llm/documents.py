@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import uuid
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ from loadline.session import fit_tasks_to_the_data
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
+ARROW_KEY_TYPE = pa.struct({"doc_id": pa.int64(), "text_hash": pa.int64()})
 MAX_BROADCAST_ROWS = 1_000_000
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
