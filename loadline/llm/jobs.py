@@ -7,16 +7,29 @@ A job takes a session and a folder with ``documents.parquet``. Two of them also
 
 from __future__ import annotations
 
+import os
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadline.folders import fresh_folder
 from loadline.llm.decontamination import find_contamination
-from loadline.llm.documents import read_table
+from loadline.llm.documents import read_table, whole_text
+from loadline.llm.language_model import score_documents, train_language_model
 from loadline.llm.licence_templates import TEMPLATES
 from loadline.llm.licences import scan_licences
 from loadline.llm.line_runs import delete_repeated_runs
+from loadline.llm.mixing import mix_sources
+from loadline.llm.near_duplicates import Similarity, find_near_duplicates
 from loadline.llm.quality import fit_log_ratios, judge_quality, trusted_documents
+from loadline.llm.repeated_passages import remove_repeated_passages
+from loadline.llm.sharding import shard_documents
+from loadline.llm.token_store import read_tokens, write_tokens
+from loadline.llm.words import word_count
 
+TOKENIZER_FILE, END_ID = "byte_bpe_50k.json", 2
+SHARDS = 8
 # The wordings whose verbatim occurrences the licence report counts and locates.
 BASE_PHRASES = ("under the MIT License", "Apache License, Version 2", "CC BY-NC")
 
@@ -37,6 +50,17 @@ def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def token_round_trip(
+    spark: SparkSession, data_dir: str, output: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Writes the corpus as grammar-compressed token ids, and reports what reading them gives."""
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    output = output or fresh_folder(spark, "tokens")
+    write_tokens(read_table(spark, data_dir, "documents"), output, tokenizer_file, END_ID)
+    stored = read_tokens(spark, output)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in 13-word windows of the benchmark, and of which items."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -50,6 +74,51 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likelihood of each document under a model that learned from four fifths of them."""
+    fold = F.crc32(F.col("doc_id").cast("string")) % 5
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", fold.eqNullSafe(1))
+    model = train_language_model(docs.where(~F.col("held_out")))
+    train_tokens = F.lit(model.lexicon.tokens).cast("long").alias("train_tokens")
+    return score_documents(docs, model).select(
+        "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each text without the 50-byte strings that an earlier document has."""
+    return remove_repeated_passages(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        _count("removed").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix takes in which sources weigh 1, 2 and 3 in turn."""
+    size = word_count(whole_text()).alias("size")
+    sized = read_table(spark, data_dir, "documents").select("doc_id", "source", size)
+    mixed = mix_sources(sized, weights_in_turn).documents
+    return mixed.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts that are linked by sharing 85% of their 5-word shingles."""
+    grouped = find_near_duplicates(read_table(spark, data_dir, "documents"), Similarity(percent=85))
+    return grouped.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in one of eight shards of nearly equal bytes."""
+    docs = read_table(spark, data_dir, "documents").withColumn("text_crc32", F.crc32(whole_text()))
+    law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return shard_documents(docs, SHARDS).select(
+        "doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document is long and varied enough, and reads like those labelled as good."""
     docs = read_table(spark, data_dir, "documents")
@@ -74,5 +143,10 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def weights_in_turn(sources: Sequence[str | None]) -> list[int]:
+    """The weights 1, 2, 3, 1, 2, 3 and so on."""
+    return [1 + place % 3 for place in range(len(sources))]
+
+
 def _count(items: Column | str) -> Column:
     return F.size(items).cast("long")

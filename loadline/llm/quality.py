@@ -8,13 +8,13 @@ trusted, and far below for text full of what they never contain. Only Spark SQL
 
 from __future__ import annotations
 
-import json
 import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadline.llm.constants import constant_array
 from loadline.llm.documents import broadcast_if_small, whole_text, with_fields
 from loadline.llm.words import SPACED_WORD, bind, covered, gram_hashes, sliding, span, words_of
 
@@ -126,8 +126,7 @@ def _features(text: Column, buckets: int) -> Column:
 
 
 def _score(text: Column, log_ratios: list[int]) -> Column:
-    # As JSON the table reaches the JVM in one call, and the optimizer folds it into a constant.
-    table = F.from_json(F.lit(json.dumps(log_ratios)), "array<bigint>")
+    table = constant_array(log_ratios)
 
     def mean(features: Column) -> Column:
         total = F.aggregate(features, F.lit(0).cast("long"), lambda sum_, at: sum_ + table[at])
