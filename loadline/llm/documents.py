@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import uuid
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +21,6 @@ from loadline.session import fit_tasks_to_the_data
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
-ARROW_KEY_TYPE = pa.struct({"doc_id": pa.int64(), "text_hash": pa.int64()})
 MAX_BROADCAST_ROWS = 1_000_000
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -40,8 +38,7 @@ def whole_text() -> Column:
 
 def document_key() -> Column:
     """What identifies a document. It is never null, and tells apart texts that share an id."""
-    doc_id = F.col("doc_id").cast("long").alias("doc_id")
-    return F.struct(doc_id, F.xxhash64(whole_text()).alias("text_hash"))
+    return F.struct("doc_id", F.xxhash64(whole_text())).cast(KEY_TYPE)
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
@@ -94,6 +91,12 @@ def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     return F.broadcast(written) if measured["rows"] <= max_rows else written
 
 
+def with_texts(some: DataFrame, texts: DataFrame) -> DataFrame:
+    """Joins a table to the texts of its keys. If it has few, no other text is shuffled."""
+    wanted = texts.join(broadcast_if_small(some.select("key")), "key", "left_semi")
+    return wanted.join(never_broadcast(some), "key")
+
+
 def _spread(rows: DataFrame, struct: str) -> DataFrame:
     names = rows.schema[struct].dataType.names
     return rows.withColumns({name: F.col(struct)[name] for name in names}).drop(struct)

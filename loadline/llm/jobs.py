@@ -62,7 +62,7 @@ def token_round_trip(
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie in 13-word windows of the benchmark, and of which items."""
+    """How many words of each document lie in 13-word windows of benchmark items, and of which."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return find_contamination(docs, benchmark).select(
         "doc_id",

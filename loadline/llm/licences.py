@@ -140,7 +140,7 @@ class _Scanner:
 
 
 def _chains(matches: Iterator[Match], max_gap: int) -> list[_Chain]:
-    """Colinear chaining of matches in text order: the best chain from each match that begins one."""
+    """Colinear chaining of matches in text order: the best chain from each first match."""
     best: dict[Match, _Chain] = {}
     near: list[_Chain] = []
     for match in matches:

@@ -51,7 +51,9 @@ class Recipe:
 
 @dataclass(frozen=True)
 class Mix:
-    """``documents``: the input rows with their ``source_size``, its ``target``, and tokens ``taken``.
+    """A mix, by document and by slot.
+
+    ``documents``: the input rows with their ``source_size``, its ``target``, and tokens ``taken``.
 
     ``schedule``: what to read, in the order of ``slot`` and ``place``: the tokens from ``start`` to
     before ``stop`` of ``doc_id``, from ``source``. Slots have no gaps, and all but one of each
@@ -65,7 +67,8 @@ class Mix:
         """Each row as often as it is taken. Each source's one partly taken document is rounded."""
         copy = private_name()
         copies = F.round(F.try_divide("taken", "size")).cast("int")
-        return self.documents.withColumn(copy, F.explode(F.array_repeat(F.lit(0), copies))).drop(copy)
+        each_copy = F.explode(F.array_repeat(F.lit(0), copies))
+        return self.documents.withColumn(copy, each_copy).drop(copy)
 
 
 def mix_sources(docs: DataFrame, weigh: Weigh, recipe: Recipe = Recipe()) -> Mix:
@@ -89,8 +92,10 @@ def mix_sources(docs: DataFrame, weigh: Weigh, recipe: Recipe = Recipe()) -> Mix
     schedule = write_down(_blocks(planned, recipe).join(slots, ["number", "block"]))
 
     taken = schedule.groupBy("row").agg(F.sum(F.col("stop") - F.col("start")).alias("taken"))
-    results = planned.join(taken, "row", "left").select(
-        F.col("row").alias(row), "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")
+    results = (
+        planned.join(taken, "row", "left")
+        .fillna({"taken": 0})
+        .select(F.col("row").alias(row), "source_size", "target", "taken")
     )
     unmixed = numbered.drop("source_size", "target", "taken")
     return Mix(
@@ -99,11 +104,14 @@ def mix_sources(docs: DataFrame, weigh: Weigh, recipe: Recipe = Recipe()) -> Mix
     )
 
 
-def capped_targets(total: Fraction, weights: Sequence[float], caps: Sequence[int]) -> list[Fraction]:
-    """Shares ``total`` by weight. What exceeds a cap is shared among the others, again by weight."""
+def capped_targets(
+    total: Fraction, weights: Sequence[float], caps: Sequence[int]
+) -> list[Fraction]:
+    """Shares ``total`` by weight. What exceeds a cap goes to the others, again by weight."""
     exact = [Fraction(weight) for weight in weights]
     targets, weight_left = [Fraction(0)] * len(caps), sum(exact)
-    for i in sorted((i for i, weight in enumerate(exact) if weight), key=lambda i: caps[i] / exact[i]):
+    weighted = [i for i, weight in enumerate(exact) if weight]
+    for i in sorted(weighted, key=lambda i: caps[i] / exact[i]):
         targets[i] = min(Fraction(caps[i]), total * exact[i] / weight_left)
         total, weight_left = total - targets[i], weight_left - exact[i]
     return targets
@@ -162,7 +170,7 @@ def _slots(spark: SparkSession, plan: pa.Table, sources: DataFrame) -> DataFrame
 
 
 def _blocks(planned: DataFrame, recipe: Recipe) -> DataFrame:
-    """The parts of documents that make up each ``block`` of each source, at their ``place`` in it."""
+    """The parts of documents in each ``block`` of each source, with their ``place`` in it."""
     shuffled = [F.xxhash64(F.lit(recipe.seed), "doc_id"), "size", "row"]
     laid_out = with_offsets(planned.where(F.col("size") > 0), ["number"], shuffled, F.col("size"))
     begin, end, width = F.col("begin"), F.col("end"), recipe.block_tokens

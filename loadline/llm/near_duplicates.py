@@ -30,6 +30,7 @@ from loadline.llm.documents import (
     never_broadcast,
     private_name,
     with_fields,
+    with_texts,
     write_down,
 )
 from loadline.llm.words import fold_case, gram_hashes, words_of
@@ -74,7 +75,8 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """
     component_id = F.col("leader.doc_id").alias("component_id")
     groups = _groups(docs, similarity).select("key", "n_shingles", component_id)
-    return attach(docs, groups).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    return attach(docs, groups).withColumn("kept", kept)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -105,7 +107,8 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     if not unsettled.isEmpty():
         tiles = _crossing_tiles(write_down(_linkable(unsettled, texts, similarity)))
         by_component = linked.withColumn("node", F.col("component"))
-        linked = write_down(with_components(by_component, "node", _verified(tiles, texts, similarity)))
+        links = _verified(tiles, texts, similarity)
+        linked = write_down(with_components(by_component, "node", links))
 
     leaders = first_per_group(linked, ["component"], _preferred())
     led = lookup(linked, leaders.select("component", F.col("key").alias("leader")), ["component"])
@@ -134,7 +137,8 @@ def _sketched(texts: DataFrame, similarity: Similarity) -> DataFrame:
         parts = [of_slice(batch[some]) for some in text_slices(batch)]
         return pa.chunked_array(parts, _SKETCHED).combine_chunks()
 
-    load = F.greatest(F.octet_length("text") / similarity.tile_bytes, F.lit(1 / similarity.tile_texts))
+    by_bytes = F.octet_length("text") / similarity.tile_bytes
+    load = F.greatest(by_bytes, F.lit(1 / similarity.tile_texts))
     described = texts.withColumns({"content": F.unhex(F.sha2("text", 256)), "load": load})
     return with_fields(described, sketch("text")).drop("text")
 
@@ -176,7 +180,7 @@ def _own_tiles(members: DataFrame) -> DataFrame:
 
 
 def _unsettled(members: DataFrame, linked: DataFrame) -> DataFrame:
-    """The members of hubs with several tiles and components. Outside the largest one ``is_loose``."""
+    """Members of hubs with several tiles and components; one outside the largest ``is_loose``."""
     large = members.where(F.col("tiles") > 1).join(linked.select("node", "component"), "node")
     mains = (
         large.groupBy("hub", "component")
@@ -198,7 +202,7 @@ def _linkable(members: DataFrame, texts: DataFrame, similarity: Similarity) -> D
     """
     shingles = gram_hashes(words_of(fold_case(F.col("text"))), similarity.width)
     private = (
-        texts.join(never_broadcast(members.select("key", "node").distinct()), "key")
+        with_texts(members.select("key", "node").distinct(), texts)
         .select("node", F.explode(shingles).alias("shingle"))
         .groupBy("shingle")
         .agg(F.min("node").alias("node"), F.max("node").alias("last"))
@@ -230,7 +234,7 @@ def _verified(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     """Links ``(a, b)`` that connect the same nodes as all similar pairs within the tiles do."""
     wanted = tiles.groupBy("key", "node").agg(F.collect_set("tile").alias("tiles"))
     return (
-        first_per_group(texts.join(never_broadcast(wanted), "key"), ["key"], ["node"])
+        first_per_group(with_texts(wanted, texts), ["key"], ["node"])
         .select(F.explode("tiles").alias("tile"), "node", "text")
         .repartition(task_count(tiles.sparkSession), "tile")
         .groupBy("tile")

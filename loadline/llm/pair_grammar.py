@@ -41,7 +41,8 @@ class Grammar(NamedTuple):
 
         ids = np.empty(stop - start, "<u4")
         while len(ids) and len(symbols):
-            leaves, inner = np.flatnonzero(symbols < terminals), np.flatnonzero(symbols >= terminals)
+            is_id = symbols < terminals
+            leaves, inner = np.flatnonzero(is_id), np.flatnonzero(~is_id)
             ids[places[leaves]] = self.alphabet[symbols[leaves]]
             rules, places = symbols[inner] - terminals, places[inner]
             left, right = lefts[rules], rights[rules]

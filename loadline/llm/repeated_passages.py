@@ -131,11 +131,10 @@ def _judge(length: int, unit: pa.Table) -> pa.Table:
 
 def _across_units(open_spans: DataFrame, length: int) -> DataFrame:
     """The passages that were first in their own unit, but are not in all."""
-    start = F.col("start") + F.col("shift")
+    start = (F.col("start") + F.col("shift")).alias("start")
+    passage = F.substring("open", F.col("shift") + 1, length).alias("passage")
     shifts = F.explode(F.sequence(F.lit(0), F.length("open") - length))
-    passages = open_spans.withColumn("shift", shifts).select(
-        F.substring("open", F.col("shift") + 1, length).alias("passage"), "key", start.alias("start")
-    )
+    passages = open_spans.withColumn("shift", shifts).select(passage, "key", start)
     doc_id = F.col("key.doc_id")
     contested = (
         passages.groupBy("passage")

@@ -79,7 +79,8 @@ def shard_documents(docs: DataFrame, shards: int, splitting: Splitting = Splitti
         splitters = sorted({*splitters, *cuts})
         ranges = _measure(records, splitters)
 
-    shard_of, first_slots, filled = [0] * (len(splitters) + 1), [0] * (len(splitters) + 1), Counter()
+    count = len(splitters) + 1
+    shard_of, first_slots, filled = [0] * count, [0] * count, Counter()
     for one, shard in _packed(ranges, shards, splitting.max_group_share):
         shard_of[one.number], first_slots[one.number] = shard, filled[shard]
         filled[shard] += one.rows
@@ -156,7 +157,7 @@ def _cuts(whole: _Range, sample: list[tuple[_Position, float]], target: float) -
 def _packed(
     ranges: Sequence[_Range], shards: int, max_group_share: float
 ) -> Iterator[tuple[_Range, int]]:
-    """Each range with the shard that its middle byte, or that of its group of equal texts, is in."""
+    """Each range with the shard of its middle byte, or of that of its group of equal texts."""
     total, below = sum(one.size for one in ranges), 0
     for _, of_group in groupby(ranges, lambda one: one.low.group):
         parts = list(of_group)

@@ -27,7 +27,7 @@ from loadline.llm.arrays import (
     scramble,
     share_library,
 )
-from loadline.llm.documents import ARROW_KEY_TYPE, KEY_TYPE
+from loadline.llm.documents import KEY_TYPE
 from loadline.session import task_count
 
 PAGE_BYTES = 8192
@@ -72,7 +72,7 @@ def shared_pieces(texts: DataFrame, length: int, block_bytes: int) -> DataFrame:
 
 
 class _Runs(NamedTuple):
-    """The windows from ``starts`` to before ``stops`` lie in the texts ``rows``, with one anchor."""
+    """The windows from a start to before its stop lie in one row's text, and have one anchor."""
 
     anchors: np.ndarray
     rows: np.ndarray
@@ -165,7 +165,7 @@ def _pieces(length: int, n_buckets: int, block: pa.Table, answers: pa.Table) ->
     return pa.table(
         {
             "home": homes[begins],
-            "key": block["key"].take(rows).cast(ARROW_KEY_TYPE),
+            "key": block["key"].take(rows),
             "start": starts - bounds[rows],
             "piece": pieces.cast(pa.binary()),
         }
