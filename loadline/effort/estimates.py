@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from loadline.functions.hours import hours_or_zero, known_hours
 from loadline.functions.text import fingerprint
-from loadline.operators.joins import lookup
+from loadline.operators.joins import fan_out
 
 # Sessions that agree in all of these columns make one daily sum.
 DAY_KEYS = (
@@ -43,7 +43,7 @@ def sheet_owners(timesheets: DataFrame) -> DataFrame:
 
 def named_entries(entries: DataFrame, timesheets: DataFrame) -> DataFrame:
     """Each entry once per owner of its sheet, or once with a null ``user_name`` if it has none."""
-    named = lookup(entries, sheet_owners(timesheets), ["timesheet_key"], match_nulls=True)
+    named = fan_out(entries, ["timesheet_key"], sheet_owners(timesheets))
     return named.withColumn("actual_hours", known_hours())
 
 

@@ -8,14 +8,19 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import accumulate
+from operator import mul
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadline.folders import materialize
+from loadline.folders import materialize, materialize_all, materialize_and_measure
 from loadline.session import task_count
 
 TILE_ROWS = 1_000
+# A key that fans out to more rows than this is cut into tiles, a few for each task at most.
+FAN_OUT_ROWS = 1_000
+TILES_PER_TASK = 8
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -59,20 +64,71 @@ def lookup(
 def fan_out(parents: DataFrame, keys: Sequence[str], *children: DataFrame) -> DataFrame:
     """Left-join each child table to ``parents`` in turn, with null keys matching each other.
 
-    Spark can't split the right side of a left join, so one parent with very many children would
-    end up in one task. Instead each child table gets a blank row for every key that it lacks,
-    which makes the joins inner joins, and those can be split on both sides.
+    A key makes as many rows as the product of its rows in all tables. Adaptive execution sees only
+    the input of a join, and can't split the right side of a left join at all. So the keys are
+    counted first, and those with a large product are joined in tiles that spread over the cluster.
     """
-    sightings = [parents.select(*keys, F.lit(0).alias("_tables"))]
-    for place, child in enumerate(children):
-        sightings.append(child.select(*keys, F.lit(1 << place).alias("_tables")))
-    seen = union_all(sightings).groupBy(*keys).agg(F.bit_or("_tables").alias("_tables"))
-
-    joined = parents
-    for place, child in enumerate(children):
-        blanks = seen.where(F.bit_get("_tables", F.lit(place)) == 0).drop("_tables")
-        joined = lookup(joined, union_all([child, blanks]), keys, "inner", match_nulls=True)
-    return joined
+    tables = [parents, *children]
+    hot_keys, measured = materialize_and_measure(_grids(tables, keys), keys=F.count("*"))
+
+    def joined(rows: DataFrame, child: DataFrame) -> DataFrame:
+        return lookup(rows, child, keys, match_nulls=True)
+
+    if not measured["keys"]:
+        return reduce(joined, tables)
+    usual = (lookup(table, hot_keys, keys, "left_anti", match_nulls=True) for table in tables)
+    return reduce(joined, usual).unionByName(_joined_in_tiles(tables, hot_keys, keys))
+
+
+def _grids(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """The keys that make many rows, with their ``_counts`` and ``_parts`` in each table."""
+    places = range(len(tables))
+    sightings = (table.select(*keys, F.lit(n).alias("_table")) for n, table in enumerate(tables))
+    counts = F.array(*(F.count_if(F.col("_table") == place) for place in places))
+    sizes = [F.greatest(F.col("_counts")[place], F.lit(1.0)) for place in places]
+    product = reduce(mul, sizes)
+    most_tiles = TILES_PER_TASK * task_count(tables[0].sparkSession)
+    tiles = F.least(product / FAN_OUT_ROWS, F.lit(most_tiles))
+    # Tiles with equal sides copy the fewest rows. Tables shorter than a side are not cut.
+    largest = F.sort_array(F.array(*sizes), asc=False)
+    volumes = accumulate((largest[place] for place in places), mul)
+    side = F.array_max(F.array(*((v / tiles) ** (1 / n) for n, v in enumerate(volumes, 1))))
+    return (
+        union_all(sightings)
+        .groupBy(*keys)
+        .agg(counts.alias("_counts"))
+        .where((F.col("_counts")[0] > 0) & (product > FAN_OUT_ROWS))
+        .withColumn("_parts", F.array(*(F.ceil(size / side) for size in sizes)))
+    )
+
+
+def _joined_in_tiles(
+    tables: Sequence[DataFrame], hot_keys: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """Each table's rows are dealt out along its own axis of a grid, and copied along the others."""
+    axes = [f"_axis_{place}" for place in range(len(tables))]
+
+    def dealt(place: int) -> DataFrame:
+        rows = lookup(tables[place], hot_keys, keys, "inner", match_nulls=True)
+        blanks = hot_keys.where(F.col("_counts")[place] == 0)
+        turn = F.monotonically_increasing_id() + F.hash(F.spark_partition_id())
+        part = F.pmod(turn, F.col("_parts")[place])
+        return union_all([rows, blanks]).withColumn(axes[place], part).drop("_counts")
+
+    def copied(rows: DataFrame) -> DataFrame:
+        for place, axis in enumerate(axes):
+            if axis not in rows.columns:
+                parts = F.sequence(F.lit(0), F.col("_parts")[place] - 1)
+                rows = rows.withColumn(axis, F.explode(parts))
+        # Sides whose fields differ in nullability would be cast, and so be shuffled once more.
+        tile = F.struct(*axes, *keys).cast(rows.select(*axes, *keys).schema.toNullable())
+        tiled = rows.withColumn("_tile", tile).drop("_parts", *axes, *keys)
+        return tiled.repartition(task_count(rows.sparkSession), "_tile")
+
+    # Rows are dealt in turn, as equal rows would hash alike; so the deal has to be written down.
+    sides = map(copied, materialize_all(*map(dealt, range(len(tables)))))
+    joined = reduce(lambda rows, child: rows.join(child.hint("merge"), "_tile"), sides)
+    return joined.select("*", "_tile.*").drop("_tile", *axes)
 
 
 def counts_per_key(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
