@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import count
+from itertools import repeat
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from loadline.folders import materialize, materialize_and_measure
 from loadline.operators.joins import lookup, union_all
-from loadline.operators.ordering import first_per_group
 
 
 def star_links(members: DataFrame, group: Sequence[str], node: str) -> DataFrame:
@@ -74,66 +73,59 @@ def greedy_matching(
     left: Sequence[str],
     right: Sequence[str],
     order: Sequence[Column | str],
-    patience: int = 12,
-    largest_group: int = 1_000_000,
+    slice_rows: int = 100_000,
 ) -> DataFrame:
     """The offers that are accepted by going through them in ``order`` while both ends are free.
 
-    There is at most one offer per pair of ends, and ``order`` has no ties. An offer that comes
-    first at both of its ends is accepted whatever happens elsewhere (Preis, 1999), so each pass
-    accepts all such offers at once and withdraws their rivals. The result is the sequential one.
+    There is at most one offer per pair of ends, and ``order`` has no ties. The order is cut into
+    slices of about ``slice_rows``, which are gone through side by side. An offer waits for the next
+    pass if an earlier one at either end is undecided, or lies in an earlier slice.
 
-    A chain of offers that each wait for the one before would need a pass for every other offer. So
-    after ``patience`` passes, the connected groups that are small enough are finished directly.
+    The result is the sequential one. Each pass decides all offers that come first at both their
+    ends (Preis, 1999), and the whole first slice, so there are never more passes than slices.
     """
-    ends, is_open = [*left, *right], F.col("_open")
-    accepted = []
-    for passes in count(1):
-        first_on_right = first_per_group(offers, right, order).select(*ends)
-        winners = first_per_group(offers, left, order).join(first_on_right, ends)
-        rest = lookup(offers, winners.select(*left), left, "left_anti")
-        rest = lookup(rest, winners.select(*right), right, "left_anti")
-        both = [rest.withColumn("_open", F.lit(True)), winners.withColumn("_open", F.lit(False))]
-        outcome, measured = materialize_and_measure(union_all(both), open=F.count_if(is_open))
-        accepted.append(outcome.where(~is_open).drop("_open"))
-        if not measured["open"]:
-            break
-        offers = outcome.where(is_open).drop("_open")
-        if passes % patience == 0:
-            small, offers = _split_by_group_size(offers, left, right, largest_group)
-            in_turn = small.repartition("component").sortWithinPartitions("component", *order)
-            accepted.append(in_turn.mapInArrow(_one_by_one(left, right), offers.schema))
+    offers, measured = materialize_and_measure(offers, open=F.count("*"))
+    in_order = offers.repartitionByRange(measured["open"] // slice_rows + 1, *order)
+    waiting = materialize(in_order.withColumn("_slice", F.spark_partition_id()))
+    schema = waiting.withColumn("_accepted", F.lit(True)).schema
+    accepted = [offers.limit(0)]
+    while measured["open"]:
+        marked = waiting
+        for name, end in (("_left_from", left), ("_right_from", right)):
+            marked = lookup(marked, waiting.groupBy(*end).agg(F.min("_slice").alias(name)), end)
+        in_turn = marked.repartition("_slice").sortWithinPartitions("_slice", *order)
+        outcome = materialize(in_turn.mapInArrow(_through_slices(left, right), schema))
+        winners, rest = outcome.where("_accepted"), outcome.where(~F.col("_accepted"))
+        accepted.append(winners.drop("_slice", "_accepted"))
+        for end in (left, right):
+            rest = lookup(rest, winners.select(*end), end, "left_anti")
+        waiting, measured = materialize_and_measure(rest.drop("_accepted"), open=F.count("*"))
     return union_all(accepted)
 
 
-def _split_by_group_size(
-    offers: DataFrame, left: Sequence[str], right: Sequence[str], largest: int
-) -> tuple[DataFrame, DataFrame]:
-    """The offers in connected groups of at most ``largest``, with ``component``, and the others."""
-    # Ends with equal hashes would merely be handled together.
-    linked = offers.withColumns({"a": F.xxhash64(*left), "b": F.xxhash64(F.lit(1), *right)})
-    grouped = materialize(with_components(linked, "a", linked).drop("a", "b"))
-    large = grouped.groupBy("component").count().where(F.col("count") > largest)
-    return (
-        lookup(grouped, large, ["component"], "left_anti"),
-        lookup(grouped, large, ["component"], "left_semi").drop("component"),
-    )
-
-
-def _one_by_one(left: Sequence[str], right: Sequence[str]) -> Callable:
-    """The sequential matching, over offers that are sorted by component and then by preference."""
+def _through_slices(left: Sequence[str], right: Sequence[str]) -> Callable:
+    """Gives the offers that are ``_accepted`` and those that must wait, but not the refused."""
 
-    def accept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        component, taken = None, set()
+    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, taken, undecided = None, set(), set()
         for batch in batches:
+            slices = batch["_slice"].to_numpy()
+            is_early = [batch[name].to_numpy() < slices for name in ("_left_from", "_right_from")]
+            ends = [
+                zip(repeat(side), *(batch[name].to_pylist() for name in end))
+                for side, end in enumerate((left, right))
+            ]
             verdicts = []
-            for offer in batch.to_pylist():
-                if offer["component"] != component:
-                    component, taken = offer["component"], set()
-                ends = {tuple((name, offer[name]) for name in end) for end in (left, right)}
-                verdicts.append(taken.isdisjoint(ends))
-                if verdicts[-1]:
-                    taken |= ends
-            yield batch.filter(verdicts).drop_columns("component")
-
-    return accept
+            for number, has_earlier, *both in zip(slices, is_early[0] | is_early[1], *ends):
+                if number != current:
+                    current, taken, undecided = number, set(), set()
+                if taken.isdisjoint(both):
+                    verdicts.append(not has_earlier and undecided.isdisjoint(both))
+                    (taken if verdicts[-1] else undecided).update(both)
+                else:
+                    verdicts.append(None)
+            decided = pa.array(verdicts, pa.bool_())
+            offers = batch.drop_columns(["_left_from", "_right_from"])
+            yield offers.append_column("_accepted", decided).filter(decided.is_valid())
+
+    return decide

@@ -136,25 +136,24 @@ def test_components_of_a_long_chain_a_star_and_loners(spark, dice):
     assert set(map(frozenset, found.values())) == set(expected.values())
 
 
-def test_greedy_matching_equals_going_through_the_offers_in_order(spark, dice):
+@pytest.mark.parametrize("slice_rows", [5, 100_000])
+def test_greedy_matching_equals_going_through_the_offers_in_order(spark, dice, slice_rows):
     pairs = {(dice.randrange(40), dice.choice([0, dice.randrange(25)])) for _ in range(120)}
     offers = [(dice.randrange(4), slot, person) for slot, person in pairs]
     # Each offer of this chain has to wait for the one before it.
     offers += [(n, 100 + n // 2, 100 + (n + 1) // 2) for n in range(8)]
     table = frame(spark, "cost int, slot int, person int", offers)
-    result = graphs.greedy_matching(table, ["slot"], ["person"], table.columns)
+    result = graphs.greedy_matching(table, ["slot"], ["person"], table.columns, slice_rows)
     expected = brute_force.greedy(sorted(offers), itemgetter(1), itemgetter(2))
     assert_same_rows(result.select(*table.columns), expected)
 
 
 def test_a_long_chain_of_offers_does_not_take_a_pass_per_link(spark):
     chain = [(n, n // 2, (n + 1) // 2) for n in range(400)]
-    # This group is too large to be finished in one task, and is left to the passes.
+    # The offers of this group lie in several slices, and wait for each other across them.
     crowd = [(person, 1000 + slot, 1000 + person) for slot in range(450) for person in range(3)]
     table = frame(spark, "cost int, slot int, person int", chain + crowd)
-    result = graphs.greedy_matching(
-        table, ["slot"], ["person"], table.columns, patience=2, largest_group=400
-    )
+    result = graphs.greedy_matching(table, ["slot"], ["person"], table.columns, slice_rows=400)
     expected = brute_force.greedy(sorted(chain + crowd), itemgetter(1), itemgetter(2))
     assert_same_rows(result.select(*table.columns), expected)
 
