@@ -19,9 +19,14 @@ def fold_name(name: Column | str) -> Column:
     return F.trim(F.regexp_replace(lowered, " +", " "))
 
 
+def whole_name(name: Column | str) -> Column:
+    """The folded name as a feature of a model, in which no name is a name too."""
+    return F.coalesce(fold_name(name), F.lit(""))
+
+
 def task_kind(name: Column | str) -> Column:
     """The first word of a folded name, which ``Layout R2`` and ``Layout for Acme`` share."""
-    return F.coalesce(F.substring_index(fold_name(name), " ", 1), F.lit(""))
+    return F.substring_index(whole_name(name), " ", 1)
 
 
 def fingerprint(*texts: Column | str) -> tuple[Column, Column]:

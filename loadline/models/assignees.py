@@ -1,11 +1,13 @@
 """Suggesting people for a task, from who got similar tasks before.
 
-Suggestions are drawn from four circles, and a wider one fills only the places that are left:
+Suggestions are drawn from five circles, and a wider one fills only the places that are left:
 
-1. members of the task's project who have had this kind of task anywhere,
+1. members of the task's project who have had this kind of task anywhere, the more so if it had
+   this very name,
 2. the other members of the project,
-3. people who have had this kind of task,
-4. the busiest people of all.
+3. people who have had a task of this name,
+4. people who have had this kind of task,
+5. the busiest people of all.
 
 Within a circle, recent assignments weigh more than old ones.
 """
@@ -18,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadline.folders import materialize, materialize_all
-from loadline.functions.text import task_kind
+from loadline.functions.text import task_kind, whole_name
 from loadline.functions.times import time_literal
 from loadline.operators.joins import common_members, lookup, union_all
 from loadline.operators.ordering import top_k
@@ -27,7 +29,7 @@ from loadline.reports.progress import distinct_assignments
 
 HALF_LIFE_DAYS = 180
 
-_NEED = ("source_project", "task_kind")
+_NEED = ("source_project", "task_kind", "whole_name")
 
 
 def suggest_assignees(
@@ -38,9 +40,8 @@ def suggest_assignees(
     Only the assignees of earlier tasks are learned from.
     """
     split = time_literal(holdout_start)
-    tasks = materialize(
-        condensed.select(*TASK, "plan_start", task_kind("task_name").alias("task_kind"))
-    )
+    names = task_kind("task_name").alias("task_kind"), whole_name("task_name").alias("whole_name")
+    tasks = materialize(condensed.select(*TASK, "plan_start", *names))
     earlier, newer = tasks.where(tasks.plan_start < split), tasks.where(tasks.plan_start >= split)
     # Whole-number weights add up to the same total in any order.
     weight = F.floor(1_000 * F.pow(0.5, F.datediff(split, "plan_start") / HALF_LIFE_DAYS)) + 1
@@ -58,10 +59,11 @@ def _ranked_people(needs: DataFrame, history: DataFrame, count: int) -> DataFram
         return history.groupBy(*keys, "user_name").agg(F.sum("score").alias(name))
 
     overall = scores(name="overall")
-    needs, teams, skills = materialize_all(
+    needs, teams, skills, habits = materialize_all(
         needs,
         scores("source_project", name="on_project"),
         lookup(scores("task_kind", name="on_kind"), overall, ["user_name"]),
+        scores("whole_name", name="on_name"),
     )
 
     def best(members: DataFrame, key: str, score: str) -> DataFrame:
@@ -69,12 +71,15 @@ def _ranked_people(needs: DataFrame, history: DataFrame, count: int) -> DataFram
         return lookup(needs, leaders, [key], "inner").withColumnRenamed(score, "score")
 
     specialists = common_members(needs, "user_name", source_project=teams, task_kind=skills)
-    speciality = F.sqrt("on_project") * F.col("on_kind") / F.col("overall")
+    specialists = lookup(specialists, habits, ["whole_name", "user_name"])
+    practice = F.col("on_kind") + F.coalesce("on_name", F.lit(0))
+    speciality = F.sqrt("on_project") * practice / F.col("overall")
     busiest = overall.orderBy(F.desc("overall"), "user_name").limit(count)
     stand_bys = busiest.agg(F.collect_list(F.struct("user_name", "overall"))).scalar()
     circles = [
         specialists.withColumn("score", speciality),
         best(teams, "source_project", "on_project"),
+        best(habits, "whole_name", "on_name"),
         best(skills, "task_kind", "on_kind"),
         needs.withColumn("stand_bys", stand_bys).select(
             *_NEED, F.inline("stand_bys").alias("user_name", "score")

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from loadline.folders import materialize, materialize_and_measure
 from loadline.functions.aggregates import repeatable_sum
-from loadline.functions.text import task_kind
+from loadline.functions.text import task_kind, whole_name
 from loadline.functions.times import time_literal
 from loadline.operators.joins import lookup
 
 # From coarse to fine: each factor explains what the ones before it left over.
-FACTORS = ("service_code", "task_kind", "user_name", "client_name")
+FACTORS = ("service_code", "task_kind", "user_name", "client_name", "whole_name")
 
 _LONGEST_DAY = 24.0
 
@@ -39,7 +39,7 @@ class HoursModel:
         plausible = F.least(F.greatest("actual_hours", F.lit(0.0)), F.lit(_LONGEST_DAY))
         days, left_over = F.col("days"), F.col("left_over")
         cells, overall = materialize_and_measure(
-            _with_kind(daily)
+            _with_name_factors(daily)
             .groupBy(*FACTORS)
             .agg(F.count("*").alias("days"), repeatable_sum(F.log1p(plausible)).alias("left_over")),
             mean=repeatable_sum(left_over) / F.sum(days),
@@ -56,7 +56,7 @@ class HoursModel:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Adds ``predicted_hours`` to rows that have a service, task name, person and client."""
-        scored = _with_kind(rows).withColumn("score", F.lit(self.intercept))
+        scored = _with_name_factors(rows).withColumn("score", F.lit(self.intercept))
         for factor, effects in self.effects.items():
             score = F.col("score") + F.coalesce("effect", F.lit(0.0))
             scored = lookup(scored, effects, [factor]).withColumn("score", score).drop("effect")
@@ -70,5 +70,7 @@ def predict_holdout(daily: DataFrame, holdout_start: datetime) -> DataFrame:
     return HoursModel.fit(daily.where(is_earlier)).predict(daily.where(~is_earlier))
 
 
-def _with_kind(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("task_kind", task_kind("task_name"))
+def _with_name_factors(rows: DataFrame) -> DataFrame:
+    return rows.withColumns(
+        {"task_kind": task_kind("task_name"), "whole_name": whole_name("task_name")}
+    )

@@ -1,8 +1,8 @@
 """Forecasting the hours that each service will need, half-month by half-month.
 
 Half-months have 10 to 13 workdays, so it is the hours per workday that are modelled: as a straight
-line through the past year, in which recent half-months weigh more. The line's slope is damped as
-it is carried forward.
+line through all half-months since a service's first entry, of which recent ones weigh more. The
+line's slope is damped as it is carried forward.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from loadline.functions.aggregates import repeatable_sum
 from loadline.functions.hours import hours_or_zero
 from loadline.functions.periods import first_day_of_period, period_number, workdays_between
 
-HISTORY_PERIODS = 24
 WEIGHT_DECAY = 0.85
 SLOPE_DAMPING = 0.8
 
@@ -34,12 +33,12 @@ def forecast_demand(entries: DataFrame, holdout_start: datetime, periods: int =
         last_day = F.date_sub(first_day_of_period(first + steps + 1), 1)
         return workdays_between(first_day_of_period(first + steps), last_day)
 
+    def moment(power: int) -> Column:
+        past = F.sequence("first_step", F.lit(-1))
+        return F.aggregate(past, F.lit(0.0), lambda sum_, n: sum_ + WEIGHT_DECAY**-n * n**power)
+
     # Weighted least squares is linear in the data, so half-months without a row count as 0.
-    weights = {n: WEIGHT_DECAY**-n for n in range(-HISTORY_PERIODS, 0)}
-    mass = sum(weights.values())
-    centre = sum(n * weight for n, weight in weights.items()) / mass
-    spread = sum((n - centre) ** 2 * weight for n, weight in weights.items())
-    weight = F.when(step.between(-HISTORY_PERIODS, -1), F.pow(WEIGHT_DECAY, -step))
+    weight = F.when(step < 0, F.pow(WEIGHT_DECAY, -step))
     weighted_rate = weight * hours / workdays(step)
 
     lines = (
@@ -49,13 +48,16 @@ def forecast_demand(entries: DataFrame, holdout_start: datetime, periods: int =
         .groupBy("service_code")
         .agg(
             F.min(step).alias("first_step"),
-            (repeatable_sum(weighted_rate) / mass).alias("level"),
-            (repeatable_sum(weighted_rate * (step - centre)) / spread).alias("slope"),
+            repeatable_sum(weighted_rate).alias("rates"),
+            repeatable_sum(weighted_rate * step).alias("moment"),
             F.array(*(F.sum(F.when(step == n, hours)) for n in range(periods))).alias("actuals"),
         )
     )
     damped_steps = SLOPE_DAMPING * (1 - F.pow(SLOPE_DAMPING, step + 1)) / (1 - SLOPE_DAMPING)
-    rate = F.col("level") + F.col("slope") * (-1 - centre + damped_steps)
+    mass, centre = moment(0), moment(1) / moment(0)
+    spread = moment(2) - mass * centre**2
+    slope = F.when(F.col("first_step") < -1, (F.col("moment") - centre * F.col("rates")) / spread)
+    rate = F.col("rates") / mass + slope.otherwise(0.0) * (-1 - centre + damped_steps)
     return (
         lines.where(F.col("first_step") < 0)
         .select("*", F.posexplode("actuals").alias("step", "hours"))

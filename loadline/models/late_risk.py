@@ -1,7 +1,7 @@
 """The chance that a task misses its planned end, by logistic regression.
 
-Kinds of task and people are far too many to get a coefficient each. They enter through their
-track records, which are tables, so the regression itself has four inputs at any scale.
+Task names, their kinds and people are far too many to get a coefficient each. They enter through
+their track records, which are tables, so the regression itself has five inputs at any scale.
 """
 
 from __future__ import annotations
@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 
 from loadline.folders import materialize, materialize_and_measure
 from loadline.functions.aggregates import repeatable_sum
-from loadline.functions.text import task_kind
+from loadline.functions.text import task_kind, whole_name
 from loadline.functions.times import time_literal
 from loadline.operators.joins import lookup
 from loadline.plans.capacity import TASK
 from loadline.reports.progress import delay_in_days, distinct_assignments
 
-FEATURES = ("kind_record", "team_record", "team_size", "planned_length")
+FEATURES = ("name_record", "kind_record", "team_record", "team_size", "planned_length")
 
 # A track record starts as if this many tasks had gone the usual way.
 PRIOR_TASKS = 10
@@ -46,6 +46,7 @@ def late_task_risk(
         .select(
             *TASK,
             task_kind("task_name").alias("task_kind"),
+            whole_name("task_name").alias("whole_name"),
             F.log1p(length).alias("planned_length"),
             was_late.alias("was_late"),
             F.when(is_example, was_late.cast("int")).alias("label"),
@@ -72,8 +73,9 @@ def _with_features(tasks: DataFrame, assignments: DataFrame, usual: float) -> Da
             F.log1p(F.count("*")).alias("team_size"),
         )
     )
+    by_name = _with_record(tasks, "whole_name", usual).withColumnRenamed("record", "name_record")
     return (
-        _with_record(tasks, "task_kind", usual)
+        _with_record(by_name, "task_kind", usual)
         .withColumnRenamed("record", "kind_record")
         .join(teams, list(TASK), "left")
         .fillna(0.0, list(FEATURES))

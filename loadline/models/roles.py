@@ -6,19 +6,17 @@ import math
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadline.folders import cached, materialize_and_measure
+from loadline.folders import cached, materialize, materialize_and_measure
 from loadline.functions.aggregates import repeatable_sum
 from loadline.functions.hours import known_hours
+from loadline.operators.joins import lookup
+from loadline.operators.ordering import with_offsets
 from loadline.session import run_together
 
-# The busiest services get an axis each. Any further ones share the axes by hash, which keeps the
-# profiles and the cluster centres small whatever the data holds.
-MAX_AXES = 256
-
 _ROWS_PER_TASK = 1_000_000
 
 
@@ -54,21 +52,23 @@ def work_roles(named: DataFrame, roles: int = 6, restarts: int = 6) -> DataFrame
 
 
 def _profiles(per_service: DataFrame) -> DataFrame:
-    hours = repeatable_sum(F.col("hours")).alias("hours")
-    totals = per_service.groupBy("service_code").agg(hours)
-    busiest = totals.orderBy(F.desc("hours"), "service_code")
-    services = [row.service_code for row in busiest.take(MAX_AXES)]
-    own_axis = F.nullif(F.array_position(F.lit(services), F.col("service_code")), F.lit(0)) - 1
-    axis = F.coalesce(own_axis, F.pmod(F.hash("service_code"), len(services))).cast("int")
+    """Sparse vectors with one axis for each service, however many there are."""
+    codes = per_service.select("service_code").distinct()
+    services = with_offsets(codes, [], ["service_code"], F.lit(1))
+    axes, size = materialize_and_measure(services, services=F.count("*"))
+    entry = F.struct(F.col("offset").cast("int").alias("axis"), "hours")
+    shares = F.transform("entries.hours", lambda own: F.zeroifnull(F.try_divide(own, "hours")))
 
-    def share(on_axis: Column) -> Column:
-        return F.coalesce(F.try_divide(F.col("per_axis")[on_axis], "hours"), F.lit(0.0))
+    @F.udf(VectorUDT(), useArrow=True)
+    def sparse(places: list[int], values: list[float]) -> SparseVector:
+        return SparseVector(size["services"], places, values)
 
-    shares = F.transform(F.sequence(F.lit(0), F.lit(len(services) - 1)), share)
-    return (
-        per_service.groupBy("user_name", axis.alias("axis"))
-        .agg(hours)
+    return materialize(
+        lookup(per_service, axes, ["service_code"], "inner")
         .groupBy("user_name")
-        .agg(hours, F.map_from_entries(F.collect_list(F.struct("axis", "hours"))).alias("per_axis"))
-        .select("user_name", "hours", array_to_vector(shares).alias("features"))
+        .agg(
+            repeatable_sum(F.col("hours")).alias("hours"),
+            F.sort_array(F.collect_list(entry)).alias("entries"),
+        )
+        .select("user_name", "hours", sparse("entries.axis", shares).alias("features"))
     )

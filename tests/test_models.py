@@ -122,6 +122,45 @@ def test_equal_profiles_share_a_role_even_among_few_people(spark):
     assert cluster["a"] == cluster["b"] != cluster["c"]
 
 
+def test_roles_among_minor_services_are_told_apart(spark):
+    entries = [("generalist", f"major {n}", 1000.0) for n in range(300)]
+    entries += [(f"{n % 5} {n}", f"minor {n % 5}", 1.0) for n in range(100)]
+    named = frame(spark, "user_name string, service_code string, actual_hours double", entries)
+    found = {(name[0], role) for name, role in rows_of(roles.work_roles(named).drop("hours"))}
+    assert len(found) == len({role for _, role in found}) == 6
+
+
+def test_the_models_tell_apart_names_with_the_same_first_word(spark):
+    schema = "service_code string, task_name string, user_name string, client_name string"
+    days = [("s", "Layout small", "u", "c", 1.0), ("s", "Layout large", "u", "c", 7.0)] * 200
+    history = frame(spark, f"{schema}, actual_hours double", days)
+    for row in daily_hours.HoursModel.fit(history).predict(history.distinct()).collect():
+        assert row.predicted_hours == pytest.approx(row.actual_hours, abs=0.3)
+
+    start, late = at("2023-06-01"), at("2023-07-01")
+    past = [("Layout small", start, "ana"), ("Layout large", late, "ben")] * 50
+    tasks = [("old", str(n), name, start, start, end) for n, (name, end, _) in enumerate(past)]
+    tasks += [("new", size, f"Layout {size}", SPLIT, SPLIT, None) for size in ("small", "large")]
+    times = ", ".join(f"{t} timestamp_ntz" for t in ("plan_start", "plan_complete", "act_complete"))
+    names = "source_project string, task_key string, task_name string"
+    condensed = frame(spark, f"{names}, {times}", tasks)
+    assigned = frame(spark, "task_assignments", [(str(n), "old", p[2]) for n, p in enumerate(past)])
+    judged = late_risk.late_task_risk(condensed, assigned, SPLIT)
+    risk = dict(rows_of(judged.select("task_key", "risk")))
+    assert risk["small"] < 0.3 and risk["large"] > 0.7
+    first = assignees.suggest_assignees(condensed, assigned, SPLIT).where("place = 1")
+    assert dict(rows_of(first.select("task_key", "user_name"))) == {"small": "ana", "large": "ben"}
+
+
+def test_the_forecast_learns_from_years_ago_too(spark):
+    entries = [("s", at("2021-06-01"), 1e6), ("s", at("2023-12-20"), 80.0)]
+    schema = "service_code string, work_date timestamp_ntz, actual_hours double"
+    history = frame(spark, schema, entries)
+    lighter = history.withColumn("actual_hours", F.least("actual_hours", F.lit(80.0)))
+    heavy, light = (table(demand.forecast_demand(rows, SPLIT)) for rows in (history, lighter))
+    assert abs(heavy.forecast_hours.sum() - light.forecast_hours.sum()) > 1
+
+
 def test_the_forecast_beats_the_mean_of_last_year(spark, medium_data):
     entries = run_sql("FROM time_entries WHERE year(work_date) = 2023", medium_data).to_pandas()
     last_year = entries.groupby("service_code").actual_hours.sum() / 24
