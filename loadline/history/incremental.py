@@ -7,21 +7,22 @@ from pyspark.sql import functions as F
 
 from loadline.effort import estimates
 from loadline.effort.estimates import CLIENT_ESTIMATE_KEYS, NARROW_DAY_KEYS
-from loadline.folders import observe
 from loadline.operators.joins import union_all
-from loadline.sinks.batch_store import BatchStore, Table
+from loadline.sinks.batch_store import BUCKETS, BatchStore, Table
 
 # What each batch adds to each daily sum.
 _DAILY_SUMS = Table(
     "daily_sums",
     """user_name string, task_name string, client_name string, work_date timestamp_ntz,
-    work_high bigint, work_low bigint, work_day int, hours double""",
+    work_high bigint, work_low bigint, hours double""",
+    by_month_of="work_date",
 )
 _ESTIMATES = Table(
     "estimates",
     """user_name string, task_name string, client_name string, estimate double, days bigint,
     hours double""",
     CLIENT_ESTIMATE_KEYS,
+    bucketed_by=CLIENT_ESTIMATE_KEYS,
 )
 
 
@@ -32,35 +33,30 @@ class EstimateTable:
     late entry adds a day only if no earlier batch began that day's sum, so the days are stored too.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._store = BatchStore(spark, folder, [_DAILY_SUMS, _ESTIMATES])
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS) -> None:
+        self.store = BatchStore(spark, folder, [_DAILY_SUMS, _ESTIMATES], buckets=buckets)
 
     def apply(self, batch_id: int, entries: DataFrame, timesheets: DataFrame) -> bool:
         """Fold in a batch of entries. Returns false, and does nothing, if it was applied before."""
-        if batch_id in self._store.batches():
+        if self.store.has_applied(batch_id):
             return False
-        sums = estimates.narrow_daily_hours(entries, timesheets).selectExpr(
-            *NARROW_DAY_KEYS, "unix_date(date(work_date)) AS work_day", "actual_hours AS hours"
-        )
-        sums, span = observe(sums, first=F.min("work_day"), last=F.max("work_day"))
-        with self._store.batch(batch_id) as write:
-            (sums,) = write({_DAILY_SUMS: sums})
-            # Stored files that hold none of the batch's days are skipped by their statistics.
-            in_span = F.col("work_day").between(span.get["first"], span.get["last"])
-            begun = self._store.read(_DAILY_SUMS, only=sums.select(*NARROW_DAY_KEYS))
-            write({_ESTIMATES: self._updated_estimates(sums, begun.where(in_span))})
+        sums = estimates.narrow_daily_hours(entries, timesheets)
+        with self.store.batch(batch_id) as write:
+            (sums,) = write({_DAILY_SUMS: sums.withColumnRenamed("actual_hours", "hours")})
+            begun = self.store.read(_DAILY_SUMS, only=sums.select(*NARROW_DAY_KEYS))
+            write({_ESTIMATES: self._updated_estimates(sums, begun)})
         return True
 
     def estimates(self) -> DataFrame:
         """The ``estimate`` and its number of ``days`` per person, task name and client."""
-        return self._store.read(_ESTIMATES).drop("hours")
+        return self.store.read(_ESTIMATES).drop("hours")
 
     def _updated_estimates(self, sums: DataFrame, begun: DataFrame) -> DataFrame:
         counted_before = begun.select(*NARROW_DAY_KEYS, F.lit(0).alias("days")).distinct()
         increments = sums.join(counted_before, list(NARROW_DAY_KEYS), "left").fillna({"days": 1})
         touched = sums.select(*CLIENT_ESTIMATE_KEYS).distinct()
         return (
-            union_all([self._store.read(_ESTIMATES, only=touched), increments])
+            union_all([self.store.read(_ESTIMATES, only=touched), increments])
             .groupBy(*CLIENT_ESTIMATE_KEYS)
             .agg(F.sum("hours").alias("hours"), F.sum("days").alias("days"))
             .withColumn("estimate", F.col("hours") / F.col("days"))

@@ -27,7 +27,7 @@ class _MergedTable:
 
     def start_from(self, stored: DataFrame) -> None:
         """Copy in the first rows, unless the table has been started before."""
-        if not self._store.batches():
+        if self._store.last_batch() < 0:
             self._apply({self.ROWS: stored.withColumn("origin", F.lit("stored"))})
 
     def rows(self) -> DataFrame:
@@ -35,7 +35,7 @@ class _MergedTable:
         return self._store.read(self.ROWS)
 
     def _apply(self, changes: Mapping[Table, DataFrame]) -> None:
-        with self._store.batch(len(self._store.batches())) as write:
+        with self._store.batch(self._store.last_batch() + 1) as write:
             write(changes)
 
 

@@ -4,7 +4,10 @@ A batch writes only what it changes, to a new folder under each table, and then
 file. Readers see marked folders only, so a batch that was cut short is invisible and can be run
 again, and one that is delivered twice is recognised. Readers also settle which rows were replaced.
 To keep that cheap, the tables are written out whole every so often. Nothing is ever overwritten
-or removed; folders that are no longer read can be left to the storage's retention rules.
+or removed; :meth:`BatchStore.expired` names what the storage's retention rules may take away.
+
+A table that batches look things up in is partitioned, and only the partitions of the keys asked for
+are listed and read.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,6 +28,7 @@ from loadline.operators.ordering import first_per_group
 from loadline.session import run_together
 
 COMPACT_EVERY = 256
+BUCKETS = 16
 
 
 @dataclass(frozen=True)
@@ -36,6 +40,8 @@ class Table:
         replaced_by: Makes the keys name groups of rows. A batch replaces a group, with no rows if
             need be, by writing the group's keys to this other table.
         compacted: Turn this off for a table that batches don't read back whole.
+        bucketed_by: The columns by whose hash the table is partitioned.
+        by_month_of: A time column by whose month the table is partitioned instead.
     """
 
     name: str
@@ -43,6 +49,14 @@ class Table:
     keys: tuple[str, ...] = ()
     replaced_by: Table | None = None
     compacted: bool = True
+    bucketed_by: tuple[str, ...] = ()
+    by_month_of: str | None = None
+
+    def partition(self, buckets: int) -> Column | None:
+        """The number of a row's partition, if the table has any."""
+        if self.by_month_of:
+            return F.coalesce(100 * F.year(self.by_month_of) + F.month(self.by_month_of), F.lit(0))
+        return F.pmod(F.xxhash64(*self.bucketed_by), buckets) if self.bucketed_by else None
 
 
 # Writes a batch's rows of some tables, side by side, and returns those rows as read back.
@@ -51,27 +65,36 @@ BatchWriter = Callable[[Mapping[Table, DataFrame]], list[DataFrame]]
 
 @dataclass(frozen=True)
 class BatchStore:
-    """Tables in one folder that change together, one batch and one writer at a time."""
+    """Tables in one folder that change together, one batch and one writer at a time.
+
+    ``buckets`` should grow with the tables. It counts for a new store; an old one keeps its own.
+    """
 
     spark: SparkSession
     folder: str
     tables: Sequence[Table]
     compact_every: int = COMPACT_EVERY
+    buckets: int = BUCKETS
 
-    def batches(self) -> list[int]:
-        """The ids of the batches that have been applied, in order."""
-        return list(self._marked("batch"))
+    def has_applied(self, batch_id: int) -> bool:
+        """Whether the batch was applied, as long as its marker has not expired."""
+        return batch_id in self._marked("batch")
+
+    def last_batch(self) -> int:
+        """The id of the last batch that was applied, or -1."""
+        return max(self._marked("batch"), default=-1)
 
     @contextmanager
     def batch(self, batch_id: int) -> Iterator[BatchWriter]:
         """Begins a batch. All that is written for it becomes visible when the block ends."""
-        applied = self.batches()
-        if batch_id <= max(applied, default=-1):
+        if batch_id <= self.last_batch():
             raise ValueError(f"batch ids start at 0 and must rise; {batch_id} does not")
+        if not self._marked("buckets"):
+            create_marker(self.spark, f"{self.folder}/_applied/buckets-{self.buckets}")
         part = _new_part("batch", batch_id)
         yield partial(self._write_all, part, batch_id)
         create_marker(self.spark, f"{self.folder}/_applied/{part}")
-        if (len(applied) + 1) % self.compact_every == 0:
+        if len(self._since_compaction()) >= self.compact_every:
             self.compact()
 
     def read(self, table: Table, only: DataFrame | None = None) -> DataFrame:
@@ -93,23 +116,55 @@ class BatchStore:
 
     def compact(self) -> None:
         """Write each table out in one piece, without the rows that have been replaced."""
-        for last in self.batches()[-1:]:
+        if self._since_compaction():
+            last = self.last_batch()
             part = _new_part("whole", last)
             self._write_all(part, last, {t: self.read(t) for t in self.tables if t.compacted})
             create_marker(self.spark, f"{self.folder}/_applied/{part}")
 
+    def expired(self) -> list[str]:
+        """The folders and markers that no read from now on needs, and that may be deleted."""
+        last, batches = self.last_batch(), list(self._marked("batch").values())
+        needed, paths = {*batches[-1:], *self._marked("buckets").values()}, []
+        for table in self.tables:
+            live = {*self._live_parts(table), *self._written(table, batches)[-1:]}
+            parts = set(list_names(self.spark, f"{self.folder}/{table.name}")) - live
+            paths += [f"{table.name}/{part}" for part in parts if _number(part) <= last]
+            needed |= live
+        markers = set(list_names(self.spark, f"{self.folder}/_applied")) - needed
+        paths += [f"_applied/{marker}" for marker in markers if _number(marker) <= last]
+        return sorted(f"{self.folder}/{path}" for path in paths)
+
+    def _since_compaction(self) -> list[str]:
+        since = max(self._marked("whole"), default=-1)
+        return [part for batch_id, part in self._marked("batch").items() if batch_id > since]
+
+    def _live_parts(self, table: Table) -> list[str]:
+        if not table.compacted:
+            return list(self._marked("batch").values())
+        return [*list(self._marked("whole").values())[-1:], *self._since_compaction()]
+
+    def _partition(self, table: Table) -> Column | None:
+        return table.partition(max(self._marked("buckets"), default=self.buckets))
+
     def _log(self, table: Table, only: DataFrame | None) -> DataFrame:
-        wholes = self._marked("whole") if table.compacted else {}
-        since = max(wholes, default=-1)
-        later = [part for batch_id, part in self._marked("batch").items() if batch_id > since]
-        rows = self._scan(table, self._written(table, [*list(wholes.values())[-1:], *later]))
+        parts, partition = self._written(table, self._live_parts(table)), self._partition(table)
         if only is None:
-            return rows
-        return lookup(rows, only, only.columns, "left_semi", match_nulls=True)
+            return self._scan(table, parts)
+        if parts and partition is not None:
+            touched = {f"_partition={n}" for (n,) in only.select(partition).distinct().collect()}
+            parts = [
+                f"{part}/{name}"
+                for part in parts
+                for name in list_names(self.spark, f"{self.folder}/{table.name}/{part}")
+                if name in touched
+            ]
+        return lookup(self._scan(table, parts), only, only.columns, "left_semi", match_nulls=True)
 
     def _scan(self, table: Table, parts: Sequence[str]) -> DataFrame:
         paths = [f"{self.folder}/{table.name}/{part}" for part in parts]
-        rows = self.spark.read.schema(f"{table.schema}, batch_id bigint").parquet(*paths)
+        reader = self.spark.read.schema(f"{table.schema}, batch_id bigint")
+        rows = reader.parquet(*paths, recursiveFileLookup=True)
         return rows if paths else rows.limit(0)
 
     def _write_all(
@@ -118,7 +173,12 @@ class BatchStore:
         def write(table: Table, rows: DataFrame) -> DataFrame:
             declared = rows.to(StructType.fromDDL(table.schema))
             tagged = declared.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            tagged.write.parquet(f"{self.folder}/{table.name}/{part}")
+            writer, partition = tagged.write, self._partition(table)
+            if partition is not None:
+                dealt = tagged.withColumn("_partition", partition).hint("rebalance", "_partition")
+                ordered = dealt.sortWithinPartitions("_partition", *table.keys)
+                writer = ordered.write.partitionBy("_partition")
+            writer.parquet(f"{self.folder}/{table.name}/{part}")
             return self._scan(table, [part]).drop("batch_id")
 
         return run_together(self.spark, [partial(write, *change) for change in changes.items()])
@@ -130,7 +190,11 @@ class BatchStore:
     def _marked(self, kind: str) -> dict[int, str]:
         """The marked folders of one kind, by ascending batch id."""
         names = list_names(self.spark, f"{self.folder}/_applied")
-        return dict(sorted((int(n.split("-")[1]), n) for n in names if n.startswith(kind)))
+        return dict(sorted((_number(n), n) for n in names if n.startswith(kind)))
+
+
+def _number(name: str) -> int:
+    return int(name.split("-")[1])
 
 
 def _new_part(kind: str, batch_id: int) -> str:

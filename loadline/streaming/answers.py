@@ -17,10 +17,15 @@ _TASK_ENDPOINTS = ("tasks", "task")
 _VERSION_SCHEMA = """
     endpoint string, request_key string, fetched_at timestamp_ntz, response_id bigint"""
 
-_EMPLOYEES = Table("employees", f"employee_key string, {_VERSION_SCHEMA}", ("employee_key",))
+_EMPLOYEE = ("employee_key",)
+_EMPLOYEES = Table(
+    "employees", f"employee_key string, {_VERSION_SCHEMA}", _EMPLOYEE, bucketed_by=_EMPLOYEE
+)
 _ENTRIES = Table("time_entries", records.ENTRY_SCHEMA, _EMPLOYEES.keys, _EMPLOYEES)
 _QUARANTINE = Table(
-    "quarantine", f"{_VERSION_SCHEMA}, status int, reason string, elapsed_ms bigint, outcome string"
+    "quarantine",
+    f"{_VERSION_SCHEMA}, status int, reason string, elapsed_ms bigint, outcome string",
+    bucketed_by=("response_id",),
 )
 
 # An answer's records are in the column that is named after its endpoint.
@@ -28,6 +33,7 @@ _ANSWERS = Table(
     "answers",
     f"{_VERSION_SCHEMA}, tasks {wire.list_type(wire.TASK)}, task {wire.list_type(wire.COMPLETION)}",
     REQUEST,
+    bucketed_by=("request_key",),
 )
 _PROJECTS = Table("projects", "source_project string", ("source_project",))
 _TASK_SET = Table(
@@ -63,8 +69,11 @@ class TimeEntryFeed(TableFeed):
 
     def apply(self, batch: DataFrame, write: BatchWriter) -> None:
         with staged(self.spark, responses.decode(batch, "timesheet")) as decoded:
-            fresh = _newer_than(responses.newest_good(decoded), self.store.read(_EMPLOYEES))
-            unusable = responses.unusable(decoded).join(self.quarantine(), "response_id", "anti")
+            held = self.store.read(_EMPLOYEES, only=decoded.select(*_EMPLOYEE))
+            fresh = _newer_than(responses.newest_good(decoded), held)
+            failed = responses.unusable(decoded)
+            known = self.store.read(_QUARANTINE, only=failed.select("response_id"))
+            unusable = failed.join(known, "response_id", "anti")
             write({_EMPLOYEES: fresh, _ENTRIES: records.time_entries(fresh), _QUARANTINE: unusable})
 
     def quarantine(self) -> DataFrame:
@@ -90,7 +99,9 @@ class TaskSetFeed(TableFeed):
             responses.current(batch, endpoint).withColumnRenamed("records", endpoint)
             for endpoint in _TASK_ENDPOINTS
         )
-        (fresh,) = write({_ANSWERS: _newer_than(candidates, self.store.read(_ANSWERS))})
+        with staged(self.spark, candidates) as offered:
+            rivals = self.store.read(_ANSWERS, only=offered.select("request_key"))
+            (fresh,) = write({_ANSWERS: _newer_than(offered, rivals)})
         changed = fresh.select("request_key").distinct()
         held = self.store.read(_ANSWERS, only=changed)
         answers = union_all([fresh, held.join(fresh, list(REQUEST), "left_anti")])

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
+from datetime import datetime
 from typing import Any, ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from loadline.folders import list_names
+from loadline.folders import create_marker, list_names
 from loadline.functions.times import time_literal
-from loadline.sinks.batch_store import COMPACT_EVERY, BatchStore, BatchWriter, Table
+from loadline.sinks.batch_store import BUCKETS, COMPACT_EVERY, BatchStore, BatchWriter, Table
 from loadline.sources.tables import SCHEMAS
 
 BACKFILL_DELIVERIES = 3
@@ -31,6 +32,9 @@ class StreamJob(ABC):
     arrival: ClassVar[str]
     """The column that tells when a row of that table arrived."""
 
+    buckets: ClassVar[int] = BUCKETS
+    """Into how many partitions a new job cuts the tables that its batches look things up in."""
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
@@ -61,14 +65,29 @@ class StreamJob(ABC):
     def backfill(self, stored: DataFrame, deliveries: int = BACKFILL_DELIVERIES) -> None:
         """Feed a stored table to the job in order of arrival, stopping after each delivery.
 
-        A backfill that was stopped goes on with the first delivery that had not been made.
+        A backfill that was stopped goes on with the first delivery that had not been made. It
+        refuses other rows than it began with; later rows belong in an inbox for :meth:`catch_up`.
         """
-        for number, delivery in enumerate(_in_order_of(stored, self.arrival, deliveries)):
+        time, digest = F.col(self.arrival), F.xxhash64("*").cast("decimal(38, 0)")
+        measures = F.min(time), F.max(time), F.count("*"), F.sum(digest)
+        first, last, *content = stored.agg(*measures).first()
+        self._bind_backfill_to("_".join(map(str, [*content, deliveries])))
+        for number, delivery in enumerate(_in_spans(stored, time, first, last, deliveries)):
             folder = f"{self.folder}/backfill/delivery-{number}"
             if "_SUCCESS" not in list_names(self.spark, folder):
                 delivery.write.mode("overwrite").parquet(folder)
             self.catch_up(f"{self.folder}/backfill/delivery-*")
 
+    def _bind_backfill_to(self, fingerprint: str) -> None:
+        begun_with = list_names(self.spark, f"{self.folder}/backfill/input")
+        if not begun_with:
+            create_marker(self.spark, f"{self.folder}/backfill/input/{fingerprint}")
+        elif begun_with != [fingerprint]:
+            raise ValueError(
+                f"{self.folder} was backfilled from other rows; backfill into a new folder, or "
+                "follow an inbox that holds only the new rows"
+            )
+
     def _has_run(self) -> bool:
         """Whether any batch has been completed, so that there is state to read."""
         return any(name.isdigit() for name in list_names(self.spark, f"{self._checkpoint}/commits"))
@@ -95,7 +114,7 @@ class TableFeed(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.store = BatchStore(spark, folder, self.tables, self.compact_every)
+        self.store = BatchStore(spark, folder, self.tables, self.compact_every, self.buckets)
 
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -113,7 +132,7 @@ class TableFeed(StreamJob):
         return self.store.read(self.tables[0])
 
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id in self.store.batches():
+        if self.store.has_applied(batch_id):
             # The tables have the batch already, but Spark saves its own state only if it runs.
             batch.write.format("noop").mode("append").save()
             return
@@ -121,10 +140,10 @@ class TableFeed(StreamJob):
             self.apply(batch, write)
 
 
-def _in_order_of(rows: DataFrame, arrival: str, count: int) -> Iterator[DataFrame]:
-    """Cuts the rows into ``count`` equal spans of their ``arrival`` time."""
-    time = F.col(arrival)
-    first, last = rows.agg(F.min(time), F.max(time)).first()
+def _in_spans(
+    rows: DataFrame, time: Column, first: datetime | None, last: datetime | None, count: int
+) -> Iterator[DataFrame]:
+    """Cuts the rows into ``count`` equal spans of their ``time``."""
     if first is not None:
         for number in range(1, count):
             cut = time_literal(first + (last - first) * number // count)

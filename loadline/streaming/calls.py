@@ -19,16 +19,22 @@ from loadline.operators.joins import union_all
 from loadline.reports.quota import CALL, REPORT_QUOTA, Quota, quota_status
 from loadline.session import set_where_unset
 from loadline.sinks.batch_store import BatchWriter, Table
-from loadline.sources.responses import has_failed
+from loadline.sources.responses import HTTP_OK, has_failed
 from loadline.streaming.base import StreamJob, TableFeed
 
 THROTTLED_STATUS = 429
 
 _CALL_SCHEMA = "call_id bigint, quota_key string, called_at timestamp_ntz"
-_RUN_MEASURES = """
-    first_call timestamp_ntz, last_call timestamp_ntz, calls bigint, report_calls bigint,
-    failures bigint"""
-_RUN_SCHEMA = f"quota_key string, {_RUN_MEASURES}"
+# The aggregates of a fetch run. Spark keeps them in a session's state unnamed, in this order.
+_RUN_MEASURES = (
+    ("first_call", "timestamp_ntz", "min(called_at)"),
+    ("last_call", "timestamp_ntz", "max(called_at)"),
+    ("calls", "bigint", "count(*)"),
+    ("report_calls", "bigint", "count_if(endpoint = 'report')"),
+    ("failures", "bigint", f"count_if(status IS DISTINCT FROM {HTTP_OK})"),
+)
+_RUN_COLUMNS = ", ".join(f"{name} {type_}" for name, type_, _ in _RUN_MEASURES)
+_RUN_SCHEMA = f"quota_key string, {_RUN_COLUMNS}"
 
 _HEALTH = Table(
     "endpoint_health",
@@ -116,13 +122,7 @@ class FetchRunMonitor(StreamJob):
         runs = (
             _each_call_once(stream, self._lateness)
             .groupBy("quota_key", F.session_window("event_time", _interval(self._gap)))
-            .agg(
-                F.min("called_at").alias("first_call"),
-                F.max("called_at").alias("last_call"),
-                F.count("*").alias("calls"),
-                F.count_if(F.col("endpoint") == "report").alias("report_calls"),
-                F.count_if(has_failed()).alias("failures"),
-            )
+            .agg(*(F.expr(aggregate).alias(name) for name, _, aggregate in _RUN_MEASURES))
             .drop("session_window")
         )
         return runs.writeStream.format("parquet").option("path", self._closed_runs)
@@ -133,9 +133,8 @@ class FetchRunMonitor(StreamJob):
 
     def open_runs(self) -> DataFrame:
         """The runs that may still grow, as they stand after the last batch."""
-        # A session's state is its keys and then one unnamed value for each aggregate above.
         session = "session struct<start: timestamp, end: timestamp>"
-        named = F.col("value").cast(f"struct<quota_key string, {session}, {_RUN_MEASURES}>")
+        named = F.col("value").cast(f"struct<quota_key string, {session}, {_RUN_COLUMNS}>")
         return self._held_state().select(named.alias("run")).select("run.*").drop("session")
 
     def result(self) -> DataFrame:

@@ -20,6 +20,7 @@ _PERIOD_HOURS = Table(
     """user_name string, period_start date, entries bigint, hours double, late_entries bigint,
     late_hours double""",
     ("user_name", "period_start"),
+    bucketed_by=("user_name", "period_start"),
 )
 
 
@@ -35,7 +36,7 @@ class EstimateFeed(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, timesheets: DataFrame) -> None:
         super().__init__(spark, folder)
         self._timesheets = timesheets
-        self._table = EstimateTable(spark, folder)
+        self._table = EstimateTable(spark, folder, self.buckets)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.drop("comments").writeStream.foreachBatch(self._apply)

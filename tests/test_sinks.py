@@ -1,7 +1,9 @@
 from __future__ import annotations
 
 import random
+import shutil
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -76,7 +78,7 @@ def test_batches_widen_the_table_and_count_once(spark, tmp_path):
 
 
 LOG = Table("log", "key string, value int")
-LATEST = Table("latest", "key string, value int", ("key",))
+LATEST = Table("latest", "key string, value int", ("key",), bucketed_by=("key",))
 GROUPS = Table("groups", "key string, value int", ("key",), replaced_by=LATEST)
 
 
@@ -99,12 +101,36 @@ def test_a_store_appends_upserts_and_replaces_groups(spark, tmp_path, compact_ev
     assert_same_rows(store.read(GROUPS, only), [("b", 2), ("b", 3)])
 
 
+def test_a_lookup_reads_only_the_partition_of_its_key(spark, tmp_path):
+    rows = [(None, -1), *((str(n), n) for n in range(99))]
+    with BatchStore(spark, str(tmp_path), [LATEST], buckets=7).batch(0) as write:
+        write({LATEST: frame(spark, LATEST.schema, rows)})
+    reopened = BatchStore(spark, str(tmp_path), [LATEST], buckets=3)
+    assert len(reopened.read(LATEST).inputFiles()) == 7
+    for key, value in [("42", 42), (None, -1)]:
+        found = reopened.read(LATEST, frame(spark, "key string", [(key,)]))
+        assert len(found.inputFiles()) == 1 and rows_of(found) == [(key, value)]
+
+
+def test_a_store_goes_on_without_what_has_expired(spark, tmp_path):
+    store = BatchStore(spark, str(tmp_path), [LOG, LATEST], compact_every=2)
+    for batch_id in range(5):
+        with store.batch(batch_id) as write:
+            write(dict.fromkeys(store.tables, frame(spark, LOG.schema, [("a", batch_id)])))
+        for path in map(Path, store.expired()):
+            shutil.rmtree(path) if path.is_dir() else path.unlink()
+    assert store.last_batch() == 4
+    assert len(list(tmp_path.glob("latest/*"))) == len(list(tmp_path.glob("log/*"))) == 2
+    assert_same_rows(store.read(LOG), [("a", n) for n in range(5)])
+    assert rows_of(store.read(LATEST)) == [("a", 4)]
+
+
 def test_a_batch_that_is_cut_short_leaves_no_trace(spark, tmp_path):
     store = BatchStore(spark, str(tmp_path), [LOG])
     with pytest.raises(InterruptedError), store.batch(0) as write:
         write({LOG: frame(spark, LOG.schema, [("lost", 0)])})
         raise InterruptedError
-    assert store.batches() == []
+    assert store.last_batch() == -1
     with store.batch(0) as write:
         write({LOG: frame(spark, LOG.schema, [("kept", 0)])})
     assert rows_of(store.read(LOG)) == [("kept", 0)]

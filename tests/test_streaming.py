@@ -20,6 +20,7 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     at,
+    frame,
     read_rows,
     response,
     rows_of,
@@ -148,3 +149,13 @@ def test_quota_statuses_are_written_once_they_are_final(deliver, set_conf):
         monitor.result().select("call_id", "calls", "retry_at"),
         [(1, 1, None), (2, 2, None), (5, 3, None), *overloaded, (6, 1, None)],
     )
+
+
+def test_a_backfill_can_be_repeated_but_refuses_grown_input(spark, tmp_path):
+    entry = {"work_date": at("2024-03-01"), "actual_hours": 1.0, "entered_at": at("2024-03-01")}
+    job = PeriodHoursFeed(spark, str(tmp_path), frame(spark, "timesheets", []))
+    for _ in range(2):
+        job.backfill(frame(spark, "time_entries", [entry] * 2), deliveries=1)
+    with pytest.raises(ValueError, match="backfilled from other rows"):
+        job.backfill(frame(spark, "time_entries", [entry] * 4), deliveries=1)
+    assert rows_of(job.result().select("entries", "hours")) == [(2, 2.0)]
