@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
 from typing import Any
@@ -54,11 +54,11 @@ def create_marker(spark: SparkSession, file: str) -> None:
     files.create(path, False).close()
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``frame`` once, into a table that lasts until the application ends."""
     spark = frame.sparkSession
     folder = fresh_folder(spark, "scratch")
-    table = _write_and_read(spark, frame, folder)
+    table = _write_and_read(spark, frame, folder, partition_by)
     files, path = _locate(spark, folder)
     files.deleteOnExit(path)
     return table
@@ -105,8 +105,10 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def _write_and_read(spark: SparkSession, frame: DataFrame, folder: str) -> DataFrame:
-    frame.write.parquet(folder)
+def _write_and_read(
+    spark: SparkSession, frame: DataFrame, folder: str, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    frame.write.partitionBy(*partition_by).parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
