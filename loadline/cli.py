@@ -14,7 +14,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from loadline import catalog
-from loadline.plans import pipeline
+from loadline.plans import live
 from loadline.session import build_session
 from loadline.settings import PlanSettings
 from loadline.sinks.destination import FILE_FORMATS, Destination
@@ -65,14 +65,24 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     described = json.loads(options.service.read_text())
     headers = {name: os.path.expandvars(value) for name, value in described["headers"].items()}
     service = fetch.Service(
-        described["addresses"], fetch.http_transport(headers), options.pause_seconds, options.lanes
+        described["addresses"],
+        fetch.http_transport(headers),
+        options.pause_seconds,
+        options.lanes,
+        described.get("account", fetch.Service.account),
     )
+    labels = described.get("pages", {})
+    if not all(labels.get(endpoint) for endpoint in live.LISTS):
+        raise SystemExit(f'{options.service} must list all "pages" of {" and ".join(live.LISTS)}')
+    listed = [(endpoint, page) for endpoint in live.LISTS for page in labels[endpoint]]
+    pages = spark.createDataFrame(listed, "endpoint string, request_key string")
     began = options.fetch_began or datetime.now(timezone.utc).replace(tzinfo=None)
     print(f"If this stops, resume it with --fetch-began {began.isoformat()}")
-    settings, pages = _settings(options), described.get("pages", pipeline.SINGLE_PAGE)
-    landed = pipeline.refresh(spark, service, options.landing, settings, began, pages)
     destination = Destination(spark, options.output, options.file_format or "parquet")
-    pipeline.run(landed, destination, settings, options.project_limit).stage_counts.show()
+    settings, landing, limit = _settings(options), options.landing, options.project_limit
+    run = live.refresh_and_publish(service, pages, destination, settings, landing, began, limit)
+    run.quota_status.orderBy("called_at", ascending=False).show(len(labels["report"]))
+    run.published.stage_counts.show()
 
 
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -109,7 +119,7 @@ def _parser() -> argparse.ArgumentParser:
 
     planning = argparse.ArgumentParser(add_help=False, parents=[spark])
     add = planning.add_argument
-    add("--as-of", type=time, default=datetime.now(), help="the clock of the run; default now")
+    add("--as-of", type=time, help="the clock of the run; default now")
     add("--lookback-days", type=int, help="how recent a project must be; default 365")
     add("--given-start", type=time, help="the start of a period of your own")
     add("--given-end", type=time, help="the last day of that period")
@@ -137,7 +147,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh = commands.add_parser("refresh", parents=[planning], help="fetch, plan and publish")
     refresh.set_defaults(action=_refresh)
     add = refresh.add_argument
-    add("--service", type=Path, required=True, help="JSON file with addresses and headers")
+    add("--service", type=Path, required=True, help="JSON file of addresses, pages and headers")
     add("--landing", required=True, help="the folder in which raw answers are kept")
     add("--output", required=True, help="the folder to publish to")
     add("--lanes", type=int, default=1, help="how many requests may be under way at once")

@@ -3,24 +3,26 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loadline import stages
 from loadline.effort import estimates
 from loadline.effort.jobs import user_task_estimates
-from loadline.folders import materialize_all
+from loadline.folders import materialize, materialize_all
 from loadline.plans import capacity, missing_estimates, pipeline, publishing, runs
-from loadline.settings import DEFAULT_SETTINGS, PlanSettings
+from loadline.session import run_together
+from loadline.settings import AT_EXPORT_TIME, PlanSettings
 from loadline.sinks.destination import Destination
-from loadline.sources import records, responses, wire
+from loadline.sources import records, responses
 from loadline.sources.tables import Tables
 
 TRIAL_PROJECTS = 50
 
 
 def planning_periods(
-    spark: SparkSession, data_dir: str, settings: PlanSettings = DEFAULT_SETTINGS
+    spark: SparkSession, data_dir: str, settings: PlanSettings = AT_EXPORT_TIME
 ) -> DataFrame:
     """Give each requested run its period, the period's label and its look-back cutoff."""
     return runs.planning_periods(Tables(spark, data_dir)["plan_runs"], settings.lookback_days)
@@ -29,7 +31,7 @@ def planning_periods(
 def period_variables(
     spark: SparkSession,
     data_dir: str,
-    settings: PlanSettings = DEFAULT_SETTINGS,
+    settings: PlanSettings = AT_EXPORT_TIME,
     output: str | None = None,
 ) -> DataFrame:
     """Write the start, the end and a blank for the hours of each requested run's period."""
@@ -39,7 +41,7 @@ def period_variables(
 
 
 def recent_projects(
-    spark: SparkSession, data_dir: str, settings: PlanSettings = DEFAULT_SETTINGS
+    spark: SparkSession, data_dir: str, settings: PlanSettings = AT_EXPORT_TIME
 ) -> DataFrame:
     """Pick the projects whose first task starts within the look-back or later."""
     return stages.projects(Tables(spark, data_dir), settings).select("project_number", "report_pos")
@@ -48,7 +50,7 @@ def recent_projects(
 def first_projects(
     spark: SparkSession,
     data_dir: str,
-    settings: PlanSettings = DEFAULT_SETTINGS,
+    settings: PlanSettings = AT_EXPORT_TIME,
     project_limit: int = TRIAL_PROJECTS,
 ) -> DataFrame:
     """Pick the recent projects at the top of the report, which a trial run loads."""
@@ -69,7 +71,7 @@ def tasks_with_assignees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def projects_with_tasks(
-    spark: SparkSession, data_dir: str, settings: PlanSettings = DEFAULT_SETTINGS
+    spark: SparkSession, data_dir: str, settings: PlanSettings = AT_EXPORT_TIME
 ) -> DataFrame:
     """List the recent projects with all their tasks and assignees, client tasks included."""
     tables = Tables(spark, data_dir)
@@ -78,7 +80,7 @@ def projects_with_tasks(
 
 
 def tasks_with_estimates(
-    spark: SparkSession, data_dir: str, settings: PlanSettings = DEFAULT_SETTINGS
+    spark: SparkSession, data_dir: str, settings: PlanSettings = AT_EXPORT_TIME
 ) -> DataFrame:
     """Estimate all tasks of the recent projects, including the client tasks that the plan drops."""
     rows = projects_with_tasks(spark, data_dir, settings)
@@ -86,7 +88,7 @@ def tasks_with_estimates(
 
 
 def exclude_client_tasks(
-    spark: SparkSession, data_dir: str, settings: PlanSettings = DEFAULT_SETTINGS
+    spark: SparkSession, data_dir: str, settings: PlanSettings = AT_EXPORT_TIME
 ) -> DataFrame:
     """List the plan's rows without estimates, which spares reading the timesheet history."""
     rows = projects_with_tasks(spark, data_dir, settings)
@@ -94,7 +96,7 @@ def exclude_client_tasks(
 
 
 def capacity_plan(
-    spark: SparkSession, data_dir: str, settings: PlanSettings = DEFAULT_SETTINGS
+    spark: SparkSession, data_dir: str, settings: PlanSettings = AT_EXPORT_TIME
 ) -> DataFrame:
     """Build the plan: the firm's tasks on recent projects, with assignees and daily hours."""
     tables = Tables(spark, data_dir)
@@ -107,14 +109,14 @@ def capacity_plan(
 
 
 def tasks_from_period_end(
-    spark: SparkSession, data_dir: str, settings: PlanSettings = DEFAULT_SETTINGS
+    spark: SparkSession, data_dir: str, settings: PlanSettings = AT_EXPORT_TIME
 ) -> DataFrame:
     """List the plan rows that put their project on the watch list."""
     return capacity.from_period_end(capacity_plan(spark, data_dir, settings), settings.period)
 
 
 def watch_list(
-    spark: SparkSession, data_dir: str, settings: PlanSettings = DEFAULT_SETTINGS
+    spark: SparkSession, data_dir: str, settings: PlanSettings = AT_EXPORT_TIME
 ) -> DataFrame:
     """List the projects with a task that is planned to start at the period's end or later."""
     tables = Tables(spark, data_dir)
@@ -124,7 +126,7 @@ def watch_list(
 
 
 def unassigned_tasks(
-    spark: SparkSession, data_dir: str, settings: PlanSettings = DEFAULT_SETTINGS
+    spark: SparkSession, data_dir: str, settings: PlanSettings = AT_EXPORT_TIME
 ) -> DataFrame:
     """List the plan rows with nobody on them, those of projects without tasks included."""
     rows = exclude_client_tasks(spark, data_dir, settings)
@@ -132,7 +134,7 @@ def unassigned_tasks(
 
 
 def unstaffed_projects(
-    spark: SparkSession, data_dir: str, settings: PlanSettings = DEFAULT_SETTINGS
+    spark: SparkSession, data_dir: str, settings: PlanSettings = AT_EXPORT_TIME
 ) -> DataFrame:
     """List the projects with a task that starts within the period and has nobody on it."""
     tables = Tables(spark, data_dir)
@@ -141,7 +143,7 @@ def unstaffed_projects(
 
 
 def fallback_estimates(
-    spark: SparkSession, data_dir: str, settings: PlanSettings = DEFAULT_SETTINGS
+    spark: SparkSession, data_dir: str, settings: PlanSettings = AT_EXPORT_TIME
 ) -> DataFrame:
     """Fill the plan's missing estimates from colleagues' history or the person's other work."""
     tables = Tables(spark, data_dir)
@@ -153,7 +155,7 @@ def fallback_estimates(
 
 
 def near_name_estimates(
-    spark: SparkSession, data_dir: str, settings: PlanSettings = DEFAULT_SETTINGS
+    spark: SparkSession, data_dir: str, settings: PlanSettings = AT_EXPORT_TIME
 ) -> DataFrame:
     """Find the estimates that the plan misses only because a task name is spelled differently."""
     tables = Tables(spark, data_dir)
@@ -166,7 +168,7 @@ def near_name_estimates(
 def first_projects_plan(
     spark: SparkSession,
     data_dir: str,
-    settings: PlanSettings = DEFAULT_SETTINGS,
+    settings: PlanSettings = AT_EXPORT_TIME,
     output: str | None = None,
     project_limit: int = TRIAL_PROJECTS,
 ) -> DataFrame:
@@ -186,7 +188,7 @@ def first_projects_plan(
 def publish_current(
     spark: SparkSession,
     data_dir: str,
-    settings: PlanSettings = DEFAULT_SETTINGS,
+    settings: PlanSettings = AT_EXPORT_TIME,
     output: str | None = None,
     file_format: str = "csv",
 ) -> DataFrame:
@@ -199,7 +201,7 @@ def publish_current(
 def publish_snapshots(
     spark: SparkSession,
     data_dir: str,
-    settings: PlanSettings = DEFAULT_SETTINGS,
+    settings: PlanSettings = AT_EXPORT_TIME,
     output: str | None = None,
     file_format: str = "parquet",
 ) -> DataFrame:
@@ -218,33 +220,31 @@ def publish_snapshots(
 def effort_estimates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Estimate daily hours per person, task name and client straight from landed responses."""
     landed = Tables(spark, data_dir)["api_responses"]
-    employees, sheets = materialize_all(
-        records.employees(responses.current(landed, "employee")),
-        responses.decode(landed, "timesheet", wire.SHEET_WITHOUT_COMMENTS),
-    )
-    Destination.at(spark, output).replace_all(pipeline.timesheet_problems(employees, sheets))
-    sessions = pipeline.listed_sessions(employees, responses.newest_good(sheets))
+    employees = materialize(records.employees(responses.current(landed, "employee")))
+    sheets = pipeline.settle(landed, "timesheet", employees.select("employee_key"))
+    problems = pipeline.timesheet_problems(employees, sheets)
+    report = partial(Destination.at(spark, output).replace_all, problems)
+    sessions, _ = run_together(spark, [partial(pipeline.sessions_of, sheets.answers), report])
     return estimates.client_estimates(estimates.complete_days(sessions)).drop("days")
 
 
 def task_set(
-    spark: SparkSession, data_dir: str, settings: PlanSettings = DEFAULT_SETTINGS
+    spark: SparkSession, data_dir: str, settings: PlanSettings = AT_EXPORT_TIME
 ) -> DataFrame:
     """Turn landed responses into one row per task, completion and assignee of recent projects."""
     landed = Tables(spark, data_dir)["api_responses"]
-    projects, *task_lists = materialize_all(
-        pipeline.recent_projects(responses.current(landed, "report"), settings),
-        responses.current(landed, "tasks").select("request_key", "records"),
-        responses.current(landed, "task").select("request_key", "records"),
+    projects = materialize(pipeline.recent_projects(responses.current(landed, "report"), settings))
+    needed = pipeline.asked_for(landed, projects, "project_number")
+    answers = materialize_all(
+        *(responses.current(needed, e).select("request_key", "records") for e in ("tasks", "task"))
     )
-    answers = [pipeline.answers_for(lists, projects, "project_number") for lists in task_lists]
     return pipeline.task_set(*answers).select(*capacity.TASK_SET_COLUMNS)
 
 
 def publish_capacity_plan(
     spark: SparkSession,
     data_dir: str,
-    settings: PlanSettings = DEFAULT_SETTINGS,
+    settings: PlanSettings = AT_EXPORT_TIME,
     output: str | None = None,
     file_format: str = "parquet",
     project_limit: int | None = None,

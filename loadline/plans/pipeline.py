@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import datetime
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadline.effort import estimates
-from loadline.folders import materialize_all
+from loadline.folders import materialize
 from loadline.operators.joins import lookup, union_all
 from loadline.plans import capacity, publishing
 from loadline.quality import audits
@@ -20,8 +19,6 @@ from loadline.settings import PlanSettings
 from loadline.sinks.destination import Destination
 from loadline.sources import fetch, records, responses, wire
 
-SINGLE_PAGE = {"employee": ("page-00001",), "report": ("page-00001",)}
-
 
 @dataclass(frozen=True)
 class PublishedRun:
@@ -36,25 +33,51 @@ class PublishedRun:
     stage_counts: DataFrame
 
 
-def answers_for(current: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """The current responses that were requested for a value of the column ``key``."""
-    wanted = keys.select(F.col(key).alias("request_key")).distinct()
-    return current.join(wanted, "request_key", "left_semi")
+class Settled(NamedTuple):
+    """One endpoint: its current ``answers`` that are needed, and all responses ``judged``."""
+
+    answers: DataFrame
+    judged: DataFrame
 
 
-def listed_sessions(employees: DataFrame, timesheet_answers: DataFrame) -> DataFrame:
-    """The session groups of everybody who is still on the employee list."""
-    listed = answers_for(timesheet_answers, employees, "employee_key")
-    return estimates.session_groups(records.time_entries(listed), records.timesheets(listed))
+def asked_for(landed: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The responses that were requested for a value of the column ``key``."""
+    wanted = keys.select(F.col(key).alias("request_key")).distinct()
+    return lookup(landed, wanted, ["request_key"], "left_semi")
+
 
+def settle(landed: DataFrame, endpoint: str, needed: DataFrame | None = None) -> Settled:
+    """Decodes an endpoint's responses, and stores the records of only those that a run uses.
 
-def timesheet_problems(employees: DataFrame, decoded: DataFrame) -> dict[str, DataFrame]:
-    """What the estimates had to do without, given all decoded timesheet responses."""
-    with_sheets = responses.newest_good(decoded).where(F.col("record_count") > 0)
+    These are the current ones whose key is in the one column of ``needed``; by default, any key.
+    The others must still be read, to report the unusable, but only their outcome is stored.
+    """
+    is_wanted = F.lit(True)
+    if needed is not None:
+        keys = needed.toDF("request_key").distinct().withColumn("is_needed", is_wanted)
+        landed, is_wanted = lookup(landed, keys, ["request_key"]), F.col("is_needed")
+    if endpoint == "timesheet":
+        sheets = responses.decode(landed, endpoint, wire.SHEET_WITHOUT_COMMENTS)
+        decoded = records.with_empty_sheets(sheets)
+    else:
+        known = wire.TASK if endpoint == "tasks" else ()
+        decoded = responses.decode(landed, endpoint, beyond=known)
+    stored = materialize(responses.condense(decoded, is_wanted))
+    return Settled(stored.where("is_answer"), stored.where("NOT is_answer"))
+
+
+def sessions_of(answers: DataFrame) -> DataFrame:
+    """The session groups of timesheet answers."""
+    return estimates.session_groups(records.time_entries(answers), records.timesheets(answers))
+
+
+def timesheet_problems(employees: DataFrame, sheets: Settled) -> dict[str, DataFrame]:
+    """What the estimates had to do without."""
+    with_sheets = sheets.answers.where(F.col("record_count") > 0)
     covered = with_sheets.select(F.col("request_key").alias("employee_key"))
     return {
         "employees_without_timesheets": lookup(employees, covered, ["employee_key"], "left_anti"),
-        "timesheet_rejects": records.timesheet_rejects(decoded),
+        "timesheet_rejects": records.timesheet_rejects(sheets.judged),
     }
 
 
@@ -88,70 +111,56 @@ def needed_requests(landed: DataFrame, settings: PlanSettings) -> DataFrame:
     )
 
 
-def refresh(
-    spark: SparkSession,
-    service: fetch.Service,
-    landing: str,
-    settings: PlanSettings,
-    began: datetime,
-    pages: Mapping[str, Sequence[str]] = SINGLE_PAGE,
-) -> DataFrame:
-    """Fetch the two lists, then whatever they call for, and return all landed answers.
-
-    ``began`` is when this fetch first started, in UTC. A fetch that was stopped is resumed by
-    calling this again with the same time: requests that have been settled since are left out.
-    """
-    listings = [(endpoint, page) for endpoint, labels in pages.items() for page in labels]
-    requests = spark.createDataFrame(listings, "endpoint string, request_key string")
-    landed = fetch.fetch(requests, service, landing)
-    still_open = fetch.open_requests(needed_requests(landed, settings), landed, began)
-    return fetch.fetch_in_waves(still_open, service, landing)
-
-
 def run(
     landed: DataFrame,
     destination: Destination,
     settings: PlanSettings,
     project_limit: int | None = None,
 ) -> PublishedRun:
-    """Estimate, plan and publish from landed responses, decoding each body once.
+    """Estimate, plan and publish from landed responses.
 
     Unusable responses and sheets without entries are reported and don't stop the run. Every
     output is replaced whole, so a run that stopped midway is simply started again. With
     ``project_limit``, tasks are loaded only for that many projects from the top of the report.
     """
-    schemas = {**wire.RECORD_FIELDS, "timesheet": wire.SHEET_WITHOUT_COMMENTS}
-    tables = materialize_all(*(responses.decode(landed, *schema) for schema in schemas.items()))
-    decoded = dict(zip(schemas, tables))
-    current = {endpoint: responses.newest_good(rows) for endpoint, rows in decoded.items()}
-
-    employees = records.employees(current["employee"])
-    sessions, projects = materialize_all(
-        listed_sessions(employees, current["timesheet"]),
-        recent_projects(current["report"], settings),
-    )
-    reports = {
-        "unusable_responses": union_all(map(responses.unusable, decoded.values())),
-        **timesheet_problems(employees, decoded["timesheet"]),
-        "stage_counts": audits.stage_counts(employees, sessions, projects),
-    }
 
-    def publish_plan() -> dict[str, DataFrame]:
-        loaded = projects
+    def from_timesheets() -> tuple[Settled, DataFrame, Settled, DataFrame]:
+        staff = settle(landed, "employee")
+        employees = records.employees(staff.answers)
+        sheets = settle(landed, "timesheet", employees.select("employee_key"))
+        return staff, employees, sheets, materialize(sessions_of(sheets.answers))
+
+    def from_projects() -> tuple[Settled, DataFrame, list[Settled], DataFrame]:
+        report = settle(landed, "report")
+        projects = loaded = materialize(recent_projects(report.answers, settings))
         if project_limit is not None:
             loaded = capacity.first_projects(projects, project_limit)
-        answers = [answers_for(current[e], loaded, "project_number") for e in ("tasks", "task")]
-        per_client = estimates.client_estimates(estimates.complete_days(sessions))
-        plan = capacity.build_plan(
-            projects,
-            *task_tables(*answers),
-            estimates.user_task_estimates(per_client),
-            settings.client_task_pattern,
-        )
-        return publishing.publish(plan, destination, settings)
-
+        keys = loaded.select("project_number")
+        lists = run_together(spark, [partial(settle, landed, e, keys) for e in ("tasks", "task")])
+        tables = task_tables(*(settled.answers for settled in lists))
+        return report, projects, lists, capacity.projects_with_tasks(projects, *tables)
+
+    spark = landed.sparkSession
+    history, work = run_together(spark, [from_timesheets, from_projects])
+    (staff, employees, sheets, sessions), (report, projects, lists, rows) = history, work
+    reports = {
+        "unusable_responses": union_all(
+            responses.unusable(settled.judged) for settled in (staff, sheets, report, *lists)
+        ),
+        **timesheet_problems(employees, sheets),
+        "stage_counts": audits.stage_counts(employees, sessions, projects),
+    }
+    per_client = estimates.client_estimates(estimates.complete_days(sessions))
+    plan = capacity.with_estimates(
+        capacity.without_client_tasks(rows, settings.client_task_pattern),
+        estimates.user_task_estimates(per_client),
+    )
     published, reported = run_together(
-        landed.sparkSession, [publish_plan, partial(destination.replace_all, reports)]
+        spark,
+        [
+            partial(publishing.publish, plan, destination, settings),
+            partial(destination.replace_all, reports),
+        ],
     )
     return PublishedRun(
         plan=published[publishing.PLAN],

@@ -49,13 +49,17 @@ def publish_current(plan: DataFrame, destination: Destination, settings: PlanSet
 def publish(
     plan: DataFrame, destination: Destination, settings: PlanSettings
 ) -> dict[str, DataFrame]:
-    """Replace the current :func:`outputs` and their copy for the period. Returns the former."""
-    tables = outputs(materialize(plan), settings)
+    """Replace the current :func:`outputs` and their copy for the period. Returns the former.
+
+    The plan is computed once, into its copy for the period, and all else is made from that.
+    """
+    tables = outputs(destination.replace(PLAN, plan, settings.period), settings)
+    others = {name: rows for name, rows in tables.items() if name != PLAN}
     current, _ = run_together(
         plan.sparkSession,
         [
             partial(destination.replace_all, tables),
-            partial(destination.replace_all, tables, settings.period),
+            partial(destination.replace_all, others, settings.period),
         ],
     )
     return current

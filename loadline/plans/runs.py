@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loadline.functions.periods import first_day_of_period, period_label, period_number
 from loadline.functions.times import time_literal
-from loadline.settings import DEFAULT_SETTINGS, Period, PlanSettings
+from loadline.settings import AT_EXPORT_TIME, Period, PlanSettings
 
 # Each run sets off Spark work of its own. A longer backfill has to be split by the caller.
 MAX_RUNS = 2_000
@@ -56,7 +56,7 @@ def single_run(spark: SparkSession, period: Period, run_id: int | None) -> DataF
 
 
 def requested_runs(
-    plan_runs: DataFrame, base: PlanSettings = DEFAULT_SETTINGS
+    plan_runs: DataFrame, base: PlanSettings = AT_EXPORT_TIME
 ) -> dict[int, PlanSettings]:
     """The settings of each run by its id, in order of clock and then id."""
     rows = plan_runs.orderBy("as_of", "run_id").take(MAX_RUNS + 1)

@@ -10,14 +10,14 @@ from loadline.effort.jobs import named_time_entries, sheet_owners
 from loadline.operators.joins import union_all
 from loadline.plans.capacity import TASK
 from loadline.quality import audits, dates, spellings
-from loadline.settings import DEFAULT_SETTINGS, PlanSettings
+from loadline.settings import AT_EXPORT_TIME, PlanSettings
 from loadline.sinks.destination import Destination
 from loadline.sources import conform
 from loadline.sources.tables import Tables
 
 
 def stage_counts(
-    spark: SparkSession, data_dir: str, settings: PlanSettings = DEFAULT_SETTINGS
+    spark: SparkSession, data_dir: str, settings: PlanSettings = AT_EXPORT_TIME
 ) -> DataFrame:
     """Count the employees, named entries, daily sums, estimates and projects of a run."""
     tables = Tables(spark, data_dir)
@@ -31,7 +31,7 @@ def dropped_hours_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_key_audit(
-    spark: SparkSession, data_dir: str, settings: PlanSettings = DEFAULT_SETTINGS
+    spark: SparkSession, data_dir: str, settings: PlanSettings = AT_EXPORT_TIME
 ) -> DataFrame:
     """Count the orphans and the multiplied rows in each of the plan's joins."""
     tables = Tables(spark, data_dir)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loadline import stages
 from loadline.effort.jobs import named_time_entries
 from loadline.reports import hours, progress, quota
-from loadline.settings import DEFAULT_SETTINGS, PlanSettings
+from loadline.settings import AT_EXPORT_TIME, PlanSettings
 from loadline.sources.tables import Tables
 
 # The backlog report covers the year of the run and this many whole years before it.
@@ -17,7 +17,7 @@ BACKLOG_YEARS = 2
 
 
 def task_status(
-    spark: SparkSession, data_dir: str, settings: PlanSettings = DEFAULT_SETTINGS
+    spark: SparkSession, data_dir: str, settings: PlanSettings = AT_EXPORT_TIME
 ) -> DataFrame:
     """Condense the task records to one row per task: finished, overdue, started or waiting."""
     tables = Tables(spark, data_dir)
@@ -37,7 +37,7 @@ def effort_to_finish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backlog_by_period(
-    spark: SparkSession, data_dir: str, settings: PlanSettings = DEFAULT_SETTINGS
+    spark: SparkSession, data_dir: str, settings: PlanSettings = AT_EXPORT_TIME
 ) -> DataFrame:
     """Count the started, finished, running and overdue tasks of each half-month up to the run."""
     first_day = date(settings.as_of.year - BACKLOG_YEARS, 1, 1)

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import calendar
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date, datetime, timedelta
 
-# Jobs never read the clock, so that any run can be repeated. Scheduled runs pass their own time.
-DEFAULT_AS_OF = datetime(2024, 3, 10)
+# Jobs over a stored export plan as of this time unless given settings, and so can be repeated.
+EXPORT_TIME = datetime(2024, 3, 10)
 
 # Models and backtests learn from the work before this time and are judged on the work after it.
 DEFAULT_HOLDOUT_START = datetime(2024, 1, 1)
@@ -72,7 +72,7 @@ class PlanSettings:
     """What a planner can choose about a run.
 
     Attributes:
-        as_of: The wall-clock time at which the run is taken to happen.
+        as_of: The wall-clock time at which the run is taken to happen; by default, now.
         lookback_days: Projects whose first task starts within this many days are planned.
         given_start, given_end: A period of the planner's own. It counts only if both are set.
         client_task_pattern: Regular expression for the names of tasks to leave out of the plan.
@@ -82,7 +82,7 @@ class PlanSettings:
         horizon_periods: How many periods the outlook jobs look ahead.
     """
 
-    as_of: datetime = DEFAULT_AS_OF
+    as_of: datetime = field(default_factory=datetime.now)
     lookback_days: int = 365
     given_start: datetime | None = None
     given_end: datetime | None = None
@@ -132,4 +132,4 @@ class PlanSettings:
         return float(period.workdays * self.hours_per_day)
 
 
-DEFAULT_SETTINGS = PlanSettings()
+AT_EXPORT_TIME = PlanSettings(as_of=EXPORT_TIME)

@@ -13,6 +13,7 @@ The functions take and return Spark SQL text, ready for ``selectExpr``.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator, Sequence
 
 from loadline.sources.wire import NUMBER, RECORD_FIELDS, TEXT, Field, list_type
@@ -28,17 +29,21 @@ def _text_names(fields: Sequence[Field]) -> Iterator[str]:
 
 _TEXT_NAMES = sorted({name for fields in RECORD_FIELDS.values() for name in _text_names(fields)})
 
+_TEXT_NAME = f'"(?:{"|".join(_TEXT_NAMES)})"'
+
 # Patterns for the place after a field's colon. Quotes inside JSON text are escaped, so they can't
 # match there. Looking back at the name is costly, and is done only where the value is no string.
+# It can't see past an escape or a run of white space, so those send a body the slow way.
 _NO_STRING_FOLLOWS = r'(?!")(?=\s*+[-\dtf\[{])'
-_IN_TEXT_FIELD = rf'(?<="(?:{"|".join(_TEXT_NAMES)})"\s{{0,16}}:)'
-_IN_ESCAPED_FIELD = r'(?<=\\u00[4-7]\w{1,24}"\s{0,16}:)'
+_IN_TEXT_FIELD = rf"(?<={_TEXT_NAME}\s?:)"
+_IN_HIDDEN_FIELD = rf'(?<=\s\s:)|(?<=\\u00[4-7]\w{{1,{max(map(len, _TEXT_NAMES))}}}"\s?:)'
 _JSON_NUMBER = r"\s*+(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)"
 # The start of an escape for A to Z, a to z or the underscore.
 _ESCAPED_LETTER = r"\\u00(?=(?i)[46][1-9a-f]|[57][0-9a]|5f)"
 
 # Both parsers ignore what follows the first value. A mark after the body shows if there is more.
-_END_MARK = "end_of_the_body"
+# Its name is random, so that no body can forge it.
+_END_MARK = f"end_{uuid.uuid4().hex}"
 
 _NUMBER_TYPES = "'BIGINT', 'DECIMAL', 'DOUBLE'"
 _OBJECT_LIST = "array<map<string, variant>>"
@@ -48,31 +53,21 @@ _OPAQUE_LIST = "array<struct<>>"
 
 def records(body: str, endpoint: str, fields: Sequence[Field]) -> str:
     """The typed list at ``data.<endpoint>``, or null if the body is no JSON with such a list."""
-    # Numbers get their quotes. Other doubtful values get a stray pair, which fails the parse.
-    quoted = _put_in_quotes(body, f"{_IN_TEXT_FIELD}(?:{_JSON_NUMBER})?|{_IN_ESCAPED_FIELD}")
+    marked = _marked(_quickly_quoted(body))
     value_type = f"struct<data: struct<{endpoint}: {list_type(fields)}>, {_END_MARK}: boolean>"
     attempt = f"""from_json(
-        '{{"marked":' || {_marked(quoted)} || '}}', 'marked array<{value_type}>, irregular string',
+        '{{"marked":' || {marked} || '}}', 'marked array<{value_type}>, irregular string',
         map('columnNameOfCorruptRecord', 'irregular', 'allowSingleQuotes', 'false',
             'allowNonNumericNumbers', 'false'))"""
     leniently_typed = _typed(record_list("document", repr(endpoint)), fields)
-    as_variant = _let(
+    as_variant = let(
         "document",
-        parse_body(_put_in_quotes(_with_plain_letters(body), _IN_TEXT_FIELD + _JSON_NUMBER)),
+        parse_body(_fully_quoted(body)),
         f"if({is_valid_json('document')}, {leniently_typed}, NULL)",
     )
     is_regular = f"attempt.irregular IS NULL AND get(attempt.marked, 1).{_END_MARK}"
     as_parsed = f"attempt.marked[0].data.{endpoint}"
-    return _let("attempt", attempt, f"if({is_regular}, {as_parsed}, {as_variant})")
-
-
-def undeclared_fields(body: str, endpoint: str) -> str:
-    """For each record, the fields outside the schema as a JSON object, or null if it has none."""
-    declared = ", ".join(repr(field.wire_name) for field in RECORD_FIELDS[endpoint])
-    others = f"to_json(map_filter(item, (name, content) -> name NOT IN ({declared})))"
-    listed = record_list(parse_body(body), repr(endpoint))
-    if_any = _let("others", others, "if(others = '{}', NULL, others)")
-    return f"transform({listed}, item -> {if_any})"
+    return let("attempt", attempt, f"if({is_regular}, {as_parsed}, {as_variant})")
 
 
 def parse_body(body: str) -> str:
@@ -137,8 +132,16 @@ def _marked(body: str) -> str:
     return f"""'[' || {body} || ',{{"{_END_MARK}":true}}]'"""
 
 
-def _put_in_quotes(body: str, pattern: str) -> str:
-    return f"""regexp_replace({body}, r':{_NO_STRING_FOLLOWS}(?:{pattern})', ':"$1"')"""
+def _quickly_quoted(body: str) -> str:
+    """Quotes numbers in text fields. Other doubtful values get a stray pair, to fail the parse."""
+    doubtful = f":{_NO_STRING_FOLLOWS}(?:{_IN_TEXT_FIELD}(?:{_JSON_NUMBER})?|{_IN_HIDDEN_FIELD})"
+    return f"""regexp_replace({body}, r'{doubtful}', ':"$1"')"""
+
+
+def _fully_quoted(body: str) -> str:
+    """Numbers in text fields get quotes, in any layout."""
+    number_as_text = rf"({_TEXT_NAME}\s*+:){_JSON_NUMBER}"
+    return f"""regexp_replace({_with_plain_letters(body)}, r'{number_as_text}', '$1"$2"')"""
 
 
 def _with_plain_letters(body: str) -> str:
@@ -148,6 +151,6 @@ def _with_plain_letters(body: str) -> str:
     return f"array_join(transform({pieces}, (piece, place) -> {decoded}), '')"
 
 
-def _let(name: str, value: str, result: str) -> str:
+def let(name: str, value: str, result: str) -> str:
     """``result``, in which ``name`` stands for ``value``, worked out only once."""
     return f"transform(array({value}), {name} -> {result})[0]"

@@ -1,7 +1,7 @@
 """Fetching from the service: a table of requests in, a table of raw answers out.
 
 The service's quota, not the cluster, limits the speed of a fetch. Requests therefore run in a
-chosen number of *lanes*, and each lane pauses after every project.
+chosen number of *lanes*, which share one budget: the more lanes, the longer each of them rests.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from datetime import datetime, timezone
 from typing import Any
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +32,7 @@ Transport = Callable[[Mapping[str, Any]], Answer]
 
 PROJECT_ENDPOINTS = ("task", "tasks")
 
-# The rest after each project that keeps one lane within the service's rate limit.
+# The rest after each project that keeps a fetch within the service's rate limit.
 PAUSE_SECONDS = 2.8
 
 # The service answers with this status for former employees. Asking again doesn't help.
@@ -55,14 +56,20 @@ class Service:
         addresses: The address template of each endpoint; ``{key}`` stands for the request key.
         transport: Makes one request on an executor. It gets the request's columns, ``address``
             among them, and returns status, reason and body.
-        pause_seconds: How long a lane rests after each project.
-        lanes: How many requests may be under way at once. By default, one per core.
+        pause_seconds: The rest after each project, over all lanes together. With 0 the fetch is
+            not paced at all.
+        lanes: How many requests may be under way at once. By default one, or one per core if the
+            fetch is not paced. However many there are, a paced fetch asks no faster than one would.
+        account: The account that the requests are charged to, for the call log.
+        prepare: Adds to a table of requests any columns that the transport needs.
     """
 
     addresses: Mapping[str, str]
     transport: Transport
     pause_seconds: float = PAUSE_SECONDS
     lanes: int | None = None
+    account: str = "default"
+    prepare: Callable[[DataFrame], DataFrame] = lambda requests: requests
 
 
 def http_transport(headers: Mapping[str, str], timeout_seconds: float = 60.0) -> Transport:
@@ -123,14 +130,13 @@ def open_requests(needed: DataFrame, landed: DataFrame, began: datetime) -> Data
 
 
 def answer_ages(needed: DataFrame, landed: DataFrame, as_of: datetime) -> DataFrame:
-    """For each needed request, how old the answer is that a run at ``as_of`` would plan with.
+    """For each needed request, how old the current answer, which the plan uses, is at ``as_of``.
 
-    ``answered_at`` is null if no good answer had landed by then. ``last_tried_at`` is later than it
-    if the service has failed on the request since.
+    ``answered_at`` is null without a good answer, and the age negative if it is from a later day.
+    ``last_tried_at`` is later than ``answered_at`` if the service has failed on the request since.
     """
-    known = landed.where(F.col("fetched_at") <= time_literal(as_of))
     times = (
-        responses.inspect(known)
+        responses.inspect(landed)
         .groupBy(*REQUEST)
         .agg(
             F.max(F.when(responses.is_good(), F.col("fetched_at"))).alias("answered_at"),
@@ -149,11 +155,12 @@ def fetch(requests: DataFrame, service: Service, landing: str) -> DataFrame:
     lost, Spark repeats its requests, and only the answers of the repeat land. Times are in UTC.
     """
     spark = requests.sparkSession
+    lanes = _lanes(spark, service)
     answers = (
-        _with_addresses(requests, service.addresses)
-        .repartition(_lanes(spark, service), "request_key")
+        _with_addresses(service.prepare(requests), service.addresses)
+        .repartition(lanes, "request_key")
         .sortWithinPartitions("request_key", "endpoint")
-        .mapInArrow(_lane(service.transport, service.pause_seconds), _ANSWER_SCHEMA)
+        .mapInArrow(_lane(service.transport, service.pause_seconds, lanes), _ANSWER_SCHEMA)
     )
     response_id = F.xxhash64(*REQUEST, "fetched_at").alias("response_id")
     answers.select(response_id, "*").write.mode("append").partitionBy("endpoint").parquet(landing)
@@ -177,8 +184,13 @@ def read_landed(spark: SparkSession, landing: str) -> DataFrame:
     return spark.read.schema(LANDED_SCHEMA).parquet(landing)
 
 
+def since(landed: DataFrame, began: datetime) -> DataFrame:
+    """The answers of the fetch that ``began`` at that time."""
+    return landed.where(F.col("fetched_at") >= time_literal(began))
+
+
 def _lanes(spark: SparkSession, service: Service) -> int:
-    return service.lanes or spark.sparkContext.defaultParallelism
+    return service.lanes or (1 if service.pause_seconds else spark.sparkContext.defaultParallelism)
 
 
 def _with_addresses(requests: DataFrame, addresses: Mapping[str, str]) -> DataFrame:
@@ -189,7 +201,7 @@ def _with_addresses(requests: DataFrame, addresses: Mapping[str, str]) -> DataFr
     return requests.withColumn("address", F.replace(template, F.lit("{key}"), key))
 
 
-def _lane(transport: Transport, pause_seconds: float) -> Callable:
+def _lane(transport: Transport, pause_seconds: float, lanes: int) -> Callable:
     """The work of one lane, as a closure that executors can run without this package."""
     last_of_project = max(PROJECT_ENDPOINTS)
     schema = pa.schema(
@@ -221,15 +233,19 @@ def _lane(transport: Transport, pause_seconds: float) -> Callable:
         }
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        answers, size = [], 0
+        # Lanes set out one after the other, and each waits out the others' turns.
+        answers, size, wait = [], 0, TaskContext.get().partitionId() * pause_seconds
         for request in (request for batch in batches for request in batch.to_pylist()):
+            if pause_seconds:
+                time.sleep(wait)
             answers.append(ask(request))
+            wait = (lanes - 1) * answers[-1]["elapsed_ms"] / 1000
             size += len(answers[-1]["body"] or "") + len(request["address"])
             if size > _CHARACTERS_PER_BATCH:
                 yield pa.RecordBatch.from_pylist(answers, schema)
                 answers, size = [], 0
             if pause_seconds and request["endpoint"] == last_of_project:
-                time.sleep(pause_seconds)
+                time.sleep(lanes * pause_seconds)
         if answers:
             yield pa.RecordBatch.from_pylist(answers, schema)
 

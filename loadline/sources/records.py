@@ -2,10 +2,13 @@
 
 Each function takes decoded responses of the right endpoint, usually the current ones. Records are
 neither filtered nor merged, and a child keeps its own key even where it differs from its parent's.
+Where responses were decoded with their further fields, each row keeps its own as a map.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,12 +32,40 @@ ENTRY_SCHEMA = f"employee_key string, {SESSION_SCHEMA}, comments string"
 def flatten(decoded: DataFrame, endpoint: str, *carried: str) -> DataFrame:
     """One row per record: its ``request_key``, its ``position`` from 0, and its fields as sent.
 
-    ``carried`` names further columns of the response to keep.
+    ``carried`` names other columns of the response to keep.
     """
     response = ["request_key", *carried]
-    listed = decoded.selectExpr(*response, "posexplode(records) AS (position, record)")
-    fields = wire.columns("record", wire.RECORD_FIELDS[endpoint])
-    return listed.selectExpr(*response, "position", *fields)
+    listed = _elements(decoded, response, "records", "further")
+    fields = wire.columns("element", wire.RECORD_FIELDS[endpoint])
+    further = _if_present(listed, "further", "further.own AS other_fields", "further.children")
+    return listed.selectExpr(*response, "position", *fields, *further)
+
+
+def _elements(rows: DataFrame, kept: Sequence[str], items: str, further: str) -> DataFrame:
+    """Each ``element`` of a list at its ``position``, with its part of ``further``, if any."""
+    zipped = ", ".join([items, *_if_present(rows, further, further)])
+    listed = rows.selectExpr(*kept, f"posexplode(arrays_zip({zipped})) AS (position, pair)")
+    beside = _if_present(rows, further, f"pair.{further} AS further")
+    return listed.selectExpr(*kept, "position", f"pair.{items} AS element", *beside)
+
+
+def _if_present(rows: DataFrame, column: str, *expressions: str) -> Sequence[str]:
+    return expressions if column in rows.columns else ()
+
+
+def further_values(decoded: DataFrame) -> DataFrame:
+    """One row per further ``field`` of a record, or of its child at ``child_position``."""
+    return (
+        decoded.selectExpr("endpoint", "request_key", "posexplode(further) AS (position, found)")
+        .selectExpr("*", "posexplode(array(found.own) || ifnull(found.children, array()))")
+        .selectExpr(
+            "endpoint",
+            "request_key",
+            "position",
+            "nullif(pos, 0) - 1 AS child_position",
+            "explode(col) AS (field, value)",
+        )
+    )
 
 
 def employees(decoded: DataFrame) -> DataFrame:
@@ -52,17 +83,19 @@ def timesheets(decoded: DataFrame) -> DataFrame:
         "timesheet_key",
         "user_name",
         wall_clock("start_date").cast("date").alias("start_date"),
-        _entry_count().cast("long").alias("entry_count"),
+        F.coalesce(F.array_size("entries"), F.lit(0)).cast("long").alias("entry_count"),
     )
 
 
 def time_entries(decoded: DataFrame) -> DataFrame:
     """One row per work session. Sheets without entries add nothing."""
-    entries = flatten(decoded, "timesheet").selectExpr(
-        "request_key AS employee_key", "inline(entries)"
+    entries = _elements(flatten(decoded, "timesheet"), ["request_key"], "entries", "children")
+    further = _if_present(entries, "further", "further AS other_fields")
+    return (
+        entries.selectExpr("request_key AS employee_key", "element.*", *further)
+        .withColumnsRenamed({field.wire_name: field.column for field in wire.ENTRY})
+        .withColumn("work_date", wall_clock("work_date"))
     )
-    our_names = {field.wire_name: field.column for field in wire.ENTRY}
-    return entries.withColumnsRenamed(our_names).withColumn("work_date", wall_clock("work_date"))
 
 
 def report_lines(decoded: DataFrame) -> DataFrame:
@@ -71,43 +104,35 @@ def report_lines(decoded: DataFrame) -> DataFrame:
     ``report_pos`` is the pair of page and position, which sorts in the report's order.
     """
     place = F.struct(F.col("request_key").alias("page"), "position").alias("report_pos")
-    lines = flatten(decoded, "report").select(place, "project_number", "first_task_start")
-    return conform.typed_report(lines)
+    lines = flatten(decoded, "report").select(place, "*")
+    return conform.typed_report(lines.drop("request_key", "position", "children"))
 
 
 def project_report(decoded: DataFrame) -> DataFrame:
     """:func:`report_lines`, numbered from 0 without gaps across all pages."""
-    lines = materialize(
-        report_lines(decoded).select("report_pos.*", "project_number", "first_task_start")
-    )
+    lines = materialize(report_lines(decoded).selectExpr("report_pos.*", "* EXCEPT (report_pos)"))
     pages = lines.groupBy("page").count().withColumn("endpoint", F.lit("report"))
     starts = with_offsets(pages, ["endpoint"], ["page"], F.col("count")).select("page", "offset")
-    return lookup(lines, starts, ["page"], "inner").select(
-        (F.col("offset") + F.col("position")).alias("report_pos"),
-        "project_number",
-        "first_task_start",
+    return lookup(lines, starts, ["page"], "inner").selectExpr(
+        "offset + position AS report_pos", "* EXCEPT (page, position, offset)"
     )
 
 
 def project_tasks(decoded: DataFrame) -> DataFrame:
     """One row per task record, with the project it was requested under as ``source_project``."""
-    if "other_fields" in decoded.columns:
-        tasks = flatten(decoded, "tasks", "other_fields").selectExpr(
-            "* EXCEPT (other_fields)", "other_fields[position] AS other_fields"
-        )
-    else:
-        tasks = flatten(decoded, "tasks")
-    tagged = tasks.withColumnRenamed("request_key", "source_project")
-    return conform.typed_tasks(tagged.drop("assignees"))
+    tasks = flatten(decoded, "tasks").withColumnRenamed("request_key", "source_project")
+    return conform.typed_tasks(tasks.drop("assignees", "children"))
 
 
 def task_assignments(decoded: DataFrame, *carried: str) -> DataFrame:
     """One row per task and assignee, from the answers of the ``tasks`` endpoint."""
-    assignee = wire.columns("assignee", wire.ASSIGNEE)
-    return (
-        flatten(decoded, "tasks", *carried)
-        .selectExpr("request_key", "explode(assignees) AS assignee", *carried)
-        .selectExpr("request_key AS source_project", *assignee, *carried)
+    tasks = flatten(decoded, "tasks", *carried)
+    assignees = _elements(tasks, ["request_key", *carried], "assignees", "children")
+    return assignees.selectExpr(
+        "request_key AS source_project",
+        *wire.columns("element", wire.ASSIGNEE),
+        *carried,
+        *_if_present(assignees, "further", "further AS assignee_fields"),
     )
 
 
@@ -120,20 +145,26 @@ def task_completions(decoded: DataFrame) -> DataFrame:
     )
 
 
-def timesheet_rejects(decoded: DataFrame) -> DataFrame:
-    """The timesheet responses, and the single sheets, that yield no entries, each once.
+def with_empty_sheets(decoded: DataFrame) -> DataFrame:
+    """Adds ``empty_sheets``, which is all that :func:`timesheet_rejects` needs of the records."""
+    sheet = "struct(position, sheet.TimeSheetKey AS timesheet_key)"
+    if_empty = f"(sheet, position) -> if(array_size(sheet.TimeEntries) > 0, NULL, {sheet})"
+    return decoded.selectExpr("*", f"array_compact(transform(records, {if_empty})) AS empty_sheets")
+
+
+def timesheet_rejects(judged: DataFrame) -> DataFrame:
+    """The responses :func:`with_empty_sheets`, and the sheets, that yield no entries, each once.
 
     ``reject_reason`` is ``http_error``, ``malformed_json`` or ``no_timesheets`` for a response,
     and ``no_entries`` for a sheet, which also has a ``position`` and a ``timesheet_key``.
     """
     reason = (
         F.when(F.col("outcome").isin("http_error", "malformed_json"), F.col("outcome"))
-        .when(F.col("position").isNull(), "no_timesheets")
-        .when(_entry_count() == 0, "no_entries")
+        .when(F.coalesce("record_count", F.lit(0)) == 0, "no_timesheets")
+        .when(F.col("position").isNotNull(), "no_entries")
     )
     return (
-        decoded.selectExpr("*", "posexplode_outer(records) AS (position, sheet)")
-        .selectExpr("*", *wire.columns("sheet", wire.SHEET))
+        judged.select("*", F.inline_outer("empty_sheets"))
         .select(
             "response_id",
             "position",
@@ -145,7 +176,3 @@ def timesheet_rejects(decoded: DataFrame) -> DataFrame:
         .where(F.col("reject_reason").isNotNull())
         .distinct()
     )
-
-
-def _entry_count() -> Column:
-    return F.coalesce(F.array_size("entries"), F.lit(0))

@@ -17,6 +17,7 @@ from loadline.operators.joins import lookup
 from loadline.operators.ordering import first_per_group
 from loadline.session import set_where_unset
 from loadline.sources import bodies, wire
+from loadline.sources.further import further_fields
 
 HTTP_OK = 200
 REQUEST = ("endpoint", "request_key")
@@ -40,18 +41,22 @@ def is_good() -> Column:
     return F.col("record_count").isNotNull()
 
 
-def decode(responses: DataFrame, endpoint: str, fields: Sequence[wire.Field] = ()) -> DataFrame:
+def decode(
+    responses: DataFrame,
+    endpoint: str,
+    fields: Sequence[wire.Field] = (),
+    beyond: Sequence[wire.Field] = (),
+) -> DataFrame:
     """The responses of one endpoint, each read once with its schema. No body can fail the job.
 
-    ``body`` gives way to ``records``, ``record_count`` and ``outcome``. Task lists also get
-    ``other_fields``, with what each record holds beyond the schema; it costs nothing unless used.
-    ``fields`` takes the place of the endpoint's full schema.
+    ``body`` gives way to ``records``, ``record_count`` and ``outcome``. ``fields`` takes the place
+    of the endpoint's full schema. Given a schema as ``beyond``, a second reading adds ``further``,
+    with what each record and its children hold outside that; it costs nothing unless used.
     """
     records = bodies.records(_BODY_IF_OK, endpoint, fields or wire.RECORD_FIELDS[endpoint])
     parsed = _parse_once(responses.where(F.col("endpoint") == endpoint), records, "records")
-    if endpoint == "tasks":
-        others = bodies.undeclared_fields("body", endpoint)
-        parsed = parsed.selectExpr("*", f"{others} AS other_fields")
+    if beyond:
+        parsed = parsed.selectExpr("*", f"{further_fields('body', endpoint, beyond)} AS further")
     is_valid = bodies.is_valid_json(bodies.parse_body("body"))
     return _judge(parsed, "bigint(array_size(records))", is_valid)
 
@@ -65,12 +70,7 @@ def inspect(responses: DataFrame) -> DataFrame:
 
 
 def _parse_once(responses: DataFrame, parse: str, name: str) -> DataFrame:
-    spark = responses.sparkSession
-    set_where_unset(spark, {"spark.sql.variant.allowDuplicateKeys": "true"})
-    # JSON packs so well that a small file is much work. Large inputs are left as they are.
-    cores = spark.sparkContext.defaultParallelism
-    if not responses.isStreaming and responses.rdd.getNumPartitions() < cores:
-        responses = responses.repartition(cores)
+    set_where_unset(responses.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"})
     # A filter on a plain column would be pushed down with its own copy of the parse. A filter on
     # the output of a generator stays where it is.
     return responses.selectExpr("*", f"explode(array({parse})) AS {name}")
@@ -93,14 +93,38 @@ def good(decoded: DataFrame) -> DataFrame:
 
 def newest_good(decoded: DataFrame) -> DataFrame:
     """The current response of each request among decoded responses."""
-    newest_first = [F.desc("fetched_at"), F.desc("response_id")]
-    return first_per_group(decoded.where(is_good()), REQUEST, newest_first)
+    return first_per_group(decoded.where(is_good()), REQUEST, _newest_first())
 
 
-def current(responses: DataFrame, endpoint: str, fields: Sequence[wire.Field] = ()) -> DataFrame:
+def current(
+    responses: DataFrame,
+    endpoint: str,
+    fields: Sequence[wire.Field] = (),
+    beyond: Sequence[wire.Field] = (),
+) -> DataFrame:
     """The current responses of one endpoint, decoded."""
     answered = (F.col("status") == HTTP_OK) & F.col("request_key").isNotNull()
-    return newest_good(decode(responses.where(answered), endpoint, fields))
+    return newest_good(decode(responses.where(answered), endpoint, fields, beyond))
+
+
+def condense(decoded: DataFrame, is_wanted: Column) -> DataFrame:
+    """All that a run needs of decoded responses, from one pass over them.
+
+    Each response has one row without its records. The current response of each request that
+    ``is_wanted`` has a second row with them, which ``is_answer``.
+    """
+    is_answer, bulky = F.col("is_answer"), {"records", "further"} & set(decoded.columns)
+    roles = F.when(is_good() & is_wanted, F.lit([False, True])).otherwise(F.lit([False]))
+    rows = (
+        decoded.withColumn("is_answer", F.explode(roles))
+        .withColumns({name: F.when(is_answer, F.col(name)) for name in bulky})
+        .withColumn("rivals", F.when(~is_answer, F.col("response_id")))
+    )
+    return first_per_group(rows, [*REQUEST, "rivals"], _newest_first()).drop("rivals")
+
+
+def _newest_first() -> list[Column]:
+    return [F.desc("fetched_at"), F.desc("response_id")]
 
 
 def unusable(decoded: DataFrame) -> DataFrame:

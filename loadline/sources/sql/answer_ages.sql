@@ -2,6 +2,5 @@
 SELECT endpoint, request_key, max(fetched_at) FILTER (outcome = 'good') AS answered_at,
     max(fetched_at) AS last_tried_at, (DATE '2024-03-10' - answered_at::DATE)::INT AS age_days
 FROM needed_requests
-LEFT JOIN (SELECT * FROM judged_responses WHERE fetched_at <= TIMESTAMP '2024-03-10')
-    USING (endpoint, request_key)
+LEFT JOIN judged_responses USING (endpoint, request_key)
 GROUP BY endpoint, request_key

@@ -1,4 +1,4 @@
-"""The input tables: an export of the project-management service, its answers and its call log."""
+"""The input tables: the project service's export, answers and call log, and personnel records."""
 
 from __future__ import annotations
 
@@ -31,6 +31,12 @@ SCHEMAS = {
     "task_assignments": "task_key string, source_project string, user_name string",
     "plan_runs": """
         run_id bigint, as_of timestamp_ntz, given_start timestamp_ntz, given_end timestamp_ntz""",
+    "work_terms": """
+        terms_id bigint, employee_key string, valid_from date, day_hours array<double>,
+        leaving_date date""",
+    "absences": """
+        absence_id bigint, employee_key string, kind string, first_day date, last_day date,
+        hours_per_day double""",
 }
 
 

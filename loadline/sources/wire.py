@@ -11,19 +11,21 @@ TEXT, NUMBER, TEXT_LIST = "string", "double", "array<string>"
 class Field(NamedTuple):
     """A field of a record: its case-sensitive name in the JSON, our name for it, and its type.
 
-    The type of a list of records is the tuple of their fields.
+    The type of a list of records is the tuple of their fields. A field ``is_extra`` if it only
+    describes a record, and no step of the plan depends on it.
     """
 
     wire_name: str
     column: str
     type: str | tuple[Field, ...] = TEXT
+    is_extra: bool = False
 
 
 # The fields of the service's records, as it spells them.
 EMPLOYEE = (
     Field("employeeKey", "employee_key"),
     Field("userName", "user_name"),
-    Field("department", "department"),
+    Field("department", "department", is_extra=True),
 )
 SESSION = (
     Field("timeSheetKey", "timesheet_key"),
@@ -39,7 +41,7 @@ SESSION = (
     Field("taskKey", "task_key"),
     Field("actualHours", "actual_hours", NUMBER),
 )
-ENTRY = (*SESSION, Field("comments", "comments"))
+ENTRY = (*SESSION, Field("comments", "comments", is_extra=True))
 SHEET_HEADER = (
     Field("TimeSheetKey", "timesheet_key"),
     Field("UserName", "user_name"),
@@ -61,10 +63,10 @@ TASK = (
     Field("actStart", "act_start"),
     Field("planStart", "plan_start"),
     Field("planComplete", "plan_complete"),
-    Field("description", "description"),
-    Field("priority", "priority"),
-    Field("percComp", "perc_comp", NUMBER),
-    Field("labels", "labels", TEXT_LIST),
+    Field("description", "description", is_extra=True),
+    Field("priority", "priority", is_extra=True),
+    Field("percComp", "perc_comp", NUMBER, is_extra=True),
+    Field("labels", "labels", TEXT_LIST, is_extra=True),
     Field("taskUser", "assignees", ASSIGNEE),
 )
 COMPLETION = (
@@ -85,6 +87,15 @@ SHEET_WITHOUT_COMMENTS = (*SHEET_HEADER, Field("TimeEntries", "entries", SESSION
 SHEET_WITH_ENTRY_KEYS = (*SHEET_HEADER, Field("TimeEntries", "entries", SESSION[:1]))
 
 
+def without_extras(fields: Sequence[Field]) -> tuple[Field, ...]:
+    """The schema without its extra fields, at any depth."""
+    return tuple(
+        field._replace(type=without_extras(field.type)) if isinstance(field.type, tuple) else field
+        for field in fields
+        if not field.is_extra
+    )
+
+
 def list_type(fields: Sequence[Field]) -> str:
     """The Spark type of a list of records, under their wire names."""
     types = (list_type(f.type) if isinstance(f.type, tuple) else f.type for f in fields)

@@ -34,12 +34,12 @@ def assigned_tasks(tasks: DataFrame, completions: DataFrame, assignments: DataFr
     return lookup(ended, distinct_assignments(assignments), TASK, "inner")
 
 
-def open_bookings(plan: DataFrame) -> DataFrame:
+def open_bookings(plan: DataFrame, *also_by: str) -> DataFrame:
     """One booking per person and unfinished task of the plan that has a sound span of days."""
     workdays = workdays_between(F.col("first_day"), F.col("last_day"))
     return (
         plan.where(F.col("task_key").isNotNull() & F.col("user_name").isNotNull())
-        .groupBy(*BOOKING)
+        .groupBy(*also_by, *BOOKING)
         .agg(
             F.min("plan_start").cast("date").alias("first_day"),
             F.max("plan_complete").cast("date").alias("last_day"),

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadline import stages
-from loadline.effort.jobs import user_task_estimates
+from loadline.effort.jobs import estimates_as_of_runs, named_time_entries, user_task_estimates
 from loadline.plans.capacity import with_estimates
-from loadline.settings import DEFAULT_SETTINGS, PlanSettings
+from loadline.plans.runs import requested_runs
+from loadline.settings import AT_EXPORT_TIME, PlanSettings
 from loadline.sources.tables import Tables
-from loadline.staffing import bookings, candidates, colleagues, leveling
+from loadline.staffing import availability, bookings, candidates, colleagues, hindsight, leveling
 
 
 def open_bookings(
-    spark: SparkSession, data_dir: str, settings: PlanSettings = DEFAULT_SETTINGS
+    spark: SparkSession, data_dir: str, settings: PlanSettings = AT_EXPORT_TIME
 ) -> DataFrame:
     """Turn the plan into one booking per person and unfinished task, with its expected hours."""
     rows = _assigned_tasks(Tables(spark, data_dir), settings)
@@ -22,15 +25,43 @@ def open_bookings(
 
 
 def person_period_load(
-    spark: SparkSession, data_dir: str, settings: PlanSettings = DEFAULT_SETTINGS
+    spark: SparkSession, data_dir: str, settings: PlanSettings = AT_EXPORT_TIME
 ) -> DataFrame:
     """Set everybody's booked hours in the period against the hours that it offers."""
     employees = Tables(spark, data_dir)["employees"]
     return bookings.person_load(employees, open_bookings(spark, data_dir, settings), settings)
 
 
+def person_capacity(
+    spark: SparkSession, data_dir: str, settings: PlanSettings = AT_EXPORT_TIME, years: int = 3
+) -> DataFrame:
+    """Give the hours that each person offers per half-month, in the run's year and those before."""
+    tables, year = Tables(spark, data_dir), settings.as_of.year
+    records = tables["employees"], tables["work_terms"], tables["absences"]
+    days = date(year - years + 1, 1, 1), date(year, 12, 31)
+    return availability.person_capacity(*records, *days, settings.hours_per_day)
+
+
+def plan_vs_actual(
+    spark: SparkSession, data_dir: str, settings: PlanSettings = AT_EXPORT_TIME
+) -> DataFrame:
+    """Replay each planning run, and set its hours per person against those they then logged."""
+    tables = Tables(spark, data_dir)
+    runs = requested_runs(tables["plan_runs"], settings)
+    widest = min(runs.values(), key=lambda run: run.cutoff, default=settings)
+    booked = hindsight.bookings_of_runs(
+        stages.projects(tables, widest),
+        stages.planned_tasks(tables, widest),
+        stages.completions(tables),
+        tables["task_assignments"],
+        estimates_as_of_runs(spark, data_dir),
+        runs,
+    )
+    return hindsight.plan_vs_actual(booked, named_time_entries(spark, data_dir), runs)
+
+
 def department_outlook(
-    spark: SparkSession, data_dir: str, settings: PlanSettings = DEFAULT_SETTINGS
+    spark: SparkSession, data_dir: str, settings: PlanSettings = AT_EXPORT_TIME
 ) -> DataFrame:
     """Compare each department's booked and available hours over the coming periods."""
     employees = Tables(spark, data_dir)["employees"]
@@ -39,7 +70,7 @@ def department_outlook(
 
 
 def project_outlook(
-    spark: SparkSession, data_dir: str, settings: PlanSettings = DEFAULT_SETTINGS
+    spark: SparkSession, data_dir: str, settings: PlanSettings = AT_EXPORT_TIME
 ) -> DataFrame:
     """Set each recent project's logged hours beside those booked for the coming periods."""
     tables = Tables(spark, data_dir)
@@ -48,14 +79,14 @@ def project_outlook(
 
 
 def overbooked_stretches(
-    spark: SparkSession, data_dir: str, settings: PlanSettings = DEFAULT_SETTINGS
+    spark: SparkSession, data_dir: str, settings: PlanSettings = AT_EXPORT_TIME
 ) -> DataFrame:
     """Find the runs of coming workdays on which somebody has more than a day's work."""
     return bookings.overbooked_stretches(open_bookings(spark, data_dir, settings), settings)
 
 
 def booking_overlaps(
-    spark: SparkSession, data_dir: str, settings: PlanSettings = DEFAULT_SETTINGS
+    spark: SparkSession, data_dir: str, settings: PlanSettings = AT_EXPORT_TIME
 ) -> DataFrame:
     """List the pairs of tasks that need the same person on the same days of the period."""
     rows = _assigned_tasks(Tables(spark, data_dir), settings)
@@ -64,7 +95,7 @@ def booking_overlaps(
 
 
 def level_workload(
-    spark: SparkSession, data_dir: str, settings: PlanSettings = DEFAULT_SETTINGS
+    spark: SparkSession, data_dir: str, settings: PlanSettings = AT_EXPORT_TIME
 ) -> DataFrame:
     """Reassign and shift booked hours until nobody has more than a period's hours in any period."""
     tables = Tables(spark, data_dir)
@@ -74,7 +105,7 @@ def level_workload(
 
 
 def staffing_candidates(
-    spark: SparkSession, data_dir: str, settings: PlanSettings = DEFAULT_SETTINGS
+    spark: SparkSession, data_dir: str, settings: PlanSettings = AT_EXPORT_TIME
 ) -> DataFrame:
     """Name the three most experienced project members for each unstaffed task of the period."""
     tables = Tables(spark, data_dir)
@@ -84,7 +115,7 @@ def staffing_candidates(
 
 
 def assign_open_tasks(
-    spark: SparkSession, data_dir: str, settings: PlanSettings = DEFAULT_SETTINGS
+    spark: SparkSession, data_dir: str, settings: PlanSettings = AT_EXPORT_TIME
 ) -> DataFrame:
     """Propose one candidate for each unstaffed task, giving nobody more than one new task."""
     return candidates.assign(staffing_candidates(spark, data_dir, settings))

@@ -8,7 +8,8 @@ the plan more than the one before:
    those with the most first. The work stays on schedule.
 3. What is still left moves to the person's own next spare hours, oldest first.
 
-Hours that find no room within the horizon are reported as deferred. Work is placed in quarter
+Hours that find no room within the horizon are reported as deferred, and those that are planned
+before or after it are reported as such, so every booked hour has a row. Work is placed in quarter
 hours, as it is logged, and a quarter that is begun counts in full.
 """
 
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from loadline.folders import materialize, materialize_and_measure
 from loadline.functions.aggregates import total
+from loadline.functions.periods import half_month_start, workdays_between
 from loadline.operators.allocation import allocate
 from loadline.operators.joins import lookup, union_all
 from loadline.operators.ordering import with_offsets
@@ -42,12 +44,14 @@ def active_people(timesheets: DataFrame, as_of: datetime, within_days: int = 90)
 def level(
     employees: DataFrame, active: DataFrame, bookings: DataFrame, settings: PlanSettings
 ) -> DataFrame:
-    """Where the hours of every booking within the horizon end up. Only the ``active`` take over.
+    """Where the hours of every booking end up. Only the ``active`` take over.
 
     A row says that ``hours`` of a task, ``booked_to`` one person for ``planned_period``, are worked
     by ``user_name`` in ``period_start``. Its ``action`` is ``kept``, ``reassigned``, ``shifted`` or
     ``deferred``, the last without a period. Bookings without an estimate are ``unestimated``: they
-    stay where they are, without hours.
+    stay where they are, without hours. The part of a booking before the horizon has ``elapsed``,
+    and the part after it is ``beyond_horizon``; each is one row without a period, whose
+    ``planned_period`` is the one in which that part begins.
     """
     bookings = materialize(bookings)
     work = _work_per_period(bookings, settings)
@@ -67,6 +71,7 @@ def level(
     placements = [
         _placed(kept, own, planned, F.nvl2("units", F.lit("kept"), F.lit("unestimated"))),
         _placed(reassigned, F.col("supply.user_name"), planned, F.lit("reassigned")),
+        _placed(_outside_horizon(bookings, settings), own, F.lit(None), F.col("action")),
     ]
     if left["waiting"]:
         postponed = _postpone(handed.where(is_waiting), reassigned, spare, largest)
@@ -79,18 +84,40 @@ def level(
 def _work_per_period(bookings: DataFrame, settings: PlanSettings) -> DataFrame:
     """The ``units`` of each booking in each period. ``demand`` names them, and sorts by urgency."""
     dated = bookings.withColumns({"due": F.col("last_day"), "begins": F.col("first_day")})
-    units = F.ceil(F.round(F.col("expected_hours") * UNITS_PER_HOUR, 6))
     return (
         cut_to(dated, settings.horizon)
         .where(F.col("workdays") > 0)
         .select(
             *_PERSON_PERIOD,
             F.struct("period_start", "due", "begins", *BOOKING).alias("demand"),
-            F.when(units < 0, 0).otherwise(units).alias("units"),
+            _units(F.col("expected_hours")).alias("units"),
         )
     )
 
 
+def _outside_horizon(bookings: DataFrame, settings: PlanSettings) -> DataFrame:
+    """The ``units`` of each booking before the horizon, and after it."""
+    horizon, day = settings.whole_horizon, timedelta(days=1)
+    before, after = F.lit(horizon.first_day - day), F.lit(horizon.last_day + day)
+    parts = {
+        "elapsed": (F.col("first_day"), F.least("last_day", before)),
+        "beyond_horizon": (F.greatest("first_day", after), F.col("last_day")),
+    }
+    return union_all(
+        bookings.where(workdays_between(first, last) > 0).select(
+            F.struct(half_month_start(first).alias("period_start"), *BOOKING).alias("demand"),
+            _units(F.col("estimate") * workdays_between(first, last)).alias("units"),
+            F.lit(action).alias("action"),
+        )
+        for action, (first, last) in parts.items()
+    )
+
+
+def _units(hours: Column) -> Column:
+    units = F.ceil(F.round(hours * UNITS_PER_HOUR, 6))
+    return F.when(units < 0, 0).otherwise(units)
+
+
 def _spare_units(loads: DataFrame, work: DataFrame) -> DataFrame:
     """Each person's ``capacity`` per period, and what is ``spare``: negative if overbooked."""
     booked = work.groupBy(*_PERSON_PERIOD).agg(F.sum("units").alias("booked"))

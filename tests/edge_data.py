@@ -35,6 +35,9 @@ def write_edge_tables(folder: Path, seed: int = 0) -> str:
 
     times = [at(text) for text in TIMES]
     days = [date(2023, 12, 20) + timedelta(n) for n in range(150)]
+    dates = [*(time.date() for time in times), None]
+    weeks = [None, [], [4.0, None, float("nan"), -1.0], [6.0] * 5, [1.0] * 7]
+    away = [*HOURS, float("nan")]
     return write_tables(
         folder,
         api_responses=_responses(dice),
@@ -53,6 +56,8 @@ def write_edge_tables(folder: Path, seed: int = 0) -> str:
         task_completions=rows(90, TASK_KEYS, PROJECTS, OPEN_OR_DONE),
         task_assignments=rows(130, TASK_KEYS, PROJECTS, PEOPLE),
         plan_runs=[(-n, *run) for n, run in enumerate(rows(6, times, *[times + [None] * 9] * 2))],
+        work_terms=[(-n, *row) for n, row in enumerate(rows(30, SHEETS[2:], dates, weeks, dates))],
+        absences=[(n, *row) for n, row in enumerate(rows(40, SHEETS, [None], dates, dates, away))],
     )
 
 

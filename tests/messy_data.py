@@ -20,6 +20,8 @@ NEVER_NULL = {
     "task_completions": {"source_project"},
     "task_assignments": {"source_project"},
     "plan_runs": {"run_id", "as_of"},
+    "work_terms": {"terms_id"},
+    "absences": {"absence_id"},
 }
 # A third of the rows get the most common value of these columns.
 HOT_COLUMNS = {
@@ -28,10 +30,12 @@ HOT_COLUMNS = {
     "time_entries": ["timesheet_key", "task_name", "project_number", "entry_id"],
     "project_tasks": ["task_name"],
     "task_assignments": ["user_name"],
+    "work_terms": ["employee_key"],
+    "absences": ["employee_key"],
 }
 # Rows that agree in one of these columns are copies.
-IDENTIFIED_BY = {"api_responses": "response_id", "api_calls": "call_id"}
-WITHOUT_REPEATS = {"project_report", "plan_runs"}
+IDENTIFIED_BY = {"api_responses": "response_id", "api_calls": "call_id", "absences": "absence_id"}
+WITHOUT_REPEATS = {"project_report", "plan_runs", "work_terms"}
 
 
 def write_messy_copy(source: str, folder: Path, seed: int = 5) -> str:

@@ -22,6 +22,8 @@ from loadline.sources.tables import SCHEMAS
 
 def shared_data(scale: str) -> str:
     """The folder of the shared test tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError(f"set TEST_DATA_DIR to the folder that holds {scale}")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

@@ -6,12 +6,13 @@ import io
 import json
 import urllib.error
 import urllib.request
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 
-from loadline import PlanSettings
-from loadline.plans import pipeline
+from loadline import Period, PlanSettings
+from loadline.plans import live
+from loadline.sinks.destination import Destination
 from loadline.sources import fetch
 from tests.support import assert_same_rows, at, frame, response, rows_of
 
@@ -48,6 +49,13 @@ def test_a_lane_rests_after_each_project(spark, tmp_path):
     assert times[2] - times[1] >= timedelta(seconds=0.4)
 
 
+def test_more_lanes_ask_no_faster(spark, tmp_path):
+    requests = frame(spark, REQUESTS, [("tasks", str(project)) for project in range(16)])
+    service = fetch.Service(ADDRESSES, lambda request: (200, "OK", ""), pause_seconds=0.1, lanes=4)
+    times = [row.fetched_at for row in fetch.fetch(requests, service, str(tmp_path)).collect()]
+    assert max(times) - min(times) >= timedelta(seconds=0.1 * (16 - 4))
+
+
 def test_an_endpoint_without_an_address_is_an_error(spark, tmp_path):
     service = fetch.Service(ADDRESSES, lambda request: (200, "OK", ""), 0)
     with pytest.raises(Exception, match="no address template for endpoint invoices"):
@@ -119,7 +127,9 @@ def test_a_resumed_refresh_repeats_only_what_failed(spark, tmp_path):
             return 502 if name == failing else 200, "", body
 
         service = fetch.Service(ADDRESSES, transport, 0)
-        return pipeline.refresh(spark, service, str(tmp_path), PlanSettings(), at("2024-03-09"))
+        pages = frame(spark, REQUESTS, [("employee", "1"), ("report", "1")])
+        settings = PlanSettings(at("2024-03-10"))
+        return live.refresh(service, pages, str(tmp_path), settings, at("2024-03-09"))
 
     refresh(failing="task")
     keyed = refresh(failing=None).where("endpoint NOT IN ('employee', 'report')")
@@ -127,3 +137,40 @@ def test_a_resumed_refresh_repeats_only_what_failed(spark, tmp_path):
         keyed.select("endpoint", "request_key", "status"),
         [("timesheet", "ana", 200), ("tasks", "7", 200), ("task", "7", 502), ("task", "7", 200)],
     )
+
+
+def test_a_refresh_insists_on_the_pages_of_both_lists(spark, tmp_path):
+    service = fetch.Service(ADDRESSES, lambda request: (200, "OK", ""), 0)
+    pages = frame(spark, REQUESTS, [("employee", "1")])
+    with pytest.raises(ValueError, match="every page"):
+        live.refresh_and_publish(service, pages, Destination(spark, str(tmp_path)))
+
+
+def test_live_runs_fetch_every_page_log_their_calls_and_plan_for_today(spark, tmp_path):
+    today = date.today()
+
+    def transport(request):
+        name, key = request["endpoint"], request["request_key"]
+        task = {"projectNumber": key, "role": "of task", "taskUser": [{"role": "of assignee"}]}
+        listed = {
+            "employee": [{"employeeKey": f"listed on {key}"}],
+            "report": [{"project_Number": f"p{key}", "first_Task_Start_Date": str(today)}],
+            "tasks": [task],
+        }
+        return 502 if key == "p3" else 200, "", json.dumps({"data": {name: listed.get(name, [])}})
+
+    service = fetch.Service(ADDRESSES, transport, 0)
+    pages = frame(spark, REQUESTS, [*zip(["employee"] * 2, "12"), *zip(["report"] * 3, "123")])
+    live.refresh_and_publish(service, pages, Destination(spark, str(tmp_path)))
+    run = live.refresh_and_publish(service, pages, Destination(spark, str(tmp_path)))
+
+    requests = run.requests().collect()
+    assert len(requests) == 13 and run.call_log.count() == 26
+    advice = [(row.calls, row.remaining, row.overloaded) for row in requests if row.calls]
+    assert sorted(advice) == [(4, 1, False), (5, 0, True), (6, 0, True)]
+    shares = [(r.request_key, r.outcome, r.plan_rows) for r in requests if r.endpoint == "tasks"]
+    assert sorted(shares) == [("p1", "good", 1), ("p2", "good", 1), ("p3", "http_error", 0)]
+    roles = run.published.plan.select("other_fields.role", "assignee_fields.role").distinct()
+    assert_same_rows(roles, [("of task", "of assignee"), (None, None)])
+    variables = dict(rows_of(run.published.variables.drop("run_id")))
+    assert variables["Start"] == str(Period.after(today).start)

@@ -132,7 +132,7 @@ def test_the_plan_and_its_lists(spark, firm):
 def test_a_longer_lookback_takes_in_the_project_on_the_cutoff(spark, firm):
     recent = [("1005", 0), ("2010", 1), ("3000", 2), ("6000", 6)]
     assert_same_rows(jobs.recent_projects(spark, firm), recent)
-    longer = PlanSettings(lookback_days=366)
+    longer = PlanSettings(at("2024-03-10"), lookback_days=366)
     assert_same_rows(jobs.recent_projects(spark, firm, longer), [*recent, ("4000", 4)])
 
 
@@ -171,7 +171,8 @@ def test_variables_are_cut_to_the_second(spark, firm):
 def test_the_whole_run_recovers_from_a_stop_and_reports_what_it_skipped(
     spark, landed, tmp_path, monkeypatch
 ):
-    destination, settings = Destination(spark, str(tmp_path), "csv"), PlanSettings(period_hours=80)
+    destination = Destination(spark, str(tmp_path), "csv")
+    settings = PlanSettings(at("2024-03-10"), period_hours=80)
     replace = Destination.replace
 
     def stop_midway(self, name, rows, period=None):
@@ -187,7 +188,7 @@ def test_the_whole_run_recovers_from_a_stop_and_reports_what_it_skipped(
     run = pipeline.run(landed, destination, settings)
     assert_same_rows(essentials(run.plan), PLAN)
     assert_same_rows(destination.read(publishing.PLAN, settings.period, run.plan.schema), run.plan)
-    assert run.plan.where("""other_fields = '{"rush":true}'""").count() == 5
+    assert run.plan.where("""to_json(other_fields) = '{"rush":"true"}'""").count() == 5
     assert rows_of(run.watch_list) == [("1005",)]
     assert ("Period Hours", "80") in rows_of(run.variables.drop("run_id"))
     assert rows_of(run.unusable_responses.select("request_key")) == [("broken",)]

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from loadline.effort import estimates
 from loadline.effort import jobs as effort
-from loadline.plans import capacity
+from loadline.plans import capacity, pipeline
 from loadline.plans import jobs as plans
 from loadline.sources import records, responses
 from loadline.sources.tables import Tables
 from loadline.staffing import jobs as staffing
-from tests.support import physical_plan, rows_of, write_tables
+from tests.support import assert_same_rows, frame, physical_plan, response, rows_of, write_tables
 
 ROWS = 60_000
 
@@ -71,6 +71,37 @@ class TestHotKeysAreSplit:
         assert_balanced(capacity.with_estimates(plan, estimates.user_task_estimates(per_client)))
 
 
+@pytest.mark.parametrize("sizes", [(60_000, 40_000), (5_000, 5_000, 5_000), (40_000, 0, 60_000)])
+def test_null_keys_on_all_sides_are_spread_with_default_skew_settings(spark, set_conf, sizes):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "40"})
+    keyed = "'p' AS source_project", "string(if(id % 50 = 0, NULL, id)) AS task_key"
+    tables = [spark.range(n).selectExpr(*keyed, f"id % 3 AS v{i}") for i, n in enumerate(sizes)]
+    result = capacity.with_details(*tables)
+    per_task = [rows for _, rows in rows_of(result.groupBy(F.spark_partition_id()).count())]
+    assert max(per_task) < sum(per_task) / 10
+
+    plain, *details = (table.fillna("none") for table in tables)
+    for detail in details:
+        plain = plain.join(detail, list(capacity.TASK), "left")
+    values = [f"v{i}" for i in range(len(sizes))]
+    assert_same_rows(result.groupBy(*values).count(), plain.groupBy(*values).count())
+
+
+def test_only_current_and_needed_records_are_stored(spark):
+    rows = [
+        response(1, "task", "recent", [{"taskKey": "superseded"}], "2024-03-01"),
+        *[response(2, "task", "recent", [{"taskKey": "current"}], "2024-03-02")] * 2,
+        response(3, "task", "old", [{"taskKey": "unneeded"}]),
+        response(4, "task", "old", "<html>"),
+    ]
+    needed = frame(spark, "project_number string", [("recent",)])
+    settled = pipeline.settle(frame(spark, "api_responses", rows), "task", needed)
+    stored = spark.read.parquet(*settled.answers.inputFiles())
+    assert rows_of(stored.selectExpr("explode(records.taskKey)")) == [("current",)]
+    outcomes = [(1, "good"), (2, "good"), (3, "good"), (4, "malformed_json")]
+    assert_same_rows(settled.judged.select("response_id", "outcome"), outcomes)
+
+
 def test_copies_in_all_three_task_tables_are_never_multiplied_out(spark, tmp_path):
     copies = 20_000
     data = write_tables(

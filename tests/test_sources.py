@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import json
 
-from loadline.sources import census, records, responses
-from tests.support import assert_same_rows, at, frame, response, rows_of
+from loadline.sources import census, jobs, records, responses, wire
+from tests.support import assert_same_rows, at, frame, response, rows_of, write_tables
 
 
 def landed(spark, *rows):
@@ -31,6 +31,10 @@ def test_every_kind_of_body_gets_its_outcome(spark):
             [good.replace('"', "'"), good.replace('"a"', "NaN"), good.replace('"a"', "012")],
             ("malformed_json", None),
         ),
+        **dict.fromkeys(
+            [good + ',{"end_of_the_body":true}', good + ',{"end_of_the_body":true}]'],
+            ("malformed_json", None),
+        ),
         **dict.fromkeys(
             ["null", "5", "{}", f"[{good}]", '{"data":[]}', good.replace("task", "Task", 1)],
             ("wrong_shape", None),
@@ -76,6 +80,61 @@ def test_numbers_in_text_fields_keep_their_spelling(spark):
     assert_same_rows(keys, enumerate([*spellings, 'says "employeeKey": 1.50']))
 
 
+def test_any_amount_of_white_space_changes_nothing(spark):
+    gaps = ["", " ", "  ", " " * 17, " \n" * 50]
+    bodies = [
+        f'{{"data":{{"report":[{{"{name}"{gap}:{gap}{value}}}]}}}}'
+        for gap in gaps
+        for name in ("project_Number", r"project\u005fNumber")
+        for value in ("20060009.0", "true")
+    ]
+    table = landed(spark, *(response(n, "report", str(n), body) for n, body in enumerate(bodies)))
+    lines = records.report_lines(responses.current(table, "report"))
+    assert_same_rows(lines.select("project_number"), [("20060009",), (None,)] * 10)
+
+
+def test_further_fields_are_kept_as_written_on_every_kind_of_object(spark, tmp_path):
+    sheets = r"""{"data": {"timesheet": [7, "{\"a\": 1}", {"note": "", "gone": null,
+        "TimeEntries": [null, {"taskName": "known", "rate" : 1.50,
+        "comments": "a|b|", "big": 2.0E+7}]}]}}"""
+    tasks = r"""{"d\u0061ta": {"tasks": [{"taskKey": "t", "role": 1, "role": "lead",
+        "userName": true,
+        "tags": [ {"z": 10.0, "a": null}, "\u00e9 \/ \"5\" \ud83c\udfac \\uD83C\\uDFAC\n" ],
+        "taskUser": [{"taskKey": "t", "role": "[1]"}]}, {"taskUser": {"role": 2}}]}}"""
+    rows = [
+        response(1, "timesheet", "ana", sheets),
+        response(2, "tasks", "p", tasks),
+        response(3, "report", "1", [{"old": 1}], "2024-02-01"),
+        *[response(4, "report", "1", [{"owner": "ben"}] * 2)] * 2,
+    ]
+    data = write_tables(tmp_path / "data", api_responses=rows)
+    assert_same_rows(
+        jobs.carry_further_fields(spark, data, str(tmp_path)).drop("endpoint"),
+        [
+            ("ana", 2, None, "note", ""),
+            ("ana", 2, 1, "rate", "1.50"),
+            ("ana", 2, 1, "comments", "a|b|"),
+            ("ana", 2, 1, "big", "2.0E+7"),
+            ("p", 0, None, "role", "lead"),
+            ("p", 0, None, "userName", "true"),
+            ("p", 0, None, "tags", r'[{"z":10.0,"a":null},"é / \"5\" 🎬 \\uD83C\\uDFAC\n"]'),
+            ("p", 0, 0, "role", "[1]"),
+            ("1", 0, None, "owner", "ben"),
+            ("1", 1, None, "owner", "ben"),
+        ],
+    )
+
+    def loaded(table, *columns):
+        return spark.read.parquet(f"{tmp_path}/{table}").select(*columns)
+
+    entries = loaded("time_entries", "task_name", "other_fields.rate")
+    assert_same_rows(entries, [(None, None), ("known", "1.50")])
+    lines = loaded("project_report", "report_pos", "other_fields.owner")
+    assert_same_rows(lines, [(0, "ben"), (1, "ben")])
+    roles = loaded("task_set", "other_fields.role", "assignee_fields.role")
+    assert_same_rows(roles, [("lead", "[1]"), (None, None)])
+
+
 def test_escapes_in_field_names_do_not_matter(spark):
     task = r'{"p\u0065rcComp":5,"task\u004Bey":1.50,"taskNam\u0065": true, "priority": "\\u0041"}'
     loaded = records.project_tasks(current(spark, "tasks", f'{{"data": {{"tasks": [{task}]}}}}'))
@@ -112,10 +171,11 @@ def test_a_null_in_an_otherwise_regular_list_is_a_blank_record(spark):
 
 def test_fields_outside_the_schema_are_kept(spark):
     tasks = [{"priority": "high", "percComp": 40, "labels": ["a", 1], "rush": {"by": 2}}, {}]
-    loaded = records.project_tasks(current(spark, "tasks", tasks))
+    table = landed(spark, response(1, "tasks", "key", tasks))
+    loaded = records.project_tasks(responses.current(table, "tasks", beyond=wire.TASK))
     assert_same_rows(
         loaded.select(*records.FURTHER_TASK_COLUMNS),
-        [("high", 40.0, ["a", "1"], '{"rush":{"by":2}}'), (None, None, None, None)],
+        [("high", 40.0, ["a", "1"], [("rush", '{"by":2}')]), (None, None, None, None)],
     )
 
 
@@ -144,7 +204,7 @@ def test_rejects_name_their_reason_and_spare_the_sound_sheets(spark):
         *[response(5, "timesheet", "ana", sheets)] * 2,
     )
     assert_same_rows(
-        records.timesheet_rejects(responses.decode(table, "timesheet")),
+        records.timesheet_rejects(records.with_empty_sheets(responses.decode(table, "timesheet"))),
         [
             (1, None, "former", None, 400, "http_error"),
             (2, None, "ana", None, 200, "malformed_json"),

@@ -15,12 +15,13 @@ from loadline.plans import jobs as plans
 from loadline.staffing import jobs
 from loadline.staffing.leveling import level
 from tests import brute_force
-from tests.support import assert_same_rows, frame, rows_of, run_sql
+from tests.support import assert_same_rows, at, frame, rows_of, run_sql
 
 BOOKINGS = """
     project_number string, task_key string, user_name string, first_day date, last_day date,
     estimate double"""
 MARCH, APRIL = date(2024, 3, 15), date(2024, 4, 1)
+OUTSIDE_HORIZON = "action IN ('elapsed', 'beyond_horizon')"
 
 
 @pytest.fixture(params=["medium_data", "edge_data"])
@@ -40,8 +41,10 @@ def test_levelling_keeps_then_reassigns_then_shifts_then_defers(spark):
         ("p", "own", "ben", MARCH, date(2024, 3, 29), 6.0),
         ("p", "unknown", "ben", MARCH, MARCH, None),
         ("p", "weekend", "ben", date(2024, 3, 16), date(2024, 3, 17), 5.0),
+        ("p", "overdue", "ben", date(2024, 3, 13), date(2024, 3, 14), 3.0),
+        ("p", "distant", "ben", date(2024, 4, 13), date(2024, 4, 19), 2.0),
     ]
-    settings = PlanSettings(horizon_periods=2)
+    settings = PlanSettings(at("2024-03-10"), horizon_periods=2)
     listed = frame(spark, "employees", [*staff, (None, "has left", "Design")])
     active = frame(spark, "employees", staff).select("user_name")
     levelled = level(listed, active, frame(spark, BOOKINGS, bookings), settings)
@@ -55,12 +58,14 @@ def test_levelling_keeps_then_reassigns_then_shifts_then_defers(spark):
             ("later", "ana", None, 22.0, "deferred"),
             ("own", "ben", MARCH, 66.0, "kept"),
             ("unknown", "ben", MARCH, None, "unestimated"),
+            ("overdue", "ben", None, 6.0, "elapsed"),
+            ("distant", "ben", None, 10.0, "beyond_horizon"),
         ],
     )
 
 
 def test_levelling_overbooks_nobody_and_loses_no_hour(spark, as_on_a_cluster):
-    dice, settings = random.Random(3), PlanSettings()
+    dice, settings = random.Random(3), PlanSettings(at("2024-03-10"))
     departments = {f"p{n}": dice.choice(["Design", "Design", "Video", None]) for n in range(12)}
     # The first booking is more than the whole firm could do in the last period.
     bookings = [("p", "huge", "p1", date(2024, 6, 14), date(2024, 6, 14), 1000.0)]
@@ -71,7 +76,8 @@ def test_levelling_overbooks_nobody_and_loses_no_hour(spark, as_on_a_cluster):
         bookings.append(("p", f"t{n}", person, first, last, dice.uniform(-0.5, 6)))
     staff = frame(spark, "employees", [(None, *person) for person in departments.items()])
     everybody = staff.select("user_name")
-    levelled = level(staff, everybody, frame(spark, BOOKINGS, bookings), settings).collect()
+    placements = level(staff, everybody, frame(spark, BOOKINGS, bookings), settings)
+    levelled = placements.where(f"NOT {OUTSIDE_HORIZON}").collect()
     assert {row.action for row in levelled} == {"kept", "reassigned", "shifted", "deferred"}
 
     needed, placed, load = Counter(), Counter(), Counter()
@@ -107,7 +113,8 @@ def test_the_levelled_plan_holds_every_booking_and_fits_every_period(spark, data
     columns = "project_number, task_key, user_name, period_start, estimate"
     for *booking, estimate in stated("booked_days", data_dir, columns):
         booked[tuple(booking)] += max(estimate or 0, 0)
-    for *booking, person, period, hours, _ in rows_of(jobs.level_workload(spark, data_dir)):
+    levelled = jobs.level_workload(spark, data_dir)
+    for *booking, person, period, hours, _ in rows_of(levelled.where(f"NOT {OUTSIDE_HORIZON}")):
         placed[tuple(booking)] += hours or 0
         load[person, period] += hours or 0
     assert placed.keys() == booked.keys()
@@ -115,6 +122,13 @@ def test_the_levelled_plan_holds_every_booking_and_fits_every_period(spark, data
     workdays = Counter(start for (start,) in stated("coming_workdays", data_dir, "period_start"))
     assert all(hours <= 8 * workdays[period] for (_, period), hours in load.items() if period)
 
+    sums = levelled.groupBy("project_number", "task_key", "booked_to").sum("hours")
+    in_all = {tuple(booking): hours or 0 for *booking, hours in rows_of(sums)}
+    columns = "project_number, task_key, user_name, workdays, greatest(expected_hours, 0)"
+    for *booking, days, hours in stated("open_bookings", data_dir, columns):
+        # Each of a booking's eight parts at most is rounded up to a quarter hour.
+        assert not days or -1e-6 < in_all[tuple(booking)] - hours < 8 * 0.25
+
 
 def test_open_tasks_go_to_the_most_experienced_first(spark, data_dir):
     columns = "project_number, task_key, user_name, experience"
