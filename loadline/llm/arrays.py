@@ -32,7 +32,7 @@ def bounds_of(lengths: np.ndarray) -> np.ndarray:
 
 
 def stretches_of(sizes: np.ndarray, limit: int) -> Iterator[slice]:
-    """Cuts items into stretches whose sizes sum to ``limit`` at most. A larger item stands alone."""
+    """Cuts items into stretches of total size ``limit`` at most. A larger item stands alone."""
     bounds, start = bounds_of(sizes), 0
     while start < len(sizes):
         stop = max(start + 1, int(np.searchsorted(bounds, bounds[start] + limit, "right")) - 1)
@@ -87,7 +87,7 @@ def split_words(texts: pa.Array | pa.ChunkedArray, pattern: str) -> tuple[pa.Arr
 
 @cache
 def _alphabet(pattern: str) -> tuple[bytes, bytes]:
-    is_letter = bytes(bool(re.fullmatch(pattern, chr(byte))) for byte in range(256))
+    is_letter = bytes(bool(re.fullmatch(pattern, chr(byte), re.ASCII)) for byte in range(256))
     return is_letter, bytes(byte for byte in range(256) if not is_letter[byte])
 
 

@@ -14,15 +14,34 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadline.functions.aggregates import total
 from loadline.llm.constants import constant_array
-from loadline.llm.documents import broadcast_if_small, whole_text, with_fields
-from loadline.llm.words import SPACED_WORD, bind, covered, gram_hashes, sliding, span, words_of
+from loadline.llm.documents import (
+    broadcast_if_small,
+    keyed_texts,
+    whole_text,
+    with_fields,
+    write_down,
+)
+from loadline.llm.words import (
+    SPACED_WORD,
+    bind,
+    covered,
+    gram_hashes,
+    pair_hash,
+    sliding,
+    span,
+    word_hashes,
+    words_of,
+)
+from loadline.operators.joins import lookup, union_all
 
 # A run of ASCII punctuation, or of anything else but white space. Case is kept: it shows shouting.
 FEATURE_TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
 SYMBOL = r"[#*$%&|<>]"
 # Log ratios are whole multiples of 1 / SCALE, so that their sums are exact in any order.
 SCALE = 10_000
+_WHOLE_WEIGHT = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -36,7 +55,7 @@ class QualityRules:
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that some row of ``labels`` gives ``quality`` 1 without calling them ``toxic``."""
+    """The documents with a row of ``labels`` that has ``quality`` 1 and is not ``toxic``."""
     good = labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1))
     return docs.join(broadcast_if_small(good.select("doc_id")), "doc_id", "left_semi")
 
@@ -46,22 +65,18 @@ def fit_log_ratios(
 ) -> list[int]:
     """``SCALE * ln(p_trusted / p_raw)`` for each bucket, from all texts of both tables.
 
-    Each task sends at most one row per bucket, and one row per bucket is collected. The raw
-    counts are scaled to the trusted total before ``smoothing`` is added to both, so rare buckets
-    stay near zero. Without trusted text, or without raw text, all ratios are zero.
+    A family of copies and near copies weighs as one text; otherwise a good text would pass for
+    junk because the raw corpus has it so often. The raw counts are scaled to the trusted total
+    before ``smoothing`` is added to both, so rare buckets stay near zero. Without trusted text, or
+    without raw text, all ratios are zero. One row per bucket is collected.
     """
 
-    def features(docs: DataFrame, is_trusted: bool) -> DataFrame:
-        bucket = F.explode(_features(whole_text(), buckets)).alias("bucket")
-        return docs.select(bucket, F.lit(is_trusted).alias("trusted"))
+    def features(docs: DataFrame, side: str) -> DataFrame:
+        return _features(_weighted(keyed_texts(docs)), buckets).withColumnRenamed("weight", side)
 
-    counts = (
-        features(trusted, True)
-        .union(features(raw, False))
-        .groupBy("bucket")
-        .agg(F.count_if("trusted").alias("trusted"), F.count_if(~F.col("trusted")).alias("raw"))
-        .collect()
-    )
+    sums = [(total(side) / _WHOLE_WEIGHT).alias(side) for side in ("trusted", "raw")]
+    both = union_all([features(trusted, "trusted"), features(raw, "raw")])
+    counts = sorted(both.groupBy("bucket").agg(*sums).collect())
     trusted_total, raw_total = (sum(row[side] for row in counts) for side in ("trusted", "raw"))
     ratios = [0] * buckets
     for row in counts if raw_total else []:
@@ -96,6 +111,16 @@ def judge_quality(
     )
 
 
+def _weighted(texts: DataFrame) -> DataFrame:
+    """Adds each text's share of its family: the texts with the same least hash of four words."""
+    least = F.array_min(gram_hashes(F.split("text", " "), 4))
+    members = write_down(texts.select("key", F.coalesce(least, "key.text_hash").alias("family")))
+    families = members.groupBy("family").count().where(F.col("count") > 1)
+    share = F.ceil(_WHOLE_WEIGHT / F.col("count")).alias("weight")
+    shares = lookup(members, families, ["family"], "inner").select("key", share).distinct()
+    return texts.join(broadcast_if_small(shares), "key", "left").fillna({"weight": _WHOLE_WEIGHT})
+
+
 def _measures(text: Column, log_ratios: list[int], repeat_window: int) -> Column:
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(SPACED_WORD))
 
@@ -113,26 +138,34 @@ def _measures(text: Column, log_ratios: list[int], repeat_window: int) -> Column
     return bind(words_of(text), measure)
 
 
-def _features(text: Column, buckets: int) -> Column:
-    """The buckets of all tokens of a text, and of all pairs of neighbouring tokens."""
+def _buckets(before: Column, token: Column, buckets: int) -> list[Column]:
+    """The buckets of a token's hash, and of its pair with the one before, if any."""
+    return [token % buckets, pair_hash(F.coalesce(before, F.lit(1)), token) % buckets]
 
-    def hashed(tokens: Column) -> Column:
-        followers = F.slice(tokens, 2, F.size(tokens))
-        singles = F.transform(tokens, lambda token: F.pmod(F.hash(token), buckets))
-        pairs = F.transform(followers, lambda token, i: F.pmod(F.hash(tokens[i], token), buckets))
-        return F.concat(singles, pairs)
 
-    return bind(words_of(text, FEATURE_TOKEN), hashed)
+def _features(texts: DataFrame, buckets: int) -> DataFrame:
+    """One row per feature. Outside lambdas, hashing and counting compile into one loop."""
+    before = F.get("tokens", F.col("at") - 1)
+    both = _buckets(F.crc32(before), F.crc32("token"), buckets)
+    return (
+        texts.withColumn("tokens", F.explode(F.array(words_of(F.col("text"), FEATURE_TOKEN))))
+        .select("weight", "tokens", F.posexplode("tokens").alias("at", "token"))
+        .select("weight", F.explode(F.array(*both)).alias("bucket"))
+    )
 
 
 def _score(text: Column, log_ratios: list[int]) -> Column:
     table = constant_array(log_ratios)
 
-    def mean(features: Column) -> Column:
-        total = F.aggregate(features, F.lit(0).cast("long"), lambda sum_, at: sum_ + table[at])
-        return total / F.greatest(F.size(features), F.lit(1)) / SCALE
+    def mean(tokens: Column) -> Column:
+        def ratios(token: Column, at: Column) -> Column:
+            single, pair = _buckets(F.get(tokens, at - 1), token, len(log_ratios))
+            return table[single] + table[pair]
+
+        summed = F.aggregate(F.transform(tokens, ratios), F.lit(0).cast("long"), lambda a, b: a + b)
+        return summed / F.greatest(2 * F.size(tokens), F.lit(1)) / SCALE
 
-    return bind(_features(text, len(log_ratios)), mean)
+    return bind(word_hashes(words_of(text, FEATURE_TOKEN)), mean)
 
 
 def _surplus(items: Column) -> Column:

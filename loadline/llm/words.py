@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Anything between ASCII white space.
-SPACED_WORD = r"[^\x20\x09-\x0D]+"
+SPACED_WORD = r"\S+"
 # Digits, lower-case ASCII letters and all that is not ASCII; for texts whose case was folded.
 BARE_WORD = "[a-z0-9\u0080-\U0010ffff]+"
 
@@ -67,9 +67,23 @@ def rolling(items: Column, width: int, merge: Callable[[Column, Column], Column]
     return bind(rolling(items, width - step, merge), widened)
 
 
+def word_hashes(words: Column) -> Column:
+    """A 32-bit hash of each word. Inside a lambda, CRC-32 is much the cheapest that Spark has."""
+    return F.transform(words, lambda word: F.crc32(word))
+
+
+def pair_hash(first: Column, second: Column) -> Column:
+    """One hash for two, which is ten bits longer than the longer of them."""
+    return first * 1021 + second
+
+
 def gram_hashes(words: Column, width: int) -> Column:
-    """A 64-bit hash of each window of ``width`` words."""
-    return rolling(F.transform(words, lambda word: F.xxhash64(word)), width, F.xxhash64)
+    """A hash of each window of ``width`` words. It is fit to pick candidates, not to decide."""
+
+    def shortened(first: Column, second: Column) -> Column:
+        return pair_hash(first % 2**52, second % 2**52)
+
+    return rolling(word_hashes(words), width, pair_hash if width <= 8 else shortened)
 
 
 def covered(spans: Column) -> Column:
