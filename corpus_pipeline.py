@@ -40,7 +40,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeats or leaves out whole documents to meet the sources' targets. Those without words go."""
+    """Repeats or leaves out whole documents to meet the targets. Those without words go."""
     sized = docs.select(*DOCUMENT_COLUMNS, word_count(whole_text()).alias("size"))
     return mix_sources(sized, weights_in_turn).whole_documents().select(*DOCUMENT_COLUMNS)
 
