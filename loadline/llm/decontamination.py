@@ -20,6 +20,7 @@ from loadline.llm.documents import (
     keyed_texts,
     whole_text,
     with_fields,
+    with_texts,
     write_down,
 )
 from loadline.llm.words import (
@@ -69,14 +70,14 @@ def find_contamination(
     found = write_down(_confirmed(keyed_texts(docs), candidates, windows))
 
     hits, n_hit = F.coalesce("hits", F.array()), F.col("n_hit")
-    measures = F.struct(
-        hits.alias("hits"),
-        F.coalesce("item_ids", F.array()).alias("item_ids"),
-        word_count(fold_case(whole_text()), BARE_WORD).alias("n_words"),
-        covered(hits).alias("n_hit"),
-    )
     contaminated = (n_hit > 0) & (100 * n_hit >= min_hit_percent * F.col("n_words"))
-    return with_fields(attach(docs, found), measures).withColumn("contaminated", contaminated)
+    counted = docs.withColumn("n_words", word_count(fold_case(whole_text()), BARE_WORD))
+    return (
+        attach(counted, found)
+        .withColumns({"hits": hits, "item_ids": F.coalesce("item_ids", F.array())})
+        .withColumn("n_hit", covered(F.col("hits")))
+        .withColumn("contaminated", contaminated)
+    )
 
 
 def winnow(words: Column, guarantee: int, gram: int) -> Column:
@@ -161,7 +162,8 @@ def _confirmed(texts: DataFrame, candidates: DataFrame, windows: DataFrame) -> D
 
         return F.transform(F.filter("spans", lambda at: at["stop"] <= F.size(words)), passage)
 
-    extended = texts.join(candidates, "key").select("key", F.inline(bind(_words(), passages)))
+    suspects = with_texts(candidates, texts)
+    extended = suspects.select("key", F.inline(bind(_words(), passages)))
     known = windows.select(F.concat_ws(" ", "words").alias("passage"), "item_id").distinct()
     return (
         lookup(extended, known, ["passage"], "inner")
