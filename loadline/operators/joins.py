@@ -11,14 +11,16 @@ from functools import reduce
 from itertools import accumulate
 from operator import mul
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadline.folders import materialize, materialize_all, materialize_and_measure
 from loadline.session import task_count
 
 TILE_ROWS = 1_000
-# A key that fans out to more rows than this is cut into tiles, a few for each task at most.
+# A key that multiplies its rows by more than this factor, to more than this many rows, is cut into
+# tiles: a few for each task at most. Adaptive execution copes with the other keys.
+FAN_OUT_FACTOR = 8
 FAN_OUT_ROWS = 1_000
 TILES_PER_TASK = 8
 
@@ -69,23 +71,44 @@ def fan_out(parents: DataFrame, keys: Sequence[str], *children: DataFrame) -> Da
     counted first, and those with a large product are joined in tiles that spread over the cluster.
     """
     tables = [parents, *children]
-    hot_keys, measured = materialize_and_measure(_grids(tables, keys), keys=F.count("*"))
+    hot_keys = _hot_keys(tables, keys)
 
     def joined(rows: DataFrame, child: DataFrame) -> DataFrame:
         return lookup(rows, child, keys, match_nulls=True)
 
-    if not measured["keys"]:
+    if hot_keys is None:
         return reduce(joined, tables)
     usual = (lookup(table, hot_keys, keys, "left_anti", match_nulls=True) for table in tables)
     return reduce(joined, usual).unionByName(_joined_in_tiles(tables, hot_keys, keys))
 
 
+def _hot_keys(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame | None:
+    """The :func:`_grids`, if any. Parents are counted only for the keys that multiply them."""
+    children = tables[1:]
+    if not children:
+        return None
+    multiplying = _counted(children, keys).where(reduce(mul, _sizes(children)) > FAN_OUT_FACTOR)
+    if multiplying.isEmpty():
+        return None
+    suspects = materialize(multiplying.select(*keys))
+    theirs = [lookup(table, suspects, keys, "left_semi", match_nulls=True) for table in tables]
+    grids, measured = materialize_and_measure(_grids(theirs, keys), keys=F.count("*"))
+    return grids if measured["keys"] else None
+
+
+def _counted(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    sightings = (table.select(*keys, F.lit(n).alias("_table")) for n, table in enumerate(tables))
+    counts = F.array(*(F.count_if(F.col("_table") == place) for place in range(len(tables))))
+    return union_all(sightings).groupBy(*keys).agg(counts.alias("_counts"))
+
+
+def _sizes(tables: Sequence[DataFrame]) -> list[Column]:
+    return [F.greatest(F.col("_counts")[place], F.lit(1.0)) for place in range(len(tables))]
+
+
 def _grids(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """The keys that make many rows, with their ``_counts`` and ``_parts`` in each table."""
-    places = range(len(tables))
-    sightings = (table.select(*keys, F.lit(n).alias("_table")) for n, table in enumerate(tables))
-    counts = F.array(*(F.count_if(F.col("_table") == place) for place in places))
-    sizes = [F.greatest(F.col("_counts")[place], F.lit(1.0)) for place in places]
+    places, sizes = range(len(tables)), _sizes(tables)
     product = reduce(mul, sizes)
     most_tiles = TILES_PER_TASK * task_count(tables[0].sparkSession)
     tiles = F.least(product / FAN_OUT_ROWS, F.lit(most_tiles))
@@ -94,9 +117,7 @@ def _grids(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     volumes = accumulate((largest[place] for place in places), mul)
     side = F.array_max(F.array(*((v / tiles) ** (1 / n) for n, v in enumerate(volumes, 1))))
     return (
-        union_all(sightings)
-        .groupBy(*keys)
-        .agg(counts.alias("_counts"))
+        _counted(tables, keys)
         .where((F.col("_counts")[0] > 0) & (product > FAN_OUT_ROWS))
         .withColumn("_parts", F.array(*(F.ceil(size / side) for size in sizes)))
     )

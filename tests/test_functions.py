@@ -78,7 +78,8 @@ def test_a_given_period_needs_both_bounds():
     given = PlanSettings(given_start=at("2024-03-07"), given_end=at("2024-03-19"))
     assert given.period.label == "On 07March2024"
     assert given.horizon[1] == Period(at("2024-03-20"), at("2024-03-31"))
-    assert PlanSettings(given_start=at("2024-03-07")).period == PlanSettings().period
+    as_of = at("2024-03-10")
+    assert PlanSettings(as_of, given_start=at("2024-03-07")).period == PlanSettings(as_of).period
 
 
 @pytest.mark.parametrize(
