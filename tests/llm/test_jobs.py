@@ -8,10 +8,13 @@ from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from itertools import accumulate
 
+import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from loadline.definitions import statement
 from loadline.llm import jobs
 from tests.llm import plainly
 from tests.llm.corpus import odd_tables, write_corpus
@@ -59,6 +62,17 @@ def result_of(spark, data_dir):
         yield lambda job: running[job].result()
 
 
+@pytest.mark.parametrize("job", [jobs.benchmark_contamination, jobs.near_duplicate_groups])
+def test_a_job_matches_its_sql(result_of, data_dir, job):
+    with duckdb.connect() as database:
+        for name in ("documents", "benchmark"):
+            database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        expected = pa.table(database.sql(statement(job.__name__)))
+    assert result_of(job).schema.names == expected.schema.names
+    assert result_of(job).schema.types == expected.schema.types
+    assert_same_rows(result_of(job), expected)
+
+
 def test_licence_scan(result_of, docs):
     result = result_of(jobs.licence_scan)
     expected = [(doc_id, *plainly.phrase_places(text)) for doc_id, text in docs]
