@@ -17,7 +17,8 @@ WITH runs AS (
 ), booked AS (
     SELECT * FROM (
         SELECT *, len(list_filter(generate_series(
-            greatest(first_day, opens)::TIMESTAMP, least(last_day, closes)::TIMESTAMP, INTERVAL 1 DAY
+            greatest(first_day, opens)::TIMESTAMP, least(last_day, closes)::TIMESTAMP,
+            INTERVAL 1 DAY
         ), lambda d: isodow(d) <= 5)) AS workdays
         FROM spans
         WHERE first_day <= last_day
