@@ -19,12 +19,21 @@ from math import log, log10
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
-
-from loadline.llm.arrays import bounds_of, share_library, sliced, split_words, text_slices
+from pyspark.sql.types import BinaryType
+
+from loadline.folders import materialize
+from loadline.llm.arrays import (
+    bounds_of,
+    byte_strings,
+    flat_bytes,
+    share_library,
+    sliced,
+    split_words,
+    text_slices,
+)
 from loadline.llm.documents import attach, keyed_texts, whole_text, with_fields, write_down
 from loadline.llm.recurrent_network import END, Network
 from loadline.llm.words import SPACED_WORD
@@ -33,9 +42,13 @@ from loadline.operators.joins import lookup
 RARE, FIRST_WORD = 1, 2
 SMOOTHING = 0.5
 WEIGHTS_PER_ROW = 2048
-# The longest text of a slice sets its number of steps, so large slices keep more lanes busy.
-SCORING_BYTES = 6 << 20
+# How much text is counted or scored at once. The longest text sets the number of steps, so more
+# text keeps more lanes busy.
+BATCH_BYTES = 18 << 20
+WEIGHTS_IN_CACHE = 1 << 15
 
+_SYMBOL = np.dtype("<u2")
+_REPLICA = "first long, tokens long, weights array<float>"
 _SCORES = pa.struct(
     {
         "n_tokens": pa.int64(),
@@ -52,20 +65,26 @@ class Training:
 
     ``listed_words`` bounds what is collected and broadcast. It changes no score: the counts of all
     other words are joined. A lane runs through ``windows_per_lane`` windows of ``window`` tokens.
-    ``replicas`` defaults to the cluster's cores.
+    ``replicas`` defaults to the cluster's cores, and they are averaged after ``tokens_per_task``.
     """
 
     vocabulary: int = 8192
     classes: int = 64
     width: int = 32
     listed_words: int = 1 << 18
+    lanes: int = 512
     window: int = 16
     windows_per_lane: int = 40
     learning_rate: float = 0.02
-    parts: int = 4
+    min_parts: int = 4
+    tokens_per_task: int = 2_000_000
     replicas: int | None = None
     seed: int = 0
 
+    def __post_init__(self) -> None:
+        if FIRST_WORD + self.vocabulary > np.iinfo(_SYMBOL).max:
+            raise ValueError("the network's symbols must fit into 16 bits")
+
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -90,7 +109,8 @@ class Lexicon:
     def symbols(self, ranks: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The symbols of texts whose words have these ranks in the list; -1 is unlisted."""
         has_own = (ranks >= 0) & (ranks < self.vocabulary)
-        return np.insert(np.where(has_own, FIRST_WORD + ranks, RARE), bounds[1:], END)
+        of_words = np.where(has_own, FIRST_WORD + ranks, RARE).astype(_SYMBOL)
+        return np.insert(of_words, bounds[1:], END)
 
 
 @dataclass(frozen=True)
@@ -114,15 +134,15 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     network = Network.for_counts(lexicon.symbol_mass(), training.width, training.classes)
     weights = network.initial_weights(lexicon.symbol_mass(), training.seed)
 
-    shared = spark.sparkContext.broadcast(lexicon)
-    part_of = F.pmod(F.xxhash64(F.lit(training.seed), "doc_id", "text"), training.parts)
-    for part in range(training.parts):
-        rate = training.learning_rate * (1 - part / training.parts)
-        learn = partial(_learn, shared, network, weights, training, rate)
+    replicas = training.replicas or spark.sparkContext.defaultParallelism
+    parts = max(training.min_parts, -(-lexicon.tokens // (replicas * training.tokens_per_task)))
+    lessons = _lessons(texts, lexicon, parts, replicas, training.seed)
+    for part in range(parts):
+        rate = training.learning_rate * (1 - part / parts)
         averaged = (
-            texts.where(part_of == part)
-            .coalesce(training.replicas or spark.sparkContext.defaultParallelism)
-            .mapInArrow(learn, "first long, tokens long, weights array<float>")
+            lessons.where(F.col("part") == part)
+            .coalesce(replicas)
+            .mapInArrow(partial(_learn, network, weights, training, rate), _REPLICA)
             .groupBy("first")
             .applyInArrow(_average, "first long, weights array<float>")
             .toArrow()
@@ -148,17 +168,18 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     @F.arrow_udf(from_arrow_type(_SCORES))
     def score(texts: pa.Array) -> pa.Array:
-        parts = [_score(*shared.value, texts[rows]) for rows in text_slices(texts, SCORING_BYTES)]
+        parts = [_score(*shared.value, texts[rows]) for rows in text_slices(texts, BATCH_BYTES)]
         return pa.chunked_array(parts, _SCORES).combine_chunks()
 
     scored = with_fields(keyed_texts(docs), score("text")).drop("text")
     scored = write_down(scored.withColumn("row", F.monotonically_increasing_id()))
     unlisted = scored.select("row", F.explode("unlisted").alias("word"))
     # So far these words were taken for unseen. Their counts raise both scores by the same amount.
+    rise = F.log10(1 + F.col("count") / SMOOTHING)
     corrections = (
         lookup(unlisted, model.word_counts, ["word"], "inner")
         .groupBy("row")
-        .agg(F.count("*").alias("seen"), F.sum(F.log10(1 + F.col("count") / SMOOTHING)).alias("gain"))
+        .agg(F.count("*").alias("seen"), F.sum(rise).alias("gain"))
     )
     n_tokens, gain = F.col("n_tokens"), F.coalesce("gain", F.lit(0.0))
     unknown = F.col("unlisted") - F.coalesce("seen", F.lit(0)) + int(not lexicon.texts)
@@ -173,16 +194,28 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return attach(docs, results.dropDuplicates(["key"]))
 
 
+def _words_in_slices(texts: pa.Array) -> tuple[pa.ChunkedArray, np.ndarray]:
+    """The words of all texts, and how many each has. They are split in parts, to save memory."""
+    words, bounds = zip(*(split_words(texts[rows], SPACED_WORD) for rows in text_slices(texts)))
+    return pa.chunked_array(words), np.concatenate([np.diff(some) for some in bounds])
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in sliced(batches, SCORING_BYTES):
-        words, counts = pc.value_counts(split_words(batch["text"], SPACED_WORD)[0]).flatten()
+    for batch in sliced(batches, BATCH_BYTES):
+        words, counts = pc.value_counts(_words_in_slices(batch["text"])[0]).flatten()
         yield pa.record_batch({"word": words.cast(pa.binary()), "count": counts})
 
 
 def _lexicon(word_counts: DataFrame, texts: int, training: Training) -> Lexicon:
-    words, distinct = word_counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    limit = max(training.listed_words, training.vocabulary)
-    listed = word_counts.orderBy(F.desc("count"), "word").limit(limit).toArrow()
+    limit, count = max(training.listed_words, training.vocabulary), F.col("count")
+    # The sizes of counts, in bits, tell how rare a listed word can be, so that few are sorted.
+    levels = word_counts.groupBy(F.length(F.bin(count))).agg(F.count("*"), F.sum(count)).collect()
+    least = words = distinct = 0
+    for bits, more_distinct, more_words in sorted(levels, reverse=True):
+        if distinct < limit:
+            least = 1 << bits - 1
+        distinct, words = distinct + more_distinct, words + more_words
+    listed = word_counts.where(count >= least).orderBy(count.desc(), "word").limit(limit).toArrow()
     listed = listed.sort_by([("count", "descending"), ("word", "ascending")])
     return Lexicon(
         words=listed["word"].cast(pa.large_binary()).combine_chunks(),
@@ -194,12 +227,37 @@ def _lexicon(word_counts: DataFrame, texts: int, training: Training) -> Lexicon:
     )
 
 
-def _ranks(words: pa.Array, listed: pa.Array) -> np.ndarray:
+def _ranks(words: pa.Array | pa.ChunkedArray, listed: pa.Array) -> np.ndarray:
     return pc.index_in(words, listed).fill_null(-1).to_numpy()
 
 
+def _lessons(texts: DataFrame, lexicon: Lexicon, parts: int, replicas: int, seed: int) -> DataFrame:
+    """The ``symbols`` of the shuffled texts, stored so that each ``part`` is read on its own."""
+    shared = texts.sparkSession.sparkContext.broadcast(lexicon)
+
+    @F.arrow_udf(BinaryType())
+    def encoded(batch: pa.Array) -> pa.Array:
+        rows = [_encode(shared.value, batch[some]) for some in text_slices(batch)]
+        return pa.chunked_array(rows, pa.binary()).combine_chunks()
+
+    lot = F.xxhash64(F.lit(seed), "doc_id", "text")
+    return materialize(
+        texts.select(lot.alias("lot"), encoded("text").alias("symbols"))
+        .withColumn("part", F.pmod("lot", parts))
+        .repartitionById(parts * replicas, F.pmod("lot", parts * replicas).cast("int"))
+        .sortWithinPartitions("part", "lot"),
+        partition_by=["part"],
+    )
+
+
+def _encode(lexicon: Lexicon, texts: pa.Array) -> pa.Array:
+    words, bounds = split_words(texts, SPACED_WORD)
+    symbols = lexicon.symbols(_ranks(words, lexicon.words[: lexicon.vocabulary]), bounds)
+    edges = symbols.itemsize * bounds_of(np.diff(bounds) + 1)
+    return byte_strings(symbols, edges).cast(pa.binary())
+
+
 def _learn(
-    shared: Broadcast,
     network: Network,
     weights: np.ndarray,
     training: Training,
@@ -207,25 +265,42 @@ def _learn(
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """One replica: a step of RMSProp after each window. Gives its weights in rows, to average."""
-    lexicon, weights = shared.value, weights.copy()
-    squares, decay, steps, tokens = np.zeros_like(weights), 0.98, 0, 0
-    for batch in sliced(batches):
-        words, bounds = split_words(batch["text"], SPACED_WORD)
-        symbols = lexicon.symbols(_ranks(words, lexicon.words[: lexicon.vocabulary]), bounds)
-        lanes = _lanes(symbols, training.window * training.windows_per_lane)
+    weights, squares, decay, steps, tokens = weights.copy(), np.zeros_like(weights), 0.98, 0, 0
+    lane_length = training.window * training.windows_per_lane
+    at_once = training.lanes * lane_length * _SYMBOL.itemsize
+    columns = (batch["symbols"] for batch in batches)
+    for texts in (column[some] for column in columns for some in text_slices(column, at_once)):
+        symbols = flat_bytes(texts)[0].view(_SYMBOL).astype(np.intp)
+        lanes = _lanes(symbols, lane_length)
         state = np.zeros((network.width, lanes.shape[1]), np.float32)
         for first in range(0, len(lanes) - 1, training.window):
             window = lanes[first : first + training.window + 1]
             _, gradient, state = network.gradient(weights, window, state)
             steps += 1
-            squares += (1 - decay) / (1 - decay**steps) * (gradient * gradient - squares)
-            # The floor keeps a word that was seen once from taking a full step.
-            weights -= rate * gradient / np.sqrt(squares + 0.1)
+            share = (1 - decay) / (1 - decay**steps)
+            for at in range(0, len(weights), WEIGHTS_IN_CACHE):
+                some = slice(at, at + WEIGHTS_IN_CACHE)
+                _descend(weights[some], gradient[some], squares[some], rate, share)
         tokens += len(symbols)
     if tokens:
         edges = np.append(np.arange(0, len(weights), WEIGHTS_PER_ROW), len(weights))
         rows = pa.ListArray.from_arrays(edges, weights)
-        yield pa.record_batch({"first": edges[:-1], "tokens": [tokens] * len(rows), "weights": rows})
+        yield pa.record_batch(dict(first=edges[:-1], tokens=[tokens] * len(rows), weights=rows))
+
+
+def _descend(
+    weights: np.ndarray, gradient: np.ndarray, squares: np.ndarray, rate: float, share: float
+) -> None:
+    """Updates the running mean of ``squares`` and then the weights, in place."""
+    step = gradient * gradient
+    step -= squares
+    step *= share
+    squares += step
+    # The floor keeps a word that was seen once from taking a full step.
+    np.sqrt(np.add(squares, 0.1, out=step), out=step)
+    np.divide(gradient, step, out=step)
+    step *= rate
+    weights -= step
 
 
 def _lanes(symbols: np.ndarray, longest: int) -> np.ndarray:
@@ -243,21 +318,22 @@ def _average(replicas: pa.Table) -> pa.Table:
 
 def _score(lexicon: Lexicon, network: Network, weights: np.ndarray, texts: pa.Array) -> pa.Array:
     """The scores of texts as if no ``unlisted`` word had ever been seen."""
-    words, bounds = split_words(texts, SPACED_WORD)
-    ranks, n_words = _ranks(words, lexicon.words), np.diff(bounds)
-    symbols = lexicon.symbols(ranks, bounds)
-    owners = np.repeat(np.arange(len(texts)), n_words)
-
-    log_counts = np.log10(np.append(lexicon.counts, 0) + SMOOTHING)[ranks]
-    is_rare = symbols[symbols != END] == RARE
-    rare_shares = (log_counts - log10(lexicon.symbol_mass()[RARE])) * is_rare
-    predicted = network.log_likelihoods(weights, symbols, bounds_of(n_words + 1)) / log(10)
+    words, n_words = _words_in_slices(texts)
+    ranks, bounds = _ranks(words, lexicon.words), bounds_of(n_words)
     unlisted = np.flatnonzero(ranks < 0)
-    spelled = words.take(unlisted).cast(pa.binary())
+    spelled = words.filter(ranks < 0).cast(pa.binary()).combine_chunks()
+    symbols, text_bounds = lexicon.symbols(ranks, bounds), bounds_of(n_words + 1)
+
+    # By rank, followed by the end token's and by that of any unlisted word.
+    log_counts = np.log10(np.append(lexicon.counts, [lexicon.texts, 0]) + SMOOTHING)
+    rare_shares = log_counts - log10(lexicon.symbol_mass()[RARE])
+    rare_shares[:-2][: lexicon.vocabulary] = rare_shares[-2] = 0
+    tokens = np.insert(ranks, bounds[1:], -2)
+    predicted = network.log_likelihoods(weights, symbols, text_bounds) / log(10)
     columns = [
         n_words + 1,
-        np.bincount(owners, log_counts, len(texts)) + log10(lexicon.texts + SMOOTHING),
-        np.bincount(owners, rare_shares, len(texts)) + predicted,
+        np.add.reduceat(log_counts[tokens], text_bounds[:-1]),
+        np.add.reduceat(rare_shares[tokens], text_bounds[:-1]) + predicted,
         pa.ListArray.from_arrays(np.searchsorted(unlisted, bounds), spelled),
     ]
     return pa.StructArray.from_arrays(columns, type=_SCORES)

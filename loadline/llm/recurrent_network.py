@@ -17,6 +17,7 @@ from loadline.llm.arrays import bounds_of, ranges, stretches_of
 # The symbol that ends a text. It is also the input before the first word of the next.
 END = 0
 SCORING_WINDOW = 16_384
+ROWS_IN_CACHE = 1_024
 
 
 class Layers(NamedTuple):
@@ -29,6 +30,9 @@ class Layers(NamedTuple):
     members: np.ndarray
 
 
+_CLASSES, _MEMBERS = map(Layers._fields.index, ("classes", "members"))
+
+
 @dataclass(frozen=True)
 class Network:
     """The shape of a network. Class ``c`` is the symbols from ``class_bounds[c]`` to the next."""
@@ -73,13 +77,14 @@ class Network:
             lanes = running[window]
             owners = texts[ranges(np.zeros_like(lanes), lanes)]
             places = bounds[owners] + np.repeat(np.arange(window.start, window.stop), lanes)
-            fed = layers.incoming @ _with_ones(layers.embedding[symbols[places - 1]]).T
+            embedded = _with_ones(layers.embedding.take(symbols[places - 1], 0))
             states = np.ones((len(places), self.width + 1), np.float32)
             for first, count in zip(bounds_of(lanes).tolist(), lanes.tolist()):
                 step = slice(first, first + count)
-                state = self._step(layers, fed[:, step], state[:, :count])[0]
+                state = self._step(layers, embedded[step], state[:, :count])[0]
                 states[step, :-1] = state.T
-            totals += np.bincount(owners, self._predict(layers, states, symbols[places]), len(texts))
+            logs = self._predict(layers, states, symbols[places])
+            totals += np.bincount(owners, logs, len(texts))
         return totals
 
     def gradient(
@@ -92,13 +97,13 @@ class Network:
         gradient, width = np.zeros_like(weights), self.width
         layers, slopes = self.layers(weights), self.layers(gradient)
         inputs, targets = symbols[:-1], symbols[1:]
-        embedded = _with_ones(layers.embedding[inputs])
+        embedded = _with_ones(layers.embedding.take(inputs, 0))
         within_text = (inputs != END).astype(np.float32)
 
         states, trace = np.ones_like(embedded), []
         for step in range(len(inputs)):
             before = state * within_text[step]
-            state, *inner = self._step(layers, layers.incoming @ embedded[step].T, before)
+            state, *inner = self._step(layers, embedded[step], before)
             states[step, :, :-1] = state.T
             trace.append((before, *inner))
 
@@ -107,15 +112,19 @@ class Network:
         loss = -self._predict(layers, flat, targets.ravel(), learning).sum(dtype=float)
 
         back, from_input = np.zeros_like(state), np.empty((*inputs.shape, width), weights.dtype)
+        from_embedding = layers.incoming[:, :-1].copy()
+        slope = np.empty((3 * width, state.shape[1]), weights.dtype)
         for step in reversed(range(len(inputs))):
             before, gates, recalled, candidate = trace[step]
             back += from_output[step, :, :-1].T
             kept = back * gates[width:]
-            fresh = (back - kept) * (1 - candidate * candidate)
-            slope = np.concatenate([fresh * recalled, back * (before - candidate), fresh])
-            slope[: 2 * width] *= gates * (1 - gates)
+            np.multiply(back - kept, 1 - candidate * candidate, out=slope[2 * width :])
+            np.multiply(back, before - candidate, out=slope[width : 2 * width])
+            np.multiply(slope[2 * width :], recalled, out=slope[:width])
+            slope[: 2 * width] *= gates
+            slope[: 2 * width] *= 1 - gates
             slopes.incoming[:] += slope @ embedded[step]
-            from_input[step] = slope.T @ layers.incoming[:, :-1]
+            from_input[step] = slope.T @ from_embedding
             slope[2 * width :] *= gates[:width]
             slopes.recurrent[:] += slope @ before.T
             back = (kept + layers.recurrent.T @ slope) * within_text[step]
@@ -128,13 +137,24 @@ class Network:
         with_bias = [(rows, width + 1) for rows in (3 * width, classes, symbols)]
         return [(symbols, width), (3 * width, width), *with_bias]
 
-    def _step(self, layers: Layers, fed: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _step(
+        self, layers: Layers, embedded: np.ndarray, state: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
         """The next state (width by lanes); also the reset and update gates and what they mixed."""
-        width, recalled = self.width, layers.recurrent @ state
-        gates = 0.5 + 0.5 * np.tanh(0.5 * (fed[: 2 * width] + recalled[: 2 * width]))
-        candidate = np.tanh(fed[2 * width :] + gates[:width] * recalled[2 * width :])
-        after = candidate + gates[width:] * (state - candidate)
-        return after, gates, recalled[2 * width :], candidate
+        width, fed, recalled = self.width, layers.incoming @ embedded.T, layers.recurrent @ state
+        gates, recalled = recalled[: 2 * width], recalled[2 * width :]
+        # The logistic function, in place and by way of tanh, which can't overflow.
+        gates += fed[: 2 * width]
+        gates *= 0.5
+        np.tanh(gates, out=gates)
+        gates *= 0.5
+        gates += 0.5
+        candidate = gates[:width] * recalled
+        candidate += fed[2 * width :]
+        after = state - np.tanh(candidate, out=candidate)
+        after *= gates[width:]
+        after += candidate
+        return after, gates, recalled, candidate
 
     def _predict(
         self,
@@ -144,30 +164,34 @@ class Network:
         learning: tuple[Layers, np.ndarray] | None = None,
     ) -> np.ndarray:
         """Each target's log probability. ``learning`` receives the slopes of layers and states."""
-        sizes = np.diff(self.class_bounds)
-        classes = np.repeat(np.arange(len(sizes), dtype=np.int16), sizes)[targets]
+        sizes, firsts = np.diff(self.class_bounds), self.class_bounds.tolist()
+        classes = np.repeat(np.arange(len(sizes), dtype=np.int16), sizes).take(targets)
         order = np.argsort(classes, kind="stable")
-        states, targets, classes = states.take(order, 0), targets[order], classes[order]
-        edges = np.searchsorted(classes, np.arange(len(sizes) + 1))
+        states, classes = states.take(order, 0), classes.take(order).astype(np.intp)
+        members = targets.take(order) - self.class_bounds.take(classes)
+        edges = np.searchsorted(classes, np.arange(len(sizes) + 1)).tolist()
         logs, from_states = np.zeros(len(order), states.dtype), np.zeros_like(states)
-
-        def choose(layer: str, options: slice, rows: slice, chosen: np.ndarray) -> None:
-            matrix, right = getattr(layers, layer)[options], (chosen, np.arange(len(chosen)))
-            odds = matrix @ states[rows].T
-            odds -= odds.max(0)
-            picked = odds[right]
-            total = np.exp(odds, out=odds).sum(0)
-            logs[rows] += picked - np.log(total)
+        columns, ones = np.arange(len(order)), np.ones(firsts[-1], states.dtype)
+
+        def choose(layer: int, options: slice, rows: slice, chosen: np.ndarray) -> None:
+            matrix, inputs = layers[layer][options], states[rows]
+            logits = matrix @ inputs.T
+            odds, total = _exponentials(logits, ones[: len(matrix)])
+            right = chosen * len(chosen) + columns[: len(chosen)]
+            logs[rows] += logits.take(right) - np.log(total)
             if learning:
                 odds *= 1 / total
-                odds[right] -= 1
-                getattr(learning[0], layer)[options] = odds @ states[rows]
+                odds.ravel()[right] -= 1
+                learning[0][layer][options] += odds @ inputs
                 from_states[rows] += odds.T @ matrix
 
-        choose("classes", slice(None), slice(None), classes)
-        for one in np.flatnonzero((sizes > 1) & (np.diff(edges) > 0)):
-            rows, options = slice(*edges[one : one + 2]), slice(*self.class_bounds[one : one + 2])
-            choose("members", options, rows, targets[rows] - options.start)
+        with np.errstate(over="ignore", invalid="ignore"):
+            for first in range(0, len(order), ROWS_IN_CACHE):
+                rows = slice(first, first + ROWS_IN_CACHE)
+                choose(_CLASSES, slice(None), rows, classes[rows])
+            for one in np.flatnonzero((sizes > 1) & (np.diff(edges) > 0)).tolist():
+                rows = slice(edges[one], edges[one + 1])
+                choose(_MEMBERS, slice(firsts[one], firsts[one + 1]), rows, members[rows])
 
         original = np.empty_like(order)
         original[order] = np.arange(len(order))
@@ -176,5 +200,15 @@ class Network:
         return logs[original]
 
 
+def _exponentials(logits: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``exp(logits)`` and its column sums. Logits are shifted only if these are out of range."""
+    odds = np.exp(logits)
+    total = ones @ odds
+    if not 1e-30 < total.min() <= total.max() < 1e30:
+        logits -= logits.max(0)
+        total = ones @ np.exp(logits, out=odds)
+    return odds, total
+
+
 def _with_ones(vectors: np.ndarray) -> np.ndarray:
     return np.concatenate([vectors, np.ones_like(vectors[..., :1])], axis=-1)
