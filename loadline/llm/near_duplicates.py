@@ -3,7 +3,7 @@
 1. Every text is sketched, and equal texts become one node.
 2. Nodes that agree in a band share a bucket. All buckets with the same least node, their hub, make
    one neighbourhood, so a text travels once per hub and not once per band or partner.
-3. A neighbourhood is cut into tiles of bounded size, each with the hub. A task compares the full
+3. A neighbourhood is cut into overlapping tiles of bounded size. A task compares the full
    shingle sets of a tile, and gives one link per member and never the pairs.
 4. That usually connects even a huge neighbourhood, in linear time. Members left outside its main
    component then meet all its tiles, unless too many of their shingles are theirs alone.
@@ -164,8 +164,8 @@ def _tile_count(among: Column | None = None) -> Column:
     return F.ceil(F.sum("load" if among is None else F.when(among, F.col("load"))))
 
 
-def _one_of(count: str) -> Column:
-    return F.array(F.pmod(F.xxhash64("hub", "node"), count))
+def _one_of(count: str, deal: int = 0) -> Column:
+    return F.array(F.pmod(F.xxhash64(F.lit(deal), "hub", "node"), count))
 
 
 def _all_of(count: str) -> Column:
@@ -173,10 +173,13 @@ def _all_of(count: str) -> Column:
 
 
 def _own_tiles(members: DataFrame) -> DataFrame:
-    numbers = F.when(F.col("node") == F.col("hub"), _all_of("tiles")).otherwise(_one_of("tiles"))
-    return members.withColumn("number", F.explode(numbers)).select(
-        F.xxhash64("hub", "number").alias("tile"), "node", "key"
-    )
+    """Deals members into tiles; where there are several, twice, so that the tiles interlock."""
+
+    def dealt(rows: DataFrame, deal: int) -> DataFrame:
+        tile = F.xxhash64(F.lit(deal), "hub", _one_of("tiles", deal))
+        return rows.select(tile.alias("tile"), "node", "key")
+
+    return dealt(members, 0).union(dealt(members.where(F.col("tiles") > 1), 1))
 
 
 def _unsettled(members: DataFrame, linked: DataFrame) -> DataFrame:
