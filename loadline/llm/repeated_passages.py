@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
@@ -95,25 +96,40 @@ def _in_units(pieces: DataFrame, portions: Portions) -> DataFrame:
     )
 
 
-def _judge(length: int, unit: pa.Table) -> pa.Table:
-    """The spans that a unit shows to be repeats, and with their bytes those that stay ``open``."""
-    data, bounds = flat_bytes(unit["piece"])
-    sizes = np.diff(bounds)
+def _first_owners(pieces: pa.Array, doc_ids: np.ndarray, length: int) -> np.ndarray:
+    """For each byte of the pieces, the least id of a piece that has the passage starting there."""
+    data, bounds = flat_bytes(pieces)
     transforms, places = [], []
-    for shard in stretches_of(sizes, MAX_SHARD_BYTES):
+    for shard in stretches_of(np.diff(bounds), MAX_SHARD_BYTES):
         preceding, starts = transform(data[bounds[shard.start] : bounds[shard.stop]], length)
         transforms.append(preceding)
         places.append(bounds[shard.start] + starts)
     interleave, common = merge(transforms, length)
     suffixes, intervals = np.concatenate(places)[interleave], np.flatnonzero(common < length)
 
-    # Rotations that run over the end of their piece are no passages, and count for no document.
-    is_passage = np.arange(len(data)) + length <= np.repeat(bounds[1:], sizes)
-    doc_ids = np.repeat(unit["key"].flatten()[0].to_numpy(), sizes)
-    owners = np.where(is_passage, doc_ids, np.iinfo(np.int64).max)[suffixes]
-    firsts = np.repeat(np.minimum.reduceat(owners, intervals), np.diff(intervals, append=len(data)))
-    is_later = np.empty(len(data), bool)
-    is_later[suffixes] = owners > firsts
+    nobody = np.iinfo(np.int64).max
+    owners = np.where(_begins_passage(bounds, length), np.repeat(doc_ids, np.diff(bounds)), nobody)
+    firsts = np.minimum.reduceat(owners[suffixes], intervals)
+    owners[suffixes] = np.repeat(firsts, np.diff(intervals, append=len(data)))
+    return owners
+
+
+def _begins_passage(bounds: np.ndarray, length: int) -> np.ndarray:
+    """A rotation that runs over the end of its piece is no passage."""
+    return np.arange(bounds[-1]) + length <= np.repeat(bounds[1:], np.diff(bounds))
+
+
+def _judge(length: int, unit: pa.Table) -> pa.Table:
+    """The spans that a unit shows to be repeats, and with their bytes those that stay ``open``."""
+    data, bounds = flat_bytes(unit["piece"])
+    sizes, doc_ids = np.diff(bounds), unit["key"].flatten()[0].to_numpy()
+    # Equal pieces are merged once, under the least of their ids.
+    coded = pc.dictionary_encode(unit["piece"].combine_chunks())
+    codes, least_ids = coded.indices.to_numpy(), np.full(len(coded.dictionary), doc_ids.max())
+    np.minimum.at(least_ids, codes, doc_ids)
+    firsts = _first_owners(coded.dictionary, least_ids, length)
+    own_firsts = firsts[ranges(flat_bytes(coded.dictionary)[1][codes], sizes)]
+    is_later, is_passage = np.repeat(doc_ids, sizes) > own_firsts, _begins_passage(bounds, length)
 
     def spans(marks: np.ndarray, stay_open: bool) -> pa.Table:
         starts, stops = true_runs(marks & is_passage)

@@ -94,10 +94,11 @@ def _window_minima(data: np.ndarray, length: int) -> np.ndarray:
 
 
 def _runs(data: np.ndarray, bounds: np.ndarray, length: int, n_buckets: int) -> _Runs:
-    """Runs end with their page and their text. All texts have ``length`` bytes or more."""
+    """Runs end with each page of their text. All texts have ``length`` bytes or more."""
     n_windows, text_stops = len(data) - length + 1, bounds[1:] - length + 1
     is_cut = np.zeros(len(data), bool)
-    is_cut[::PAGE_BYTES] = is_cut[bounds[:-1]] = is_cut[text_stops] = True
+    for start, stop in zip(bounds, text_stops):
+        is_cut[start:stop:PAGE_BYTES] = is_cut[stop] = True
     starts, hashes = [], []
     for first in range(0, n_windows, _CHUNK_WINDOWS):
         minima = _window_minima(data[first : first + _CHUNK_WINDOWS + length - 1], length)
@@ -157,7 +158,7 @@ def _pieces(length: int, n_buckets: int, block: pa.Table, answers: pa.Table) ->
     runs = _Runs(*(column[found >= 0] for column in runs))
     homes = known["home"][found[found >= 0]]
 
-    begins = changes(homes) | changes(runs.starts // PAGE_BYTES)
+    begins = changes(homes) | changes((runs.starts - bounds[runs.rows]) // PAGE_BYTES)
     begins[1:] |= runs.starts[1:] != runs.stops[:-1]
     starts, rows = runs.starts[begins], runs.rows[begins]
     sizes = runs.stops[np.roll(begins, -1)] - starts + length - 1
