@@ -10,9 +10,10 @@ from typing import NamedTuple
 
 import numpy as np
 
-from loadline.llm.arrays import changes
+from loadline.llm.arrays import bounds_of, changes
 
 FIRST_BATCH = 512
+SYMBOLS_IN_CACHE = 1 << 14
 # A rule takes as much room as four symbols, and saves one each time it is used.
 MIN_COUNT = 5
 
@@ -34,22 +35,27 @@ class Grammar(NamedTuple):
         terminals = len(self.alphabet)
         lengths = np.concatenate([np.ones(terminals, np.int64), self.lengths])
         lefts, rights = self.rules.reshape(-1, 2).T.astype(np.int64)
-        ends = np.cumsum(lengths[self.sequence])
-        first, last = np.searchsorted(ends, [start, stop - 1], "right")
-        symbols = self.sequence[first : last + 1].astype(np.int64)
-        places = ends[first : last + 1] - lengths[symbols] - start
-
         ids = np.empty(stop - start, "<u4")
-        while len(ids) and len(symbols):
-            is_id = symbols < terminals
-            leaves, inner = np.flatnonzero(is_id), np.flatnonzero(~is_id)
-            ids[places[leaves]] = self.alphabet[symbols[leaves]]
-            rules, places = symbols[inner] - terminals, places[inner]
-            left, right = lefts[rules], rights[rules]
-            middles = places + lengths[left]
-            needs_left, needs_right = middles > 0, middles < len(ids)
-            symbols = np.concatenate([left[needs_left], right[needs_right]])
-            places = np.concatenate([places[needs_left], middles[needs_right]])
+
+        def expand(symbols: np.ndarray, places: np.ndarray) -> None:
+            while len(symbols):
+                is_id = symbols < terminals
+                leaves, inner = np.flatnonzero(is_id), np.flatnonzero(~is_id)
+                ids[places[leaves]] = self.alphabet[symbols[leaves]]
+                rules, places = symbols[inner] - terminals, places[inner]
+                left, right = lefts[rules], rights[rules]
+                middles = places + lengths[left]
+                needs_left, needs_right = middles > 0, middles < len(ids)
+                symbols = np.concatenate([left[needs_left], right[needs_right]])
+                places = np.concatenate([places[needs_left], middles[needs_right]])
+
+        position = -start
+        for first in range(0, len(self.sequence), SYMBOLS_IN_CACHE):
+            symbols = self.sequence[first : first + SYMBOLS_IN_CACHE].astype(np.int64)
+            edges = position + bounds_of(lengths[symbols])
+            reaches_in = np.maximum(edges[:-1], 0) < np.minimum(edges[1:], len(ids))
+            expand(symbols[reaches_in], edges[:-1][reaches_in])
+            position = edges[-1]
         return ids
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import re
 from functools import lru_cache
 
@@ -11,10 +12,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from loadline.llm.arrays import byte_strings, flat_bytes
+from loadline.llm.arrays import byte_strings, flat_bytes, text_slices
 
 REMEMBERED_PIECES = 1_000_000
-PIECES_PER_CALL = 4096
+LONGEST_REMEMBERED = 32
+BYTES_PER_CALL = 1 << 15
 
 _IDS = pa.list_(pa.uint32())
 _CUT_BEFORE = rb"[ \n,.]"
@@ -30,6 +32,8 @@ class Encoder:
     """
 
     def __init__(self, definition: str) -> None:
+        # A task has one core, so a pool of threads would only get in the way of its neighbours.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -53,15 +57,16 @@ class Encoder:
         sources[new] = len(self.known) + np.arange(len(new))
         ids = pa.concat_arrays([self.known_ids, *self._tokenize(pieces.take(new))]).take(sources)
         if self.by_pieces:
-            others = np.flatnonzero(asked_as < 0)[: max(0, REMEMBERED_PIECES - len(pieces))]
-            self.known = pa.concat_arrays([pieces, self.known.take(others)])
-            self.known_ids = pa.concat_arrays([ids, self.known_ids.take(others)])
+            short = np.flatnonzero(pc.binary_length(pieces).to_numpy() <= LONGEST_REMEMBERED)
+            others = np.flatnonzero(asked_as < 0)[: max(0, REMEMBERED_PIECES - len(short))]
+            self.known = pa.concat_arrays([pieces.take(short), self.known.take(others)])
+            self.known_ids = pa.concat_arrays([ids.take(short), self.known_ids.take(others)])
         return ids
 
     def _tokenize(self, pieces: pa.Array) -> list[pa.Array]:
         parts = []
-        for start in range(0, len(pieces), PIECES_PER_CALL):
-            raw = pieces[start : start + PIECES_PER_CALL].to_numpy(zero_copy_only=False)
+        for some in text_slices(pieces, BYTES_PER_CALL):
+            raw = pieces[some].to_numpy(zero_copy_only=False)
             texts = [piece.decode(errors="replace") for piece in raw]
             encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
             parts.append(pa.array([encoding.ids for encoding in encoded], _IDS))
