@@ -15,15 +15,15 @@ from loadline.llm.documents import DOCUMENT_COLUMNS, read_table, whole_text, wri
 from loadline.llm.jobs import SHARDS, weights_in_turn
 from loadline.llm.mixing import mix_sources
 from loadline.llm.near_duplicates import drop_near_duplicates
-from loadline.llm.quality import fit_log_ratios, judge_quality, trusted_documents
+from loadline.llm.quality import fit_log_ratios_to_labels, judge_quality
 from loadline.llm.sharding import shard_documents
 from loadline.llm.words import word_count
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops texts that are null, short or repetitive, or unlike those labelled as good."""
-    trusted = trusted_documents(docs, read_table(spark, sf_dir, "labels"))
-    judged = judge_quality(docs.select(*DOCUMENT_COLUMNS), fit_log_ratios(trusted, docs))
+    log_ratios = fit_log_ratios_to_labels(docs, read_table(spark, sf_dir, "labels"))
+    judged = judge_quality(docs.select(*DOCUMENT_COLUMNS), log_ratios)
     return judged.where("kept").select(*DOCUMENT_COLUMNS)
 
 

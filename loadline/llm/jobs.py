@@ -22,7 +22,7 @@ from loadline.llm.licences import scan_licences
 from loadline.llm.line_runs import delete_repeated_runs
 from loadline.llm.mixing import mix_sources
 from loadline.llm.near_duplicates import Similarity, find_near_duplicates
-from loadline.llm.quality import fit_log_ratios, judge_quality, trusted_documents
+from loadline.llm.quality import fit_log_ratios_to_labels, judge_quality
 from loadline.llm.repeated_passages import remove_repeated_passages
 from loadline.llm.sharding import shard_documents
 from loadline.llm.token_store import read_tokens, write_tokens
@@ -121,9 +121,8 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document is long and varied enough, and reads like those labelled as good."""
-    docs = read_table(spark, data_dir, "documents")
-    trusted = trusted_documents(docs, read_table(spark, data_dir, "labels"))
-    return judge_quality(docs, fit_log_ratios(trusted, docs)).select(
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return judge_quality(docs, fit_log_ratios_to_labels(docs, labels)).select(
         "doc_id",
         "n_words",
         "word_chars",

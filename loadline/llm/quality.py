@@ -42,6 +42,7 @@ SYMBOL = r"[#*$%&|<>]"
 # Log ratios are whole multiples of 1 / SCALE, so that their sums are exact in any order.
 SCALE = 10_000
 _WHOLE_WEIGHT = 1 << 20
+_SIDES = ("trusted", "raw")
 
 
 @dataclass(frozen=True)
@@ -56,8 +57,7 @@ class QualityRules:
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents with a row of ``labels`` that has ``quality`` 1 and is not ``toxic``."""
-    good = labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1))
-    return docs.join(broadcast_if_small(good.select("doc_id")), "doc_id", "left_semi")
+    return docs.join(broadcast_if_small(_trusted_ids(labels)), "doc_id", "left_semi")
 
 
 def fit_log_ratios(
@@ -71,19 +71,27 @@ def fit_log_ratios(
     without raw text, all ratios are zero. One row per bucket is collected.
     """
 
-    def features(docs: DataFrame, side: str) -> DataFrame:
-        return _features(_weighted(keyed_texts(docs)), buckets).withColumnRenamed("weight", side)
+    def weighted(docs: DataFrame, side: str) -> DataFrame:
+        texts = keyed_texts(docs)
+        members = _members(texts).withColumn("is_trusted", F.lit(False))
+        return _weighted(texts, members).select("text", F.col("raw").alias(side))
 
-    sums = [(total(side) / _WHOLE_WEIGHT).alias(side) for side in ("trusted", "raw")]
-    both = union_all([features(trusted, "trusted"), features(raw, "raw")])
-    counts = sorted(both.groupBy("bucket").agg(*sums).collect())
-    trusted_total, raw_total = (sum(row[side] for row in counts) for side in ("trusted", "raw"))
-    ratios = [0] * buckets
-    for row in counts if raw_total else []:
-        expected = row["raw"] * trusted_total / raw_total
-        ratio = (row["trusted"] + smoothing) / (expected + smoothing)
-        ratios[row["bucket"]] = round(SCALE * math.log(ratio))
-    return ratios
+    both = union_all([weighted(trusted, "trusted"), weighted(raw, "raw")])
+    return _log_ratios(both, buckets, smoothing)
+
+
+def fit_log_ratios_to_labels(
+    docs: DataFrame, labels: DataFrame, buckets: int = 1 << 15, smoothing: float = 4.0
+) -> list[int]:
+    """The :func:`fit_log_ratios` of a corpus's own :func:`trusted_documents` against all of it.
+
+    Labels meet only ids, and each text is counted once for both sides. So texts are shuffled once
+    at most, however many are labelled. Labels may repeat; those of a null or unknown id are unused.
+    """
+    texts = keyed_texts(docs)
+    trusted = _trusted_ids(labels).withColumn("is_trusted", F.lit(True))
+    members = lookup(_members(texts).withColumn("doc_id", F.col("key.doc_id")), trusted, ["doc_id"])
+    return _log_ratios(_weighted(texts, members), buckets, smoothing)
 
 
 def judge_quality(
@@ -111,14 +119,40 @@ def judge_quality(
     )
 
 
-def _weighted(texts: DataFrame) -> DataFrame:
-    """Adds each text's share of its family: the texts with the same least hash of four words."""
+def _trusted_ids(labels: DataFrame) -> DataFrame:
+    good = labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1))
+    return good.select("doc_id").distinct()
+
+
+def _members(texts: DataFrame) -> DataFrame:
+    """The ``key`` and ``family`` of each row. A family has the same least hash of four words."""
     least = F.array_min(gram_hashes(F.split("text", " "), 4))
-    members = write_down(texts.select("key", F.coalesce(least, "key.text_hash").alias("family")))
-    families = members.groupBy("family").count().where(F.col("count") > 1)
-    share = F.ceil(_WHOLE_WEIGHT / F.col("count")).alias("weight")
-    shares = lookup(members, families, ["family"], "inner").select("key", share).distinct()
-    return texts.join(broadcast_if_small(shares), "key", "left").fillna({"weight": _WHOLE_WEIGHT})
+    return write_down(texts.select("key", F.coalesce(least, "key.text_hash").alias("family")))
+
+
+def _weighted(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """Adds each text's share of its family, ``raw``, and of the family's ``trusted`` members."""
+    families = members.groupBy("family").agg(
+        F.count("*").alias("all"), F.count_if("is_trusted").alias("good")
+    )
+    unusual = families.where((F.col("all") > 1) | (F.col("good") > 0))
+    raw = F.ceil(_WHOLE_WEIGHT / F.col("all")).alias("raw")
+    trusted = F.when(F.col("is_trusted"), F.ceil(_WHOLE_WEIGHT / F.col("good"))).alias("trusted")
+    shares = lookup(members, unusual, ["family"], "inner").select("key", trusted, raw).distinct()
+    joined = texts.join(broadcast_if_small(shares), "key", "left")
+    return joined.fillna({"trusted": 0, "raw": _WHOLE_WEIGHT})
+
+
+def _log_ratios(weighted: DataFrame, buckets: int, smoothing: float) -> list[int]:
+    sums = [(total(side) / _WHOLE_WEIGHT).alias(side) for side in _SIDES]
+    counts = sorted(_features(weighted, buckets).groupBy("bucket").agg(*sums).collect())
+    trusted_total, raw_total = (sum(row[side] for row in counts) for side in _SIDES)
+    ratios = [0] * buckets
+    for row in counts if raw_total else []:
+        expected = row["raw"] * trusted_total / raw_total
+        ratio = (row["trusted"] + smoothing) / (expected + smoothing)
+        ratios[row["bucket"]] = round(SCALE * math.log(ratio))
+    return ratios
 
 
 def _measures(text: Column, log_ratios: list[int], repeat_window: int) -> Column:
@@ -149,8 +183,8 @@ def _features(texts: DataFrame, buckets: int) -> DataFrame:
     both = _buckets(F.crc32(before), F.crc32("token"), buckets)
     return (
         texts.withColumn("tokens", F.explode(F.array(words_of(F.col("text"), FEATURE_TOKEN))))
-        .select("weight", "tokens", F.posexplode("tokens").alias("at", "token"))
-        .select("weight", F.explode(F.array(*both)).alias("bucket"))
+        .select(*_SIDES, "tokens", F.posexplode("tokens").alias("at", "token"))
+        .select(*_SIDES, F.explode(F.array(*both)).alias("bucket"))
     )
 
 

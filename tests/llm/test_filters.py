@@ -8,9 +8,14 @@ import pytest
 
 from loadline.llm import jobs
 from loadline.llm.decontamination import find_contamination
-from loadline.llm.quality import fit_log_ratios, judge_quality, trusted_documents
+from loadline.llm.quality import (
+    fit_log_ratios,
+    fit_log_ratios_to_labels,
+    judge_quality,
+    trusted_documents,
+)
 from tests.llm import plainly
-from tests.llm.corpus import documents, edited, prose
+from tests.llm.corpus import documents, edited, odd_tables, prose
 from tests.support import assert_same_rows, frame, physical_plan, shared_data
 
 
@@ -36,6 +41,14 @@ def test_a_good_text_stays_however_often_it_was_copied(spark):
     assert sorted(row.doc_id for row in judged.where("NOT kept").collect()) == list(range(320, 330))
 
 
+def test_fitting_to_labels_equals_fitting_to_the_labelled_texts(spark, as_on_a_cluster):
+    tables = odd_tables()
+    docs = documents(spark, [row[:2] for row in tables["documents"]])
+    labels = frame(spark, "doc_id bigint, quality int, toxic int", 2 * tables["labels"])
+    ratios = fit_log_ratios_to_labels(docs, labels)
+    assert any(ratios) and ratios == fit_log_ratios(trusted_documents(docs, labels), docs)
+
+
 def test_without_trusted_text_only_the_rules_decide(spark):
     distinct, twice = [f"w{n}" for n in range(40)], "a b c d e"
     texts = [distinct[:9], distinct[:10], [twice, *distinct, twice], [twice, *distinct[1:], twice]]
