@@ -9,6 +9,7 @@ trusted, and far below for text full of what they never contain. Only Spark SQL
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -29,7 +30,6 @@ from loadline.llm.words import (
     covered,
     gram_hashes,
     pair_hash,
-    sliding,
     span,
     word_hashes,
     words_of,
@@ -43,6 +43,8 @@ SYMBOL = r"[#*$%&|<>]"
 SCALE = 10_000
 _WHOLE_WEIGHT = 1 << 20
 _SIDES = ("trusted", "raw")
+# A window is sorted as one number: its hash modulo a 32-bit prime, followed by its start.
+_HASH_PRIME, _START_BITS = 4_294_967_291, 31
 
 
 @dataclass(frozen=True)
@@ -206,20 +208,33 @@ def _surplus(items: Column) -> Column:
     return F.size(items) - F.size(F.array_distinct(items))
 
 
+def _with_twins(items: Column, value: Callable[[Column], Column]) -> Column:
+    """The items that share their ``value`` with another. Items must sort by their value first."""
+
+    def twins(ordered: Column) -> Column:
+        def has_twin(item: Column, at: Column) -> Column:
+            before, after = (value(F.get(ordered, at + step)) for step in (-1, 1))
+            return value(item).eqNullSafe(before) | value(item).eqNullSafe(after)
+
+        return F.filter(ordered, has_twin)
+
+    return bind(F.sort_array(items), twins)
+
+
 def _repeated_words(words: Column, width: int) -> Column:
-    """Sorting brings equal windows together. Texts whose windows all hash apart are spared it."""
+    """Words decide which windows are equal, but only those with a shared hash are spelled out."""
 
-    def in_twins(ordered: Column) -> Column:
-        def has_twin(window: Column, at: Column) -> Column:
-            before, after = (F.get(ordered, at + step)["words"] for step in (-1, 1))
-            return window["words"].eqNullSafe(before) | window["words"].eqNullSafe(after)
+    def packed(hashed: Column, start: Column) -> Column:
+        return F.shiftleft(hashed % _HASH_PRIME, _START_BITS) + start
 
-        starts = F.filter(ordered, has_twin)["start"]
-        return covered(F.transform(starts, lambda start: span(start, start + width)))
+    def spelled(suspect: Column) -> Column:
+        start = (suspect % (1 << _START_BITS)).cast("int")
+        window = F.concat_ws(" ", F.slice(words, start + 1, width))
+        return F.struct(window.alias("words"), span(start, start + width).alias("span"))
 
-    def spelled(window: Column, start: Column) -> Column:
-        return F.struct(F.concat_ws(" ", window).alias("words"), start.alias("start"))
+    def repeated(hashes: Column) -> Column:
+        suspects = _with_twins(F.transform(hashes, packed), lambda n: F.shiftright(n, _START_BITS))
+        equal = _with_twins(F.transform(suspects, spelled), lambda window: window["words"])
+        return F.when(_surplus(hashes) > 0, covered(equal["span"])).otherwise(0)
 
-    may_repeat = bind(gram_hashes(words, width), _surplus) > 0
-    ordered = F.sort_array(sliding(words, width, spelled))
-    return F.when(may_repeat, bind(ordered, in_twins)).otherwise(0)
+    return bind(gram_hashes(words, width), repeated)

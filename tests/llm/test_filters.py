@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from zlib import crc32
 
 import pytest
 
@@ -49,6 +50,13 @@ def test_fitting_to_labels_equals_fitting_to_the_labelled_texts(spark, as_on_a_c
     assert any(ratios) and ratios == fit_log_ratios(trusted_documents(docs, labels), docs)
 
 
+def test_windows_that_only_hash_alike_are_no_repeats(spark):
+    assert crc32(b"plumless") == crc32(b"buckeroo")
+    twins = [("plumless", "buckeroo"), ("plumless", "buckeroo", "plumless")]
+    docs = documents(spark, enumerate(" ".join(f"a b {w} c d" for w in some) for some in twins))
+    assert_same_rows(judge_quality(docs, [0]).select("doc_id", "n_repeat_words"), [(0, 0), (1, 10)])
+
+
 def test_without_trusted_text_only_the_rules_decide(spark):
     distinct, twice = [f"w{n}" for n in range(40)], "a b c d e"
     texts = [distinct[:9], distinct[:10], [twice, *distinct, twice], [twice, *distinct[1:], twice]]
