@@ -9,8 +9,10 @@ trusted, and far below for text full of what they never contain. Only Spark SQL
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
+from string import punctuation, whitespace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,7 +39,8 @@ from loadline.llm.words import (
 from loadline.operators.joins import lookup, union_all
 
 # A run of ASCII punctuation, or of anything else but white space. Case is kept: it shows shouting.
-FEATURE_TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
+# Java looks listed characters up in one table, but tests named classes one after the other.
+FEATURE_TOKEN = f"[^{re.escape(whitespace + punctuation)}]+|[{re.escape(punctuation)}]+"
 SYMBOL = r"[#*$%&|<>]"
 # Log ratios are whole multiples of 1 / SCALE, so that their sums are exact in any order.
 SCALE = 10_000
