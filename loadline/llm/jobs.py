@@ -136,7 +136,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text without the runs of three lines, or of 50 words, that an earlier place has."""
+    """Each text without later runs of lines that have three words, or stand in five documents."""
     return delete_repeated_runs(read_table(spark, data_dir, "documents")).select(
         "doc_id", "n_lines", "n_removed", _count("removed").alias("n_runs"), "text"
     )

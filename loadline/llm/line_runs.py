@@ -15,24 +15,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadline.llm.documents import attach, keyed_texts, whole_text, with_fields, write_down
-from loadline.llm.words import bind, sliding, span, word_count
+from loadline.llm.words import bind, one_to, span, word_count
 from loadline.operators.joins import lookup
 
 
 @dataclass(frozen=True)
 class RunLength:
-    """A run is worth deleting if it has this many ``lines``, or fewer with this many ``words``."""
+    """A run is worth deleting if it has this many ``lines``, or fewer with this many ``words``.
+
+    So is a run of any length that this many ``documents`` hold, if a number is given.
+    """
 
     lines: int = 3
-    words: int = 50
+    words: int = 3
+    documents: int | None = None
 
     def reached_by(self, run: Column) -> Column:
         words = F.aggregate(run["words"], F.lit(0).cast("long"), lambda total, more: total + more)
         return (F.size(run) >= self.lines) | (words >= self.words)
 
+    def is_common(self, documents: Column) -> Column:
+        return F.lit(False) if self.documents is None else documents >= self.documents
+
+
+# One or two words in a few documents recur by chance. In more documents they are boilerplate.
+BEYOND_CHANCE = RunLength(documents=5)
+
 
-def delete_repeated_runs(docs: DataFrame, least: RunLength = RunLength()) -> DataFrame:
-    """Deletes from ``text`` every long enough run of lines that also starts at an earlier place.
+def delete_repeated_runs(docs: DataFrame, least: RunLength = BEYOND_CHANCE) -> DataFrame:
+    """Deletes from ``text`` every long or common run of lines that also starts at an earlier place.
 
     Places are ordered by ``doc_id`` and line, so a run may repeat one in its own document. Lines
     end at ``\\n`` and are equal if their 64-bit hashes are. Lines without a word neither count nor
@@ -47,7 +58,13 @@ def delete_repeated_runs(docs: DataFrame, least: RunLength = RunLength()) -> Dat
     shared = fingerprints.groupBy("fingerprint").count().where(F.col("count") > 1)
     matched = lookup(fingerprints, shared, ["fingerprint"], "left_semi")
     runs = write_down(_extensions(matched, least))
-    earliest = runs.groupBy("run").agg(F.min("place").alias("earliest"))
+    holder = F.when(~F.col("is_long"), F.col("place")["key"])
+    earliest = (
+        runs.groupBy("run", "is_long")
+        .agg(F.min("place").alias("earliest"), F.count_distinct(holder).alias("documents"))
+        .where(F.col("is_long") | least.is_common(F.col("documents")))
+        .select("run", "earliest")
+    )
     removed = (
         lookup(runs, earliest, ["run"], "inner")
         .where(F.col("place") > F.col("earliest"))
@@ -63,15 +80,15 @@ def _lines() -> Column:
 
 
 def _fingerprints(texts: DataFrame, least: RunLength) -> DataFrame:
-    """Each line that is the minimum of a window, amid its ``context``, where it stands ``at``."""
+    """Each line with a word, amid its ``context``, where it stands ``at``.
+
+    A line alone may be a run, and it is the minimum of that window.
+    """
 
     def described(line: Column, number: Column) -> Column:
         hashed = F.xxhash64(line).alias("hash")
         return F.struct(hashed, number.alias("line"), word_count(line).alias("words"))
 
-    def minimum_at(window: Column, start: Column) -> Column:
-        return F.when(least.reached_by(window), start + _minimum_within(window))
-
     def chosen(lines: Column) -> Column:
         def amid_context(at: Column) -> Column:
             first = F.greatest(at - (least.lines - 1), F.lit(1))
@@ -81,8 +98,7 @@ def _fingerprints(texts: DataFrame, least: RunLength) -> DataFrame:
                 (at - first + 1).alias("at"),
             )
 
-        minima = [sliding(lines, width, minimum_at) for width in range(1, least.lines + 1)]
-        return F.transform(F.array_distinct(F.array_compact(F.concat(*minima))), amid_context)
+        return F.transform(one_to(F.size(lines)), amid_context)
 
     worded = F.filter(F.transform(_lines(), described), lambda line: line["words"] > 0)
     return texts.select("key", F.inline(bind(worded, chosen)))
@@ -113,9 +129,10 @@ def _extensions(fingerprints: DataFrame, least: RunLength) -> DataFrame:
     return (
         fingerprints.select("key", "context", "at", F.inline(F.filter(F.array(*shapes), fits)))
         .withColumn("window", F.slice("context", at - up, up + 1 + down))
-        .where(least.reached_by(window) & (_minimum_within(window) == up))
+        .where(_minimum_within(window) == up)
         .select(
             window["hash"].alias("run"),
+            least.reached_by(window).alias("is_long"),
             place.alias("place"),
             (F.array_max(window["line"]) + 1).alias("stop"),
         )

@@ -119,16 +119,23 @@ def similar_groups(rows: list[tuple], percent: int) -> list[tuple]:
     return [(row[0], len(own), low, row[0] == low) for row, own, low in zip(rows, sets, least)]
 
 
-def without_line_runs(texts: list[str], min_lines: int = 3, min_words: int = 50) -> list[str]:
+def without_line_runs(
+    texts: list[str], min_lines: int, min_words: int, min_documents: int | None = None
+) -> list[str]:
     """The texts, which are given in the order of their ids."""
-    seen, results = set(), []
+    seen, results, holders = set(), [], Counter()
+    for text in texts:
+        own = [line for line in text.split("\n") if words(line)]
+        holders.update({run for width in range(1, min_lines + 1) for run in windows(own, width)})
     for text in texts:
         lines, gone = text.split("\n"), set()
         worded = [at for at, line in enumerate(lines) if words(line)]
         for width in range(1, min_lines + 1):
             for places in windows(worded, width):
                 run = tuple(lines[at] for at in places)
-                if run in seen and (width == min_lines or len(words(" ".join(run))) >= min_words):
+                is_long = width == min_lines or len(words(" ".join(run))) >= min_words
+                is_common = min_documents is not None and holders[run] >= min_documents
+                if run in seen and (is_long or is_common):
                     gone.update(range(places[0], places[-1] + 1))
                 seen.add(run)
         results.append("\n".join(line for at, line in enumerate(lines) if at not in gone))

@@ -164,6 +164,7 @@ def test_quality_verdicts(result_of, docs):
 
 def test_line_dedup(result_of, docs):
     distinct = sorted(set(docs), key=lambda row: (row[0] is None, row[0] or 0))
-    cleaned = dict(zip(distinct, plainly.without_line_runs([text or "" for _, text in distinct])))
+    texts = [text or "" for _, text in distinct]
+    cleaned = dict(zip(distinct, plainly.without_line_runs(texts, 3, 3, 5)))
     expected = [(row[0], None if row[1] is None else cleaned[row]) for row in docs]
     assert_same_rows(result_of(jobs.line_dedup).select(["doc_id", "text"]), expected)

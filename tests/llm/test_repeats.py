@@ -115,3 +115,30 @@ def test_winnowing_misses_no_run(spark, as_on_a_cluster, least):
     result = delete_repeated_runs(documents(spark, enumerate(texts)), least)
     cleaned = [text for _, text in sorted(rows_of(result.select("doc_id", "text")))]
     assert cleaned == plainly.without_line_runs(texts, least.lines, least.words)
+
+
+@pytest.mark.parametrize(
+    ("footer", "holders", "goes"),
+    [
+        ("All rights reserved.", 2, True),
+        ("Share this\nPrint", 2, True),
+        ("Advertisement", 5, True),
+        ("Yes.", 4, False),
+    ],
+)
+def test_a_lone_footer_goes_and_a_chance_repeat_stays(spark, footer, holders, goes):
+    # The footers are made up for the test. Each row comes twice, and is still one document.
+    bodies = [prose(seed, 30) for seed in range(holders)]
+    rows = [(doc_id, f"{body}\n{footer}") for doc_id, body in enumerate(bodies)]
+    expected = [rows[0], *enumerate(bodies[1:], 1)] if goes else rows
+    result = delete_repeated_runs(documents(spark, 2 * rows))
+    assert_same_rows(result.select("doc_id", "text"), 2 * expected)
+
+
+def test_short_runs_go_by_the_number_of_their_documents(spark, as_on_a_cluster):
+    rng, lines = random.Random(5), ["", *(prose(n, 1 + n % 3) for n in range(150))]
+    odds = [1 / rank for rank in range(1, len(lines) + 1)]
+    texts = ["\n".join(rng.choices(lines, odds, k=rng.randrange(15))) for _ in range(120)]
+    result = delete_repeated_runs(documents(spark, enumerate(texts)))
+    cleaned = [text for _, text in sorted(rows_of(result.select("doc_id", "text")))]
+    assert cleaned == plainly.without_line_runs(texts, 3, 3, 5)
