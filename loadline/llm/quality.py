@@ -22,6 +22,7 @@ from loadline.llm.constants import constant_array
 from loadline.llm.documents import (
     broadcast_if_small,
     keyed_texts,
+    never_broadcast,
     whole_text,
     with_fields,
     write_down,
@@ -46,6 +47,9 @@ SYMBOL = r"[#*$%&|<>]"
 SCALE = 10_000
 _WHOLE_WEIGHT = 1 << 20
 _SIDES = ("trusted", "raw")
+# A text's sketch is the least hashes of its windows of four words. The first few, its anchors,
+# propose texts that it may be a copy of. It is one if they share this much of the larger sketch.
+_SKETCH_HASHES, _ANCHORS, _COPY_PERCENT = 32, 4, 75
 # A window is sorted as one number: its hash modulo a 32-bit prime, followed by its start.
 _HASH_PRIME, _START_BITS = 4_294_967_291, 31
 
@@ -75,14 +79,14 @@ def fit_log_ratios(
     before ``smoothing`` is added to both, so rare buckets stay near zero. Without trusted text, or
     without raw text, all ratios are zero. One row per bucket is collected.
     """
+    texts = {"trusted": keyed_texts(trusted), "raw": keyed_texts(raw)}
+    members = _members(union_all(texts[side].withColumn("side", F.lit(side)) for side in _SIDES))
 
-    def weighted(docs: DataFrame, side: str) -> DataFrame:
-        texts = keyed_texts(docs)
-        members = _members(texts).withColumn("is_trusted", F.lit(False))
-        return _weighted(texts, members).select("text", F.col("raw").alias(side))
+    def weighted(side: str) -> DataFrame:
+        own = members.where(F.col("side") == side).withColumn("is_trusted", F.lit(False))
+        return _weighted(texts[side], own).select("text", F.col("raw").alias(side))
 
-    both = union_all([weighted(trusted, "trusted"), weighted(raw, "raw")])
-    return _log_ratios(both, buckets, smoothing)
+    return _log_ratios(union_all(map(weighted, _SIDES)), buckets, smoothing)
 
 
 def fit_log_ratios_to_labels(
@@ -130,9 +134,46 @@ def _trusted_ids(labels: DataFrame) -> DataFrame:
 
 
 def _members(texts: DataFrame) -> DataFrame:
-    """The ``key`` and ``family`` of each row. A family has the same least hash of four words."""
-    least = F.array_min(gram_hashes(F.split("text", " "), 4))
-    return write_down(texts.select("key", F.coalesce(least, "key.text_hash").alias("family")))
+    """Each row with its ``family`` in place of its text: the hash of a text that it is a copy of.
+
+    An anchor proposes only the least text that has it, so a common one makes no pairs. A text that
+    resembles none of those proposed has a family of its own, which only its exact copies share.
+    """
+    columns = {"text_hash": F.col("key.text_hash"), "sketch": _sketch(F.col("text"))}
+    rows = write_down(texts.withColumns(columns).drop("text"))
+    sketches = write_down(rows.select("text_hash", "sketch").distinct())
+    anchor = F.explode(F.slice("sketch", 1, _ANCHORS)).alias("anchor")
+    anchors = sketches.select("text_hash", anchor)
+    least = anchors.groupBy("anchor").agg(F.min("text_hash").alias("family"))
+    proposed = write_down(
+        lookup(anchors, never_broadcast(least), ["anchor"], "inner")
+        .where(F.col("text_hash") != F.col("family"))
+        .select("text_hash", "family")
+        .distinct()
+    )
+    theirs = sketches.toDF("family", "their_sketch")
+    with_own = lookup(proposed, never_broadcast(sketches), ["text_hash"], "inner")
+    families = (
+        lookup(with_own, never_broadcast(theirs), ["family"], "inner")
+        .where(_are_copies(F.col("sketch"), F.col("their_sketch")))
+        .groupBy("text_hash")
+        .agg(F.min("family").alias("family"))
+    )
+    placed = lookup(rows.drop("sketch"), never_broadcast(families), ["text_hash"])
+    family = F.coalesce("family", "text_hash")
+    return write_down(placed.withColumn("family", family).drop("text_hash"))
+
+
+def _sketch(text: Column) -> Column:
+    """Windows are hashed once more, because :func:`gram_hashes` sort by their first word."""
+    hashes = F.transform(gram_hashes(words_of(text), 4), lambda gram: F.xxhash64(gram))
+    return F.slice(F.sort_array(F.array_distinct(hashes)), 1, _SKETCH_HASHES)
+
+
+def _are_copies(one: Column, other: Column) -> Column:
+    """A part of a much longer text is no copy of it: the rest fills the longer one's sketch."""
+    shared = F.size(F.array_intersect(one, other))
+    return 100 * shared >= _COPY_PERCENT * F.greatest(F.size(one), F.size(other))
 
 
 def _weighted(texts: DataFrame, members: DataFrame) -> DataFrame:

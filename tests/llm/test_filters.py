@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from zlib import crc32
 
@@ -10,6 +11,7 @@ import pytest
 from loadline.llm import jobs
 from loadline.llm.decontamination import find_contamination
 from loadline.llm.quality import (
+    SCALE,
     fit_log_ratios,
     fit_log_ratios_to_labels,
     judge_quality,
@@ -42,6 +44,24 @@ def test_a_good_text_stays_however_often_it_was_copied(spark):
     assert sorted(row.doc_id for row in judged.where("NOT kept").collect()) == list(range(320, 330))
 
 
+def test_indented_junk_is_no_family_of_copies(spark):
+    # The junk is made up for the test: prose in capitals, which no trusted text has.
+    junk = [f"{8 * ' '}{prose(seed, 100).upper()}" for seed in range(600, 700)]
+    docs = documents(spark, enumerate([*(prose(seed, 300) for seed in range(200)), *junk]))
+    judged = judge_quality(docs, fit_log_ratios(docs.where("doc_id < 100"), docs))
+    assert sorted(row.doc_id for row in judged.where("NOT kept").collect()) == list(range(200, 300))
+
+
+def test_unrelated_texts_count_in_full_though_they_share_a_footer(spark, as_on_a_cluster):
+    texts = [f"{prose(seed, 40)} mark{seed}\n{prose(900, 20)}" for seed in range(100)]
+    raw, trusted = documents(spark, enumerate(texts)), documents(spark, [(0, "other")])
+    buckets = 1 << 20
+    ratios = fit_log_ratios(trusted, raw, buckets, smoothing=1e-3)
+    tokens = sum(len(text.replace(".", " .").split()) for text in texts)
+    counted_once = round(SCALE * math.log(1e-3 / (1 / tokens + 1e-3)))
+    assert max(ratios[crc32(b"mark%d" % seed) % buckets] for seed in range(100)) == counted_once
+
+
 def test_fitting_to_labels_equals_fitting_to_the_labelled_texts(spark, as_on_a_cluster):
     tables = odd_tables()
     docs = documents(spark, [row[:2] for row in tables["documents"]])
