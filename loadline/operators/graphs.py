@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from loadline.folders import materialize, materialize_and_measure
 from loadline.operators.joins import lookup, union_all
+from loadline.operators.ordering import first_per_group
 
 
 def star_links(members: DataFrame, group: Sequence[str], node: str) -> DataFrame:
@@ -77,18 +78,25 @@ def greedy_matching(
 ) -> DataFrame:
     """The offers that are accepted by going through them in ``order`` while both ends are free.
 
-    There is at most one offer per pair of ends, and ``order`` has no ties. The order is cut into
+    There is at most one offer per pair of ends, and ``order`` has no ties. Offers that come first
+    at both ends are accepted by joins, which also refuse their rivals. The rest is cut into
     slices of about ``slice_rows``, which are gone through side by side. An offer waits for the next
     pass if an earlier one at either end is undecided, or lies in an earlier slice.
 
     The result is the sequential one. Each pass decides all offers that come first at both their
     ends (Preis, 1999), and the whole first slice, so there are never more passes than slices.
     """
+    offers = materialize(offers)
+    by_left, by_right = (first_per_group(offers, end, order) for end in (left, right))
+    ends = [*left, *right]
+    unrivalled = materialize(lookup(by_left, by_right.select(*ends), ends, "left_semi"))
+    for end in (left, right):
+        offers = lookup(offers, unrivalled.select(*end), end, "left_anti")
     offers, measured = materialize_and_measure(offers, open=F.count("*"))
     in_order = offers.repartitionByRange(measured["open"] // slice_rows + 1, *order)
     waiting = materialize(in_order.withColumn("_slice", F.spark_partition_id()))
     schema = waiting.withColumn("_accepted", F.lit(True)).schema
-    accepted = [offers.limit(0)]
+    accepted = [unrivalled]
     while measured["open"]:
         marked = waiting
         for name, end in (("_left_from", left), ("_right_from", right)):

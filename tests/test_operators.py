@@ -148,6 +148,14 @@ def test_greedy_matching_equals_going_through_the_offers_in_order(spark, dice, s
     assert_same_rows(result.select(*table.columns), expected)
 
 
+def test_offers_that_come_first_at_both_ends_need_no_loop(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "_through_slices", lambda *ends: pytest.fail("the loop was used"))
+    best, rivals = ([(step, n, n + step) for n in range(50)] for step in (0, 1))
+    table = frame(spark, "cost int, slot int, person int", best + rivals)
+    result = graphs.greedy_matching(table, ["slot"], ["person"], table.columns)
+    assert_same_rows(result.select(*table.columns), best)
+
+
 def test_a_long_chain_of_offers_does_not_take_a_pass_per_link(spark):
     chain = [(n, n // 2, (n + 1) // 2) for n in range(400)]
     # The offers of this group lie in several slices, and wait for each other across them.
