@@ -14,7 +14,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,18 +36,28 @@ _CHUNK_WINDOWS = 1 << 15
 # Anchors travel in packed arrays, as a row of Spark's for each would be several times their size.
 # An anchor's identity is its bucket and a 32-bit tag.
 _SIGHTING = np.dtype([("tag", "<u4"), ("page", "<u2"), ("is_shared", "?")])
-_HOME = np.dtype([("anchor", "<i8"), ("home", "<i8")])
+# Each sighting is answered in its place, so that the anchor need not travel back.
+_HOME = np.dtype("<u4")
+_NOT_SHARED = 0
 
 
-def shared_pieces(texts: DataFrame, length: int, block_bytes: int) -> DataFrame:
+def text_bytes(texts: DataFrame) -> int:
+    """The size of all texts together."""
+    return texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+
+def shared_pieces(
+    texts: DataFrame, length: int, block_bytes: int, total: int | None = None
+) -> DataFrame:
     """Each window of ``length`` bytes that two texts may share, inside exactly one piece.
 
     Takes ``key`` and ``text``; gives ``home``, ``key``, the byte ``start`` and the ``piece``. Texts
     are dealt into blocks of about ``block_bytes``, and a block reports each of its anchors once.
+    ``total`` is their :func:`text_bytes`, if that is known already.
     """
     spark = texts.sparkSession
     share_library(spark)
-    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    total = text_bytes(texts) if total is None else total
     n_blocks = max(spark.sparkContext.defaultParallelism, -(-total // block_bytes))
     n_buckets = max(spark.sparkContext.defaultParallelism, n_blocks // BLOCKS_PER_BUCKET)
 
@@ -63,7 +72,7 @@ def shared_pieces(texts: DataFrame, length: int, block_bytes: int) -> DataFrame:
             "bucket long, block long, sightings binary",
         )
         .groupBy("bucket")
-        .applyInArrow(_homes, "block long, homes binary")
+        .applyInArrow(_homes, "bucket long, block long, homes binary")
     )
     return blocks.cogroup(homes.groupBy("block")).applyInArrow(
         lambda block, answers: _pieces(length, n_buckets, block, answers),
@@ -138,25 +147,24 @@ def _homes(bucket: pa.Table) -> pa.Table:
     order, heads = tagged & 0xFFFFFFFF, np.flatnonzero(changes(tagged >> 32))
     counts = np.diff(heads, append=len(order))
     is_shared = (counts > 1) | sightings["is_shared"][order[heads]]
-    heads, counts = heads[is_shared], counts[is_shared]
 
-    members, firsts = order[ranges(heads, counts)], np.repeat(order[heads], counts)
-    by_block = np.argsort(members)
-    members, firsts = members[by_block], firsts[by_block]
-    homes = np.empty(len(members), _HOME)
-    homes["anchor"] = np.int64(bucket["bucket"][0].as_py() << 32) | sightings["tag"][members]
-    homes["home"] = blocks[firsts] << 16 | sightings["page"][firsts]
-    return pa.table(dict(zip(("block", "homes"), _packed_by(blocks[members], homes))))
+    firsts = order[heads]
+    pages = (blocks[firsts] << 16 | sightings["page"][firsts]).view(np.uint64)
+    hashed = np.maximum(scramble(pages).astype(_HOME), _NOT_SHARED + 1)
+    homes = np.empty(len(order), _HOME)
+    homes[order] = np.repeat(np.where(is_shared, hashed, _NOT_SHARED), counts)
+    packed = byte_strings(homes.tobytes(), bounds // _SIGHTING.itemsize * _HOME.itemsize)
+    return bucket.select(["bucket", "block"]).append_column("homes", packed.cast(pa.binary()))
 
 
 def _pieces(length: int, n_buckets: int, block: pa.Table, answers: pa.Table) -> pa.Table:
     block = _in_key_order(block)
     data, bounds = flat_bytes(block["text"])
     runs = _runs(data, bounds, length, n_buckets)
-    known = flat_bytes(answers["homes"])[0].view(_HOME)
-    found = pc.index_in(runs.anchors, pa.array(known["anchor"])).fill_null(-1).to_numpy()
-    runs = _Runs(*(column[found >= 0] for column in runs))
-    homes = known["home"][found[found >= 0]]
+    answered = flat_bytes(answers.sort_by("bucket")["homes"])[0].view(_HOME)
+    homes = answered[np.unique(runs.anchors, return_inverse=True)[1]].astype(np.int64)
+    is_shared = homes != _NOT_SHARED
+    runs, homes = _Runs(*(column[is_shared] for column in runs)), homes[is_shared]
 
     begins = changes(homes) | changes((runs.starts - bounds[runs.rows]) // PAGE_BYTES)
     begins[1:] |= runs.starts[1:] != runs.stops[:-1]

@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from loadline import folders
 from loadline.llm.burrows_wheeler import MAX_SHARD_BYTES, merge, transform
 from loadline.llm.documents import keyed_texts
 from loadline.llm.line_runs import RunLength, delete_repeated_runs
@@ -77,6 +78,24 @@ def test_hot_passages_are_split_over_units_and_still_found(spark, as_on_a_cluste
     assert_same_rows(result, plainly.without_passages(rows, length))
 
 
+def test_a_corpus_of_stock_phrases_leaves_less_on_disk_than_its_text(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "shared_folder", lambda spark: str(tmp_path))
+    rng = random.Random(2)
+    phrases = [rng.randbytes(60).hex() for _ in range(300)]
+    rows = [(doc_id, " ".join(rng.choices(phrases, k=30))) for doc_id in range(40)]
+    assert_same_rows(without_passages(spark, rows), plainly.without_passages(rows, 50))
+    left = sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
+    assert 0 < left < sum(len(text) for _, text in rows) / 5
+
+
+def test_passages_are_found_when_the_work_is_cut_into_turns(spark):
+    rng = random.Random(3)
+    phrases = [rng.randbytes(100).hex() for _ in range(3)]
+    rows = [(doc_id, " ".join(rng.choices(phrases, k=20))) for doc_id in range(60)]
+    result = without_passages(spark, rows, 50, Portions(unit_pieces=200, turn_bytes=1))
+    assert_same_rows(result, plainly.without_passages(rows, 50))
+
+
 def test_only_shared_text_travels_and_in_long_pieces(spark):
     texts = [random.Random(seed).randbytes(5_000).hex() for seed in (0, 0, 1, 2, 3)]
     pieces = shared_pieces(keyed_texts(documents(spark, enumerate(texts))), 50, 1 << 20).collect()
