@@ -31,6 +31,9 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
     ``texts`` has each ``text`` once. Deleting a code point either gives another text, or gives
     the same remainder as texts that differ in just that place. Those are linked as a star. A long
     text is worked through in windows, so that a deletion doesn't copy all of it.
+
+    The joins are never broadcast. Spark takes the deletions to be no larger than the texts, though
+    there is one for each code point, and would gather them all in one process.
     """
     window, outside, place = F.col("window"), F.col("outside"), F.col("place")
     shorter = F.concat(F.left(window, place - 1), F.substr(window, place + 1))
@@ -39,6 +42,7 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
         .where(window != "")
         .withColumn("place", F.explode(F.sequence(F.lit(1), F.length(window))))
         .select("id", "place", text_id(outside, shorter).alias("remainder"))
+        .hint("merge")
     )
     whole = _windows(texts, WINDOW).select(
         text_id(outside, window).alias("remainder"), F.col("id").alias("b")

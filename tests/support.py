@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 import os
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 from pathlib import Path
@@ -123,3 +124,12 @@ def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) ->
 def physical_plan(result: DataFrame) -> str:
     """The plan as text; after the frame has been collected, the plan that really ran."""
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def moved_rows(result: DataFrame, by: str = "Shuffle|Broadcast") -> int:
+    """Runs a frame, and tells about how many rows its exchanges of these kinds carried."""
+    result.collect()
+    describe = result.sparkSession._jvm.PythonSQLUtils.explainString
+    plan = describe(result._jdf.queryExecution(), "formatted")
+    stages = re.findall(rf"(?:{by})QueryStage \(\d+\), Statistics\(.*rowCount=([^)]+)\)", plan)
+    return int(sum(map(float, stages)))
