@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadline.folders import materialize, materialize_all
@@ -70,14 +70,10 @@ def _ranked_people(needs: DataFrame, history: DataFrame, count: int) -> DataFram
         leaders = top_k(members, [key], [F.desc(score), "user_name"], count)
         return lookup(needs, leaders, [key], "inner").withColumnRenamed(score, "score")
 
-    specialists = common_members(needs, "user_name", source_project=teams, task_kind=skills)
-    specialists = lookup(specialists, habits, ["whole_name", "user_name"])
-    practice = F.col("on_kind") + F.coalesce("on_name", F.lit(0))
-    speciality = F.sqrt("on_project") * practice / F.col("overall")
     busiest = overall.orderBy(F.desc("overall"), "user_name").limit(count)
     stand_bys = busiest.agg(F.collect_list(F.struct("user_name", "overall"))).scalar()
     circles = [
-        specialists.withColumn("score", speciality),
+        _specialists(needs, teams, skills, habits, count),
         best(teams, "source_project", "on_project"),
         best(habits, "whole_name", "on_name"),
         best(skills, "task_kind", "on_kind"),
@@ -85,12 +81,40 @@ def _ranked_people(needs: DataFrame, history: DataFrame, count: int) -> DataFram
             *_NEED, F.inline("stand_bys").alias("user_name", "score")
         ),
     ]
+    as_specialist = F.max(F.when(F.col("circle") == 0, F.col("score")))
+    score = F.coalesce(as_specialist, F.min_by("score", "circle"))
     candidates = (
         union_all(
             people.select(*_NEED, "user_name", "score", F.lit(circle).alias("circle"))
             for circle, people in enumerate(circles)
         )
         .groupBy(*_NEED, "user_name")
-        .agg(F.min("circle").alias("circle"), F.min_by("score", "circle").alias("score"))
+        .agg(F.min("circle").alias("circle"), score.alias("score"))
     )
     return top_k(candidates, _NEED, ["circle", F.desc("score"), "user_name"], count)
+
+
+def _specialists(
+    needs: DataFrame, teams: DataFrame, skills: DataFrame, habits: DataFrame, count: int
+) -> DataFrame:
+    """All of the first circle who can be among its best. Of a person's two scores the higher holds.
+
+    Having had the very name only raises a score. So the best have either had it, or lead their
+    project in the kind of task without it, and a large team need not be listed for every name.
+    """
+
+    def scored(people: DataFrame, practice: Column) -> DataFrame:
+        return people.withColumn("score", F.sqrt("on_project") * practice / F.col("overall"))
+
+    work = ["source_project", "task_kind"]
+    kinds = needs.select(*work).distinct()
+    by_kind = common_members(kinds, "user_name", source_project=teams, task_kind=skills)
+    leaders = top_k(scored(by_kind, F.col("on_kind")), work, [F.desc("score"), "user_name"], count)
+    by_name = common_members(needs, "user_name", source_project=teams, whole_name=habits)
+    practised = lookup(by_name, skills, ["task_kind", "user_name"], "inner")
+    return union_all(
+        [
+            lookup(needs, leaders, work, "inner"),
+            scored(practised, F.col("on_kind") + F.col("on_name")),
+        ]
+    )
