@@ -66,12 +66,17 @@ def session_groups(entries: DataFrame, timesheets: DataFrame) -> DataFrame:
     only to tell apart one person's sums of one date. They are shuffled as a 128-bit fingerprint
     instead: ``work_high`` and ``work_low``, which are null if any of the seven is.
     """
-    high, low = (F.when(is_complete(_WORK_KEYS), half) for half in fingerprint(*_WORK_KEYS))
-    return (
-        named_entries(entries.withColumns({"work_high": high, "work_low": low}), timesheets)
-        .groupBy(*NARROW_DAY_KEYS)
-        .agg(F.sum(hours_or_zero()).alias("actual_hours"), F.count("*").alias("entries"))
-    )
+    return _grouped(named_entries(_fingerprinted(entries), timesheets))
+
+
+def gathered_sessions(entries: DataFrame, timesheets: DataFrame) -> DataFrame:
+    """The named entries that reach an estimate, with the keys of :func:`session_groups`.
+
+    They are partitioned by person and task name, so that no step from days to estimates needs a
+    shuffle of its own. Such a group grows with one person's working time, and not with the firm.
+    """
+    named = named_entries(_fingerprinted(entries.where(is_complete(_WORK_KEYS))), timesheets)
+    return named.where(is_complete(NARROW_DAY_KEYS)).repartition(*ESTIMATE_KEYS)
 
 
 def complete_days(groups: DataFrame) -> DataFrame:
@@ -81,7 +86,7 @@ def complete_days(groups: DataFrame) -> DataFrame:
 
 def narrow_daily_hours(entries: DataFrame, timesheets: DataFrame) -> DataFrame:
     """The same sums as :func:`daily_hours`, for callers that need only person, name and client."""
-    return complete_days(session_groups(entries.where(is_complete(_WORK_KEYS)), timesheets))
+    return complete_days(_grouped(gathered_sessions(entries, timesheets)))
 
 
 def client_estimates(daily: DataFrame) -> DataFrame:
@@ -96,3 +101,14 @@ def user_task_estimates(per_client: DataFrame, *also_by: str) -> DataFrame:
     return per_client.groupBy(*also_by, *ESTIMATE_KEYS).agg(
         F.avg("estimate").alias("estimate"), F.count("*").alias("clients")
     )
+
+
+def _fingerprinted(entries: DataFrame) -> DataFrame:
+    high, low = (F.when(is_complete(_WORK_KEYS), half) for half in fingerprint(*_WORK_KEYS))
+    return entries.withColumns({"work_high": high, "work_low": low})
+
+
+def _grouped(sessions: DataFrame) -> DataFrame:
+    return sessions.groupBy(*NARROW_DAY_KEYS).agg(
+        F.sum(hours_or_zero()).alias("actual_hours"), F.count("*").alias("entries")
+    )

@@ -65,6 +65,6 @@ def estimate_backtest(
 def estimates_as_of_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the estimates as each past planning run would have seen them."""
     tables = Tables(spark, data_dir)
-    named = estimates.named_entries(tables["time_entries"], tables["timesheets"])
     requested = runs.requested_runs(tables["plan_runs"])
-    return reliability.estimates_as_of(named, {run: s.as_of for run, s in requested.items()})
+    clocks = {run: settings.as_of for run, settings in requested.items()}
+    return reliability.estimates_as_of(tables["time_entries"], tables["timesheets"], clocks)

@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadline.effort import estimates
-from loadline.effort.estimates import CLIENT_ESTIMATE_KEYS, DAY_KEYS, ESTIMATE_KEYS
+from loadline.effort.estimates import CLIENT_ESTIMATE_KEYS, ESTIMATE_KEYS, NARROW_DAY_KEYS
 from loadline.functions.hours import hours_or_zero
 from loadline.functions.times import time_literal
 from loadline.operators.joins import lookup
@@ -72,32 +72,26 @@ def backtest(daily: DataFrame, holdout_start: datetime) -> DataFrame:
     )
 
 
-def estimates_as_of(named: DataFrame, clocks: Mapping[int, datetime]) -> DataFrame:
+def estimates_as_of(
+    entries: DataFrame, timesheets: DataFrame, clocks: Mapping[int, datetime]
+) -> DataFrame:
     """The estimates that each run could have known, from the entries saved before its clock.
 
     The history is shuffled once, not once per run. Each entry is tagged with the first run that
     knows it. A client estimate is hours over days, and both only grow from run to run: hours from
     the run that first knows the entry, and days from the run that first knows any of the day. Only
-    these small increments are then copied to the later runs.
+    these small increments are then copied to the later runs, and the copies are never shuffled.
     """
     run_ids = sorted(clocks, key=clocks.get)
     saved = F.col("entered_at")
     known_to = [F.when(saved < time_literal(clocks[run]), n) for n, run in enumerate(run_ids)]
-    tagged = (
-        named.where(estimates.is_complete())
-        .withColumn("first_run", F.coalesce(*known_to, F.lit(len(run_ids))))
-        .withColumn("step", F.col("first_run"))
-    )
-    is_day = F.grouping("step") == 1
+    tagged = entries.withColumn("first_run", F.coalesce(*known_to, F.lit(len(run_ids))))
+    as_saved = Window.partitionBy(*NARROW_DAY_KEYS).orderBy("first_run")
     increments = (
-        tagged.groupingSets([list(DAY_KEYS), [*CLIENT_ESTIMATE_KEYS, "step"]], *DAY_KEYS, "step")
-        .agg(
-            F.min("first_run").alias("first_run"),
-            is_day.cast("int").alias("days"),
-            F.when(is_day, 0.0).otherwise(F.sum(hours_or_zero())).alias("hours"),
-        )
+        estimates.gathered_sessions(tagged, timesheets)
+        .withColumn("begins_day", F.row_number().over(as_saved) == 1)
         .groupBy(*CLIENT_ESTIMATE_KEYS, "first_run")
-        .agg(F.sum("days").alias("days"), F.sum("hours").alias("hours"))
+        .agg(F.count_if("begins_day").alias("days"), F.sum(hours_or_zero()).alias("hours"))
     )
     all_runs = F.lit(run_ids).cast("array<bigint>")
     knowing_runs = F.slice(all_runs, F.col("first_run") + 1, len(run_ids))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadline.effort.estimates import ESTIMATE_KEYS
@@ -34,33 +34,41 @@ def bookings_of_runs(
 
     ``projects`` are those that are recent for any run, and ``estimates`` are by ``run_id``. A task
     was open for a run unless its earliest completion lies before the run.
+
+    The days and the end of a booking are the same for all runs. They are settled first, so that a
+    booking is copied only to the runs for which it counts.
     """
     earliest = completions.groupBy(*TASK).agg(F.min("act_complete").alias("act_complete"))
     starts = projects.select("project_number", "first_task_start")
     assigned = bookings.assigned_tasks(tasks, earliest, assignments)
-    ended = F.col("act_complete")
+    booking, ended = Window.partitionBy(*BOOKING), F.col("act_complete")
+    times = {"plan_start": F.min, "plan_complete": F.max, "act_complete": F.min}
     seen = (
         lookup(assigned, starts, ["project_number"], "inner")
-        .select("*", _each_run(runs))
+        .withColumns({name: extreme(name).over(booking) for name, extreme in times.items()})
+        .select("*", F.inline(_described(runs)))
         .where(F.col("first_task_start") > F.col("cutoff"))
         .withColumn("act_complete", F.when(ended < F.col("as_of"), ended))
+        .where(ended.isNull() & (_workdays_in_period("plan_start", "plan_complete") > 0))
     )
-    estimated = lookup(seen, estimates, ["run_id", *ESTIMATE_KEYS])
-    in_period = workdays_between(F.greatest("first_day", "opens"), F.least("last_day", "closes"))
-    return (
-        bookings.open_bookings(estimated, "run_id", "opens", "closes")
-        .select("run_id", *BOOKING, "estimate", in_period.alias("workdays"))
-        .where(F.col("workdays") > 0)
-    )
+    by_run = F.map_from_entries(F.collect_list(F.struct("run_id", "estimate"))).alias("by_run")
+    known = lookup(seen, estimates.groupBy(*ESTIMATE_KEYS).agg(by_run), ESTIMATE_KEYS)
+    estimated = known.withColumn("estimate", F.try_element_at("by_run", "run_id"))
+    workdays = _workdays_in_period("first_day", "last_day").alias("workdays")
+    booked = bookings.open_bookings(estimated, "run_id", "opens", "closes")
+    return booked.select("run_id", *BOOKING, "estimate", workdays)
 
 
 def plan_vs_actual(
     booked: DataFrame, named: DataFrame, runs: Mapping[int, PlanSettings]
 ) -> DataFrame:
     """Per run and person: hours planned, hours logged in its period, and those on no booking."""
+    day, described = F.col("work_date").cast("date"), _described(runs)
     logged = (
-        named.select("*", _each_run(runs))
-        .where(F.col("work_date").cast("date").between(F.col("opens"), F.col("closes")))
+        # Unlike the filter on each run, this one is pushed below the join that names the entries.
+        named.where(F.exists(described, lambda run: day.between(run.opens, run.closes)))
+        .select("*", F.inline(described))
+        .where(day.between(F.col("opens"), F.col("closes")))
         .where(F.col("user_name").isNotNull())
         .withColumn("project_number", clean_project_number("project_number"))
         .select("run_id", *BOOKING, hours_or_zero().alias("hours"))
@@ -80,7 +88,12 @@ def plan_vs_actual(
     )
 
 
-def _each_run(runs: Mapping[int, PlanSettings]) -> Column:
+def _workdays_in_period(start: str, end: str) -> Column:
+    first_day, last_day = F.col(start).cast("date"), F.col(end).cast("date")
+    return workdays_between(F.greatest(first_day, "opens"), F.least(last_day, "closes"))
+
+
+def _described(runs: Mapping[int, PlanSettings]) -> Column:
     described = [
         F.struct(
             F.lit(run_id).cast("long"),
@@ -89,4 +102,4 @@ def _each_run(runs: Mapping[int, PlanSettings]) -> Column:
         )
         for run_id, run in runs.items()
     ]
-    return F.inline(F.array(*described).cast(f"array<struct<{_RUN}>>"))
+    return F.array(*described).cast(f"array<struct<{_RUN}>>")
