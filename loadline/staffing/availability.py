@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadline.functions.periods import half_month_start
@@ -31,11 +31,12 @@ def person_capacity(
         .when(day > F.col("terms.leaving_date"), 0.0)
         .otherwise(F.greatest(F.nanvl(weekday_hours, F.lit(0.0)), F.lit(0.0)))
     )
-    absent = F.least(contracted, F.greatest("away", F.lit(0.0)))
+    absent = F.least(contracted, F.greatest(F.try_element_at("away", day), F.lit(0.0)))
+    spells = _spells(people.select("employee_key"), terms, first_day, last_day)
+    # Days are listed only after the join, and are summed up again without being shuffled.
+    away = _hours_away(absences, first_day, last_day).hint("merge")
     per_key = (
-        _spells(people.select("employee_key"), terms, first_day, last_day)
-        .withColumn("day", _workdays(first_day, last_day))
-        .join(_hours_away(absences, first_day, last_day), ["employee_key", "day"], "left")
+        _on_workdays(spells.join(away, "employee_key", "left"), first_day, last_day)
         .groupBy(F.col("employee_key").alias("key"), half_month_start(day).alias("period_start"))
         .agg(F.sum(contracted).alias("contracted"), F.sum(absent).alias("absent"))
     )
@@ -66,17 +67,20 @@ def _spells(keys: DataFrame, terms: DataFrame, first_day: date, last_day: date)
 
 
 def _hours_away(absences: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """One row per key, in which ``away`` maps each of these workdays to its longest absence."""
     whole_day = F.lit(float("inf"))
+    dated = absences.dropna(subset=["employee_key", "first_day", "last_day"])
     return (
-        absences.dropna(subset=["employee_key", "first_day", "last_day"])
-        .withColumn("day", _workdays(first_day, last_day))
+        _on_workdays(dated, first_day, last_day)
         .groupBy("employee_key", "day")
-        .agg(F.max(F.coalesce(F.nanvl("hours_per_day", whole_day), whole_day)).alias("away"))
+        .agg(F.max(F.coalesce(F.nanvl("hours_per_day", whole_day), whole_day)).alias("hours"))
+        .groupBy("employee_key")
+        .agg(F.map_from_entries(F.collect_list(F.struct("day", "hours"))).alias("away"))
     )
 
 
-def _workdays(first_day: date, last_day: date) -> Column:
-    """Repeats a row for each workday that lies within both its own days and these."""
+def _on_workdays(rows: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """Repeats a row for each working ``day`` that lies within both its own days and these."""
     first, last = F.greatest("first_day", F.lit(first_day)), F.least("last_day", F.lit(last_day))
     days = F.when(first <= last, F.sequence(first, last))
-    return F.explode(F.filter(days, lambda day: F.weekday(day) < 5))
+    return rows.withColumn("day", F.explode(days)).where(F.weekday("day") < 5)
