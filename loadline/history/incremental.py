@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadline.effort import estimates
-from loadline.effort.estimates import CLIENT_ESTIMATE_KEYS, NARROW_DAY_KEYS
+from loadline.effort.estimates import CLIENT_ESTIMATE_KEYS, ESTIMATE_KEYS, NARROW_DAY_KEYS
 from loadline.operators.joins import union_all
 from loadline.sinks.batch_store import BUCKETS, BatchStore, Table
 
+# Up to this many daily sums, the keys of a batch are cheap to broadcast.
+FEW_SUMS = 10_000
+
 # What each batch adds to each daily sum.
 _DAILY_SUMS = Table(
     "daily_sums",
@@ -43,21 +46,34 @@ class EstimateTable:
         sums = estimates.narrow_daily_hours(entries, timesheets)
         with self.store.batch(batch_id) as write:
             (sums,) = write({_DAILY_SUMS: sums.withColumnRenamed("actual_hours", "hours")})
-            begun = self.store.read(_DAILY_SUMS, only=sums.select(*NARROW_DAY_KEYS))
-            write({_ESTIMATES: self._updated_estimates(sums, begun)})
+            write({_ESTIMATES: self._updated_estimates(sums)})
         return True
 
     def estimates(self) -> DataFrame:
         """The ``estimate`` and its number of ``days`` per person, task name and client."""
         return self.store.read(_ESTIMATES).drop("hours")
 
-    def _updated_estimates(self, sums: DataFrame, begun: DataFrame) -> DataFrame:
-        counted_before = begun.select(*NARROW_DAY_KEYS, F.lit(0).alias("days")).distinct()
-        increments = sums.join(counted_before, list(NARROW_DAY_KEYS), "left").fillna({"days": 1})
-        touched = sums.select(*CLIENT_ESTIMATE_KEYS).distinct()
+    def _begun(self, sums: DataFrame) -> DataFrame:
+        """Stored sums that include all which the batch continues.
+
+        For a large batch, picking out just those would cost a shuffle more than it saves.
+        """
+        if sums.count() > FEW_SUMS:
+            return self.store.read_partitions(_DAILY_SUMS, of=sums)
+        return self.store.read(_DAILY_SUMS, only=sums.select(*NARROW_DAY_KEYS))
+
+    def _updated_estimates(self, sums: DataFrame) -> DataFrame:
+        counted_before = self._begun(sums).select(*NARROW_DAY_KEYS, F.lit(0).alias("days"))
+        stored = self.store.read(_ESTIMATES, only=sums.select(*CLIENT_ESTIMATE_KEYS).distinct())
+        hours = F.sum("hours").alias("hours")
+        # A stored estimate has no date, so it passes the first aggregate as a group of its own.
         return (
-            union_all([self.store.read(_ESTIMATES, only=touched), increments])
+            union_all([stored, sums, counted_before])
+            .repartition(*ESTIMATE_KEYS)
+            .groupBy(*NARROW_DAY_KEYS)
+            .agg(hours, F.coalesce(F.min("days"), F.lit(1)).alias("days"))
+            .where(F.col("hours").isNotNull())
             .groupBy(*CLIENT_ESTIMATE_KEYS)
-            .agg(F.sum("hours").alias("hours"), F.sum("days").alias("days"))
+            .agg(hours, F.sum("days").alias("days"))
             .withColumn("estimate", F.col("hours") / F.col("days"))
         )

@@ -109,6 +109,12 @@ class BatchStore:
             rows = first_per_group(rows, table.keys, [F.desc("batch_id")])
         return rows.drop("batch_id")
 
+    def read_partitions(self, table: Table, of: DataFrame) -> DataFrame:
+        """All that a table without keys holds in the partitions ``of`` these rows."""
+        if table.keys:
+            raise ValueError(f"rows of {table.name} replace each other, so use read")
+        return self._scan(table, self._touched(table, of)).drop("batch_id")
+
     def read_latest_write(self, table: Table) -> DataFrame:
         """The rows of the last batch that wrote to the table."""
         parts = self._written(table, list(self._marked("batch").values()))
@@ -148,10 +154,14 @@ class BatchStore:
         return table.partition(max(self._marked("buckets"), default=self.buckets))
 
     def _log(self, table: Table, only: DataFrame | None) -> DataFrame:
-        parts, partition = self._written(table, self._live_parts(table)), self._partition(table)
+        rows = self._scan(table, self._touched(table, only))
         if only is None:
-            return self._scan(table, parts)
-        if parts and partition is not None:
+            return rows
+        return lookup(rows, only, only.columns, "left_semi", match_nulls=True)
+
+    def _touched(self, table: Table, only: DataFrame | None) -> list[str]:
+        parts, partition = self._written(table, self._live_parts(table)), self._partition(table)
+        if parts and partition is not None and only is not None:
             touched = {f"_partition={n}" for (n,) in only.select(partition).distinct().collect()}
             parts = [
                 f"{part}/{name}"
@@ -159,7 +169,7 @@ class BatchStore:
                 for name in list_names(self.spark, f"{self.folder}/{table.name}/{part}")
                 if name in touched
             ]
-        return lookup(self._scan(table, parts), only, only.columns, "left_semi", match_nulls=True)
+        return parts
 
     def _scan(self, table: Table, parts: Sequence[str]) -> DataFrame:
         paths = [f"{self.folder}/{table.name}/{part}" for part in parts]
