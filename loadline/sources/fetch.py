@@ -35,6 +35,9 @@ PROJECT_ENDPOINTS = ("task", "tasks")
 # The rest after each project that keeps a fetch within the service's rate limit.
 PAUSE_SECONDS = 2.8
 
+# Each wave is a Spark job that reads the whole work list. Only pauses make that cost negligible.
+MAX_UNPACED_WAVES = 8
+
 # The service answers with this status for former employees. Asking again doesn't help.
 FORMER_EMPLOYEE_STATUS = 400
 
@@ -170,10 +173,15 @@ def fetch(requests: DataFrame, service: Service, landing: str) -> DataFrame:
 def fetch_in_waves(
     requests: DataFrame, service: Service, landing: str, requests_per_lane: int = 200
 ) -> DataFrame:
-    """:func:`fetch` in waves that land one by one, so that a stop loses only the last wave."""
+    """:func:`fetch` in waves that land one by one, so that a stop loses only the last wave.
+
+    A fetch that is not paced makes its waves larger rather than exceed ``MAX_UNPACED_WAVES``.
+    """
     spark = requests.sparkSession
     work_list, size = materialize_and_measure(requests, requests=F.count("*"))
     waves = math.ceil(size["requests"] / (requests_per_lane * _lanes(spark, service)))
+    if not service.pause_seconds:
+        waves = min(waves, MAX_UNPACED_WAVES)
     for wave in range(waves):
         fetch(work_list.where(F.pmod(F.xxhash64("request_key"), waves) == wave), service, landing)
     return read_landed(spark, landing)

@@ -91,6 +91,18 @@ def test_the_waves_before_a_stop_have_landed(spark, tmp_path, monkeypatch):
     assert_same_rows(landed.select("endpoint", "request_key"), requests)
 
 
+@pytest.mark.parametrize("pause_seconds, expected_waves", [(0, 8), (2.8, 20)])
+def test_only_a_paced_fetch_makes_ever_more_waves(
+    spark, tmp_path, monkeypatch, pause_seconds, expected_waves
+):
+    requests, waves = frame(spark, REQUESTS, [("timesheet", str(n)) for n in range(40)]), []
+    monkeypatch.setattr(fetch, "fetch", lambda wave, *_: waves.append(rows_of(wave)))
+    service = fetch.Service(ADDRESSES, lambda request: (200, "OK", ""), pause_seconds, lanes=1)
+    fetch.fetch_in_waves(requests, service, str(tmp_path), requests_per_lane=2)
+    assert len(waves) == expected_waves
+    assert_same_rows([request for wave in waves for request in wave], requests)
+
+
 def test_only_unsettled_requests_stay_open(spark):
     keys = ["done", "former", "untried", "stale", "timed out"]
     needed = frame(spark, REQUESTS, [("timesheet", key) for key in keys])
