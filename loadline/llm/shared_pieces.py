@@ -5,6 +5,10 @@ have equal anchors, so a window whose anchor is in no other document is in no ot
 shared anchor has a home, the page of the corpus where it first occurs. Neighbouring windows with
 one home travel as one piece, so a copied page moves once, and not once per anchor.
 
+Common phrases all occur first on the same few pages, whose homes would grow with the corpus. So the
+home of a common anchor is the pair of its first and its last page, which keeps the anchors of one
+phrase together, and unrelated phrases apart.
+
 Equal windows always get the same home. A collision of hashes only adds pieces.
 """
 
@@ -31,6 +35,8 @@ from loadline.session import task_count
 
 PAGE_BYTES = 8192
 BLOCKS_PER_BUCKET = 8
+# An anchor is common if more blocks than this have it.
+FEW_BLOCKS = 3
 _CHUNK_WINDOWS = 1 << 15
 
 # Anchors travel in packed arrays, as a row of Spark's for each would be several times their size.
@@ -148,9 +154,10 @@ def _homes(bucket: pa.Table) -> pa.Table:
     counts = np.diff(heads, append=len(order))
     is_shared = (counts > 1) | sightings["is_shared"][order[heads]]
 
-    firsts = order[heads]
-    pages = (blocks[firsts] << 16 | sightings["page"][firsts]).view(np.uint64)
-    hashed = np.maximum(scramble(pages).astype(_HOME), _NOT_SHARED + 1)
+    pages = (blocks << 16 | sightings["page"]).view(np.uint64)
+    first, last = pages[order[heads]], pages[order[heads + counts - 1]]
+    places = np.where(counts > FEW_BLOCKS, first ^ scramble(last), first)
+    hashed = np.maximum(scramble(places).astype(_HOME), _NOT_SHARED + 1)
     homes = np.empty(len(order), _HOME)
     homes[order] = np.repeat(np.where(is_shared, hashed, _NOT_SHARED), counts)
     packed = byte_strings(homes.tobytes(), bounds // _SIGHTING.itemsize * _HOME.itemsize)

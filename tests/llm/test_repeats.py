@@ -103,6 +103,20 @@ def test_only_shared_text_travels_and_in_long_pieces(spark):
     assert 20_000 <= sum(len(piece.piece) for piece in pieces) < 21_000
 
 
+def test_unrelated_common_phrases_do_not_overfill_one_home(spark):
+    rng = random.Random(6)
+    phrases = [rng.randbytes(40).hex() for _ in range(400)]
+    rows = [
+        (doc_id, "".join(phrase + rng.randbytes(30).hex() for phrase in rng.sample(phrases, 20)))
+        for doc_id in range(400)
+    ]
+    portions = Portions(block_bytes=50_000)
+    pieces = shared_pieces(keyed_texts(documents(spark, rows)), 50, portions.block_bytes)
+    assert max(count for _, count in rows_of(pieces.groupBy("home").count())) < portions.unit_pieces
+    result = without_passages(spark, rows, 50, portions)
+    assert_same_rows(result, plainly.without_passages(rows, 50))
+
+
 def test_later_runs_of_lines_are_deleted_whole(spark):
     paragraph = prose(1, 50, per_line=50)
     rows = [
