@@ -6,11 +6,14 @@ client weighs as much in it as a large one.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadline.folders import materialize, staged
 from loadline.functions.hours import hours_or_zero, known_hours
 from loadline.functions.text import fingerprint
 from loadline.operators.joins import fan_out
@@ -41,9 +44,44 @@ def sheet_owners(timesheets: DataFrame) -> DataFrame:
     return timesheets.select("timesheet_key", "user_name").distinct()
 
 
-def named_entries(entries: DataFrame, timesheets: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class StoredOwners:
+    """The :func:`sheet_owners`, written down. They can be passed in place of the timesheets.
+
+    Naming entries reads the owners up to three times, each of which would shuffle all headers anew.
+    """
+
+    pairs: DataFrame
+
+    @classmethod
+    def of(cls, timesheets: Sheets) -> StoredOwners:
+        """The owners, in a table that lasts until the application ends."""
+        if isinstance(timesheets, cls):
+            return timesheets
+        return cls(materialize(cls._in_order(timesheets)))
+
+    @classmethod
+    @contextmanager
+    def briefly(cls, timesheets: Sheets) -> Iterator[StoredOwners]:
+        """The owners for the length of a block. Those that were stored before it stay."""
+        if isinstance(timesheets, cls):
+            yield timesheets
+        else:
+            with staged(timesheets.sparkSession, cls._in_order(timesheets)) as pairs:
+                yield cls(pairs)
+
+    @staticmethod
+    def _in_order(timesheets: DataFrame) -> DataFrame:
+        """One person's sheets pack better side by side, in a file and in a shuffle."""
+        return sheet_owners(timesheets).sortWithinPartitions("user_name", "timesheet_key")
+
+
+Sheets = DataFrame | StoredOwners
+
+
+def named_entries(entries: DataFrame, timesheets: Sheets) -> DataFrame:
     """Each entry once per owner of its sheet, or once with a null ``user_name`` if it has none."""
-    named = fan_out(entries, ["timesheet_key"], sheet_owners(timesheets))
+    named = fan_out(entries, ["timesheet_key"], StoredOwners.of(timesheets).pairs)
     return named.withColumn("actual_hours", known_hours())
 
 
@@ -59,7 +97,7 @@ def daily_hours(named: DataFrame) -> DataFrame:
     return named.where(is_complete()).groupBy(*DAY_KEYS).agg(hours)
 
 
-def session_groups(entries: DataFrame, timesheets: DataFrame) -> DataFrame:
+def session_groups(entries: DataFrame, timesheets: Sheets) -> DataFrame:
     """The hours and the number of named ``entries`` per daily sum, and of the dropped entries.
 
     The seven keys that describe the project, task and service are most of a row's bytes, and serve
@@ -69,7 +107,7 @@ def session_groups(entries: DataFrame, timesheets: DataFrame) -> DataFrame:
     return _grouped(named_entries(_fingerprinted(entries), timesheets))
 
 
-def gathered_sessions(entries: DataFrame, timesheets: DataFrame) -> DataFrame:
+def gathered_sessions(entries: DataFrame, timesheets: Sheets) -> DataFrame:
     """The named entries that reach an estimate, with the keys of :func:`session_groups`.
 
     They are partitioned by person and task name, so that no step from days to estimates needs a
@@ -84,7 +122,7 @@ def complete_days(groups: DataFrame) -> DataFrame:
     return groups.where(is_complete(NARROW_DAY_KEYS)).drop("entries")
 
 
-def narrow_daily_hours(entries: DataFrame, timesheets: DataFrame) -> DataFrame:
+def narrow_daily_hours(entries: DataFrame, timesheets: Sheets) -> DataFrame:
     """The same sums as :func:`daily_hours`, for callers that need only person, name and client."""
     return complete_days(_grouped(gathered_sessions(entries, timesheets)))
 

@@ -23,3 +23,20 @@ def written(monkeypatch):
 
     monkeypatch.setattr(BatchStore, "_write_all", record)
     return frames
+
+
+@pytest.fixture
+def counting_reads(spark):
+    """Gives a frame that tallies each row that is read from it, and the tally."""
+
+    def wrap(rows):
+        tally = spark.sparkContext.accumulator(0)
+
+        def count(batches):
+            for batch in batches:
+                tally.add(batch.num_rows)
+                yield batch
+
+        return rows.mapInArrow(count, rows.schema), tally
+
+    return wrap

@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
+from pyspark.sql import functions as F
+
+from loadline.effort.estimates import named_entries
+from loadline.operators.joins import fan_out
 from loadline.plans.jobs import capacity_plan
 from tests.growth.sessions import ENTRIES, SHEETS
-from tests.support import moved_rows, rows_of, write_tables
+from tests.support import assert_same_rows, frame, moved_rows, rows_of, write_tables
 
 
 def test_named_entries_reach_the_plan_in_one_shuffle(spark, tmp_path, as_on_a_cluster):
@@ -19,3 +25,38 @@ def test_named_entries_reach_the_plan_in_one_shuffle(spark, tmp_path, as_on_a_cl
     plan = capacity_plan(spark, data)
     assert moved_rows(plan) < 2.5 * len(ENTRIES)
     assert rows_of(plan.select("user_name", "estimate")) == [("person 0", 2.0)]
+
+
+def test_headers_are_read_once_though_a_sheet_has_many_owners(spark, counting_reads):
+    names = [f"person {n}" for n in range(20)]
+    sheets, reads = counting_reads(frame(spark, "timesheets", [(None, "k", n) for n in names * 2]))
+    named = named_entries(frame(spark, "time_entries", [{"entry_id": 1}]), sheets)
+    assert_same_rows(named.select("entry_id", "user_name"), [(1, name) for name in names])
+    assert reads.value == 2 * len(names)
+
+
+def test_keys_that_multiply_are_searched_for_once(spark, counting_reads):
+    rows = [("k", n) for n in range(20)]
+    children, reads = counting_reads(frame(spark, "key string, n int", rows))
+    assert_same_rows(fan_out(frame(spark, "key string", [("k",)]), ["key"], children), rows)
+    # Once to find the keys, once to size their tiles, and once for the join.
+    assert reads.value <= 3 * len(rows)
+
+
+def test_tasks_meet_all_their_details_in_one_shuffle(spark, as_on_a_cluster):
+    tasks, *details = (
+        frame(spark, f"key string, value_{place} int", [(str(n), place) for n in range(500)])
+        for place in range(3)
+    )
+    result = fan_out(tasks, ["key"], *details)
+    assert moved_rows(result) <= 3 * 500
+    assert_same_rows(result, [(str(n), 0, 1, 2) for n in range(500)])
+
+
+def test_a_key_that_is_hot_among_the_tasks_alone_is_spread(spark, as_on_a_cluster, set_conf):
+    set_conf({"spark.sql.shuffle.partitions": "12"})
+    tasks = spark.range(30_000).selectExpr("string(NULL) AS key", "id")
+    details = frame(spark, "key string, a int", [(None, 1)]), frame(spark, "key string, b int", [])
+    found = rows_of(fan_out(tasks, ["key"], *details).withColumn("task", F.spark_partition_id()))
+    assert_same_rows([row[:4] for row in found], [(None, n, 1, None) for n in range(30_000)])
+    assert max(Counter(row[4] for row in found).values()) < len(found) / 3
