@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadline.effort import estimates
-from loadline.effort.estimates import CLIENT_ESTIMATE_KEYS, ESTIMATE_KEYS, NARROW_DAY_KEYS
+from loadline.effort.estimates import CLIENT_ESTIMATE_KEYS, ESTIMATE_KEYS, NARROW_DAY_KEYS, Sheets
 from loadline.operators.joins import union_all
 from loadline.sinks.batch_store import BUCKETS, BatchStore, Table
 
@@ -19,6 +19,7 @@ _DAILY_SUMS = Table(
     """user_name string, task_name string, client_name string, work_date timestamp_ntz,
     work_high bigint, work_low bigint, hours double""",
     by_month_of="work_date",
+    rebalanced=False,
 )
 _ESTIMATES = Table(
     "estimates",
@@ -39,13 +40,14 @@ class EstimateTable:
     def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS) -> None:
         self.store = BatchStore(spark, folder, [_DAILY_SUMS, _ESTIMATES], buckets=buckets)
 
-    def apply(self, batch_id: int, entries: DataFrame, timesheets: DataFrame) -> bool:
+    def apply(self, batch_id: int, entries: DataFrame, timesheets: Sheets) -> bool:
         """Fold in a batch of entries. Returns false, and does nothing, if it was applied before."""
         if self.store.has_applied(batch_id):
             return False
-        sums = estimates.narrow_daily_hours(entries, timesheets)
         with self.store.batch(batch_id) as write:
-            (sums,) = write({_DAILY_SUMS: sums.withColumnRenamed("actual_hours", "hours")})
+            with estimates.StoredOwners.briefly(timesheets) as owners:
+                sums = estimates.narrow_daily_hours(entries, owners)
+                (sums,) = write({_DAILY_SUMS: sums.withColumnRenamed("actual_hours", "hours")})
             write({_ESTIMATES: self._updated_estimates(sums)})
         return True
 
@@ -53,27 +55,43 @@ class EstimateTable:
         """The ``estimate`` and its number of ``days`` per person, task name and client."""
         return self.store.read(_ESTIMATES).drop("hours")
 
-    def _begun(self, sums: DataFrame) -> DataFrame:
-        """Stored sums that include all which the batch continues.
+    def _parts_by_key(self, sums: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """What a small batch adds, the stored sums that it continues, and their estimates."""
+        begun = self.store.read(_DAILY_SUMS, only=sums.select(*NARROW_DAY_KEYS))
+        stored = self.store.read(_ESTIMATES, only=sums.select(*CLIENT_ESTIMATE_KEYS).distinct())
+        return sums, begun, stored
+
+    def _parts_by_month(self, sums: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """What a large batch adds, all stored sums of its months, and all stored estimates.
 
-        For a large batch, picking out just those would cost a shuffle more than it saves.
+        Picking out just its keys would cost a shuffle more than it saves. In a month of which
+        nothing is stored every day is new, so those days are counted without being shuffled.
         """
-        if sums.count() > FEW_SUMS:
-            return self.store.read_partitions(_DAILY_SUMS, of=sums)
-        return self.store.read(_DAILY_SUMS, only=sums.select(*NARROW_DAY_KEYS))
+        begun = self.store.read_partitions(_DAILY_SUMS, of=sums)
+        month = 12 * F.year("work_date") + F.month("work_date")
+        may_continue = month.isin([n for (n,) in begun.select(month).distinct().collect()])
+        all_new = (
+            sums.where(~may_continue)
+            .groupBy(*CLIENT_ESTIMATE_KEYS)
+            .agg(F.sum("hours").alias("hours"), F.count("*").alias("days"))
+        )
+        return union_all([sums.where(may_continue), all_new]), begun, self.store.read(_ESTIMATES)
 
     def _updated_estimates(self, sums: DataFrame) -> DataFrame:
-        counted_before = self._begun(sums).select(*NARROW_DAY_KEYS, F.lit(0).alias("days"))
-        stored = self.store.read(_ESTIMATES, only=sums.select(*CLIENT_ESTIMATE_KEYS).distinct())
-        hours = F.sum("hours").alias("hours")
-        # A stored estimate has no date, so it passes the first aggregate as a group of its own.
+        parts = self._parts_by_month if sums.count() > FEW_SUMS else self._parts_by_key
+        added, begun, stored = parts(sums)
+        counted_before = begun.select(*NARROW_DAY_KEYS, F.lit(0).alias("days"))
+        added = added.withColumn("is_changed", F.lit(True))
+        totals = F.sum("hours").alias("hours"), F.bool_or("is_changed").alias("is_changed")
+        # Days that are counted already have no date, so they pass the first aggregate as one group.
         return (
-            union_all([stored, sums, counted_before])
+            union_all([stored.drop("estimate"), added, counted_before])
             .repartition(*ESTIMATE_KEYS)
             .groupBy(*NARROW_DAY_KEYS)
-            .agg(hours, F.coalesce(F.min("days"), F.lit(1)).alias("days"))
-            .where(F.col("hours").isNotNull())
+            .agg(*totals, F.coalesce(F.sum("days"), F.lit(1)).alias("days"))
             .groupBy(*CLIENT_ESTIMATE_KEYS)
-            .agg(hours, F.sum("days").alias("days"))
+            .agg(*totals, F.sum("days").alias("days"))
+            .where("is_changed")
             .withColumn("estimate", F.col("hours") / F.col("days"))
+            .drop("is_changed")
         )

@@ -42,6 +42,8 @@ class Table:
         compacted: Turn this off for a table that batches don't read back whole.
         bucketed_by: The columns by whose hash the table is partitioned.
         by_month_of: A time column by whose month the table is partitioned instead.
+        rebalanced: Turn this off if a batch's rows come evenly spread from a shuffle. Each task
+            then writes a file to each partition that it has rows of.
     """
 
     name: str
@@ -51,6 +53,7 @@ class Table:
     compacted: bool = True
     bucketed_by: tuple[str, ...] = ()
     by_month_of: str | None = None
+    rebalanced: bool = True
 
     def partition(self, buckets: int) -> Column | None:
         """The number of a row's partition, if the table has any."""
@@ -185,7 +188,9 @@ class BatchStore:
             tagged = declared.withColumn("batch_id", F.lit(batch_id).cast("long"))
             writer, partition = tagged.write, self._partition(table)
             if partition is not None:
-                dealt = tagged.withColumn("_partition", partition).hint("rebalance", "_partition")
+                dealt = tagged.withColumn("_partition", partition)
+                if table.rebalanced:
+                    dealt = dealt.hint("rebalance", "_partition")
                 ordered = dealt.sortWithinPartitions("_partition", *table.keys)
                 writer = ordered.write.partitionBy("_partition")
             writer.parquet(f"{self.folder}/{table.name}/{part}")

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from loadline.effort.estimates import sheet_owners
+from loadline.effort.estimates import StoredOwners, sheet_owners
 from loadline.folders import staged
 from loadline.functions.hours import hours_or_zero
 from loadline.functions.periods import half_month_start, period_number
@@ -28,7 +30,8 @@ class EstimateFeed(StreamJob):
     """The client estimates over all entries so far.
 
     They are an aggregate of an aggregate that never closes, which a streaming query can't express,
-    so each batch is folded into an :class:`EstimateTable`.
+    so each batch is folded into an :class:`EstimateTable`. The timesheets are read once, for the
+    first batch of each instance.
     """
 
     source, arrival = "time_entries", "entered_at"
@@ -44,8 +47,12 @@ class EstimateFeed(StreamJob):
     def result(self) -> DataFrame:
         return self._table.estimates()
 
+    @cached_property
+    def _owners(self) -> StoredOwners:
+        return StoredOwners.of(self._timesheets)
+
     def _apply(self, entries: DataFrame, batch_id: int) -> None:
-        self._table.apply(batch_id, entries, self._timesheets)
+        self._table.apply(batch_id, entries, self._owners)
 
 
 class PeriodHoursFeed(TableFeed):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 
 from loadline.streaming.entries import EstimateFeed
@@ -18,3 +20,19 @@ def test_a_restarted_feed_shuffles_the_stored_days_once(spark, tmp_path, written
         feed.catch_up(str(inbox))
     assert moved_rows(written["estimates"]) < 2.5 * len(ONE_CLIENT)
     assert_same_rows(feed.result(), [(name, "x", "x", 4.0, DAYS) for *_, name in SHEETS])
+
+
+@pytest.mark.usefixtures("as_on_a_cluster", "batches_are_large")
+def test_new_months_and_headers_are_not_shuffled_again(spark, tmp_path, written, counting_reads):
+    sheets, reads = counting_reads(frame(spark, "timesheets", SHEETS))
+    inbox, feed = tmp_path / "inbox", EstimateFeed(spark, str(tmp_path / "feed"), sheets)
+    first = [entry for entry in ONE_CLIENT if entry["work_date"] <= datetime(2022, 1, 10)]
+    second = [entry for entry in ONE_CLIENT if entry["timesheet_key"] != "sheet 0"]
+    for number, entries in enumerate([first, second]):
+        write_rows(inbox / f"{number}.parquet", "time_entries", entries)
+        feed.catch_up(str(inbox))
+    continued = [(name, "x", "x", 2.0 * (DAYS + 10) / DAYS, DAYS) for *_, name in SHEETS[1:]]
+    assert_same_rows(feed.result(), [("person 0", "x", "x", 2.0, 10), *continued])
+    assert moved_rows(written["estimates"]) < len(second) / 2
+    assert written["estimates"].count() == len(continued)
+    assert reads.value == len(SHEETS)
