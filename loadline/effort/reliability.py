@@ -81,14 +81,16 @@ def estimates_as_of(
     knows it. A client estimate is hours over days, and both only grow from run to run: hours from
     the run that first knows the entry, and days from the run that first knows any of the day. Only
     these small increments are then copied to the later runs, and the copies are never shuffled.
+    Nor are the entries that no run knows.
     """
     run_ids = sorted(clocks, key=clocks.get)
     saved = F.col("entered_at")
     known_to = [F.when(saved < time_literal(clocks[run]), n) for n, run in enumerate(run_ids)]
     tagged = entries.withColumn("first_run", F.coalesce(*known_to, F.lit(len(run_ids))))
+    known = tagged.where(F.col("first_run") < len(run_ids))
     as_saved = Window.partitionBy(*NARROW_DAY_KEYS).orderBy("first_run")
     increments = (
-        estimates.gathered_sessions(tagged, timesheets)
+        estimates.gathered_sessions(known, timesheets)
         .withColumn("begins_day", F.row_number().over(as_saved) == 1)
         .groupBy(*CLIENT_ESTIMATE_KEYS, "first_run")
         .agg(F.count_if("begins_day").alias("days"), F.sum(hours_or_zero()).alias("hours"))

@@ -16,3 +16,11 @@ def test_more_runs_shuffle_no_more_rows(spark, tmp_path, as_on_a_cluster):
     assert moved_rows(result) < 2.5 * len(ENTRIES)
     expected = [(run_id, name, "x", 2.0, DAYS) for run_id, _ in runs for *_, name in SHEETS]
     assert_same_rows(result, expected)
+
+
+def test_entries_that_no_run_knows_are_not_shuffled(spark, tmp_path, as_on_a_cluster):
+    runs = [(1, datetime(2022, 1, 11))]
+    data = write_tables(tmp_path, time_entries=ENTRIES, timesheets=SHEETS, plan_runs=runs)
+    result = estimates_as_of_runs(spark, data)
+    assert moved_rows(result) < len(ENTRIES) / 5
+    assert_same_rows(result, [(1, name, "x", 2.0, 10) for *_, name in SHEETS])
