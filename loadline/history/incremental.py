@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from loadline.effort import estimates
 from loadline.effort.estimates import CLIENT_ESTIMATE_KEYS, ESTIMATE_KEYS, NARROW_DAY_KEYS, Sheets
+from loadline.folders import observe
 from loadline.operators.joins import union_all
-from loadline.sinks.batch_store import BUCKETS, BatchStore, Table
+from loadline.sinks.batch_store import BUCKETS, PARTITION, BatchStore, Table
 
 # Up to this many daily sums, the keys of a batch are cheap to broadcast.
 FEW_SUMS = 10_000
@@ -44,54 +45,64 @@ class EstimateTable:
         """Fold in a batch of entries. Returns false, and does nothing, if it was applied before."""
         if self.store.has_applied(batch_id):
             return False
+        month = _DAILY_SUMS.partition(self.store.buckets)
         with self.store.batch(batch_id) as write:
             with estimates.StoredOwners.briefly(timesheets) as owners:
                 sums = estimates.narrow_daily_hours(entries, owners)
+                sums, measured = observe(sums, count=F.count("*"), months=F.collect_set(month))
                 (sums,) = write({_DAILY_SUMS: sums.withColumnRenamed("actual_hours", "hours")})
-            write({_ESTIMATES: self._updated_estimates(sums)})
+            write({_ESTIMATES: self._updated_estimates(sums, **measured.get)})
         return True
 
     def estimates(self) -> DataFrame:
         """The ``estimate`` and its number of ``days`` per person, task name and client."""
         return self.store.read(_ESTIMATES).drop("hours")
 
-    def _parts_by_key(self, sums: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """What a small batch adds, the stored sums that it continues, and their estimates."""
+    def _parts_by_key(self, sums: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The hours and days that a small batch adds, and the stored estimates of its keys."""
         begun = self.store.read(_DAILY_SUMS, only=sums.select(*NARROW_DAY_KEYS))
         stored = self.store.read(_ESTIMATES, only=sums.select(*CLIENT_ESTIMATE_KEYS).distinct())
-        return sums, begun, stored
+        return _not_counted_twice(sums, begun), stored
 
-    def _parts_by_month(self, sums: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """What a large batch adds, all stored sums of its months, and all stored estimates.
+    def _parts_by_month(self, sums: DataFrame, months: list[int]) -> tuple[DataFrame, DataFrame]:
+        """The hours and days that a large batch adds, and all stored estimates.
 
         Picking out just its keys would cost a shuffle more than it saves. In a month of which
         nothing is stored every day is new, so those days are counted without being shuffled.
         """
-        begun = self.store.read_partitions(_DAILY_SUMS, of=sums)
-        month = 12 * F.year("work_date") + F.month("work_date")
-        may_continue = month.isin([n for (n,) in begun.select(month).distinct().collect()])
-        all_new = (
-            sums.where(~may_continue)
-            .groupBy(*CLIENT_ESTIMATE_KEYS)
-            .agg(F.sum("hours").alias("hours"), F.count("*").alias("days"))
-        )
-        return union_all([sums.where(may_continue), all_new]), begun, self.store.read(_ESTIMATES)
-
-    def _updated_estimates(self, sums: DataFrame) -> DataFrame:
-        parts = self._parts_by_month if sums.count() > FEW_SUMS else self._parts_by_key
-        added, begun, stored = parts(sums)
-        counted_before = begun.select(*NARROW_DAY_KEYS, F.lit(0).alias("days"))
-        added = added.withColumn("is_changed", F.lit(True))
-        totals = F.sum("hours").alias("hours"), F.bool_or("is_changed").alias("is_changed")
-        # Days that are counted already have no date, so they pass the first aggregate as one group.
+        begun_months = self.store.partitions(_DAILY_SUMS).intersection(months)
+        begun = self.store.read_partitions(_DAILY_SUMS, begun_months)
+        may_continue = F.col(PARTITION).isin(begun_months)
+        continued = _not_counted_twice(sums.where(may_continue), begun)
+        return union_all([continued, sums.where(~may_continue)]), self.store.read(_ESTIMATES)
+
+    def _updated_estimates(self, sums: DataFrame, count: int, months: list[int]) -> DataFrame:
+        sums = sums.withColumn("days", F.lit(1))
+        if count > FEW_SUMS:
+            added, stored = self._parts_by_month(sums, months)
+        else:
+            added, stored = self._parts_by_key(sums)
+        # Both sides have one row per key and are partitioned by it, so the join shuffles nothing.
         return (
-            union_all([stored.drop("estimate"), added, counted_before])
-            .repartition(*ESTIMATE_KEYS)
-            .groupBy(*NARROW_DAY_KEYS)
-            .agg(*totals, F.coalesce(F.sum("days"), F.lit(1)).alias("days"))
-            .groupBy(*CLIENT_ESTIMATE_KEYS)
-            .agg(*totals, F.sum("days").alias("days"))
-            .where("is_changed")
+            added.groupBy(*CLIENT_ESTIMATE_KEYS)
+            .agg(F.sum("hours").alias("added_hours"), F.sum("days").alias("added_days"))
+            .join(stored, list(CLIENT_ESTIMATE_KEYS), "left")
+            .selectExpr(
+                *CLIENT_ESTIMATE_KEYS,
+                "ifnull(hours, 0) + added_hours AS hours",
+                "ifnull(days, 0) + added_days AS days",
+            )
             .withColumn("estimate", F.col("hours") / F.col("days"))
-            .drop("is_changed")
         )
+
+
+def _not_counted_twice(sums: DataFrame, begun: DataFrame) -> DataFrame:
+    """The ``sums``, with 0 ``days`` for those that an earlier batch has ``begun``."""
+    counted_before = begun.select(*NARROW_DAY_KEYS, F.lit(0).alias("days"))
+    return (
+        union_all([sums, counted_before])
+        .repartition(*ESTIMATE_KEYS)
+        .groupBy(*NARROW_DAY_KEYS)
+        .agg(F.sum("hours").alias("hours"), F.min("days").alias("days"))
+        .where(F.col("hours").isNotNull())
+    )

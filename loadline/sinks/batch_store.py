@@ -12,8 +12,9 @@ are listed and read.
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -29,6 +30,7 @@ from loadline.session import run_together
 
 COMPACT_EVERY = 256
 BUCKETS = 16
+PARTITION = "_partition"
 
 
 @dataclass(frozen=True)
@@ -63,6 +65,7 @@ class Table:
 
 
 # Writes a batch's rows of some tables, side by side, and returns those rows as read back.
+# Those of a partitioned table have the column PARTITION, a filter on which skips whole folders.
 BatchWriter = Callable[[Mapping[Table, DataFrame]], list[DataFrame]]
 
 
@@ -112,11 +115,16 @@ class BatchStore:
             rows = first_per_group(rows, table.keys, [F.desc("batch_id")])
         return rows.drop("batch_id")
 
-    def read_partitions(self, table: Table, of: DataFrame) -> DataFrame:
-        """All that a table without keys holds in the partitions ``of`` these rows."""
+    def partitions(self, table: Table) -> set[int]:
+        """The numbers of the partitions that hold rows. The names of their folders tell."""
+        return set(self._partition_folders(table).values())
+
+    def read_partitions(self, table: Table, numbers: Collection[int]) -> DataFrame:
+        """All that a table without keys holds in the partitions with these numbers."""
         if table.keys:
             raise ValueError(f"rows of {table.name} replace each other, so use read")
-        return self._scan(table, self._touched(table, of)).drop("batch_id")
+        folders = [folder for folder, n in self._partition_folders(table).items() if n in numbers]
+        return self._scan(table, folders).drop("batch_id")
 
     def read_latest_write(self, table: Table) -> DataFrame:
         """The rows of the last batch that wrote to the table."""
@@ -163,16 +171,20 @@ class BatchStore:
         return lookup(rows, only, only.columns, "left_semi", match_nulls=True)
 
     def _touched(self, table: Table, only: DataFrame | None) -> list[str]:
-        parts, partition = self._written(table, self._live_parts(table)), self._partition(table)
-        if parts and partition is not None and only is not None:
-            touched = {f"_partition={n}" for (n,) in only.select(partition).distinct().collect()}
-            parts = [
-                f"{part}/{name}"
-                for part in parts
-                for name in list_names(self.spark, f"{self.folder}/{table.name}/{part}")
-                if name in touched
-            ]
-        return parts
+        partition = self._partition(table)
+        if partition is None or only is None:
+            return self._written(table, self._live_parts(table))
+        folders = self._partition_folders(table)
+        touched = {n for (n,) in only.select(partition).distinct().collect()} if folders else ()
+        return [folder for folder, n in folders.items() if n in touched]
+
+    def _partition_folders(self, table: Table) -> dict[str, int]:
+        return {
+            f"{part}/{name}": int(found[1])
+            for part in self._written(table, self._live_parts(table))
+            for name in list_names(self.spark, f"{self.folder}/{table.name}/{part}")
+            if (found := re.fullmatch(rf"{PARTITION}=(-?\d+)", name))
+        }
 
     def _scan(self, table: Table, parts: Sequence[str]) -> DataFrame:
         paths = [f"{self.folder}/{table.name}/{part}" for part in parts]
@@ -186,15 +198,16 @@ class BatchStore:
         def write(table: Table, rows: DataFrame) -> DataFrame:
             declared = rows.to(StructType.fromDDL(table.schema))
             tagged = declared.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            writer, partition = tagged.write, self._partition(table)
+            writer, schema, partition = tagged.write, table.schema, self._partition(table)
             if partition is not None:
-                dealt = tagged.withColumn("_partition", partition)
+                dealt = tagged.withColumn(PARTITION, partition)
                 if table.rebalanced:
-                    dealt = dealt.hint("rebalance", "_partition")
-                ordered = dealt.sortWithinPartitions("_partition", *table.keys)
-                writer = ordered.write.partitionBy("_partition")
-            writer.parquet(f"{self.folder}/{table.name}/{part}")
-            return self._scan(table, [part]).drop("batch_id")
+                    dealt = dealt.hint("rebalance", PARTITION)
+                ordered = dealt.sortWithinPartitions(PARTITION, *table.keys)
+                writer, schema = ordered.write.partitionBy(PARTITION), f"{schema}, {PARTITION} int"
+            path = f"{self.folder}/{table.name}/{part}"
+            writer.parquet(path)
+            return self.spark.read.schema(schema).parquet(path)
 
         return run_together(self.spark, [partial(write, *change) for change in changes.items()])
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 
+from loadline.history import incremental
 from loadline.history.incremental import EstimateTable
 from tests.growth.sessions import DAYS, ONE_CLIENT, SHEETS
-from tests.support import assert_same_rows, frame, moved_rows
+from tests.support import assert_same_rows, frame, moved_rows, scanned_rows
 
 
 @pytest.mark.usefixtures("as_on_a_cluster", "batches_are_large")
@@ -16,3 +19,34 @@ def test_a_large_late_batch_shuffles_the_stored_days_once(spark, tmp_path, writt
         table.apply(batch_id, frame(spark, "time_entries", entries), sheets)
     assert moved_rows(written["estimates"]) < 2 * len(ONE_CLIENT)
     assert_same_rows(table.estimates(), [(name, "x", "x", 3.0, DAYS) for *_, name in SHEETS])
+
+
+@pytest.mark.usefixtures("as_on_a_cluster", "batches_are_large")
+def test_a_large_batch_reads_each_stored_row_once(spark, tmp_path, written, monkeypatch):
+    table, sheets = EstimateTable(spark, str(tmp_path), 2), frame(spark, "timesheets", SHEETS)
+    january = [entry for entry in ONE_CLIENT if entry["work_date"] < datetime(2022, 2, 1)]
+    with monkeypatch.context() as patch:
+        for action in ("count", "collect"):
+            patch.setattr(type(sheets), action, lambda _: pytest.fail("an extra pass over rows"))
+        for batch_id, entries in enumerate([january, ONE_CLIENT]):
+            table.apply(batch_id, frame(spark, "time_entries", entries), sheets)
+    assert scanned_rows(written["estimates"]) == len(ONE_CLIENT) + len(january) + len(SHEETS)
+
+
+@pytest.mark.parametrize("few_sums", [-1, 100])
+def test_odd_entries_count_alike_in_large_and_small_batches(spark, tmp_path, monkeypatch, few_sums):
+    monkeypatch.setitem(vars(incremental), "FEW_SUMS", few_sums)
+    entry, february = ONE_CLIENT[0], datetime(2022, 2, 1)
+    keyless = [{**entry, key: None} for key in ("work_date", "client_name", "task_key")]
+    batches = [
+        keyless,
+        [{**entry, "actual_hours": None}, {**entry, "timesheet_key": None}],
+        [],
+        [entry, entry, {**entry, "work_date": february, "actual_hours": float("nan")}, *keyless],
+    ]
+    owners = [SHEETS[0], SHEETS[0], (None, "key", "no sheet"), ("sheet 0", "key", None)]
+    table, sheets = EstimateTable(spark, str(tmp_path), 2), frame(spark, "timesheets", owners)
+    for batch_id, entries in enumerate(batches):
+        table.apply(batch_id, frame(spark, "time_entries", entries), sheets)
+    expected = [("person 0", "x", "x", 2.0, 2), ("no sheet", "x", "x", 2.0, 1)]
+    assert_same_rows(table.estimates(), expected)

@@ -133,3 +133,20 @@ def moved_rows(result: DataFrame, by: str = "Shuffle|Broadcast") -> int:
     plan = describe(result._jdf.queryExecution(), "formatted")
     stages = re.findall(rf"(?:{by})QueryStage \(\d+\), Statistics\(.*rowCount=([^)]+)\)", plan)
     return int(sum(map(float, stages)))
+
+
+def scanned_rows(result: DataFrame) -> int:
+    """Runs a frame, and tells how many rows it read from Parquet files."""
+
+    def below(node: Any) -> int:
+        name, children = node.nodeName(), node.children()
+        if name == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return below(node.plan())
+        if name.startswith("Scan parquet"):
+            return node.metrics().apply("numOutputRows").value()
+        return sum(below(children.apply(n)) for n in range(children.size()))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan())
