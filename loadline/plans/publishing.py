@@ -51,18 +51,18 @@ def publish(
 ) -> dict[str, DataFrame]:
     """Replace the current :func:`outputs` and their copy for the period. Returns the former.
 
-    The plan is computed once, into its copy for the period, and all else is made from that.
+    Each output is computed once, into its copy for the period. The current one is made from that.
     """
     tables = outputs(destination.replace(PLAN, plan, settings.period), settings)
     others = {name: rows for name, rows in tables.items() if name != PLAN}
-    current, _ = run_together(
+    current_plan, current_others = run_together(
         plan.sparkSession,
         [
-            partial(destination.replace_all, tables),
-            partial(destination.replace_all, others, settings.period),
+            partial(destination.replace, PLAN, tables[PLAN]),
+            lambda: destination.replace_all(destination.replace_all(others, settings.period)),
         ],
     )
-    return current
+    return {PLAN: current_plan, **current_others}
 
 
 def publish_series(

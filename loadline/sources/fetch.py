@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadline.folders import materialize_and_measure
+from loadline.folders import materialize, materialize_and_measure
 from loadline.functions.times import time_literal
 from loadline.operators.joins import union_all
 from loadline.sources import responses
@@ -35,7 +35,7 @@ PROJECT_ENDPOINTS = ("task", "tasks")
 # The rest after each project that keeps a fetch within the service's rate limit.
 PAUSE_SECONDS = 2.8
 
-# Each wave is a Spark job that reads the whole work list. Only pauses make that cost negligible.
+# Each wave is a Spark job that prepares its requests anew. Only pauses make that cost negligible.
 MAX_UNPACED_WAVES = 8
 
 # The service answers with this status for former employees. Asking again doesn't help.
@@ -182,8 +182,15 @@ def fetch_in_waves(
     waves = math.ceil(size["requests"] / (requests_per_lane * _lanes(spark, service)))
     if not service.pause_seconds:
         waves = min(waves, MAX_UNPACED_WAVES)
+    wave_of_key = F.pmod(F.xxhash64("request_key"), waves)
+    dealt = work_list.withColumn("_wave", wave_of_key)
+    if waves > 2:
+        # With a folder per wave the list is read twice in all, and not once for every wave.
+        dealt = materialize(dealt, partition_by=["_wave"])
     for wave in range(waves):
-        fetch(work_list.where(F.pmod(F.xxhash64("request_key"), waves) == wave), service, landing)
+        # The test on the key also narrows any table that `prepare` joins to the requests by it.
+        is_due = (F.col("_wave") == wave) & (wave_of_key == wave)
+        fetch(dealt.where(is_due).drop("_wave"), service, landing)
     return read_landed(spark, landing)
 
 
