merge_timesheet_history: match fetched entries to their sheets once

Symptom: A merge derived the refreshed sheets three times, flattened the entries twice, and joined them to those sheets for the history, for the quarantine and again on reading back.
Evidence: 131 MB of cached answers were scanned five times, the 382,000 fetched entries went through three shuffles, and the merge took 16 of the job's 21 stages.
Fix: Mark the entries with one join and write all three tables from that result, which is cached in place of the answers. Rows of the last batch are read without a lookup, as nothing can have replaced them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1128 -> 1141 s, shuffle 2.75 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 9.94 -> 2.25 GB, longest task 22 -> 25 s, peak JVM execution memory of a task 404 -> 405 MB; at 6 GB of input CPU 3410 -> 4174 s, shuffle 16.38 -> 13.01 GB, spill 0.00 -> 0.00 GB, read 59.06 -> 13.95 GB, longest task 102 -> 141 s, peak JVM execution memory of a task 1948 -> 1948 MB; with hot keys, at 1 GB of input CPU 846 -> 1125 s, shuffle 2.72 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 8.81 -> 2.11 GB, longest task 17 -> 26 s, peak JVM execution memory of a task 370 -> 370 MB.

@@ -7,13 +7,14 @@ effect whole or not at all, and merging the same responses again changes nothing
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadline.folders import cached
-from loadline.operators.joins import lookup
-from loadline.sinks.batch_store import BatchStore, Table
+from loadline.operators.joins import lookup, union_all
+from loadline.sinks.batch_store import BatchStore, BatchWriter, Table
 from loadline.sources import records
 
 
@@ -34,8 +35,11 @@ class _MergedTable:
         """The table as it stands."""
         return self._store.read(self.ROWS)
 
+    def _next_batch(self) -> AbstractContextManager[BatchWriter]:
+        return self._store.batch(self._store.last_batch() + 1)
+
     def _apply(self, changes: Mapping[Table, DataFrame]) -> None:
-        with self._store.batch(self._store.last_batch() + 1) as write:
+        with self._next_batch() as write:
             write(changes)
 
 
@@ -49,14 +53,13 @@ class TimesheetHistory(_MergedTable):
 
     def merge(self, answers: DataFrame) -> None:
         """Merge in current ``timesheet`` responses. A sheet that is now empty loses its entries."""
-        with cached(answers):
-            sheets = records.timesheets(answers).select(*self._SHEET).dropna().distinct()
-            entries = records.time_entries(answers).withColumn("origin", F.lit("fetched"))
-            self._apply(
+        with cached(self._changes(answers)) as changes, self._next_batch() as write:
+            sheets, entries = changes.where("origin IS NULL"), changes.where("origin IS NOT NULL")
+            write({self._REFRESHED: sheets})
+            write(
                 {
-                    self._REFRESHED: sheets,
-                    self.ROWS: lookup(entries, sheets, self._SHEET, "left_semi"),
-                    self._SET_ASIDE: lookup(entries, sheets, self._SHEET, "left_anti"),
+                    self.ROWS: entries.where("is_refreshed"),
+                    self._SET_ASIDE: entries.where("is_refreshed IS NULL"),
                 }
             )
 
@@ -64,6 +67,17 @@ class TimesheetHistory(_MergedTable):
         """The entries that the last merge left out, because they name none of its sheets."""
         return self._store.read_latest_write(self._SET_ASIDE)
 
+    def _changes(self, answers: DataFrame) -> DataFrame:
+        """The refreshed sheets, which have no ``origin``, and the entries, matched to those sheets.
+
+        They are one frame so that they share the shuffles of the answers and of the sheet keys.
+        """
+        # Unlike `dropna`, this is the test that the join implies, so both uses have the same plan.
+        keys = records.timesheets(answers).select(*self._SHEET).where("timesheet_key IS NOT NULL")
+        sheets = keys.distinct().withColumn("is_refreshed", F.lit(True))
+        entries = records.time_entries(answers).withColumn("origin", F.lit("fetched"))
+        return union_all([sheets, lookup(entries, sheets, self._SHEET)])
+
 
 class TaskTable(_MergedTable):
     """All task records. A good response is the whole truth about its project."""

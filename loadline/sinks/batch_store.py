@@ -105,13 +105,10 @@ class BatchStore:
 
     def read(self, table: Table, only: DataFrame | None = None) -> DataFrame:
         """The table as it stands, or ``only`` its rows with the keys that this frame holds."""
-        rows = self._log(table, only)
         if table.replaced_by:
-            replacements = self._log(table.replaced_by, only).groupBy(*table.keys)
-            latest = replacements.agg(F.max("batch_id").alias("replaced_in"))
-            survives = F.col("batch_id") >= F.coalesce("replaced_in", "batch_id")
-            rows = lookup(rows, latest, table.keys).where(survives).drop("replaced_in")
-        elif table.keys:
+            return self._current_groups(table, only).drop("batch_id")
+        rows = self._log(table, self._touched(table, only), only)
+        if table.keys:
             rows = first_per_group(rows, table.keys, [F.desc("batch_id")])
         return rows.drop("batch_id")
 
@@ -164,8 +161,19 @@ class BatchStore:
     def _partition(self, table: Table) -> Column | None:
         return table.partition(max(self._marked("buckets"), default=self.buckets))
 
-    def _log(self, table: Table, only: DataFrame | None) -> DataFrame:
-        rows = self._scan(table, self._touched(table, only))
+    def _current_groups(self, table: Table, only: DataFrame | None) -> DataFrame:
+        """The rows that no later batch replaced. Those of the last batch need no lookup."""
+        parts, last = self._touched(table, only), self.last_batch()
+        older = self._log(table, [part for part in parts if _number(part) < last], only)
+        newest = self._log(table, [part for part in parts if _number(part) >= last], only)
+        replacements = self._log(table.replaced_by, self._touched(table.replaced_by, only), only)
+        latest = replacements.groupBy(*table.keys).agg(F.max("batch_id").alias("replaced_in"))
+        survives = F.col("batch_id") >= F.coalesce("replaced_in", "batch_id")
+        kept = lookup(older, latest, table.keys).where(survives).drop("replaced_in")
+        return kept.unionByName(newest)
+
+    def _log(self, table: Table, parts: Sequence[str], only: DataFrame | None) -> DataFrame:
+        rows = self._scan(table, parts)
         if only is None:
             return rows
         return lookup(rows, only, only.columns, "left_semi", match_nulls=True)
